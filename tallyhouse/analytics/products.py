@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import dated_sold_items, product_categories, sold_items
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.numbers import as_double, discount_amount, gross_amount, net_amount, ratio, sum_or_zero
+from tallyhouse.functions.money import discount_points, from_points, gross_points, net_amount
+from tallyhouse.functions.numbers import as_double, ratio, share_of_positive, sum_or_zero
 from tallyhouse.operators.itemsets import Baskets
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordered import in_order, total
@@ -24,7 +25,7 @@ def net_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     def of_complete_items(value: Column) -> Column:
         return sum_or_zero(F.when(is_complete, value))
 
-    gross, discounts = of_complete_items(gross_amount()), of_complete_items(discount_amount())
+    gross, discounts = of_complete_items(gross_points()), of_complete_items(discount_points())
     return (
         sold_items(items, orders)
         .groupBy("product_id")
@@ -32,10 +33,10 @@ def net_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
             F.count("*").alias("item_rows"),
             F.count_if(~is_complete).alias("incomplete_rows"),
             of_complete_items(F.col("quantity")).alias("units"),
-            as_double(gross).alias("gross_revenue"),
-            as_double(discounts).alias("discount_amount"),
-            as_double(gross - discounts).alias("net_revenue"),
-            F.when(gross > 0, ratio(discounts, gross)).otherwise(0.0).alias("discount_rate"),
+            from_points(gross).alias("gross_revenue"),
+            from_points(discounts).alias("discount_amount"),
+            from_points(gross - discounts).alias("net_revenue"),
+            share_of_positive(discounts, gross).alias("discount_rate"),
         )
     )
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import customers, estimates, products, retention, sales
-from tallyhouse.models.project import RunContext, derive
+from tallyhouse.models.project import RunContext, derive, feeds_behind
 from tallyhouse.operators.sketches import heavy_hitters
 from tallyhouse.settings import DEFAULT_AS_OF
 from tallyhouse.sources.inputs import read_base_tables, read_input
@@ -48,7 +48,8 @@ def customer_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_lifecycle_matrix(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The size and spend of each marketing audience: country, value segment and lifecycle stage."""
-    return customers.audiences(derive("customer_metrics", read_base_tables(spark, data_dir), RunContext(as_of)))
+    base_tables = read_base_tables(spark, data_dir, feeds_behind("customer_metrics"))
+    return customers.audiences(derive("customer_metrics", base_tables, RunContext(as_of)))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

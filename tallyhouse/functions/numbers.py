@@ -1,4 +1,4 @@
-"""Arithmetic on money and counts. Amounts stay exact decimals until a result column is made a double."""
+"""Sums and quotients that say what happens without values, and never fail on a zero."""
 
 from __future__ import annotations
 
@@ -24,6 +24,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(as_double(numerator), as_double(denominator))
 
 
+def share_of_positive(part: Column | str, whole: Column | str) -> Column:
+    """`part` divided by `whole` if that is above 0, and otherwise 0."""
+    return F.when(as_double(whole) > 0, ratio(part, whole)).otherwise(0.0)
+
+
 def mean(value: Column | str) -> Column:
     """The unrounded average of decimals. Spark's `avg` would cut it four places after their scale."""
     return ratio(F.sum(value), F.count(value))
@@ -34,18 +39,3 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     scale = 10**places
     scaled = F.call_function("div", numerator.cast("long") * (2 * scale) + denominator, denominator * 2)
     return F.when(denominator > 0, scaled / scale).otherwise(0.0)
-
-
-def gross_amount() -> Column:
-    """The value of an order item before its discount."""
-    return F.expr("quantity * unit_price")
-
-
-def discount_amount() -> Column:
-    """What the discount rate of an order item takes off."""
-    return F.expr("quantity * unit_price * discount")
-
-
-def net_amount() -> Column:
-    """The value of an order item after its discount; null if any factor is."""
-    return F.expr("quantity * unit_price * (1 - discount)")

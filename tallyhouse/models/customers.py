@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_since, elapsed_age, month_of
-from tallyhouse.functions.numbers import as_double, mean, net_amount, or_zero, ratio, rounded_ratio, sum_or_zero
+from tallyhouse.functions.money import discount_points, from_points, gross_points, rate_points
+from tallyhouse.functions.numbers import as_double, mean, or_zero, ratio, rounded_ratio, sum_or_zero
 from tallyhouse.functions.segments import lifecycle_stage, value_segment
 from tallyhouse.functions.text import cleaned_gender, email_domain, full_name, title_case
 from tallyhouse.operators.joins import balanced_join, lacking_key
@@ -31,7 +32,7 @@ def order_items_rollup(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     An order without items counts as having one empty item, and an id with n rows counts its items n times.
     """
-    lines = items.select("order_id", "order_item_id", "quantity", "discount", net_amount().alias("net"))
+    lines = items.select("order_id", "order_item_id", "quantity", "unit_price", "discount")
     heads = orders.select("order_id", F.lit(True).alias("is_order"))
     copies = F.count("is_order")
     # One aggregation over both tables takes the place of a join, and shrinks a hot order before the shuffle.
@@ -41,8 +42,8 @@ def order_items_rollup(orders: DataFrame, items: DataFrame) -> DataFrame:
         .agg(
             (F.greatest(F.count("order_item_id"), F.lit(1)) * copies).alias("items_count"),
             (sum_or_zero("quantity") * copies).alias("total_quantity"),
-            as_double(sum_or_zero("net") * copies).alias("calculated_order_value"),
-            or_zero(mean("discount")).alias("avg_discount_rate"),
+            from_points(sum_or_zero(gross_points() - discount_points()) * copies).alias("calculated_order_value"),
+            from_points(or_zero(F.avg(rate_points()))).alias("avg_discount_rate"),
         )
         .where("items_count > 0")
     )

@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.models import customers, sales, staging
+from tallyhouse.schemas import FEEDS, Feed
 
 STAGING, INTERMEDIATE, MART = "staging", "intermediate", "mart"
 
@@ -100,6 +101,12 @@ def with_inputs(names: Collection[str]) -> list[Model]:
     return [model for model in MODELS.values() if model.name in needed]
 
 
+def feeds_behind(*names: str) -> list[Feed]:
+    """The feeds whose base tables the named models need."""
+    needed = {name for model in with_inputs(names) for name in model.reads}
+    return [feed for feed in FEEDS if feed.base_table in needed]
+
+
 def derive(name: str, base_tables: Mapping[str, DataFrame], context: RunContext) -> DataFrame:
     """One model as a single lazy plan over the base tables, with nothing written on the way."""
     relations = dict(base_tables)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import customers, staging
-from tallyhouse.models.project import MODELS, RunContext, derive
+from tallyhouse.models.project import MODELS, RunContext, derive, feeds_behind
 from tallyhouse.settings import DEFAULT_AS_OF
 from tallyhouse.sources.inputs import read_base_tables, read_input
 from tallyhouse.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ from tallyhouse.sources.warehouse import Warehouse
 def publish_model(
     name: str, spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    rows = derive(name, read_base_tables(spark, data_dir), RunContext(as_of))
+    rows = derive(name, read_base_tables(spark, data_dir, feeds_behind(name)), RunContext(as_of))
     if MODELS[name].is_view:
         rows.createOrReplaceTempView(name)
         return spark.table(name)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.numbers import as_double, discount_amount, gross_amount, mean, ratio
+from tallyhouse.functions.money import discount_points, from_points, gross_points, rate_points
+from tallyhouse.functions.numbers import as_double, mean, ratio, share_of_positive
 from tallyhouse.operators.joins import balanced_join, left_join_many
 
 
@@ -70,8 +71,8 @@ def order_items_summary(items: DataFrame, orders: DataFrame, discount_as_rate: b
         .groupBy(F.col("order_date").alias("order_day"))
         .agg(
             _weighted_sum(F.col("quantity")).alias("total_quantity"),
-            as_double(_weighted_sum(gross_amount())).alias("total_revenue"),
-            as_double(_weighted_sum(_discount(discount_as_rate))).alias("total_discount"),
+            from_points(_weighted_sum(gross_points())).alias("total_revenue"),
+            from_points(_weighted_sum(_discount(discount_as_rate))).alias("total_discount"),
             F.count_distinct("order_item_id").alias("total_order_items"),
         )
     )
@@ -90,29 +91,21 @@ def products_performance(
         balanced_join(items, _copies(orders, "order_id"), "order_id")
         .groupBy("product_id")
         .agg(
-            _weighted_sum(F.col("quantity")).alias("units"),
-            _weighted_sum(gross_amount()).alias("gross"),
-            _weighted_sum(gross_amount() - discount).alias("net"),
-            _weighted_sum(discount).alias("discounts"),
-            F.count_distinct("order_id").alias("orders"),
+            _weighted_sum(F.col("quantity")).alias("total_units_sold"),
+            from_points(_weighted_sum(gross_points())).alias("gross_revenue"),
+            from_points(_weighted_sum(gross_points() - discount)).alias("net_revenue"),
+            from_points(_weighted_sum(discount)).alias("total_discount_given"),
+            F.count_distinct("order_id").alias("total_orders_containing_product"),
         )
-        .where("units > 0")
-    )
-    catalog = products.select("product_id", F.col("product_id").alias("listed_id"), "product_name", "category", "brand")
-    return left_join_many(sales, catalog, "product_id").select(
-        F.col("listed_id").alias("product_id"),
-        "product_name",
-        "category",
-        "brand",
-        F.col("units").alias("total_units_sold"),
-        as_double("gross").alias("gross_revenue"),
-        as_double("net").alias("net_revenue"),
-        as_double("discounts").alias("total_discount_given"),
-        F.col("orders").alias("total_orders_containing_product"),
-        ratio("gross", "units").alias("average_unit_price"),
-        F.when(F.col("gross") > 0, ratio("discounts", "gross")).otherwise(0.0).alias("average_discount_rate_on_product"),
+        .where("total_units_sold > 0")
+        .withColumn("average_unit_price", ratio("gross_revenue", "total_units_sold"))
+        .withColumn("average_discount_rate_on_product", share_of_positive("total_discount_given", "gross_revenue"))
     )
+    details = ["product_name", "category", "brand"]
+    catalog = products.select("product_id", F.col("product_id").alias("listed_id"), *details)
+    listed = left_join_many(sales, catalog, "product_id")
+    return listed.select(F.col("listed_id").alias("product_id"), *details, *sales.columns[1:])
 
 
 def _discount(as_rate: bool) -> Column:
-    return discount_amount() if as_rate else F.col("discount")
+    return discount_points() if as_rate else rate_points()

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_age, days_since
-from tallyhouse.functions.numbers import as_double, discount_amount, gross_amount, net_amount
+from tallyhouse.functions.money import discount_amount, gross_amount, net_amount
+from tallyhouse.functions.numbers import as_double
 from tallyhouse.functions.text import full_name
 from tallyhouse.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 

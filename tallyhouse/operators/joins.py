@@ -1,9 +1,9 @@
 """Joins shaped so that adaptive execution can always split a hot key over many tasks.
 
-Spark splits an oversized join partition only if both sides come straight out of a shuffle, and only if no later
-step relies on the join's partitioning. The common "join the rows to an aggregate by the same key" meets neither
-condition, and silently sends a hot key to one task. Joining on the keys *and their hash* gives the join a
-partitioning of its own, so both conditions hold. Sides that turn out to be small are still broadcast.
+Spark splits an oversized join partition only if both sides come straight out of a shuffle and, unless it is told
+otherwise, only if no later step relies on the join's partitioning. The common "join the rows to an aggregate by the
+same key" meets neither condition, and silently sends a hot key to one task. Sides that are small are broadcast as
+usual, by Spark's own size check.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HASH = "_key_hash"
+# Lets Spark add a shuffle after a join that it has split, so that joins without a hot key can do without one.
+FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def balanced_join(
@@ -26,19 +27,18 @@ def balanced_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Spark cannot split the left side of a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
-            raise TypeError(f"The join key {key} has different types on the two sides")
-
-    twins = {name: f"_right_{name}" for name in (_HASH, *keys)}
+    twins = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
-    condition = [f"{_HASH} = {twins[_HASH]}", *(f"`{key}` {equals} `{twins[key]}`" for key in keys)]
-    key_hash = F.xxhash64(*keys)
-    return (
-        left.withColumn(_HASH, key_hash)
-        .join(right.withColumn(_HASH, key_hash).withColumnsRenamed(twins), F.expr(" AND ".join(condition)), how)
-        .drop(_HASH, *twins.values())
-    )
+    condition = F.expr(" AND ".join(f"`{key}` {equals} `{twin}`" for key, twin in twins.items()))
+
+    right = _unpartitioned(right, keys).withColumnsRenamed(twins)
+    joined = _unpartitioned(left, keys).join(right, condition, how).drop(*twins.values())
+    return joined if left.sparkSession.conf.get(FORCE_SKEW_SPLIT) == "true" else _unpartitioned(joined, keys)
+
+
+def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows in the same places, but the planner can no longer tell that they are partitioned by `keys`."""
+    return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
 
 
 def having_key(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
@@ -56,8 +56,10 @@ def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     Spark never splits the right side of a left join, so the pairs and the unmatched rows are found separately.
     """
-    pairs = balanced_join(left, right, key)
-    return pairs.unionByName(lacking_key(left, right.select(key)), allowMissingColumns=True)
+    # Null-safe joins push no filter into `left`, so both halves share one computation of it.
+    right = right.where(F.isnotnull(key))
+    pairs = balanced_join(left, right, key, nulls_match=True)
+    return pairs.unionByName(lacking_key(left, right.select(key), nulls_match=True), allowMissingColumns=True)
 
 
 def nearby_join(left: DataFrame, right: DataFrame, key: str, position: str, reach: int) -> DataFrame:

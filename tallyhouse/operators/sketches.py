@@ -43,8 +43,9 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float, max_error: flo
         rows.where(F.isnotnull(column))
         .groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
         .agg(F.expr(f"approx_top_k_accumulate({column}, {counters})").alias("sketch"), F.count("*").alias("rows"))
+        # Grouped by a constant, because an ungrouped merge fails in any task that gets no sketch.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("total_rows"))
-        .where("total_rows > 0")
         .select(F.expr(f"inline(approx_top_k_estimate(sketch, {counters}))"), "total_rows")
         .where(F.col("count") >= F.col("total_rows") * cutoff)
         .select(F.col("item").alias(column), F.col("count").alias("estimated_rows"), "total_rows")

@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import as_double, net_amount, or_zero
+from tallyhouse.functions.money import net_amount
+from tallyhouse.functions.numbers import as_double, or_zero
 from tallyhouse.models.staging import completed_orders, identified_items
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.schemas import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.project import RunContext
+from tallyhouse.models.project import RunContext, feeds_behind
 from tallyhouse.plans.build import build_models
 from tallyhouse.quality import integrity, quarantine
 from tallyhouse.quality.checks import Checker
@@ -26,7 +26,8 @@ def rule_report(
     """Build `models` and return one row for each of their rules. No failure keeps another rule from running."""
     warehouse = Warehouse(spark, output_dir)
     rules = [rule for rule in shop_rules() if rule.model in models]
-    build = build_models(warehouse, read_base_tables(spark, data_dir), RunContext(as_of), models, rules, gate=False)
+    base_tables = read_base_tables(spark, data_dir, feeds_behind(*models))
+    build = build_models(warehouse, base_tables, RunContext(as_of), models, rules, gate=False)
     build.raise_errors()
     return results_of_batch(warehouse, build.batch_id)
 

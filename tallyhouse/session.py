@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators.joins import FORCE_SKEW_SPLIT
+
 # Results do not depend on these settings; speed does.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,8 +16,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    FORCE_SKEW_SPLIT: "true",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key from skew joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A run repeats the same plans for every delivery and batch, but has more of them than Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import FEEDS, INPUT_TABLES
+from tallyhouse.schemas import FEEDS, INPUT_TABLES, Feed
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -20,9 +20,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
-def read_base_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four tables that the models start from, by name."""
-    return {feed.base_table: read_input(spark, data_dir, feed.base_table) for feed in FEEDS}
+def read_base_tables(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[str, DataFrame]:
+    """The tables that the models start from, by name."""
+    return {feed.base_table: read_input(spark, data_dir, feed.base_table) for feed in feeds}
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:

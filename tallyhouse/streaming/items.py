@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import MICROS_PER_HOUR, utc_hour
-from tallyhouse.functions.numbers import as_double, net_amount
+from tallyhouse.functions.money import net_amount
+from tallyhouse.functions.numbers import as_double
 from tallyhouse.operators.joins import lacking_key, nearby_join
 from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, schema_of
 from tallyhouse.sources.table import Table

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import INPUT_TABLES
+from tallyhouse.settings import MIN_SLICE_ROWS, SMALL_TABLE_BYTES
 from tallyhouse.specs import spec_sql
 
 
@@ -105,3 +106,11 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, object]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+# Makes small inputs take the paths that large ones do: shuffled joins, sliced groups and merges that skip files.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    MIN_SLICE_ROWS.key: 4,
+    SMALL_TABLE_BYTES.key: 0,
+}
