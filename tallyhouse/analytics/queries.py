@@ -49,7 +49,7 @@ def customer_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_lifecycle_matrix(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The size and spend of each marketing audience: country, value segment and lifecycle stage."""
     base_tables = read_base_tables(spark, data_dir, feeds_behind("customer_metrics"))
-    return customers.audiences(derive("customer_metrics", base_tables, RunContext(as_of)))
+    return customers.audiences(derive(["customer_metrics"], base_tables, RunContext(as_of))["customer_metrics"])
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -19,11 +19,6 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(period_number(timestamp, 24).cast("int"))
 
 
-def utc_hour(timestamp: Column | str) -> Column:
-    """The start of the UTC clock hour."""
-    return F.timestamp_seconds(period_number(timestamp, 1) * 3600)
-
-
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 

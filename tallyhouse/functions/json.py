@@ -31,11 +31,7 @@ def json_object(text: str, members: str) -> str:
     return f"transform(array({parsed}), pair -> if(get(pair, 1)._end = {mark}, pair[0], NULL))[0]"
 
 
-def json_type_is(variant: str, json_types: str) -> str:
-    return f"schema_of_variant({variant}) RLIKE '^(?:{json_types})'"
-
-
 def json_value(variant: str, data_type: DataType) -> str:
     """A JSON value as a column type; null if it is out of range or of another kind, such as a number in quotes."""
-    fits = json_type_is(variant, _JSON_TYPES[data_type.typeName()])
+    fits = f"schema_of_variant({variant}) RLIKE '^(?:{_JSON_TYPES[data_type.typeName()]})'"
     return f"if({fits}, try_cast({variant} AS {data_type.simpleString()}), NULL)"

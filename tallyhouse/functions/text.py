@@ -44,6 +44,11 @@ def cleaned_gender(gender: Column | str) -> Column:
     )
 
 
+def percent_decoded(text: Column) -> Column:
+    """A piece of a URI's path as plain text. Unlike in a query string, a plus there is not a space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether all of the text matches. `$` would also accept a trailing line break."""
     return text.rlike(rf"\A(?:{pattern})\z")

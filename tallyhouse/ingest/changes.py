@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.operators.merge import INSERTED, UPDATED, upsert
+from tallyhouse.operators.merge import INSERTED, UPDATED, find_matches, upsert
 from tallyhouse.operators.versions import latest_or_unkeyed, latest_versions
 from tallyhouse.schemas import Feed
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -92,11 +93,13 @@ def merge_changes(table: Table, feed: Feed, landed: DataFrame, batch_id: str) ->
     if earlier := table.note(label):
         return MergeCounts(**earlier)
 
-    records = latest_or_unkeyed(landed, feed.key).select(*feed.columns, F.lit(batch_id).alias("batch_id"))
-    rows_before = table.read().count()
-    rewrite = table.rewrite(landed.select(feed.key).dropna())
+    records = materialize(latest_or_unkeyed(landed, feed.key).select(feed.columns), "latest-versions")
+    records = records.withColumn("batch_id", F.lit(batch_id))
+    stored = table.read()
+    rows_before, matches = stored.count(), find_matches(stored, records, feed.key)
+    rewrite = table.rewrite(matches.keys)
     draft = rewrite.draft(
-        upsert(rewrite.rows, records, feed.key, unless_equal=feed.value_columns),
+        upsert(rewrite.rows, records, matches, unless_equal=feed.value_columns),
         inserted=F.count_if(F.col("action") == INSERTED),
         updated=F.count_if(F.col("action") == UPDATED),
     )

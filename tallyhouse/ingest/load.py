@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import JobPool, run_each
-from tallyhouse.operators.merge import count_matches, shared_keys, upsert
+from tallyhouse.operators.merge import find_matches, upsert
 from tallyhouse.schemas import BIGINT, DATE, STRING, Feed, schema_of
 from tallyhouse.sources.deliveries import CSV, Delivery, find_deliveries
-from tallyhouse.sources.inputs import report_frame
+from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.table import Draft, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -42,6 +42,7 @@ class LoadResult:
     inserted: int = 0
     updated: int = 0
     ambiguous_keys: int = 0
+    files: int = 0
 
 
 def batch_of_day(drop_date: date) -> str:
@@ -75,7 +76,8 @@ def load_together(
     """Load deliveries of different feeds under one batch id. A rollback skips the deliveries after it.
 
     The tables are independent, so the loads are prepared side by side and only committed in order. Loads that
-    finished earlier keep their result; with `retry`, those that did not commit are tried again.
+    finished earlier keep their result; with `retry`, those that did not commit, or ran before their files came, are
+    tried again.
     """
     loads = [_Load(warehouse, delivery, batch_id, retry) for delivery in deliveries]
     run_each(warehouse.spark, lambda load: load.land().merge(), loads)
@@ -85,6 +87,21 @@ def load_together(
     return results
 
 
+def _standing_result(table: Table, delivery: Delivery, retry: bool) -> LoadResult | None:
+    """The result of an earlier load of the delivery, unless that is to be tried again."""
+    note = table.note(delivery.label)
+    if note is None:
+        return None
+    earlier = LoadResult(**note)
+    came_late = delivery.file_count > 0 and earlier.files == 0
+    if retry and (earlier.status != COMMITTED or came_late):
+        return None
+    if delivery.file_count > earlier.files:
+        message = "Delivery %s of %s has grown since it was closed; send the new files again under a later day"
+        logger.warning(message, delivery.label, delivery.feed.name)
+    return earlier
+
+
 class _Load:
     """One delivery on its way into a base table: `land`, `merge`, `finish`. Only the last step changes any table."""
 
@@ -98,9 +115,8 @@ class _Load:
         self._merged: Draft | None = None
         self._set_aside: list[Draft] = []
 
-        earlier = self._table.note(delivery.label)
-        self._is_finished = bool(earlier) and (earlier["status"] == COMMITTED or not retry)
-        self._result = LoadResult(**earlier) if self._is_finished else None
+        self._result = _standing_result(self._table, delivery, retry)
+        self._is_finished = self._result is not None
 
     def land(self) -> _Load:
         """Parse the files into a landing table of this load's own, counting the records on the way."""
@@ -138,6 +154,7 @@ class _Load:
             self._merged, self._set_aside = None, []
             self._result = LoadResult(SKIPPED, self._batch_id, self._result.table_rows - self._result.inserted)
 
+        self._result = replace(self._result, files=self.delivery.file_count)
         notes = {self.delivery.label: asdict(self._result)}
         for draft in self._set_aside:
             draft.commit({self.delivery.label: self._batch_id})
@@ -152,17 +169,17 @@ class _Load:
         return self._result
 
     def _draft_merge(self) -> LoadResult:
-        key = self._feed.key
-        records = self._landed.where("reason IS NULL").select(*self._feed.columns, F.lit(self._batch_id).alias("batch_id"))
-        rewrite = self._table.rewrite(records.select(key).dropna())
-        matches = count_matches(rewrite.rows, records, key)
+        feed, stamp = self._feed, F.lit(self._batch_id).alias("batch_id")
+        records = self._landed.where("reason IS NULL").select(*feed.columns, stamp)
+        matches = find_matches(self._table.read(), records, feed.key)
         if matches.ambiguous_keys:
-            ambiguous = shared_keys(rewrite.rows, records, key).where("source_rows > 1")
-            self._draft_aside(conflicts_table(self._warehouse, self._feed), ambiguous.withColumnRenamed(key, "key_value"))
+            ambiguous = matches.shared.where("source_rows > 1").withColumnRenamed(feed.key, "key_value")
+            self._draft_aside(conflicts_table(self._warehouse, feed), ambiguous)
             return LoadResult(ROLLED_BACK, self._batch_id, 0, ambiguous_keys=matches.ambiguous_keys)
-        self._merged = rewrite.draft(upsert(rewrite.rows, records, key))
+        rewrite = self._table.rewrite(matches.keys)
+        self._merged = rewrite.draft(upsert(rewrite.rows, records, matches))
         inserted = self._accepted - matches.matching_records
-        return LoadResult(COMMITTED, self._batch_id, 0, inserted=inserted, updated=matches.updated_rows)
+        return LoadResult(COMMITTED, self._batch_id, 0, inserted=inserted, updated=matches.matching_rows)
 
     def _draft_rejects(self) -> None:
         table = rejects_table(self._warehouse, self._feed)

@@ -16,7 +16,7 @@ from tallyhouse.concurrency import run_each
 from tallyhouse.functions.dates import days_since
 from tallyhouse.functions.numbers import as_double, sum_or_zero
 from tallyhouse.schemas import DOUBLE, STRING, schema_of
-from tallyhouse.sources.inputs import report_frame
+from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.scratch import materialize_measuring
 from tallyhouse.sources.warehouse import Warehouse
 

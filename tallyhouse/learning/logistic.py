@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_double
 from tallyhouse.schemas import DOUBLE, STRING, schema_of
-from tallyhouse.sources.inputs import report_frame
+from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.scratch import materialize_measuring
 from tallyhouse.sources.table import Notes, Table
 

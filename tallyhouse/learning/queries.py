@@ -65,8 +65,7 @@ def product_recommendations(
     owned, bought_next = bought.where(F.col("first_bought") < cutoff), bought.where(F.col("first_bought") >= cutoff)
     recommendations.train_tastes(warehouse, owned)
     suggested = warehouse.table("predictions/recommendations").replace(recommendations.recommend(warehouse, owned))
-    quality = recommendations.hit_rates(suggested, recommendations.recommend_best_sellers(owned), bought_next)
-    record_quality(warehouse, "recommendations", cutoff, quality)
+    record_quality(warehouse, "recommendations", cutoff, recommendations.hit_rates(suggested, owned, bought_next))
     return suggested
 
 

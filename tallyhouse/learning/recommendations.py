@@ -7,16 +7,14 @@ other, nor buyers with all products, so the work grows in proportion to the purc
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import ratio
 from tallyhouse.analytics.facts import purchases
+from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordered import in_order, total
-from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.sources.scratch import materialize, materialize_measuring
 from tallyhouse.sources.warehouse import Warehouse
 
 _SHARES, _RANKINGS = "learned/taste_shares", "learned/taste_rankings"
@@ -71,26 +69,31 @@ def recommend(warehouse: Warehouse, owned: DataFrame, count: int = 10) -> DataFr
     return _first_unowned(customers, warehouse.table(_RANKINGS).read(), owned, count)
 
 
-def recommend_best_sellers(owned: DataFrame, count: int = 10) -> DataFrame:
-    """The yardstick for `recommend`: for everybody the products with the most buyers that they do not own."""
-    one_taste = F.lit(0).alias("taste")
-    ranking = _ranked(owned.groupBy(one_taste, "product_id").agg(F.count("*").alias("score")))
-    return _first_unowned(owned.groupBy(one_taste, "customer_id").agg(F.count("*").alias("owns")), ranking, owned, count)
+def hit_rates(recommended: DataFrame, owned: DataFrame, bought_next: DataFrame, count: int = 10) -> DataFrame:
+    """The share of the customers who went on to buy something new that bought a product suggested to them.
 
-
-def hit_rates(recommended: DataFrame, best_sellers: DataFrame, bought_next: DataFrame) -> DataFrame:
-    """The share of the customers who went on to buy something new that bought a product suggested to them."""
-    pair = ["customer_id", "product_id"]
+    The yardstick is suggesting the `count` products with the most buyers that a customer does not own. That would
+    have hit if fewer than `count` unowned products stand before the best-placed new purchase.
+    """
+    best_sellers = _ranked(owned.groupBy(F.lit(0).alias("taste"), "product_id").agg(F.count("*").alias("score")))
     outcomes = (
-        bought_next.join(recommended.select(*pair, F.lit(1).alias("by_taste")), pair, "left")
-        .join(best_sellers.select(*pair, F.lit(1).alias("by_sales")), pair, "left")
+        balanced_join(bought_next, best_sellers, "product_id", "left")
+        .join(recommended.select("customer_id", "product_id", "position"), ["customer_id", "product_id"], "left")
+        .groupBy("customer_id")
+        .agg((F.count("position") > 0).alias("is_hit"), F.min("place").alias("best_place"))
+    )
+    outcomes = materialize(outcomes, "next-purchases")
+    owned_before = (
+        balanced_join(balanced_join(owned, outcomes, "customer_id"), best_sellers, "product_id")
         .groupBy("customer_id")
-        .agg(F.max("by_taste").alias("by_taste"), F.max("by_sales").alias("by_sales"))
+        .agg(F.count_if(F.col("place") < F.col("best_place")).alias("owned_before"))
     )
-    return outcomes.agg(
+    # Null for a customer without earlier purchases, to whom neither method suggests anything.
+    is_naive_hit = F.col("best_place") - F.col("owned_before") < count
+    return outcomes.join(owned_before, "customer_id", "left").agg(
         F.count("*").alias("rows"),
-        ratio(F.count("by_taste"), F.count("*")).alias("hit_rate"),
-        ratio(F.count("by_sales"), F.count("*")).alias("naive_hit_rate"),
+        ratio(F.count_if("is_hit"), F.count("*")).alias("hit_rate"),
+        ratio(F.count_if(is_naive_hit), F.count("*")).alias("naive_hit_rate"),
     )
 
 
@@ -125,14 +128,16 @@ def _ranked(scored: DataFrame) -> DataFrame:
 
 def _first_unowned(customers: DataFrame, rankings: DataFrame, owned: DataFrame, count: int) -> DataFrame:
     """Whoever owns n products finds `count` others among the first n + `count` places, so only those are looked at."""
-    last = f"owns + {count - 1}"
+    last = F.col("owns") + (count - 1)
     places = (
-        customers.selectExpr("customer_id", "taste", "owns", f"explode(sequence(0, {last}, {_PLACES_PER_ROW})) AS start")
+        customers.select("customer_id", "taste", "owns")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_ROW))))
         .repartition("customer_id", "start")
-        .selectExpr("customer_id", "taste", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, {last}))) AS place")
+        .withColumn("place", F.explode(F.sequence("start", F.least(F.col("start") + (_PLACES_PER_ROW - 1), last))))
     )
+    # Spark's size estimate overlooks the rows that an explode adds, so the places must never be broadcast.
     return (
-        balanced_join(places, rankings, ["taste", "place"])
+        balanced_join(places.hint("merge"), rankings, ["taste", "place"])
         .join(owned, ["customer_id", "product_id"], "left_anti")
         .withColumn("position", F.row_number().over(Window.partitionBy("customer_id").orderBy("place")))
         .where(F.col("position") <= count)

@@ -15,12 +15,16 @@ from tallyhouse.schemas import FEEDS, Feed
 STAGING, INTERMEDIATE, MART = "staging", "intermediate", "mart"
 
 
+def fresh_batch_id() -> str:
+    return str(uuid.uuid4())
+
+
 @dataclass(frozen=True)
 class RunContext:
     """What all models of one run share. The clock is read once, here."""
 
     as_of: date
-    batch_id: str = field(default_factory=lambda: str(uuid.uuid4()))
+    batch_id: str = field(default_factory=fresh_batch_id)
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
     discount_as_rate: bool = False
 
@@ -107,9 +111,9 @@ def feeds_behind(*names: str) -> list[Feed]:
     return [feed for feed in FEEDS if feed.base_table in needed]
 
 
-def derive(name: str, base_tables: Mapping[str, DataFrame], context: RunContext) -> DataFrame:
-    """One model as a single lazy plan over the base tables, with nothing written on the way."""
+def derive(names: Collection[str], base_tables: Mapping[str, DataFrame], context: RunContext) -> dict[str, DataFrame]:
+    """The named models and all that they read, each as a lazy plan over the base tables. Nothing is written."""
     relations = dict(base_tables)
-    for model in with_inputs([name]):
+    for model in with_inputs(names):
         relations[model.name] = model.apply(relations, context)
-    return relations[name]
+    return relations

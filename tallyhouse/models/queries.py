@@ -20,7 +20,7 @@ from tallyhouse.sources.warehouse import Warehouse
 def publish_model(
     name: str, spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    rows = derive(name, read_base_tables(spark, data_dir, feeds_behind(name)), RunContext(as_of))
+    rows = derive([name], read_base_tables(spark, data_dir, feeds_behind(name)), RunContext(as_of))[name]
     if MODELS[name].is_view:
         rows.createOrReplaceTempView(name)
         return spark.table(name)

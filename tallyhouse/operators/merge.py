@@ -1,6 +1,9 @@
 """Merging records into stored rows by a key that nothing enforces.
 
 Stored rows may repeat a key, and then every one of them takes the record's values. A null key matches nothing.
+
+A merge has two steps. `find_matches` reads only the key column and writes down the few keys that both sides share.
+`upsert` then passes over the stored rows once, and leaves them unshuffled if the records are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -12,56 +15,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.joins import balanced_join, lacking_key
+from tallyhouse.operators.joins import balanced_join
+from tallyhouse.sources.scratch import materialize_measuring
 
 # The values of the `action` column that `upsert` adds.
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
-def upsert(stored: DataFrame, records: DataFrame, key: str, unless_equal: Sequence[str] = ()) -> DataFrame:
-    """All stored rows, overwritten by the record of their key, and all records whose key is not stored.
+@dataclass(frozen=True)
+class Matches:
+    """What an upsert would do. With `ambiguous_keys`, stored keys that have several records, it must not run.
 
-    Both sides have the same columns. A stored key must have at most one record; `count_matches` tells. A stored row
-    that already equals its record in the columns `unless_equal` is left as it is.
+    `shared` has one row per key on both sides, with its records (`source_rows`) and stored rows (`target_rows`).
     """
-    values = [name for name in stored.columns if name != key]
-    # Only unstored keys can repeat here. Reducing them keeps a hot one off the side that Spark cannot split.
-    updates = records.select(key, F.struct(*values).alias("_record")).dropDuplicates([key])
-    applies = F.isnotnull("_record")
-    if unless_equal:
-        applies &= ~F.expr(" AND ".join(f"{name} <=> _record.{name}" for name in unless_equal))
 
-    merged = (
-        balanced_join(stored, updates, key, "left")
-        .withColumn("action", F.when(applies, UPDATED).otherwise(UNCHANGED))
-        .withColumns({name: F.expr(f"if(action = '{UPDATED}', _record.{name}, {name})") for name in values})
-        .drop("_record")
-    )
-    return merged.unionByName(lacking_key(records, stored.select(key)).withColumn("action", F.lit(INSERTED)))
+    key: str
+    shared: DataFrame
+    ambiguous_keys: int
+    matching_records: int
+    matching_rows: int
+
+    @property
+    def keys(self) -> DataFrame:
+        return self.shared.select(self.key)
 
 
-def shared_keys(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """The keys on both sides, with their numbers of records (`source_rows`) and stored rows (`target_rows`)."""
+def find_matches(stored: DataFrame, records: DataFrame, key: str) -> Matches:
+    """Judge an upsert from the key columns alone."""
     delivered = records.groupBy(key).agg(F.count("*").alias("source_rows"))
-    return (
+    shared = (
         balanced_join(stored.select(key), delivered, key)
         .groupBy(key, "source_rows")
         .agg(F.count("*").alias("target_rows"))
     )
+    totals = F.array(F.count_if(F.col("source_rows") > 1), sum_or_zero("source_rows"), sum_or_zero("target_rows"))
+    shared, counts = materialize_measuring(shared, "shared-keys", totals)
+    return Matches(key, shared, *counts)
 
 
-@dataclass(frozen=True)
-class Matches:
-    """What an upsert would do. With `ambiguous_keys`, stored keys that have several records, it must not run."""
-
-    ambiguous_keys: int
-    matching_records: int
-    updated_rows: int
+def upsert(stored: DataFrame, records: DataFrame, matches: Matches, unless_equal: Sequence[str] = ()) -> DataFrame:
+    """All stored rows, overwritten by the record of their key, and all records whose key is not stored.
 
+    Both sides have the same columns. A stored row that already equals its record in the columns `unless_equal` is
+    left as it is.
+    """
+    if matches.ambiguous_keys:
+        raise ValueError(f"{matches.ambiguous_keys} stored key(s) have more than one record")
+    key = matches.key
+    values = [name for name in stored.columns if name != key]
+    updates = balanced_join(records, matches.keys, key, "left_semi").select(key, F.struct(*values).alias("_record"))
+    inserts = balanced_join(records, matches.keys, key, "left_anti")
 
-def count_matches(stored: DataFrame, records: DataFrame, key: str) -> Matches:
-    """Judge an upsert from the key columns alone."""
-    totals = shared_keys(stored, records, key).agg(
-        F.count_if(F.col("source_rows") > 1), sum_or_zero("source_rows"), sum_or_zero("target_rows")
+    applies = F.isnotnull("_record")
+    if unless_equal:
+        applies &= ~F.expr(" AND ".join(f"{name} <=> _record.{name}" for name in unless_equal))
+    return (
+        balanced_join(stored, updates, key, "left")
+        .withColumn("action", F.when(applies, UPDATED).otherwise(UNCHANGED))
+        .withColumns({name: F.expr(f"if(action = '{UPDATED}', _record.{name}, {name})") for name in values})
+        .drop("_record")
+        .unionByName(inserts.withColumn("action", F.lit(INSERTED)))
     )
-    return Matches(*totals.first())

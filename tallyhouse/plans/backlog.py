@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.ingest.load import batch_of_day, load_together
 from tallyhouse.schemas import BIGINT, DATE, FEEDS, STRING, schema_of
 from tallyhouse.sources.deliveries import deliveries_of_day, find_deliveries
-from tallyhouse.sources.inputs import report_frame
+from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.warehouse import Warehouse
 

@@ -20,7 +20,7 @@ from tallyhouse.quality.checks import Checker, RuleResult
 from tallyhouse.quality.results import record_results
 from tallyhouse.quality.rules import Rule, rules_of
 from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, RUN_LOG, STRING, schema_of
-from tallyhouse.sources.inputs import report_frame
+from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.table import fingerprint
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -82,12 +82,7 @@ class BuildReport:
     def problems(self) -> list[str]:
         """The models that could not be built and the failed rules of severity error. Empty if all went well."""
         errors = [f"{run.model.name} could not be built ({run.error})" for run in self.runs if run.error]
-        return errors + [
-            f"{run.model.name} breaks {result.rule.name} ({result.failures} failures)"
-            for run in self.runs
-            for result in run.results
-            if result.is_error
-        ]
+        return errors + [result.problem for run in self.runs for result in run.results if result.is_error]
 
     def raise_errors(self) -> None:
         """Raise the first error of a Spark job. Broken rules are results, not errors."""
@@ -116,7 +111,7 @@ class BuildReport:
 
     def _record_results(self) -> None:
         if results := [result for run in self.runs for result in run.results]:
-            record_results(self.warehouse, results, self.batch_id, self.context.run_time)
+            record_results(self.warehouse, results, self.context)
 
     def _record_runs(self) -> None:
         entries = (
@@ -177,19 +172,6 @@ def published_models(warehouse: Warehouse, context: RunContext) -> dict[str, Dat
     return relations
 
 
-def check_published_models(warehouse: Warehouse, context: RunContext, rules: Sequence[Rule]) -> list[RuleResult]:
-    """Test the models of a warehouse as they stand, without building any, and record the results."""
-    relations = published_models(warehouse, context)
-    names = list(dict.fromkeys(rule.model for rule in rules))
-    if missing := [name for name in names if name not in relations]:
-        raise FileNotFoundError(f"Not published in {warehouse.folder}: {', '.join(missing)}")
-    checker = Checker(context.as_of, relations)
-    checked = run_each(warehouse.spark, lambda name: checker.check(relations[name], rules_of(name, rules)), names)
-    results = [result for _, of_model in checked for result in of_model]
-    record_results(warehouse, results, context.batch_id, context.run_time)
-    return results
-
-
 @dataclass(frozen=True)
 class _Build:
     """The state that the threads of one build share. Each thread adds only the relation of its own model."""
@@ -204,7 +186,7 @@ class _Build:
 
     def parents(self, model: Model) -> list[Future]:
         """The runs that must have published before this model's can start."""
-        compared = [rule.parameters["to"] for rule in rules_of(model.name, self.rules) if "to" in rule.parameters]
+        compared = [rule.target for rule in rules_of(model.name, self.rules) if rule.target]
         if late := [name for name in compared if name not in self.runs and name not in self.relations]:
             raise ValueError(f"A rule of {model.name} points to {late[0]}, which is not built before it")
         return [self.runs[name] for name in (*model.reads, *model.follows, *compared) if name in self.runs]

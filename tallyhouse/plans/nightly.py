@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.ingest.load import COMMITTED, ROLLED_BACK, SKIPPED, LoadResult, load_together
-from tallyhouse.models.project import RunContext
+from tallyhouse.models.project import RunContext, fresh_batch_id
 from tallyhouse.plans.build import BuildReport, build_models, skip_models
 from tallyhouse.quality.rules import Rule, as_warnings, shop_rules
 from tallyhouse.schemas import BIGINT, FEEDS, STRING, Feed, schema_of
 from tallyhouse.sources.deliveries import deliveries_of_day
-from tallyhouse.sources.inputs import report_frame
+from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -92,6 +92,7 @@ def run_nightly(
     batch_id: str | None = None,
     rules: Sequence[Rule] | None = None,
     warn_only: Collection[str] = (),
+    discount_as_rate: bool = False,
 ) -> NightlyReport:
     """Merge the CSV deliveries of the day `as_of`, and then, if all four committed, build and test the models.
 
@@ -100,7 +101,7 @@ def run_nightly(
     stopped or failed run, the models that it published are not built again either.
     """
     warehouse = Warehouse(spark, output_dir)
-    context = RunContext(as_of, batch_id) if batch_id else RunContext(as_of)
+    context = RunContext(as_of, batch_id or fresh_batch_id(), discount_as_rate=discount_as_rate)
     logger.info("Run %s starts, as of %s", context.batch_id, as_of)
 
     deliveries = deliveries_of_day(Location(spark, files_dir), as_of)

@@ -14,7 +14,7 @@ from tallyhouse.plans import refresh
 from tallyhouse.plans.backlog import load_backlog
 from tallyhouse.plans.build import BuildReport, build_models
 from tallyhouse.plans.nightly import run_nightly
-from tallyhouse.quality.results import model_verdicts, results_of_batch
+from tallyhouse.quality.results import store_failing_values
 from tallyhouse.quality.rules import as_warnings, shop_rules
 from tallyhouse.schemas import ORDERS
 from tallyhouse.settings import DEFAULT_AS_OF
@@ -41,12 +41,12 @@ def build_all_models(
     return _build(spark, data_dir, output_dir, as_of).summary().select("model", "layer", "materialized", "row_count")
 
 
-def check_all_models(
+def dq_failing_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Run all hundred rules, whatever fails on the way, keep their results, and give a verdict for each model."""
-    build = _build(spark, data_dir, output_dir, as_of, rules=shop_rules(), gate=False)
-    return model_verdicts(results_of_batch(build.warehouse, build.batch_id))
+    """Build all models and list the values behind the failures of their rules, for tracing each to its cause."""
+    build = _build(spark, data_dir, output_dir, as_of)
+    return store_failing_values(build.warehouse, build.relations, shop_rules(), as_of)
 
 
 def gated_model_build(

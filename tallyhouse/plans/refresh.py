@@ -12,10 +12,10 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.numbers import as_double, sum_or_zero
 from tallyhouse.models.sales import monthly_sales_summary
 from tallyhouse.models.staging import COMPLETED, completed_orders
-from tallyhouse.operators.joins import lacking_key, left_join_many
-from tallyhouse.operators.versions import latest_versions
+from tallyhouse.operators.joins import balanced_join, lacking_key
+from tallyhouse.operators.versions import LANDING_ORDER, latest_versions
 from tallyhouse.schemas import DATE, ORDERS, schema_of
-from tallyhouse.sources.inputs import report_frame
+from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -33,10 +33,7 @@ def refresh_monthly_sales(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     if not mart.exists():
         mart.replace(monthly_sales_summary(completed_orders(orders)))
 
-    sale = F.when(F.col("order_status") == COMPLETED, F.struct(*_SALE))
-    latest = latest_versions(landed.select("order_id", "landed_at", "landing_id", sale.alias("after")), "order_id")
-    replaced = left_join_many(latest, orders.select("order_id", sale.alias("before")), "order_id")
-    replaced = materialize(replaced.select("order_id", "before", "after"), "replaced-orders")
+    replaced = _replaced_sales(orders, landed)
 
     # One row per month at most. Months restated earlier are included in case their orders have changed back.
     changes = _changes_by_month(replaced)
@@ -60,6 +57,16 @@ def refresh_monthly_sales(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     )
 
 
+def _replaced_sales(orders: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each order row that the landed ones overwrite or add, as a sale `before` and `after`; null unless completed."""
+    sale = F.when(F.col("order_status") == COMPLETED, F.struct(*_SALE))
+    latest = latest_versions(landed.select("order_id", *LANDING_ORDER, sale.alias("after")), "order_id")
+    latest = materialize(latest.drop(*LANDING_ORDER), "latest-orders")
+    overwritten = balanced_join(orders.select("order_id", sale.alias("before")), latest, "order_id")
+    overwritten = materialize(overwritten, "overwritten-orders")
+    return overwritten.unionByName(lacking_key(latest, overwritten.select("order_id")), allowMissingColumns=True)
+
+
 def _changes_by_month(replaced: DataFrame) -> DataFrame:
     """What replacing the sales `before` with the sales `after` does to each month that it affects."""
     moves = replaced.where("NOT before <=> after").selectExpr("stack(2, -1, before, 1, after) AS (sign, sale)")

@@ -16,7 +16,8 @@ from tallyhouse.functions.text import matches_whole
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.quality.rules import AS_OF, ERROR, Rule
 
-# These kinds compare a value with other rows. All others can judge each row by itself.
+# The kinds that judge each row by itself, and those that compare a value with other rows.
+_PER_ROW = ("not_null", "between", "in_set", "regex")
 _ACROSS_ROWS = ("unique", "relationships")
 
 
@@ -35,6 +36,11 @@ class RuleResult:
     def is_error(self) -> bool:
         return not self.passed and self.rule.severity == ERROR
 
+    @property
+    def problem(self) -> str:
+        """The failure in words fit for an alert."""
+        return f"{self.rule.model} breaks {self.rule.name} ({self.failures} failures)"
+
 
 @dataclass(frozen=True)
 class Checker:
@@ -44,24 +50,40 @@ class Checker:
     relations: Mapping[str, DataFrame]
 
     def check(self, rows: DataFrame, rules: Sequence[Rule]) -> tuple[int, list[RuleResult]]:
-        """The number of rows and the result of every rule, from one Spark query.
+        """The number of rows and the result of every rule, from one pass over `rows` and without a join.
 
-        All rules about single rows share one scan. Each rule across rows reads and shuffles only its column.
+        Rows are counted per value of each column that is compared across rows, together with the keys that those
+        values must be among. The violations of all other rules are counted in the same aggregation.
         """
-        in_one_scan = {-1: F.count("*")}
-        separate = []
-        for index, rule in enumerate(rules):
-            if rule.kind in _ACROSS_ROWS:
-                failures = F.count("*") if rule.kind == "unique" else sum_or_zero("row_count")
-                separate.append(self._suspect_values(rows, rule).agg(F.lit(index), failures))
-            elif rule.kind == "type_list":
-                in_one_scan[index] = self.violation(rows, rule).cast("long")
-            else:
-                in_one_scan[index] = F.count_if(self.violation(rows, rule))
-        by_index = F.map_from_arrays(F.lit(list(in_one_scan)), F.array(*in_one_scan.values()))
-        together = rows.agg(by_index.alias("counts")).select(F.explode("counts"))
-        counts = dict(reduce(DataFrame.union, separate, together).collect())
-        return counts[-1], [RuleResult(rule, counts[index]) for index, rule in enumerate(rules)]
+        named = {f"_rule_{index}": rule for index, rule in enumerate(rules)}
+        compared = list(dict.fromkeys(rule.column for rule in rules if rule.kind in _ACROSS_ROWS))
+        flags = (self.violation(rows, rule).alias(name) for name, rule in named.items() if rule.kind in _PER_ROW)
+        marked = rows.select(*compared, F.lit(True).alias("_rows"), *flags)
+        for name, rule in named.items():
+            if rule.kind == "relationships":
+                known = self._known_values(rule).withColumn(name, F.lit(True))
+                marked = marked.unionByName(known, allowMissingColumns=True)
+
+        grouped = marked.groupingSets([[column] for column in compared], *compared) if compared else marked
+        groups = grouped.agg(*(F.count_if(name).alias(name) for name in marked.columns[len(compared) :]))
+
+        def in_all(name: str) -> Column:
+            return F.expr(f"nvl(sum({name}), 0) DIV {max(len(compared), 1)}")
+
+        def failures(name: str, rule: Rule) -> Column:
+            has_value = F.isnotnull(rule.column)
+            match rule.kind:
+                case "unique":
+                    return F.count_if(has_value & (F.col("_rows") > 1))
+                case "relationships":
+                    return sum_or_zero(F.when(has_value & (F.col(name) == 0), F.col("_rows")))
+                case "type_list":
+                    return self.violation(rows, rule).cast("long")
+            return in_all(name)
+
+        totals = groups.agg(in_all("_rows"), *(failures(name, rule) for name, rule in named.items()))
+        row_count, *counts = totals.first()
+        return row_count, list(map(RuleResult, rules, counts))
 
     def failing_values(self, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Every value that breaks one of the rules, as text, with the number of rows that hold it."""
@@ -124,5 +146,8 @@ class Checker:
         values = rows.where(F.isnotnull(rule.column)).groupBy(rule.column).agg(F.count("*").alias("row_count"))
         if rule.kind == "unique":
             return values.where("row_count > 1")
-        known = self.relations[rule.parameters["to"]].select(F.col(rule.parameters["column"]).alias(rule.column))
-        return values.join(known.distinct(), rule.column, "left_anti")
+        return values.join(self._known_values(rule).distinct(), rule.column, "left_anti")
+
+    def _known_values(self, rule: Rule) -> DataFrame:
+        """The column that a `relationships` rule points to, under the name of the rule's own column."""
+        return self.relations[rule.target].select(F.col(rule.parameters["column"]).alias(rule.column))

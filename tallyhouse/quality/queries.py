@@ -8,13 +8,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.project import RunContext, feeds_behind
-from tallyhouse.plans.build import build_models
+from tallyhouse.models.project import MODELS, RunContext, derive, feeds_behind
 from tallyhouse.quality import integrity, quarantine
 from tallyhouse.quality.checks import Checker
 from tallyhouse.quality.profile import profile_columns
-from tallyhouse.quality.results import results_of_batch
-from tallyhouse.quality.rules import rules_of, shop_rules
+from tallyhouse.quality.results import check_models, model_verdicts, results_of_batch
+from tallyhouse.quality.rules import shop_rules
 from tallyhouse.settings import DEFAULT_AS_OF
 from tallyhouse.sources.inputs import read_base_tables, read_input
 from tallyhouse.sources.warehouse import Warehouse
@@ -23,13 +22,18 @@ from tallyhouse.sources.warehouse import Warehouse
 def rule_report(
     models: Collection[str], spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date
 ) -> DataFrame:
-    """Build `models` and return one row for each of their rules. No failure keeps another rule from running."""
-    warehouse = Warehouse(spark, output_dir)
-    rules = [rule for rule in shop_rules() if rule.model in models]
-    base_tables = read_base_tables(spark, data_dir, feeds_behind(*models))
-    build = build_models(warehouse, base_tables, RunContext(as_of), models, rules, gate=False)
-    build.raise_errors()
-    return results_of_batch(warehouse, build.batch_id)
+    """One row for each rule of `models`. They are computed for the test alone; only the results are written."""
+    warehouse, context = Warehouse(spark, output_dir), RunContext(as_of)
+    relations = derive(models, read_base_tables(spark, data_dir, feeds_behind(*models)), context)
+    check_models(warehouse, relations, [rule for rule in shop_rules() if rule.model in models], context)
+    return results_of_batch(warehouse, context.batch_id)
+
+
+def check_all_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run all hundred rules, whatever fails on the way, keep their results, and give a verdict for each model."""
+    return model_verdicts(rule_report(MODELS, spark, data_dir, output_dir, as_of))
 
 
 def dq_staging_report(
@@ -70,18 +74,6 @@ def dq_breakdown_marts_report(
     return rule_report(models, spark, data_dir, output_dir, as_of)
 
 
-def dq_failing_values(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """The values behind the failures of all rules, with their row counts, for tracing a failed rule to its cause."""
-    warehouse = Warehouse(spark, output_dir)
-    build = build_models(warehouse, read_base_tables(spark, data_dir), RunContext(as_of))
-    build.raise_errors()
-    checker = Checker(as_of, build.relations)
-    parts = (checker.failing_values(rows, rules_of(name, shop_rules())) for name, rows in build.relations.items())
-    return warehouse.table("audit/failing_values").replace(reduce(DataFrame.unionByName, parts))
-
-
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the base tables hold more than once, telling plain copies from contradictions."""
     return integrity.duplicate_keys(read_base_tables(spark, data_dir))

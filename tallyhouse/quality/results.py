@@ -1,17 +1,21 @@
-"""The table that keeps the result of every rule in every run."""
+"""Testing models, and the table that keeps the result of every rule in every run."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.quality.checks import RuleResult
-from tallyhouse.quality.rules import ERROR, WARN
+from tallyhouse.concurrency import run_each
+from tallyhouse.models.project import RunContext
+from tallyhouse.quality.checks import Checker, RuleResult
+from tallyhouse.quality.rules import ERROR, WARN, Rule, rules_of
 from tallyhouse.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, schema_of
-from tallyhouse.sources.inputs import report_frame
+from tallyhouse.sources.frames import report_frame
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -22,7 +26,21 @@ def rule_results_table(warehouse: Warehouse) -> Table:
     return warehouse.table("audit/rule_results", schema_of(RULE_RESULT, batch_id=STRING, checked_at=TIMESTAMP))
 
 
-def record_results(warehouse: Warehouse, results: Sequence[RuleResult], batch_id: str, checked_at: datetime) -> None:
+def check_models(
+    warehouse: Warehouse, relations: Mapping[str, DataFrame], rules: Sequence[Rule], context: RunContext
+) -> list[RuleResult]:
+    """Run every rule on its model in `relations`, whatever fails on the way, and record the results."""
+    names = list(dict.fromkeys(rule.model for rule in rules))
+    if missing := [name for name in names if name not in relations]:
+        raise LookupError(f"There are rules for models that are not built: {', '.join(missing)}")
+    checker = Checker(context.as_of, relations)
+    checked = run_each(warehouse.spark, lambda name: checker.check(relations[name], rules_of(name, rules)), names)
+    results = [result for _, of_model in checked for result in of_model]
+    record_results(warehouse, results, context)
+    return results
+
+
+def record_results(warehouse: Warehouse, results: Sequence[RuleResult], context: RunContext) -> None:
     """Append one row per rule, unless this batch has recorded the same results already."""
     rows = [
         {
@@ -35,9 +53,22 @@ def record_results(warehouse: Warehouse, results: Sequence[RuleResult], batch_id
         }
         for result in results
     ]
-    stamps = {"batch_id": F.lit(batch_id), "checked_at": F.lit(checked_at)}
+    stamps = {"batch_id": F.lit(context.batch_id), "checked_at": F.lit(context.run_time)}
     stamped = report_frame(warehouse.spark, rows, RULE_RESULT).withColumns(stamps)
-    rule_results_table(warehouse).append_once(stamped.coalesce(1), batch_id, content=rows)
+    rule_results_table(warehouse).append_once(stamped.coalesce(1), context.batch_id, content=rows)
+
+
+def store_failing_values(
+    warehouse: Warehouse, relations: Mapping[str, DataFrame], rules: Sequence[Rule], as_of: date
+) -> DataFrame:
+    """Replace `audit/failing_values` with every value that breaks a rule, and the number of rows that hold it."""
+    checker = Checker(as_of, relations)
+
+    def of_model(name: str) -> DataFrame:
+        return materialize(checker.failing_values(relations[name], rules_of(name, rules)), "failing-values")
+
+    parts = run_each(warehouse.spark, of_model, dict.fromkeys(rule.model for rule in rules))
+    return warehouse.table("audit/failing_values").replace(reduce(DataFrame.unionByName, parts).hint("rebalance"))
 
 
 def results_of_batch(warehouse: Warehouse, batch_id: str) -> DataFrame:

@@ -50,6 +50,11 @@ class Rule:
     def name(self) -> str:
         return f"{self.column}_{self.kind}"
 
+    @property
+    def target(self) -> str | None:
+        """The other model that a `relationships` rule looks into."""
+        return self.parameters.get("to")
+
 
 def parse_rules(text: str) -> tuple[Rule, ...]:
     """The rules of a TOML document, in the order in which they are written."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import json_object, json_value
+from tallyhouse.functions.text import percent_decoded
 from tallyhouse.schemas import DOUBLE, STRING, TIMESTAMP, schema_of
 from tallyhouse.sources.scratch import materialize_measuring
 from tallyhouse.sources.table import Table
@@ -24,6 +25,15 @@ def unlogged_runs_table(warehouse: Warehouse) -> Table:
     return warehouse.table("audit/unlogged_runs", schema_of(batch_id=STRING, logged_at=TIMESTAMP, problem=STRING))
 
 
+def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs whose documents lie in a folder as `<batch id>.json`, each dated by when its file was written."""
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
+        percent_decoded(F.regexp_replace("_metadata.file_name", r"\.json$", "")).alias("batch_id"),
+        F.col("_metadata.file_modification_time").alias("logged_at"),
+        F.col("value").alias("document"),
+    )
+
+
 def parse_documents(runs: DataFrame) -> DataFrame:
     """Each run with the JSON texts of its `results`, or with the `problem` that keeps it out of the log."""
     problem = (

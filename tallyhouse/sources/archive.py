@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import percent_decoded
 from tallyhouse.schemas import FEEDS
 from tallyhouse.sources.deliveries import CSV
-from tallyhouse.sources.location import Location
+from tallyhouse.sources.location import FreshFolder
 from tallyhouse.sources.scratch import scratch_folder
 
 # A longer file is restored in several pieces, so that no task has to write a huge one alone.
@@ -23,7 +24,7 @@ def record_lines(archive: DataFrame) -> DataFrame:
     return archive.where(_is_record())
 
 
-def restore_files(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Location:
+def restore_files(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> FreshFolder:
     """Write archived lines into a new scratch folder, laid out as `sources.deliveries` expects, and return it."""
     piece = F.floor(F.col("line_no") / lines_per_piece)
     placed = archive.withColumn("file", F.concat_ws(".", "file_name", piece.cast("string"), "file_format"))
@@ -52,7 +53,5 @@ def restore_files(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) ->
 def archived_name(delivered_name: Column | str) -> Column:
     """The archive's name of the file that a restored piece belongs to."""
     name = F.regexp_extract(delivered_name, r"/file=([^/]*)\.-?\d+\.[^./]+/[^/]+$", 1)
-    # Escaped once to make it a folder name, and again to make that a URI. Neither step writes a space as a plus.
-    for _ in range(2):
-        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return name
+    # Escaped once to make it a folder name, and again to make that a URI.
+    return percent_decoded(percent_decoded(name))

@@ -32,12 +32,13 @@ _WHOLE_LINES = {"header": "true", "sep": "\r\r", "quote": "\r", "escape": "\r"}
 
 @dataclass(frozen=True)
 class Delivery:
-    """`files` are glob patterns, and there are none if nothing was delivered."""
+    """`files` are glob patterns that match `file_count` files. There are none if nothing was delivered."""
 
     feed: Feed
     file_format: str
     drop_date: date
     files: Sequence[str] = ()
+    file_count: int = 0
 
     @property
     def label(self) -> str:
@@ -77,12 +78,15 @@ def day_folders(feed: Feed) -> str:
 
 def find_deliveries(root: Location, feed: Feed, file_format: str = CSV, day: date | None = None) -> list[Delivery]:
     """The deliveries of a feed, or only that of one `day`, oldest first."""
-    files: dict[date, list[str]] = {}
+    found: dict[date, dict[str, int]] = {}
     for folder in root.matches(f"{day_folders(feed)}{day or ''}"):
         named_day = re.search(f"[/=]({_DAY})$", folder)
-        if named_day and Location(root.spark, folder).last_match(f"*.{file_format}"):
-            files.setdefault(date.fromisoformat(named_day[1]), []).append(f"{folder}/*.{file_format}")
-    return [Delivery(feed, file_format, drop_date, files[drop_date]) for drop_date in sorted(files)]
+        if named_day and (count := Location(root.spark, folder).count_matches(f"*.{file_format}")):
+            found.setdefault(date.fromisoformat(named_day[1]), {})[f"{folder}/*.{file_format}"] = count
+    return [
+        Delivery(feed, file_format, drop_date, list(files), sum(files.values()))
+        for drop_date, files in sorted(found.items())
+    ]
 
 
 def deliveries_of_day(root: Location, day: date) -> list[Delivery]:

@@ -1,30 +1,26 @@
-"""Reading the input tables: a folder with one Parquet file or folder, `<name>.parquet`, for each."""
+"""Reading the input tables of the queries.
+
+A `data_dir` holds one Parquet file or folder, `<name>.parquet`, per table. For a query that only reads the base
+tables or the run log, it may also be the folder of a warehouse.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-import pyarrow
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import FEEDS, INPUT_TABLES, Feed
-
-
-def input_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+from tallyhouse.sources.warehouse import KEPT_INPUTS, Warehouse, input_path
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    schema = INPUT_TABLES[name]
+    if name in KEPT_INPUTS and (kept := Warehouse(spark, data_dir).table(KEPT_INPUTS[name])).exists():
+        return kept.read().select(schema.names)
+    return spark.read.schema(schema).parquet(input_path(data_dir, name))
 
 
 def read_base_tables(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[str, DataFrame]:
     """The tables that the models start from, by name."""
     return {feed.base_table: read_input(spark, data_dir, feed.base_table) for feed in feeds}
-
-
-def report_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
-    """A few rows of bookkeeping (statuses, counts) as a DataFrame. Keys outside the schema are ignored."""
-    return spark.createDataFrame(pyarrow.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

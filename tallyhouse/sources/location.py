@@ -43,6 +43,9 @@ class Location:
         """The paths below this folder that match a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._glob(pattern)]
 
+    def count_matches(self, pattern: str) -> int:
+        return len(self._glob(pattern))
+
     def last_match(self, pattern: str) -> Location | None:
         """The last of `matches`, without fetching the others."""
         found = self._glob(pattern)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tallyhouse.functions.json import json_object, json_type_is, json_value
+from tallyhouse.functions.json import json_object, json_value
 from tallyhouse.schemas import DATE, STRING, Feed
 
 # The line as a whole is not a record of the feed, or one of its values does not fit its column.
@@ -66,7 +66,7 @@ def parse_json(lines: DataFrame, feed: Feed) -> DataFrame:
         _with(lines, {"_record": record}),
         has_shape="_record IS NOT NULL",
         values={column.name: value(f"_record.{column.name}", column.dataType) for column in feed.schema},
-        is_given={name: f"NOT {json_type_is(f'_record.{name}', 'VOID')}" for name in feed.columns},
+        is_given={name: f"_record.{name} IS NOT NULL AND NOT is_variant_null(_record.{name})" for name in feed.columns},
     ).drop("_record")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import having_key, lacking_key
 from tallyhouse.settings import SMALL_TABLE_BYTES
-from tallyhouse.sources.inputs import report_frame
+from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.location import FreshFolder, Location
 
 Notes = Mapping[str, Any]
@@ -76,9 +76,11 @@ class Table:
 
     def adopt(self, path: str) -> Table:
         """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
-        version = self.version()
+        version, data = self.version(), Location(self.spark, path)
         if version.number == 0:
-            self._commit(version, [str(Location(self.spark, path))], version.schema)
+            if not data.exists():
+                raise FileNotFoundError(str(data))
+            self._commit(version, [str(data)], version.schema)
         return self
 
     def record(self, notes: Notes) -> None:
@@ -118,12 +120,18 @@ class Table:
     def rewrite(self, keys: DataFrame) -> Rewrite:
         """Begin a change to the rows that have one of `keys`. Files without such a row will stay as they are."""
         version = self.version()
+        stored = self._scan(version, version.paths)
         sizes = accumulate(Location(self.spark, self._resolve(path)).size() for path in version.paths)
         limit = SMALL_TABLE_BYTES.of(self.spark)
         if all(size <= limit for size in sizes):
-            return Rewrite(self, version, self._scan(version, version.paths), kept=(), cluster_by=())
-        touched, kept = _split_files(self._scan(version, version.paths), keys)
-        return Rewrite(self, version, self._scan(version, touched), kept, cluster_by=keys.columns)
+            return Rewrite(self, version, stored, kept=())
+        touched, kept = _split_files(stored, keys)
+        return Rewrite(self, version, self._scan(version, touched), kept)
+
+    def compact(self) -> None:
+        """Write the same rows again in files of a good size, after many small appends. Notes are kept."""
+        version = self.version()
+        Draft(self, version, (), self._scan(version, version.paths).hint("rebalance")).commit()
 
     def _commit_file(self, number: int) -> Location:
         return self.folder / f"commits/{number:010d}.json"
@@ -172,14 +180,9 @@ class Rewrite:
     base: Version
     rows: DataFrame
     kept: Sequence[str]
-    cluster_by: Sequence[str]
 
     def draft(self, merged: DataFrame, **metrics: Column) -> Draft:
         """Write `merged` in place of `rows`. The aggregates in `metrics` may use columns that are not stored."""
-        if self.cluster_by:
-            # Narrow key ranges per file let the next merge skip most files. The task number splits a hot key
-            # and, unlike a random salt, is the same when a lost task runs again.
-            merged = merged.withColumn("_task", F.spark_partition_id()).repartitionByRange(*self.cluster_by, "_task")
         observation = Observation()
         if metrics:
             merged = merged.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))

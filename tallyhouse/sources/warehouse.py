@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import BOOLEAN, FEEDS, RUN_LOG, Feed, schema_of
-from tallyhouse.sources.inputs import input_path
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.table import Table
 
+# The input tables that a warehouse keeps up to date, and where.
+KEPT_INPUTS = {**{feed.base_table: f"base/{feed.base_table}" for feed in FEEDS}, "run_log": "audit/run_log"}
+
+
+def input_path(data_dir: str, name: str) -> str:
+    """Where a folder of plain Parquet tables has the one called `name`."""
+    return f"{data_dir}/{name}.parquet"
+
 
 class Warehouse:
     """All tables that the jobs keep. Without a `folder`, a new one is made in the shared scratch space."""
@@ -26,7 +33,7 @@ class Warehouse:
 
     def base(self, feed: Feed) -> Table:
         """The table that a feed is merged into."""
-        return self.table(f"base/{feed.base_table}", feed.base_schema)
+        return self.table(KEPT_INPUTS[feed.base_table], feed.base_schema)
 
     def base_tables(self) -> dict[str, DataFrame]:
         return {feed.base_table: self.base(feed).read() for feed in FEEDS}
@@ -37,7 +44,7 @@ class Warehouse:
     @property
     def run_log(self) -> Table:
         """The append-only log. `from_document` marks the rows that came out of a result document."""
-        return self.table("audit/run_log", schema_of(RUN_LOG, from_document=BOOLEAN))
+        return self.table(KEPT_INPUTS["run_log"], schema_of(RUN_LOG, from_document=BOOLEAN))
 
     def adopt_base_tables(self, data_dir: str, *feeds: Feed) -> Warehouse:
         """Start the base tables (by default all four) from the input tables, unless they exist already."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import MICROS_PER_HOUR, utc_hour
+from tallyhouse.functions.dates import MICROS_PER_HOUR
 from tallyhouse.functions.money import net_amount
 from tallyhouse.functions.numbers import as_double
 from tallyhouse.operators.joins import lacking_key, nearby_join
@@ -32,6 +32,9 @@ _DEFECTS = {
     "invalid_quantities": "quantity NOT BETWEEN 1 AND 1000",
     "invalid_prices": "unit_price <= 0",
 }
+_HOURLY_QUALITY = schema_of(
+    window_start=TIMESTAMP, **dict.fromkeys(["item_rows", *_DEFECTS, "bad_rows"], BIGINT), alert=BOOLEAN
+)
 
 
 def match_items_to_orders(
@@ -83,8 +86,7 @@ def _arrivals_table(warehouse: Warehouse) -> Table:
 
 
 def hourly_quality_table(warehouse: Warehouse) -> Table:
-    counts = dict.fromkeys(["item_rows", *_DEFECTS, "bad_rows"], BIGINT)
-    return warehouse.table("live/hourly_item_quality", schema_of(window_start=TIMESTAMP, **counts, alert=BOOLEAN))
+    return warehouse.table("live/hourly_item_quality", _HOURLY_QUALITY)
 
 
 def monitor_quality(
@@ -96,12 +98,14 @@ def monitor_quality(
     """
     table = hourly_quality_table(warehouse)
     hours = (
-        items.groupBy(utc_hour("landed_at").alias("window_start"))
+        items.groupBy(F.window("landed_at", "1 hour"))
         .agg(
             F.count("*").alias("item_rows"),
             *(F.count_if(F.expr(defect)).alias(name) for name, defect in _DEFECTS.items()),
             F.count_if(F.expr(" OR ".join(_DEFECTS.values()))).alias("bad_rows"),
         )
+        .withColumn("window_start", F.col("window.start"))
         .withColumn("alert", F.col("bad_rows") * 100 > F.col("item_rows") * alert_percent)
+        .select(_HOURLY_QUALITY.names)
     )
     return start_job("item_quality", hours, warehouse, lambda batch: table.replace(batch.rows), every, "complete")

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.archive import archived_name, restore_files
 from tallyhouse.sources.deliveries import CSV
-from tallyhouse.sources.inputs import input_path, read_input
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.warehouse import Warehouse, input_path
 from tallyhouse.streaming import alerts, customers, files, items, orders
 from tallyhouse.streaming.replay import replay_files, replay_tables
 

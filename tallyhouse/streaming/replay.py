@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import run_each
-from tallyhouse.sources.location import Location
+from tallyhouse.sources.location import FreshFolder, Location
 
 WAVES = 3
 
@@ -38,7 +38,7 @@ def replay_tables(
 
 
 def replay_files(
-    inbox: Location, restored: Location, start: Callable[[], Sequence[StreamingQuery]], waves: int = 2
+    inbox: Location, restored: FreshFolder, start: Callable[[], Sequence[StreamingQuery]], waves: int = 2
 ) -> None:
     """Move the day folders that `sources.archive.restore_files` made into the inbox, and run the jobs on them."""
     folders = restored.matches("*/*")
@@ -48,7 +48,7 @@ def replay_files(
             query.awaitTermination()
 
 
-def _deliver(outbox: Location, inbox: Location, folders: Sequence[str]) -> None:
+def _deliver(outbox: FreshFolder, inbox: Location, folders: Sequence[str]) -> None:
     for folder in folders:
         parent, name = folder.removeprefix(f"{outbox}/").split("/")
         target = (inbox / parent).make_folder() / name
