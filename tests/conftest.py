@@ -7,14 +7,19 @@ import pytest
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.messy_shop import write_messy_shop
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
-    session.sparkContext.setLogLevel("ERROR")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -25,6 +30,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_shop(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy_shop(tmp_path_factory) -> str:
+    return write_messy_shop(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")

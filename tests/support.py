@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from contextlib import contextmanager, redirect_stdout
+from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow
@@ -15,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import INPUT_TABLES
+from tallyhouse.schemas import INPUT_TABLES, Feed
 from tallyhouse.settings import MIN_SLICE_ROWS, SMALL_TABLE_BYTES
+from tallyhouse.sources.location import Location
 from tallyhouse.specs import spec_sql
 
 
@@ -44,6 +48,14 @@ def write_inputs(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     return str(folder)
 
 
+def write_delivery(root: Path, feed: Feed, day: date, *lines: str, name: str = "part.csv") -> None:
+    """Put one file into the delivery of a day. A CSV file gets its header."""
+    header = [",".join(feed.columns)] if name.endswith(".csv") else []
+    folder = root / feed.name / str(day)
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(f"{line}\n" for line in [*header, *lines]), encoding="utf-8")
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [(math.isnan(value), round(value, 6)) for value in row if isinstance(value, float)]
@@ -54,9 +66,13 @@ def ordered(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=_sort_key)
 
 
+def _as_arrow(result: DataFrame | pyarrow.Table) -> pyarrow.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pyarrow.Table, *columns: str) -> list[tuple]:
     """The rows of a result, or some of its columns, in the order of `ordered`."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     return ordered(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
 
 
@@ -83,9 +99,9 @@ def run_sql(data_dir: Path | str, statement: str) -> pyarrow.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_spec(result: DataFrame, name: str, data_dir: Path | str) -> None:
+def assert_matches_spec(result: DataFrame | pyarrow.Table, name: str, data_dir: Path | str) -> None:
     """The result has the columns, types and rows of the library's SQL statement `name`."""
-    actual, expected = result.toArrow(), run_sql(data_dir, spec_sql(name))
+    actual, expected = _as_arrow(result), run_sql(data_dir, spec_sql(name))
     assert {column.name: column.type for column in actual.schema} == {
         column.name: column.type for column in expected.schema
     }
@@ -108,6 +124,31 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, object]):
                 spark.conf.set(key, value)
 
 
+class Crash(Exception):
+    """Stands in for whatever stops a job."""
+
+
+@contextmanager
+def crash_at_commit(table: str = "", after: int = 0):
+    """Let `after` more commits to the tables whose path contains `table` succeed, and make the later ones fail."""
+    attempts, create_text = itertools.count(), Location.create_text
+
+    def create_or_crash(location: Location, text: str) -> None:
+        if table in str(location) and next(attempts) >= after:
+            raise Crash(str(location))
+        create_text(location, text)
+
+    with mock.patch.object(Location, "create_text", create_or_crash):
+        yield
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as text. After an action it shows what adaptive execution made of it."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 # Makes small inputs take the paths that large ones do: shuffled joins, sliced groups and merges that skip files.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
