@@ -3,14 +3,14 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallyhouse.schemas import BIGINT, STRING, schema_of
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import ConcurrentChange
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import AS_IF_LARGE, Crash, crash_at_commit, frame, ordered, rows_of, spark_settings
 
-SCHEMA = StructType.fromDDL("id bigint, label string")
+SCHEMA = schema_of(id=BIGINT, label=STRING)
 
 
 @pytest.fixture
