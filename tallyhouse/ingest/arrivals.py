@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_of, utc_date
 from tallyhouse.functions.numbers import as_double, sum_or_zero
 from tallyhouse.models.staging import COMPLETED
+from tallyhouse.operators.joins import lacking_key
 from tallyhouse.operators.versions import first_versions
 
 # A nightly export delivers an order on the day after it was placed.
@@ -17,11 +18,8 @@ ON_TIME_DAYS = 1
 def late_arrivals(stored_orders: DataFrame, landed_orders: DataFrame) -> DataFrame:
     """Per landing day, the delay of orders seen for the first time and the revenue they add to earlier months."""
     needed = landed_orders.select("order_id", "landed_at", "landing_id", "order_date", "order_status", "total_amount")
-    new_orders = (
-        first_versions(needed, "order_id")
-        .join(stored_orders.select("order_id").distinct(), "order_id", "left_anti")
-        .withColumn("landing_day", utc_date("landed_at"))
-    )
+    first_seen = first_versions(needed, "order_id").withColumn("landing_day", utc_date("landed_at"))
+    new_orders = lacking_key(first_seen, stored_orders.select("order_id"))
     delay = F.datediff("landing_day", "order_date")
     restates = (F.col("order_status") == COMPLETED) & (F.col("order_date") < month_of("landing_day"))
     return new_orders.groupBy("landing_day").agg(

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.operators.joins import balanced_join
-from tallyhouse.operators.merge import INSERTED, UPDATED, find_matches, upsert
+from tallyhouse.operators.joins import having_key
+from tallyhouse.operators.merge import find_matches, upsert
 from tallyhouse.operators.versions import latest_or_unkeyed, latest_versions
 from tallyhouse.schemas import Feed
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_measuring
 from tallyhouse.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -22,11 +22,14 @@ logger = logging.getLogger(__name__)
 def ambiguous_updates(feed: Feed, stored: DataFrame, landed: DataFrame) -> DataFrame:
     """The stored keys that landed more than once on one day, which a merge of that day would have to refuse."""
     repeated = (
-        landed.groupBy(utc_date("landed_at").alias("landing_day"), feed.key)
+        landed.where(F.isnotnull(feed.key))
+        .groupBy(utc_date("landed_at").alias("landing_day"), feed.key)
         .agg(F.count("*").alias("source_rows"), F.count_distinct(F.struct(*feed.value_columns)).alias("versions"))
         .where("source_rows > 1")
     )
-    copies = stored.groupBy(feed.key).agg(F.count("*").alias("target_rows"))
+    # Few keys repeat. Once their size is known, the stored keys can be filtered where they lie instead of shuffled.
+    repeated = materialize(repeated, "repeated-keys")
+    copies = having_key(stored, repeated.select(feed.key)).groupBy(feed.key).agg(F.count("*").alias("target_rows"))
     return repeated.join(copies, feed.key).select(
         F.lit(feed.name).alias("feed"),
         "landing_day",
@@ -45,33 +48,34 @@ def daily_changes(feed: Feed, stored: DataFrame, landed: DataFrame) -> DataFrame
     """
     key, values = feed.key, feed.value_columns
 
-    def differences(state: str) -> Column:
-        """One bit for each column in which the row differs from the struct `state`; null without a state."""
-        bits = " + ".join(f"if({name} <=> {state}.{name}, 0, {1 << bit})" for bit, name in enumerate(values))
-        return F.when(F.isnotnull(state), F.expr(bits))
+    # A value equals that of every stored row if it equals their lowest and their highest. In a struct, null is a
+    # value like any other. So the stored rows of a key, however many, shrink to one before they are shuffled.
+    extremes = (
+        F.struct(*(pick(F.struct(name)).alias(name) for name in values)).alias(label)
+        for label, pick in (("lowest", F.min), ("highest", F.max))
+    )
+    stored_states = having_key(stored, landed.select(key)).groupBy(key).agg(*extremes)
+
+    def differs(name: str) -> Column:
+        from_day_before = ~F.col(name).eqNullSafe(F.col("day_before")[name])
+        from_stored = (F.struct(name) != F.col("lowest")[name]) | (F.struct(name) != F.col("highest")[name])
+        return F.when(F.isnotnull("day_before"), from_day_before).otherwise(from_stored)
 
     # After the reduction a key has one row per day, so its window is bounded by the calendar.
-    daily = latest_versions(landed.withColumn("landing_day", utc_date("landed_at")), key, "landing_day")
     day_before = F.lag(F.struct(*values)).over(Window.partitionBy(key).orderBy("landing_day"))
-    daily = daily.withColumn("day_before", day_before).withColumn("since_day_before", differences("day_before"))
-
-    stored_states = stored.select(key, F.struct(*values).alias("stored"))
-    since_stored = (
-        balanced_join(stored_states, daily.where("day_before IS NULL"), key)
-        .groupBy(key)
-        .agg(F.bit_or(differences("stored")).alias("since_stored"))
-    )
-    changed = F.coalesce("since_day_before", "since_stored")
-    names = F.concat_ws(",", *(F.when(changed.bitwiseAND(1 << bit) != 0, name) for bit, name in enumerate(values)))
+    is_known = F.isnotnull("day_before") | F.isnotnull("lowest")
+    changed_columns = F.concat_ws(",", *(F.when(differs(name), name) for name in values))
     return (
-        daily.join(since_stored, key, "left")
-        .where(~changed.eqNullSafe(0))
+        latest_versions(landed.withColumn("landing_day", utc_date("landed_at")), key, "landing_day")
+        .withColumn("day_before", day_before)
+        .join(stored_states, key, "left")
         .select(
             "landing_day",
             *feed.columns,
-            F.when(changed.isNull(), "insert").otherwise("update").alias("change_type"),
-            F.when(changed.isNotNull(), names).alias("changed_columns"),
+            F.when(is_known, "update").otherwise("insert").alias("change_type"),
+            F.when(is_known, changed_columns).alias("changed_columns"),
         )
+        .where("changed_columns IS DISTINCT FROM ''")
     )
 
 
@@ -93,17 +97,16 @@ def merge_changes(table: Table, feed: Feed, landed: DataFrame, batch_id: str) ->
     if earlier := table.note(label):
         return MergeCounts(**earlier)
 
-    records = materialize(latest_or_unkeyed(landed, feed.key).select(feed.columns), "latest-versions")
-    records = records.withColumn("batch_id", F.lit(batch_id))
-    stored = table.read()
-    rows_before, matches = stored.count(), find_matches(stored, records, feed.key)
-    rewrite = table.rewrite(matches.keys)
-    draft = rewrite.draft(
-        upsert(rewrite.rows, records, matches, unless_equal=feed.value_columns),
-        inserted=F.count_if(F.col("action") == INSERTED),
-        updated=F.count_if(F.col("action") == UPDATED),
+    latest = latest_or_unkeyed(landed, feed.key).select(feed.columns)
+    latest, record_count = materialize_measuring(latest, "latest-versions", F.count("*"))
+    stored, records = table.read(), latest.withColumn("batch_id", F.lit(batch_id))
+    matches = find_matches(stored, records, feed.key, unless_equal=feed.value_columns)
+    counts = MergeCounts(
+        inserted=record_count - matches.matching_records,
+        updated=matches.overwritten_rows,
+        unchanged=stored.count() - matches.overwritten_rows,
     )
-    counts = MergeCounts(**draft.metrics, unchanged=rows_before - draft.metrics["updated"])
-    draft.commit({label: asdict(counts)})
+    rewrite = table.rewrite(matches.overwritten_keys)
+    rewrite.draft(upsert(rewrite.rows, records, matches)).commit({label: asdict(counts)})
     logger.info("Batch %s of %s: %s", batch_id, feed.name, counts)
     return counts

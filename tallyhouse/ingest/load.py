@@ -176,10 +176,10 @@ class _Load:
             ambiguous = matches.shared.where("source_rows > 1").withColumnRenamed(feed.key, "key_value")
             self._draft_aside(conflicts_table(self._warehouse, feed), ambiguous)
             return LoadResult(ROLLED_BACK, self._batch_id, 0, ambiguous_keys=matches.ambiguous_keys)
-        rewrite = self._table.rewrite(matches.keys)
+        rewrite = self._table.rewrite(matches.overwritten_keys)
         self._merged = rewrite.draft(upsert(rewrite.rows, records, matches))
         inserted = self._accepted - matches.matching_records
-        return LoadResult(COMMITTED, self._batch_id, 0, inserted=inserted, updated=matches.matching_rows)
+        return LoadResult(COMMITTED, self._batch_id, 0, inserted=inserted, updated=matches.overwritten_rows)
 
     def _draft_rejects(self) -> None:
         table = rejects_table(self._warehouse, self._feed)

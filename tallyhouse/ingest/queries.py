@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import run_each
 from tallyhouse.ingest import changes, history
 from tallyhouse.ingest.arrivals import late_arrivals
 from tallyhouse.ingest.load import load_feed
@@ -35,7 +36,8 @@ def _stored_and_landed(feed: Feed, spark: SparkSession, data_dir: str) -> tuple[
 
 def _load(feed: Feed, file_format: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir, feed)
-    load_feed(warehouse, restore_files(_archived(feed, file_format, spark, data_dir)), feed, file_format)
+    with restore_files(_archived(feed, file_format, spark, data_dir)) as files:
+        load_feed(warehouse, files, feed, file_format)
     return warehouse.base(feed).read()
 
 
@@ -80,8 +82,11 @@ def json_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def upsert_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that would make a merge ambiguous: stored already, and repeated within a day of landed rows."""
-    conflicts = (changes.ambiguous_updates(feed, *_stored_and_landed(feed, spark, data_dir)) for feed in FEEDS)
-    return reduce(DataFrame.unionByName, conflicts)
+
+    def conflicts(feed: Feed) -> DataFrame:
+        return changes.ambiguous_updates(feed, *_stored_and_landed(feed, spark, data_dir))
+
+    return reduce(DataFrame.unionByName, run_each(spark, conflicts, FEEDS))
 
 
 def detect_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:

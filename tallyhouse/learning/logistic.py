@@ -42,7 +42,8 @@ class LogisticModel:
             # There is nothing to tell apart. Half an example of each kind keeps the odds finite.
             return cls({_INTERCEPT: math.log((hits + 0.5) / (count - hits + 0.5))})
 
-        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, maxIter=12, tol=1e-2)
+        # The penalty weighs as much as one example, which keeps a fit to a handful of rows from being overconfident.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1 / count, maxIter=12, tol=1e-2)
         fitted = regression.fit(examples.withColumn("features", array_to_vector("values")))
         return cls({_INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))})
 

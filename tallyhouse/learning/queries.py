@@ -75,9 +75,9 @@ def order_return_risk(
     """How likely each order of the current year is to be returned, learned from the orders of earlier years."""
     warehouse, cutoff = Warehouse(spark, output_dir), date((as_of - timedelta(days=1)).year, 1, 1)
     orders, items, products = _read(spark, data_dir, "orders", "order_items", "products")
-    settled = materialize(returns.settled_orders(orders), "settled-orders")
-    returns.train_return_risk(warehouse, settled, items, products, cutoff)
-    scored = returns.score_return_risk(warehouse, settled.where(F.col("order_date") >= cutoff), items, products)
+    returns.train_return_risk(warehouse, orders, items, products, cutoff)
+    recent = materialize(returns.settled_orders(orders).where(F.col("order_date") >= cutoff), "recent-orders")
+    scored = returns.score_return_risk(warehouse, recent, items, products)
     predictions = warehouse.table("predictions/return_risk").replace(scored)
     record_quality(warehouse, "return_risk", cutoff, classifier_quality(predictions, "returned", "return_probability"))
     return predictions

@@ -18,6 +18,7 @@ from tallyhouse.functions.numbers import as_double, or_zero
 from tallyhouse.learning.logistic import LogisticModel
 from tallyhouse.models.staging import COMPLETED, RETURNED
 from tallyhouse.operators.joins import balanced_join
+from tallyhouse.sources.scratch import materialize_measuring
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -30,7 +31,8 @@ _PRIOR_ORDERS = 10
 def settled_orders(orders: DataFrame) -> DataFrame:
     """One row per dated order that was completed or returned. It counts as returned if any of its rows says so."""
     return (
-        orders.where(F.isnotnull("order_id") & F.isnotnull("order_date") & F.col("order_status").isin(COMPLETED, RETURNED))
+        orders.where("order_id IS NOT NULL AND order_date IS NOT NULL")
+        .where(F.col("order_status").isin(COMPLETED, RETURNED))
         .groupBy("order_id")
         .agg(
             *(F.min(name).alias(name) for name in ("order_date", "customer_id", "payment_method")),
@@ -41,11 +43,14 @@ def settled_orders(orders: DataFrame) -> DataFrame:
 
 
 def train_return_risk(
-    warehouse: Warehouse, settled: DataFrame, items: DataFrame, products: DataFrame, cutoff: date
+    warehouse: Warehouse, orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date
 ) -> None:
-    """Count past returns and fit the regression, both on the `settled_orders` before the cutoff, and save them."""
-    past = settled.where(F.col("order_date") < cutoff)
-    overall_rate = past.selectExpr("(count_if(returned) + 1) / (count(*) + 2)").first()[0]
+    """Count past returns and fit the regression, both on the order rows dated before the cutoff, and save them."""
+    past, overall_rate = materialize_measuring(
+        settled_orders(orders.where(F.col("order_date") < cutoff)),
+        "past-orders",
+        F.expr("(count_if(returned) + 1) / (count(*) + 2)"),
+    )
     tallied = {"customer_id": past, "payment_method": past, "category": _categorized_items(past, items, products)}
 
     def save_tally(trait: str) -> None:

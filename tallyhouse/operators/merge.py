@@ -2,8 +2,8 @@
 
 Stored rows may repeat a key, and then every one of them takes the record's values. A null key matches nothing.
 
-A merge has two steps. `find_matches` reads only the key column and writes down the few keys that both sides share.
-`upsert` then passes over the stored rows once, and leaves them unshuffled if the records are small enough to broadcast.
+A merge has two steps. `find_matches` writes down the few keys that both sides share. `upsert` then passes over the
+stored rows once, and leaves them unshuffled if the records are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -11,68 +11,75 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.scratch import materialize_measuring
 
-# The values of the `action` column that `upsert` adds.
-INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
-
 
 @dataclass(frozen=True)
 class Matches:
     """What an upsert would do. With `ambiguous_keys`, stored keys that have several records, it must not run.
 
-    `shared` has one row per key on both sides, with its records (`source_rows`) and stored rows (`target_rows`).
+    `shared` has one row per key on both sides, with its records (`source_rows`) and the stored rows that they would
+    overwrite (`target_rows`).
     """
 
     key: str
+    unless_equal: Sequence[str]
     shared: DataFrame
     ambiguous_keys: int
     matching_records: int
-    matching_rows: int
+    overwritten_rows: int
 
     @property
-    def keys(self) -> DataFrame:
-        return self.shared.select(self.key)
+    def overwritten_keys(self) -> DataFrame:
+        return (self.shared.where("target_rows > 0") if self.unless_equal else self.shared).select(self.key)
+
 
+def find_matches(stored: DataFrame, records: DataFrame, key: str, unless_equal: Sequence[str] = ()) -> Matches:
+    """Judge an upsert. A stored row that already equals its record in the columns `unless_equal` is to be left alone.
 
-def find_matches(stored: DataFrame, records: DataFrame, key: str) -> Matches:
-    """Judge an upsert from the key columns alone."""
-    delivered = records.groupBy(key).agg(F.count("*").alias("source_rows"))
+    Only the key and those columns are read.
+    """
+    summary = [F.count("*").alias("source_rows")]
+    if unless_equal:
+        summary.append(F.min(F.struct(*unless_equal)).alias("_record"))
     shared = (
-        balanced_join(stored.select(key), delivered, key)
+        balanced_join(stored.select(key, *unless_equal), records.groupBy(key).agg(*summary), key)
         .groupBy(key, "source_rows")
-        .agg(F.count("*").alias("target_rows"))
+        .agg(F.count_if(_overwrites(unless_equal)).alias("target_rows"))
     )
     totals = F.array(F.count_if(F.col("source_rows") > 1), sum_or_zero("source_rows"), sum_or_zero("target_rows"))
     shared, counts = materialize_measuring(shared, "shared-keys", totals)
-    return Matches(key, shared, *counts)
+    return Matches(key, unless_equal, shared, *counts)
 
 
-def upsert(stored: DataFrame, records: DataFrame, matches: Matches, unless_equal: Sequence[str] = ()) -> DataFrame:
-    """All stored rows, overwritten by the record of their key, and all records whose key is not stored.
+def upsert(stored: DataFrame, records: DataFrame, matches: Matches) -> DataFrame:
+    """The stored rows, overwritten by the record of their key, and all records whose key is not stored.
 
-    Both sides have the same columns. A stored row that already equals its record in the columns `unless_equal` is
-    left as it is.
+    Both sides have the same columns. `stored` may be any part of the table that holds the overwritten keys.
     """
     if matches.ambiguous_keys:
         raise ValueError(f"{matches.ambiguous_keys} stored key(s) have more than one record")
     key = matches.key
     values = [name for name in stored.columns if name != key]
-    updates = balanced_join(records, matches.keys, key, "left_semi").select(key, F.struct(*values).alias("_record"))
-    inserts = balanced_join(records, matches.keys, key, "left_anti")
+    updates = balanced_join(records, matches.overwritten_keys, key, "left_semi")
+    inserts = balanced_join(records, matches.shared.select(key), key, "left_anti")
 
-    applies = F.isnotnull("_record")
-    if unless_equal:
-        applies &= ~F.expr(" AND ".join(f"{name} <=> _record.{name}" for name in unless_equal))
+    applies = F.isnotnull("_record") & _overwrites(matches.unless_equal)
     return (
-        balanced_join(stored, updates, key, "left")
-        .withColumn("action", F.when(applies, UPDATED).otherwise(UNCHANGED))
-        .withColumns({name: F.expr(f"if(action = '{UPDATED}', _record.{name}, {name})") for name in values})
+        balanced_join(stored, updates.select(key, F.struct(*values).alias("_record")), key, "left")
+        .withColumns({name: F.when(applies, F.col("_record")[name]).otherwise(F.col(name)) for name in values})
         .drop("_record")
-        .unionByName(inserts.withColumn("action", F.lit(INSERTED)))
+        .unionByName(inserts)
     )
+
+
+def _overwrites(unless_equal: Sequence[str]) -> Column:
+    """Whether a stored row gives way to the `_record` that it is joined with."""
+    if not unless_equal:
+        return F.lit(True)
+    return ~F.expr(" AND ".join(f"{name} <=> _record.{name}" for name in unless_equal))

@@ -66,8 +66,8 @@ def daily_elt_run(
 ) -> DataFrame:
     """The nightly run on the archived files of one day, with rules as warnings: one row per table and model."""
     warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir).adopt_run_log(data_dir)
-    files = restore_files(_archived_csv(spark, data_dir).where(F.col("drop_date") == as_of))
-    report = run_nightly(spark, files, warehouse.folder, as_of, batch_of_day(as_of), warn_only=MODELS)
+    with restore_files(_archived_csv(spark, data_dir).where(F.col("drop_date") == as_of)) as files:
+        report = run_nightly(spark, files, warehouse.folder, as_of, batch_of_day(as_of), warn_only=MODELS)
     report.build.raise_errors()
     return report.summary()
 
@@ -75,7 +75,8 @@ def daily_elt_run(
 def load_backlog_with_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all archived CSV deliveries day by day, resuming after any stop, with an audit row for every load."""
     warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir)
-    return load_backlog(warehouse, restore_files(_archived_csv(spark, data_dir)))
+    with restore_files(_archived_csv(spark, data_dir)) as files:
+        return load_backlog(warehouse, files)
 
 
 def refresh_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

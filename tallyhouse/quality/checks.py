@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.functions.text import matches_whole
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, lacking_key
 from tallyhouse.quality.rules import AS_OF, ERROR, Rule
 
 # The kinds that judge each row by itself, and those that compare a value with other rows.
@@ -146,7 +146,7 @@ class Checker:
         values = rows.where(F.isnotnull(rule.column)).groupBy(rule.column).agg(F.count("*").alias("row_count"))
         if rule.kind == "unique":
             return values.where("row_count > 1")
-        return values.join(self._known_values(rule).distinct(), rule.column, "left_anti")
+        return lacking_key(values, self._known_values(rule))
 
     def _known_values(self, rule: Rule) -> DataFrame:
         """The column that a `relationships` rule points to, under the name of the rule's own column."""

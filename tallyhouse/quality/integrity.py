@@ -44,12 +44,17 @@ def orphan_references(base_tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def of_pair(child: Feed, parent: Feed) -> DataFrame:
         key = parent.key
-        used = base_tables[child.base_table].where(F.isnotnull(key)).groupBy(key).count()
-        return used.join(base_tables[parent.base_table].select(key).distinct(), key, "left_anti").select(
-            F.lit(child.base_table).alias("child_table"),
-            F.lit(key).alias("column_name"),
-            F.col(key).alias("missing_id"),
-            F.col("count").alias("child_rows"),
+        uses = base_tables[child.base_table].select(key, F.lit(False).alias("is_parent"))
+        parents = base_tables[parent.base_table].select(key, F.lit(True).alias("is_parent"))
+        # One aggregation over both tables takes the place of a join, and shrinks a hot id before the shuffle.
+        return (
+            uses.unionByName(parents)
+            .where(F.isnotnull(key))
+            .groupBy(F.col(key).alias("missing_id"))
+            .agg(F.count("*").alias("child_rows"), F.bool_or("is_parent").alias("exists"))
+            .where(~F.col("exists"))
+            .withColumns({"child_table": F.lit(child.base_table), "column_name": F.lit(key)})
+            .select("child_table", "column_name", "missing_id", "child_rows")
         )
 
     return reduce(DataFrame.unionByName, (of_pair(child, parent) for child, parent in FOREIGN_KEYS))

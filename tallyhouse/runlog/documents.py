@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import json_object, json_value
 from tallyhouse.functions.text import percent_decoded
+from tallyhouse.operators.joins import lacking_key
 from tallyhouse.schemas import DOUBLE, STRING, TIMESTAMP, schema_of
 from tallyhouse.sources.scratch import materialize_measuring
 from tallyhouse.sources.table import Table
@@ -66,8 +67,7 @@ def log_documents(warehouse: Warehouse, runs: DataFrame) -> int:
     usable results are listed in `unlogged_runs_table` until a repaired document is offered.
     """
     log, unlogged = warehouse.run_log, unlogged_runs_table(warehouse)
-    logged = log.read().where("from_document").select("batch_id").distinct()
-    new_runs = runs.dropDuplicates(["batch_id"]).join(logged, "batch_id", "left_anti")
+    new_runs = lacking_key(runs, log.read().where("from_document").select("batch_id")).dropDuplicates(["batch_id"])
     parsed, problems = materialize_measuring(parse_documents(new_runs), "run-documents", F.count("problem"))
 
     if problems or unlogged.exists():

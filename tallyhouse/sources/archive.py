@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import percent_decoded
@@ -29,24 +29,17 @@ def restore_files(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) ->
     piece = F.floor(F.col("line_no") / lines_per_piece)
     placed = archive.withColumn("file", F.concat_ws(".", "file_name", piece.cast("string"), "file_format"))
     folders = ["feed", "drop_date", "file"]
+    is_csv = F.col("file_format") == CSV
 
-    # Spark's CSV source passes over a line of blanks. In quotes it is the same single field, and gets its verdict.
-    is_blank_csv = (F.col("file_format") == CSV) & F.col("line").rlike(r"\A[\x00-\x20]+\z")
-    text = F.when(is_blank_csv, F.concat(F.lit('"'), "line", F.lit('"'))).otherwise(F.col("line"))
-    records = record_lines(placed).select(*folders, "line_no", text.alias("line"))
-
+    opens_piece = F.row_number().over(Window.partitionBy(folders).orderBy("line_no")) == 1
     header = F.coalesce(*(F.when(F.col("feed") == feed.name, ",".join(feed.columns)) for feed in FEEDS))
-    headers = placed.where(F.col("file_format") == CSV).select(folders).distinct().withColumn("line", header)
+    # Spark's CSV source passes over a line of blanks. In quotes it is the same single field, and gets its verdict.
+    is_blank = is_csv & F.col("line").rlike(r"\A[\x00-\x20]+\z")
+    record = F.when(is_blank, F.concat(F.lit('"'), "line", F.lit('"'))).otherwise(F.col("line"))
+    text = F.concat_ws("\n", F.when(is_csv & opens_piece, header), F.when(_is_record(), record))
 
     root = scratch_folder(archive.sparkSession, "deliveries")
-    (
-        records.unionByName(headers, allowMissingColumns=True)
-        .repartition(*folders)
-        .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy(*folders)
-        .text(str(root))
-    )
+    placed.select(*folders, text).write.partitionBy(folders).text(str(root))
     return root
 
 

@@ -82,10 +82,23 @@ class Location:
 
 
 class FreshFolder(Location):
-    """A folder under a name that this run made up, and so the only kind of path that it may remove."""
+    """A folder under a name that this run made up, and so the only kind of path that it may remove.
+
+    In a `with` statement it is removed at the end of the block.
+    """
 
     def __init__(self, parent: Location, purpose: str):
         super().__init__(parent.spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
 
+    def __enter__(self) -> FreshFolder:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        self._system.deleteOnExit(self._path)

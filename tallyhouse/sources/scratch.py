@@ -29,11 +29,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table and read that instead.
 
-    This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
+    This cuts the lineage in a way that survives lost executors, and tells the planner the true size. The table
+    lasts as long as the application, since the result may be read at any time until then.
     """
-    folder = str(scratch_folder(rows.sparkSession, purpose))
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(str(folder))
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
 def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:

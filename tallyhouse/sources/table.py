@@ -18,7 +18,7 @@ from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,9 +57,9 @@ class Table:
         self.folder = folder
         self._declared = schema.jsonValue() if schema else None
 
-    def version(self, number: int | None = None) -> Version:
-        """The newest version, or the one with this number."""
-        commit = self.folder.last_match("commits/*.json") if number is None else self._commit_file(number)
+    def version(self) -> Version:
+        """The newest version."""
+        commit = self.folder.last_match("commits/*.json")
         return Version(**json.loads(commit.read_text())) if commit else Version(schema=self._declared)
 
     def exists(self) -> bool:
@@ -69,9 +69,9 @@ class Table:
         """What the latest commit that mentioned `label` said about it, or None."""
         return self.version().notes.get(label)
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of the newest version, or of an earlier one. Later commits do not affect the result."""
-        version = self.version(number)
+    def read(self) -> DataFrame:
+        """The rows of the newest version. Later commits do not affect the result."""
+        version = self.version()
         return self._scan(version, version.paths)
 
     def adopt(self, path: str) -> Table:
@@ -128,13 +128,30 @@ class Table:
         touched, kept = _split_files(stored, keys)
         return Rewrite(self, version, self._scan(version, touched), kept)
 
-    def compact(self) -> None:
-        """Write the same rows again in files of a good size, after many small appends. Notes are kept."""
-        version = self.version()
-        Draft(self, version, (), self._scan(version, version.paths).hint("rebalance")).commit()
+    def compact(self, order: Sequence[str] = ()) -> None:
+        """Write the same rows again in files of a good size, after many small changes. Notes are kept.
 
-    def _commit_file(self, number: int) -> Location:
-        return self.folder / f"commits/{number:010d}.json"
+        With an `order`, each file gets one range of those columns, so that later merges and filters touch fewer
+        files. A value with too many rows for one file is spread over several.
+        """
+        version = self.version()
+        rows = self._scan(version, version.paths)
+        if order:
+            place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+            rows = rows.withColumn("_place", place).repartitionByRange(*order, "_place").sortWithinPartitions(*order)
+        Draft(self, version, (), rows.drop("_place") if order else rows.hint("rebalance")).commit()
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and failed jobs from which the newest version reads nothing."""
+        version = self.version()
+        used = {path.split("/")[1] for path in version.paths if path.startswith("data/")}
+        # A folder numbered beyond the newest version may be the draft of a job that is still running.
+        names = {folder: folder.rpartition("/")[2] for folder in self.folder.matches("data/v*-*")}
+        return [
+            folder
+            for folder, name in names.items()
+            if name not in used and int(name[1:].partition("-")[0]) <= version.number
+        ]
 
     def _resolve(self, path: str) -> str:
         return path if ":/" in path else f"{self.folder}/{path}"
@@ -151,7 +168,7 @@ class Table:
         relative = [path.removeprefix(f"{self.folder}/") for path in paths]
         version = Version(base.number + 1, relative, schema, {**base.notes, **(notes or {})})
         try:
-            self._commit_file(version.number).create_text(json.dumps(asdict(version)))
+            (self.folder / f"commits/{version.number:010d}.json").create_text(json.dumps(asdict(version)))
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.folder} has moved on from version {base.number}") from taken
 
@@ -181,15 +198,9 @@ class Rewrite:
     rows: DataFrame
     kept: Sequence[str]
 
-    def draft(self, merged: DataFrame, **metrics: Column) -> Draft:
-        """Write `merged` in place of `rows`. The aggregates in `metrics` may use columns that are not stored."""
-        observation = Observation()
-        if metrics:
-            merged = merged.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-        draft = Draft(self.table, self.base, self.kept, merged.to(self.rows.schema))
-        if metrics:
-            draft.metrics = observation.get
-        return draft
+    def draft(self, merged: DataFrame) -> Draft:
+        """Write `merged` in place of `rows`."""
+        return Draft(self.table, self.base, self.kept, merged.to(self.rows.schema))
 
 
 class Draft:
@@ -199,7 +210,6 @@ class Draft:
         self._table, self._base, self._kept = table, base, kept
         self._schema = rows.schema.toNullable()
         self._folder: FreshFolder = (table.folder / "data").fresh_folder(f"v{base.number + 1}")
-        self.metrics: Mapping[str, Any] = {}
         rows.write.parquet(str(self._folder))
 
     def read(self) -> DataFrame:

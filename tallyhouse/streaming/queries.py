@@ -31,8 +31,8 @@ def stream_new_files(spark: SparkSession, data_dir: str, output_dir: str | None
     """Load each CSV file exactly once into its feed's landing table, and tell what became of its records."""
     warehouse = Warehouse(spark, output_dir)
     inbox = warehouse.folder / "inbox/deliveries"
-    restored = restore_files(read_input(spark, data_dir, "stage_lines").where(F.col("file_format") == CSV))
-    replay_files(inbox, restored, partial(files.watch_deliveries, warehouse, inbox))
+    with restore_files(read_input(spark, data_dir, "stage_lines").where(F.col("file_format") == CSV)) as restored:
+        replay_files(inbox, restored, partial(files.watch_deliveries, warehouse, inbox))
     return (
         files.loaded_files(warehouse)
         .groupBy(archived_name("file_name").alias("file_name"), "feed", "drop_date")

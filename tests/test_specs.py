@@ -30,7 +30,7 @@ def outcomes(request, spark):
         for key, value in SHOPS[shop].items():
             session.conf.set(key, str(value))
         result = queries_of()[name](session, data_dir).drop("last_updated")
-        return result.toArrow(), executed_plan(result)
+        return result, result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(case["name"], case["shop"]) for case in selected]
@@ -42,6 +42,8 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("name", SPECS)
 @pytest.mark.parametrize("shop", SHOPS)
 def test_query_matches_its_sql(request, outcomes, name, shop):
-    rows, plan = outcomes[name, shop].result()
+    result, rows = outcomes[name, shop].result()
     assert_matches_spec(rows, SPECS[name], request.getfixturevalue(shop))
+    plan = executed_plan(result)
+    assert "Physical Plan" in plan
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]

@@ -30,7 +30,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced_from_itself(tabl
     before = table.read()
     table.replace(before.withColumn("label", F.lit("new")))
     assert rows_of(table.read()) == [(1, "new")]
-    assert rows_of(before) == rows_of(table.read(1)) == [(1, "old")]
+    assert rows_of(before) == [(1, "old")]
 
 
 def test_a_write_that_fails_halfway_changes_nothing(spark, table):
