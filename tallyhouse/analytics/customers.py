@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import purchases
 from tallyhouse.functions.dates import days_since, elapsed_age
-from tallyhouse.functions.numbers import as_double, or_zero, ratio, rounded_ratio, sum_or_zero
+from tallyhouse.functions.numbers import as_double, exact_amount, or_zero, ratio, rounded_ratio, sum_or_zero
 from tallyhouse.functions.text import cleaned_gender
 from tallyhouse.models.staging import CANCELLED, COMPLETED, RETURNED, completed_orders, plausible_customers
 from tallyhouse.operators.graphs import component_roots
@@ -49,8 +49,7 @@ def audiences(customer_metrics: DataFrame) -> DataFrame:
     audience = ["country", "customer_segment", "lifecycle_stage"]
     totals = ["total_orders", "total_items_purchased", "total_spent"]
     members = (
-        # Back to decimals, so that spend which cancels out gives a total of exactly 0.
-        customer_metrics.withColumn("total_spent", F.col("total_spent").cast("decimal(28, 4)"))
+        customer_metrics.withColumn("total_spent", exact_amount("total_spent"))
         .groupBy(*audience, "customer_id")
         .agg(F.bool_or(F.col("email_clean") != "").alias("is_reachable"), *(F.sum(name).alias(name) for name in totals))
     )

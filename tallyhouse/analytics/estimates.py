@@ -37,9 +37,10 @@ def active_buyers(sketches: DataFrame, spans: Sequence[int] = tuple(STAGE_DAYS.v
 def order_value_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the order value per month and payment method. Each is a value that occurs in its group."""
     values = F.percentile_approx(as_double("total_amount"), [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    percentiles = (values[index].alias(f"p{percent}") for index, percent in enumerate(percents))
     return (
         completed_orders(orders)
         .where("total_amount IS NOT NULL")
         .groupBy(month_of("order_date").alias("month"), "payment_method")
-        .agg(F.count("*").alias("orders"), *(values[index].alias(f"p{percent}") for index, percent in enumerate(percents)))
+        .agg(F.count("*").alias("orders"), *percentiles)
     )

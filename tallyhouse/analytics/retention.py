@@ -81,13 +81,15 @@ def lifecycle_transitions(orders: DataFrame, as_of: date) -> DataFrame:
     """
     last_month = last_month_before(as_of)
     visits = Window.partitionBy("customer_id").orderBy("ordered")
-    # A customer's first stretch has no order before it, and the last one has none after it.
+    # A stretch runs `since` an order until the month that it `ends_in` with the next one. A customer's first stretch
+    # has no order before it, and the last one has none after it.
     stretches = (
         purchases(orders, before=as_of)
-        .groupBy("customer_id", month_of("order_date"))
+        .groupBy("customer_id", month_of("order_date").alias("month"))
         .agg(F.max("order_date").alias("ordered"))
-        .select("ordered", F.lag("ordered").over(visits).alias("previous"), F.lead("ordered").over(visits).alias("next"))
-        .selectExpr("stack(2, previous, trunc(ordered, 'month'), if(next IS NULL, ordered, NULL), NULL) AS (since, ends_in)")
+        .withColumn("previous", F.lag("ordered").over(visits))
+        .withColumn("final", F.when(F.lead("ordered").over(visits).isNull(), F.col("ordered")))
+        .selectExpr("stack(2, previous, month, final, NULL) AS (since, ends_in)")
         .where("since IS NOT NULL OR ends_in IS NOT NULL")
         .groupBy("since", "ends_in")
         .count()

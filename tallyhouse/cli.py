@@ -119,8 +119,15 @@ def sql(spark: SparkSession, options: Options) -> Problems:
 
 
 def compact(spark: SparkSession, options: Options) -> Problems:
-    """Rewrite a table that many small appends have scattered over files."""
-    Warehouse(spark, options.warehouse).table(options.table).compact()
+    """Rewrite a table that many small changes have scattered over files."""
+    Warehouse(spark, options.warehouse).table(options.table).compact(options.order)
+    return []
+
+
+def unused(spark: SparkSession, options: Options) -> Problems:
+    """List the data folders of a table that its newest version does not read. Nothing is removed."""
+    for folder in Warehouse(spark, options.warehouse).table(options.table).unused_folders():
+        print(folder)
     return []
 
 
@@ -168,6 +175,7 @@ _ARGUMENTS = {
     "--discount-as-rate": {"action": "store_true", "help": "take a discount of 0.10 as ten percent, not ten cents"},
     "--store-failures": {"action": "store_true", "help": "write the offending values to audit/failing_values"},
     "--every": {"help": "keep watching at this interval, such as '1 minute' (default: stop when caught up)"},
+    "--order": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "give each file one range of these columns"},
     "--output": {"help": "warehouse for the tables that the query writes (default: a new scratch folder)"},
     "--save": {"help": "write the whole result as Parquet to this new folder instead of showing it"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show (default: 20)"},
@@ -186,7 +194,8 @@ _COMMANDS = {
     log_results: "--warehouse --documents",
     watch: "--warehouse --files --every",
     sql: "statement --warehouse --as-of --save --rows",
-    compact: "table --warehouse",
+    compact: "table --warehouse --order",
+    unused: "table --warehouse",
     query: "name --tables --output --as-of --save --rows",
 }
 

@@ -10,6 +10,11 @@ def as_double(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("double")
 
 
+def exact_amount(name: str) -> Column:
+    """A mart's amount as a decimal again, so that amounts which cancel out add up to exactly 0."""
+    return F.col(name).cast("decimal(28, 4)")
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

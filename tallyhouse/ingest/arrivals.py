@@ -1,20 +1,51 @@
-"""How late new orders arrive."""
+"""Watching what lands: how much of it, and how late."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of, utc_date
 from tallyhouse.functions.numbers import as_double, sum_or_zero
 from tallyhouse.models.staging import COMPLETED
 from tallyhouse.operators.joins import lacking_key
+from tallyhouse.operators.series import fill_calendar
 from tallyhouse.operators.versions import first_versions
+from tallyhouse.schemas import Feed
 
 # A nightly export delivers an order on the day after it was placed.
 ON_TIME_DAYS = 1
 
 
+def daily_volumes(landed: Mapping[Feed, DataFrame], usual_days: int = 7, tolerance: float = 2) -> DataFrame:
+    """The rows that each feed landed per UTC day, from its first day through the last day of any feed.
+
+    A day is `silent` without rows, and `low` or `high` if they differ by more than the factor `tolerance` from
+    `usual_rows`, the average of the `usual_days` before it.
+    """
+    arrivals = (
+        rows.select(F.lit(feed.name).alias("feed"), "landed_at", F.col(feed.key).alias("key"))
+        for feed, rows in landed.items()
+    )
+    days = (
+        reduce(DataFrame.unionByName, arrivals)
+        .groupBy("feed", utc_date("landed_at").alias("landing_day"))
+        .agg(F.count("*").alias("landed_rows"), F.count_if(F.isnull("key")).alias("null_keys"))
+    )
+    last_day = F.max("landing_day").over(Window.partitionBy())
+    days_before = Window.partitionBy("feed").orderBy("landing_day").rowsBetween(-usual_days, -1)
+    rows, usual = F.col("landed_rows"), F.col("usual_rows")
+    verdict = F.when(rows == 0, "silent").when(rows * tolerance < usual, "low").when(rows > usual * tolerance, "high")
+    return (
+        fill_calendar(days, "landing_day", "day", through=last_day, keys=["feed"])
+        .withColumn("usual_rows", F.avg(rows).over(days_before))
+        .withColumn("verdict", verdict.otherwise("ok"))
+    )
+
+
 def late_arrivals(stored_orders: DataFrame, landed_orders: DataFrame) -> DataFrame:
     """Per landing day, the delay of orders seen for the first time and the revenue they add to earlier months."""
     needed = landed_orders.select("order_id", "landed_at", "landing_id", "order_date", "order_status", "total_amount")

@@ -79,6 +79,13 @@ def daily_changes(feed: Feed, stored: DataFrame, landed: DataFrame) -> DataFrame
     )
 
 
+def changes_by_column(feed: Feed, stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per landing day and column, how many known records changed in it."""
+    column_name = F.explode(F.split("changed_columns", ",")).alias("column_name")
+    changed = daily_changes(feed, stored, landed).select(F.lit(feed.name).alias("feed"), "landing_day", column_name)
+    return changed.groupBy(changed.columns).agg(F.count("*").alias("changed_records"))
+
+
 @dataclass(frozen=True)
 class MergeCounts:
     """The rows of a table after a merge, by what the merge did to them."""
@@ -99,14 +106,15 @@ def merge_changes(table: Table, feed: Feed, landed: DataFrame, batch_id: str) ->
 
     latest = latest_or_unkeyed(landed, feed.key).select(feed.columns)
     latest, record_count = materialize_measuring(latest, "latest-versions", F.count("*"))
-    stored, records = table.read(), latest.withColumn("batch_id", F.lit(batch_id))
-    matches = find_matches(stored, records, feed.key, unless_equal=feed.value_columns)
+    records = latest.withColumn("batch_id", F.lit(batch_id))
+    rewrite = table.rewrite(records.select(feed.key).dropna())
+    matches = find_matches(rewrite.rows, records, feed.key, unless_equal=feed.value_columns)
     counts = MergeCounts(
         inserted=record_count - matches.matching_records,
         updated=matches.overwritten_rows,
-        unchanged=stored.count() - matches.overwritten_rows,
+        unchanged=table.read().count() - matches.overwritten_rows,
     )
-    rewrite = table.rewrite(matches.overwritten_keys)
+    rewrite = rewrite.narrowed_to(matches.overwritten_keys)
     rewrite.draft(upsert(rewrite.rows, records, matches)).commit({label: asdict(counts)})
     logger.info("Batch %s of %s: %s", batch_id, feed.name, counts)
     return counts

@@ -69,11 +69,11 @@ def item_prices_as_of(landed_items: DataFrame, landed_products: DataFrame, store
     def prices(rows: DataFrame, source: str) -> DataFrame:
         return rows.withColumns({"price_source": F.lit(source), "is_item": F.lit(False)})
 
-    items = landed_items.select(*LANDING_ORDER, "order_item_id", "product_id", "unit_price", F.lit(True).alias("is_item"))
+    items = landed_items.select(*LANDING_ORDER, "order_item_id", "product_id", "unit_price")
     landed = prices(landed_products.select(*LANDING_ORDER, "product_id", "price"), "landed")
     stored = prices(stored_products.groupBy("product_id").agg(F.max("price").alias("price")), "stored")
     known_prices = landed.unionByName(stored, allowMissingColumns=True).where("product_id IS NOT NULL")
-    timeline = items.unionByName(known_prices, allowMissingColumns=True)
+    timeline = items.withColumn("is_item", F.lit(True)).unionByName(known_prices, allowMissingColumns=True)
 
     price = F.when(~F.col("is_item"), F.struct(*LANDING_ORDER, "price", "price_source"))
     return (

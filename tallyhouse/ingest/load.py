@@ -64,7 +64,8 @@ def conflicts_table(warehouse: Warehouse, feed: Feed) -> Table:
 
 def load_feed(warehouse: Warehouse, root: Location, feed: Feed, file_format: str = CSV) -> dict[date, LoadResult]:
     """Load all deliveries of one feed that are not finished yet, oldest first. A rollback stops no later one."""
-    loads = [_Load(warehouse, found, batch_of_day(found.drop_date)) for found in find_deliveries(root, feed, file_format)]
+    deliveries = find_deliveries(root, feed, file_format)
+    loads = [_Load(warehouse, delivery, batch_of_day(delivery.drop_date)) for delivery in deliveries]
     # Merges must keep their order, but later deliveries can be parsed in the meantime.
     with JobPool(warehouse.spark) as pool:
         return {load.delivery.drop_date: load.merge().finish() for load in pool.map(_Load.land, loads)}
@@ -171,12 +172,12 @@ class _Load:
     def _draft_merge(self) -> LoadResult:
         feed, stamp = self._feed, F.lit(self._batch_id).alias("batch_id")
         records = self._landed.where("reason IS NULL").select(*feed.columns, stamp)
-        matches = find_matches(self._table.read(), records, feed.key)
+        rewrite = self._table.rewrite(records.select(feed.key).dropna())
+        matches = find_matches(rewrite.rows, records, feed.key)
         if matches.ambiguous_keys:
             ambiguous = matches.shared.where("source_rows > 1").withColumnRenamed(feed.key, "key_value")
             self._draft_aside(conflicts_table(self._warehouse, feed), ambiguous)
             return LoadResult(ROLLED_BACK, self._batch_id, 0, ambiguous_keys=matches.ambiguous_keys)
-        rewrite = self._table.rewrite(matches.overwritten_keys)
         self._merged = rewrite.draft(upsert(rewrite.rows, records, matches))
         inserted = self._accepted - matches.matching_records
         return LoadResult(COMMITTED, self._batch_id, 0, inserted=inserted, updated=matches.overwritten_rows)

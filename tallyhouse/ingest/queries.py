@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_each
 from tallyhouse.ingest import changes, history
-from tallyhouse.ingest.arrivals import late_arrivals
+from tallyhouse.ingest.arrivals import daily_volumes, late_arrivals
 from tallyhouse.ingest.load import load_feed
 from tallyhouse.schemas import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from tallyhouse.sources.archive import record_lines, restore_files
@@ -94,6 +94,12 @@ def detect_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.daily_changes(ORDERS, *_stored_and_landed(ORDERS, spark, data_dir))
 
 
+def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each feed changed in each column per day, which exposes a source that rewrites a column."""
+    counts = (changes.changes_by_column(feed, *_stored_and_landed(feed, spark, data_dir)) for feed in FEEDS)
+    return reduce(DataFrame.unionByName, counts)
+
+
 def merge_changed_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = "batch-landing"
 ) -> DataFrame:
@@ -121,6 +127,11 @@ def item_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.item_prices_as_of(read_input(spark, data_dir, ORDER_ITEMS.landing_table), landed, stored)
 
 
+def feed_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each feed landed per day, with the days on which it was silent or far from its usual volume."""
+    return daily_volumes({feed: read_input(spark, data_dir, feed.landing_table) for feed in FEEDS})
+
+
 def late_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late new orders arrive, and how much revenue they add to months that were already reported."""
     return late_arrivals(*_stored_and_landed(ORDERS, spark, data_dir))

@@ -54,7 +54,8 @@ def train_clusters(warehouse: Warehouse, buyers: DataFrame, clusters: int = 5, s
     The runs work on the occupied cells of a fine grid, each weighted by its customers. So every customer counts,
     but the customers are read only twice, however many iterations it takes.
     """
-    moments = (F.expr(f"struct(avg(log1p({name})) AS mean, stddev_pop(log1p({name})) AS deviation)") for name in MEASURES)
+    logarithms = map(F.log1p, MEASURES)
+    moments = (F.struct(F.avg(log).alias("mean"), F.stddev_pop(log).alias("deviation")) for log in logarithms)
     scales = [{"measure": name, **found.asDict()} for name, found in zip(MEASURES, buyers.agg(*moments).first())]
 
     point = [_standardized(scale) for scale in scales]

@@ -93,7 +93,7 @@ def _with_rates(
         if is_tallied:
             seen, returns = seen - 1, returns - F.col("returned").cast("int")
         lift = or_zero(F.log((returns / overall + _PRIOR_ORDERS) / (seen + _PRIOR_ORDERS)))
-        return balanced_join(rows, table.read(), trait, "left").withColumn(f"{trait}_lift", lift).drop("seen", "returns")
+        return balanced_join(rows, table.read(), trait, "left").select(*rows.columns, lift.alias(f"{trait}_lift"))
 
     contents = (
         rated(_categorized_items(settled, items, products), "category")

@@ -16,7 +16,7 @@ from tallyhouse.functions.money import discount_points, from_points, gross_point
 from tallyhouse.functions.numbers import as_double, mean, or_zero, ratio, rounded_ratio, sum_or_zero
 from tallyhouse.functions.segments import lifecycle_stage, value_segment
 from tallyhouse.functions.text import cleaned_gender, email_domain, full_name, title_case
-from tallyhouse.operators.joins import balanced_join, lacking_key
+from tallyhouse.operators.joins import balanced_join, left_join_many
 
 PROFILE = ["customer_id", "full_name", "email_clean", "registration_date", "country", "city", "age"]
 ORDER_DETAILS = ["order_id", "order_date", "order_status", "payment_method", "total_amount", "order_category"]
@@ -51,22 +51,34 @@ def order_items_rollup(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def int_customer_order_summary(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every customer with each completed order and its item totals; one row of zeros for a customer without."""
-    profiles = customers.select(PROFILE)
-    totalled = balanced_join(orders.select("customer_id", *ORDER_DETAILS), order_items_rollup(orders, items), "order_id")
-    with_orders = balanced_join(profiles, totalled, "customer_id")
-    without_orders = lacking_key(profiles, orders.select("customer_id")).withColumns(dict.fromkeys(ITEM_TOTALS, F.lit(0)))
-    return with_orders.unionByName(without_orders, allowMissingColumns=True)
+    details = orders.select("customer_id", *ORDER_DETAILS)
+    totalled = balanced_join(details, order_items_rollup(orders, items), "order_id")
+    paired = left_join_many(customers.select(PROFILE), totalled, "customer_id", right_keys=orders)
+    return paired.fillna(0, ITEM_TOTALS)
 
 
 def preferred_payment(orders: DataFrame) -> DataFrame:
     """The payment method that each customer uses most. Ties go to the first in code-point order."""
-    uses = (
-        orders.where("customer_id IS NOT NULL AND payment_method IS NOT NULL")
-        .groupBy("customer_id", "payment_method")
+    return _habits(_payments(orders)).drop("total_order_attempts")
+
+
+def _payments(orders: DataFrame) -> DataFrame:
+    return orders.select("customer_id", "payment_method").dropna()
+
+
+def _habits(events: DataFrame) -> DataFrame:
+    """Sum up each customer's events: one with a `payment_method` is a payment, one without is a distinct order."""
+    is_payment = F.isnotnull("payment_method")
+    preference = F.when(is_payment, F.struct(-F.col("count"), "payment_method"))
+    return (
+        events.groupBy("customer_id", "payment_method")
         .count()
+        .groupBy("customer_id")
+        .agg(
+            F.sum(F.when(~is_payment, F.col("count"))).alias("total_order_attempts"),
+            F.min_by("payment_method", preference).alias("preferred_payment_method"),
+        )
     )
-    most_used = F.min_by("payment_method", F.struct(-F.col("count"), "payment_method"))
-    return uses.groupBy("customer_id").agg(most_used.alias("preferred_payment_method"))
 
 
 def customer_metrics(customer_orders: DataFrame, orders: DataFrame, as_of: date, run_time: datetime) -> DataFrame:
@@ -89,11 +101,8 @@ def customer_metrics(customer_orders: DataFrame, orders: DataFrame, as_of: date,
             F.max("order_date").alias("last_order_date"),
         )
     )
-    habits = (
-        orders.groupBy("customer_id")
-        .agg(F.count_distinct("order_id").alias("total_order_attempts"))
-        .join(preferred_payment(orders), "customer_id", "left")
-    )
+    attempts = orders.select("customer_id", "order_id").distinct()
+    habits = _habits(_payments(orders).unionByName(attempts, allowMissingColumns=True))
 
     idle_days = F.coalesce(days_since("last_order_date", as_of), F.lit(UNKNOWN_IDLE_DAYS))
     lifetime_days = or_zero(F.datediff("last_order_date", "first_order_date"))

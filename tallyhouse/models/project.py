@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.models import customers, sales, staging
 from tallyhouse.schemas import FEEDS, Feed
+from tallyhouse.sources.scratch import materialize
 
 STAGING, INTERMEDIATE, MART = "staging", "intermediate", "mart"
 
@@ -39,7 +40,7 @@ class Model:
     """A transform, named after its function.
 
     It is called with the relations in `reads` and the `RunContext` fields in `takes`. A build also holds it back
-    until the models in `follows` are published.
+    until the models in `follows` are published. A view that `shuffles` is worth computing once for all its readers.
     """
 
     transform: Callable[..., DataFrame]
@@ -47,6 +48,7 @@ class Model:
     reads: tuple[str, ...]
     takes: tuple[str, ...] = ()
     follows: tuple[str, ...] = ()
+    shuffles: bool = False
 
     @property
     def name(self) -> str:
@@ -60,12 +62,16 @@ class Model:
         options = {option: getattr(context, option) for option in self.takes}
         return self.transform(*(relations[name] for name in self.reads), **options)
 
+    def is_shared_in(self, plan: Iterable[Model]) -> bool:
+        """Whether this is a costly view that several of the models in `plan` read."""
+        return self.shuffles and sum(self.name in model.reads for model in plan) > 1
+
 
 # Every model stands after the ones it depends on.
 MODELS: dict[str, Model] = {
     model.name: model
     for model in (
-        Model(staging.stg_customers, STAGING, ("shop_customers",), takes=("as_of",)),
+        Model(staging.stg_customers, STAGING, ("shop_customers",), takes=("as_of",), shuffles=True),
         Model(staging.stg_orders, STAGING, ("shop_orders",)),
         Model(staging.stg_order_items, STAGING, ("shop_order_items",)),
         Model(staging.stg_products, STAGING, ("shop_products",)),
@@ -112,8 +118,9 @@ def feeds_behind(*names: str) -> list[Feed]:
 
 
 def derive(names: Collection[str], base_tables: Mapping[str, DataFrame], context: RunContext) -> dict[str, DataFrame]:
-    """The named models and all that they read, each as a lazy plan over the base tables. Nothing is written."""
-    relations = dict(base_tables)
-    for model in with_inputs(names):
-        relations[model.name] = model.apply(relations, context)
+    """The named models and all that they read, as DataFrames over the base tables. Nothing is published."""
+    plan, relations = with_inputs(names), dict(base_tables)
+    for model in plan:
+        rows = model.apply(relations, context)
+        relations[model.name] = materialize(rows, model.name) if model.is_shared_in(plan) else rows
     return relations

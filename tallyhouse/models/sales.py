@@ -66,14 +66,23 @@ def order_items_summary(items: DataFrame, orders: DataFrame, discount_as_rate: b
 
     The established mart adds up the discount rates themselves. `discount_as_rate` adds up the money they take off.
     """
+    # The items of a day have neighbouring ids. Each run of 64 ids is shuffled as one row, with a bit for each id.
+    id_run, id_bit = F.shiftright("order_item_id", 6), F.expr("shiftleft(1L, int(order_item_id & 63))")
     return (
         balanced_join(items, _copies(orders, "order_id", "order_date"), "order_id")
+        .groupBy("order_date", id_run)
+        .agg(
+            _weighted_sum(F.col("quantity")).alias("units"),
+            _weighted_sum(gross_points()).alias("gross"),
+            _weighted_sum(_discount(discount_as_rate)).alias("discounts"),
+            F.bit_or(id_bit).alias("ids"),
+        )
         .groupBy(F.col("order_date").alias("order_day"))
         .agg(
-            _weighted_sum(F.col("quantity")).alias("total_quantity"),
-            from_points(_weighted_sum(gross_points())).alias("total_revenue"),
-            from_points(_weighted_sum(_discount(discount_as_rate))).alias("total_discount"),
-            F.count_distinct("order_item_id").alias("total_order_items"),
+            F.sum("units").alias("total_quantity"),
+            from_points(F.sum("gross")).alias("total_revenue"),
+            from_points(F.sum("discounts")).alias("total_discount"),
+            F.sum(F.bit_count("ids")).alias("total_order_items"),
         )
     )
 

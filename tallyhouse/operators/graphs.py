@@ -19,7 +19,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while longest == known_up_to:
         # A shortest path beyond the known length starts with a shortest path of exactly that length.
         heads = paths.where(F.col("distance") == known_up_to).select("source", F.col("target").alias("via"))
-        tails = paths.select(F.col("source").alias("via"), "target", (F.col("distance") + known_up_to).alias("distance"))
+        tails = paths.selectExpr("source AS via", "target", f"distance + {known_up_to} AS distance")
         extended = paths.unionByName(balanced_join(heads, tails, "via").drop("via"))
         shortest = extended.groupBy("source", "target").agg(F.min("distance").alias("distance"))
         paths, longest = materialize_measuring(shortest, "paths", F.max("distance"))
@@ -60,4 +60,5 @@ def _gather_roots(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has two roots, and no root has a root."""
     ends = links.selectExpr("stack(2, node, 1, root, 0) AS (id, roots)")
-    return ends.groupBy("id").agg(F.expr("sum(roots) > 0 AND count(*) > 1").alias("unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("id").agg(F.sum("roots").alias("roots"), F.count("*").alias("links"))
+    return nodes.where("roots > 0 AND links > 1").isEmpty()

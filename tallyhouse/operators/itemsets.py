@@ -66,7 +66,8 @@ class Baskets:
             )
             if size < max_size:
                 frequent = materialize(frequent, "frequent-sets")
-                members = materialize(balanced_join(candidates, frequent, [*prefix, "item"], "left_semi"), "set-baskets")
+                members = balanced_join(candidates, frequent, [*prefix, "item"], "left_semi")
+                members = materialize(members, "set-baskets")
             found.append(frequent.select(F.array(*prefix, "item").alias("items"), "baskets"))
         return reduce(DataFrame.unionByName, found)
 

@@ -51,15 +51,16 @@ def lacking_key(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) ->
     return balanced_join(rows, keys.distinct(), keys.columns, "left_anti", nulls_match)
 
 
-def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def left_join_many(left: DataFrame, right: DataFrame, key: str, right_keys: DataFrame | None = None) -> DataFrame:
     """A left join whose hot keys may be on the *right*, such as customers to their orders.
 
     Spark never splits the right side of a left join, so the pairs and the unmatched rows are found separately.
+    `right_keys` may name a table that has the same keys as `right` and is cheaper to read.
     """
+    keys = (right if right_keys is None else right_keys).select(key).dropna()
     # Null-safe joins push no filter into `left`, so both halves share one computation of it.
-    right = right.where(F.isnotnull(key))
-    pairs = balanced_join(left, right, key, nulls_match=True)
-    return pairs.unionByName(lacking_key(left, right.select(key), nulls_match=True), allowMissingColumns=True)
+    pairs = balanced_join(left, right.where(F.isnotnull(key)), key, nulls_match=True)
+    return pairs.unionByName(lacking_key(left, keys, nulls_match=True), allowMissingColumns=True)
 
 
 def nearby_join(left: DataFrame, right: DataFrame, key: str, position: str, reach: int) -> DataFrame:

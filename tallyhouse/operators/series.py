@@ -5,6 +5,7 @@ Their size is bounded by the calendar and not by the data, so it is safe to orde
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
@@ -12,18 +13,25 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def fill_calendar(series: DataFrame, column: str, unit: Literal["day", "month"], through: date) -> DataFrame:
-    """Give every period from the first one `through` the given one a row, with 0 in the columns of new rows."""
+def fill_calendar(
+    series: DataFrame, column: str, unit: Literal["day", "month"], through: Column | date, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Give every period from the first one `through` the given one a row, with 0 in the measures of new rows.
+
+    With `keys`, each of their values is a series of its own.
+    """
     step = F.expr(f"INTERVAL 1 {unit}")
-    gap_end = F.coalesce(F.lead(column).over(Window.orderBy(column)) - step, F.lit(through)).cast("date")
+    following = F.lead(column).over(Window.partitionBy(*keys).orderBy(column))
     periods = (
-        series.where(F.col(column) <= through)
-        .withColumn("_gap_end", gap_end)
+        series.withColumn("_through", F.lit(through))
+        .where(F.col(column) <= F.col("_through"))
+        .withColumn("_gap_end", F.coalesce(following - step, "_through").cast("date"))
         .withColumn("_period", F.explode(F.sequence(column, "_gap_end", step)))
     )
     is_given = F.col("_period") == F.col(column)
-    measures = (F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in series.columns if name != column)
-    return periods.select(F.col("_period").alias(column), *measures)
+    measures = [name for name in series.columns if name not in (*keys, column)]
+    filled = (F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in measures)
+    return periods.select(*keys, F.col("_period").alias(column), *filled)
 
 
 def periods_ago(value: Column | str, periods: int, timeline: WindowSpec) -> Column:

@@ -21,6 +21,7 @@ from tallyhouse.quality.results import record_results
 from tallyhouse.quality.rules import Rule, rules_of
 from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, RUN_LOG, STRING, schema_of
 from tallyhouse.sources.frames import report_frame
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import fingerprint
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -136,18 +137,17 @@ def build_models(
     context: RunContext,
     models: Collection[str] = tuple(MODELS),
     rules: Sequence[Rule] = (),
-    gate: bool = True,
     base_versions: Mapping[str, int] | None = None,
 ) -> BuildReport:
     """Build `models` and all that they read, test them against `rules`, publish them, and record the outcome.
 
-    With the `gate`, a model that breaks a rule of severity error keeps its previous table and everything downstream
-    is skipped; the other models go on. `base_versions` makes the build resumable: what the same batch has already
-    published from the same versions of the base tables is not built again.
+    A model that breaks a rule of severity error keeps its previous table and everything downstream is skipped; the
+    other models go on. `base_versions` makes the build resumable: what the same batch has already published from
+    the same versions of the base tables is not built again.
     """
     plan = with_inputs(models)
-    recipe = base_versions and fingerprint((context.settings, base_versions, rules, gate))
-    build = _Build(warehouse, context, rules, gate, recipe, dict(base_tables))
+    recipe = base_versions and fingerprint((context.settings, base_versions, rules))
+    build = _Build(warehouse, context, plan, rules, recipe, dict(base_tables))
     with JobPool(warehouse.spark) as pool:
         # Every model is queued after its parents, so a waiting model never holds up the one it waits for.
         for model in plan:
@@ -178,8 +178,8 @@ class _Build:
 
     warehouse: Warehouse
     context: RunContext
+    plan: Sequence[Model]
     rules: Sequence[Rule]
-    gate: bool
     recipe: str | None
     relations: dict[str, DataFrame]
     runs: dict[str, Future] = field(default_factory=dict)
@@ -207,10 +207,12 @@ class _Build:
         if not model.is_view:
             draft = table.draft(rows)
             rows = draft.read()
+        elif model.is_shared_in(self.plan):
+            rows = materialize(rows, model.name)
         row_count, results = Checker(self.context.as_of, self.relations).check(rows, rules_of(model.name, self.rules))
         status, seconds = _status(results), time.monotonic() - started
 
-        if self.gate and status == FAILED:
+        if status == FAILED:
             if draft:
                 draft.discard()
             return ModelRun(model, status, False, row_count, results, seconds)
@@ -236,7 +238,7 @@ class _Build:
 
     def _publish(self, model: Model, rows: DataFrame) -> None:
         if model.is_view:
-            rows.createOrReplaceTempView(model.name)
+            model.apply(self.relations, self.context).createOrReplaceTempView(model.name)
         self.relations[model.name] = rows
 
 

@@ -14,6 +14,7 @@ from tallyhouse.plans import refresh
 from tallyhouse.plans.backlog import load_backlog
 from tallyhouse.plans.build import BuildReport, build_models
 from tallyhouse.plans.nightly import run_nightly
+from tallyhouse.quality.reconciliation import REVENUE_COLUMNS, reconcile_marts
 from tallyhouse.quality.results import store_failing_values
 from tallyhouse.quality.rules import as_warnings, shop_rules
 from tallyhouse.schemas import ORDERS
@@ -49,6 +50,13 @@ def dq_failing_values(
     return store_failing_values(build.warehouse, build.relations, shop_rules(), as_of)
 
 
+def mart_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Build the five marts that total all orders, and explain why their totals differ from the staged orders."""
+    return reconcile_marts(_build(spark, data_dir, output_dir, as_of, models=REVENUE_COLUMNS).relations)
+
+
 def gated_model_build(
     spark: SparkSession,
     data_dir: str,
@@ -83,3 +91,9 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str |
     """Bring the monthly sales mart up to date after late, corrected and returned orders, and show what changed."""
     warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir, ORDERS)
     return refresh.refresh_monthly_sales(warehouse, read_input(spark, data_dir, ORDERS.landing_table))
+
+
+def refresh_customer_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the customer order summary up to date by computing only the customers whose orders landed again."""
+    warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir, ORDERS)
+    return refresh.refresh_customer_orders(warehouse, read_input(spark, data_dir, ORDERS.landing_table))

@@ -1,8 +1,13 @@
-"""Bringing the monthly sales mart up to date between two full builds."""
+"""Bringing marts up to date between two full builds.
+
+`landed` holds every order version that the warehouse's orders do not have yet. The latest version of an order stands
+in for each of its stored rows. Only the affected rows of a mart are computed again, all in one commit, and they come
+out as a full rebuild would have them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,29 +15,24 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.numbers import as_double, sum_or_zero
+from tallyhouse.models.customers import customer_order_summary
 from tallyhouse.models.sales import monthly_sales_summary
 from tallyhouse.models.staging import COMPLETED, completed_orders
-from tallyhouse.operators.joins import balanced_join, lacking_key
+from tallyhouse.operators.joins import balanced_join, having_key, lacking_key
 from tallyhouse.operators.versions import LANDING_ORDER, latest_versions
 from tallyhouse.schemas import DATE, ORDERS, schema_of
 from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 _SALE = ["order_date", "customer_id", "total_amount"]
 
 
 def refresh_monthly_sales(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    """Restate the months that the landed orders enter, leave or change, and return all months with their change.
-
-    `landed` holds every order version that the warehouse's orders do not have yet. The latest version of an order
-    stands in for each of its stored rows. Only the affected months are computed again, all in one commit.
-    """
+    """Restate the months that the landed orders enter, leave or change, and return all months with their change."""
     spark, orders = warehouse.spark, warehouse.base(ORDERS).read()
-    mart = warehouse.model("monthly_sales_summary")
-    if not mart.exists():
-        mart.replace(monthly_sales_summary(completed_orders(orders)))
-
+    mart = _published(warehouse, monthly_sales_summary, orders)
     replaced = _replaced_sales(orders, landed)
 
     # One row per month at most. Months restated earlier are included in case their orders have changed back.
@@ -41,10 +41,9 @@ def refresh_monthly_sales(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     restated_before = {day and date.fromisoformat(day) for day in mart.note("restated") or ()}
     months = {row["month"] for row in changed} | restated_before
     if months:
-        untouched = lacking_key(completed_orders(orders).where(_in_months(months)), replaced.select("order_id"))
-        sales = replaced.where("after IS NOT NULL").select("after.*").where(_in_months(months))
+        sales = _current_sales(orders, replaced).where(_in_months(months))
         keys = report_frame(spark, ({"month": month} for month in months), schema_of(month=DATE))
-        draft = mart.draft_for_keys(keys, monthly_sales_summary(sales.unionByName(untouched.select(_SALE))))
+        draft = mart.draft_for_keys(keys, monthly_sales_summary(sales))
         draft.commit({"restated": [row["month"] and row["month"].isoformat() for row in changed]})
 
     changes = report_frame(spark, changed, changes.schema).withColumnRenamed("month", "changed_month")
@@ -57,6 +56,33 @@ def refresh_monthly_sales(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     )
 
 
+def refresh_customer_orders(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Restate the customers to whom a landed order belongs or ever belonged, and return the whole mart."""
+    orders = warehouse.base(ORDERS).read()
+    mart = _published(warehouse, customer_order_summary, orders)
+    replaced = _replaced_sales(orders, landed)
+
+    former = replaced.where("before IS NOT NULL").select("before.customer_id")
+    affected = materialize(former.union(completed_orders(landed).select("customer_id")).distinct(), "customers")
+    sales = having_key(_current_sales(orders, replaced), affected, nulls_match=True)
+    mart.draft_for_keys(affected, customer_order_summary(sales)).commit()
+    return mart.read()
+
+
+def _published(warehouse: Warehouse, model: Callable[[DataFrame], DataFrame], orders: DataFrame) -> Table:
+    """The table of a mart over the orders, which is built in full if this is the first time."""
+    mart = warehouse.model(model.__name__)
+    if not mart.exists():
+        mart.replace(model(completed_orders(orders)))
+    return mart
+
+
+def _current_sales(orders: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The completed orders as they stand with the landed versions."""
+    untouched = lacking_key(completed_orders(orders), replaced.select("order_id"))
+    return untouched.select(_SALE).unionByName(replaced.where("after IS NOT NULL").select("after.*"))
+
+
 def _replaced_sales(orders: DataFrame, landed: DataFrame) -> DataFrame:
     """Each order row that the landed ones overwrite or add, as a sale `before` and `after`; null unless completed."""
     sale = F.when(F.col("order_status") == COMPLETED, F.struct(*_SALE))

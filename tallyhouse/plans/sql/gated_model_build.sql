@@ -1,5 +1,5 @@
 -- With the rules of three staging models as warnings, only these dependencies can pass a failure on.
--- uses: build_all_models, rule_results
+-- uses: build_all_models, dq_rule_results
 WITH upstream (model, ancestor) AS (
     VALUES ('products_performance', 'stg_products'),
            ('customer_metrics', 'int_customer_order_summary'),
@@ -11,7 +11,7 @@ judged AS (
            count(*) FILTER (NOT passed) AS broken,
            bool_or(NOT passed AND severity = 'error')
                AND model NOT IN ('stg_customers', 'stg_orders', 'stg_order_items') AS fails
-    FROM rule_results
+    FROM dq_rule_results
     GROUP BY model
 ),
 gated AS (

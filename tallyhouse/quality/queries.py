@@ -29,11 +29,18 @@ def rule_report(
     return results_of_batch(warehouse, context.batch_id)
 
 
+def dq_rule_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """All hundred rules of all models, each with its severity and its number of failures."""
+    return rule_report(MODELS, spark, data_dir, output_dir, as_of)
+
+
 def check_all_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Run all hundred rules, whatever fails on the way, keep their results, and give a verdict for each model."""
-    return model_verdicts(rule_report(MODELS, spark, data_dir, output_dir, as_of))
+    return model_verdicts(dq_rule_results(spark, data_dir, output_dir, as_of))
 
 
 def dq_staging_report(

@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import hours_between
-from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.functions.dates import hours_between, month_of, utc_date
+from tallyhouse.functions.numbers import ratio, sum_or_zero
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordered import in_order, lowest
 from tallyhouse.runlog.entries import FAILED, SKIPPED, SUCCEEDED, WARNED, has_status, is_model
@@ -26,25 +26,40 @@ _ROW_COUNTS = {
 }
 
 
+def _node_outcomes(log: DataFrame) -> DataFrame:
+    """One row per run and model or test, with the place of its `outcome` in `_OUTCOMES`."""
+    places = (F.when(has_status(*statuses), place) for place, statuses in enumerate(_OUTCOMES.values()))
+    return log.groupBy("batch_id", "model_name").agg(
+        F.min(F.coalesce(*places)).alias("outcome"), F.max("execution_date").alias("logged_at")
+    )
+
+
+def _outcome_counts() -> list[Column]:
+    named = (F.count_if(F.col("outcome") == place).alias(name) for place, name in enumerate(_OUTCOMES))
+    return [*named, F.count_if(F.isnull("outcome")).alias("other")]
+
+
 def run_verdicts(log: DataFrame) -> DataFrame:
     """Per run, its models and tests by outcome, and whether the run as a whole failed, warned or was ok."""
-    ranks = (F.when(has_status(*statuses), rank) for rank, statuses in enumerate(_OUTCOMES.values()))
-    nodes = log.groupBy("batch_id", "model_name").agg(
-        F.min(F.coalesce(*ranks)).alias("outcome"), F.max("execution_date").alias("logged_at")
-    )
     verdict = F.when(F.col("failed") > 0, "failed").when(F.col("warned") > 0, "warned").otherwise("ok")
     return (
-        nodes.groupBy("batch_id")
-        .agg(
-            F.max("logged_at").alias("logged_at"),
-            F.count("*").alias("nodes"),
-            *(F.count_if(F.col("outcome") == rank).alias(name) for rank, name in enumerate(_OUTCOMES)),
-            F.count_if(F.isnull("outcome")).alias("other"),
-        )
+        _node_outcomes(log)
+        .groupBy("batch_id")
+        .agg(F.max("logged_at").alias("logged_at"), F.count("*").alias("nodes"), *_outcome_counts())
         .withColumn("run_status", verdict)
     )
 
 
+def monthly_reliability(log: DataFrame) -> DataFrame:
+    """Per model or test and UTC month, its runs by outcome, and the share that failed of those that really ran."""
+    return (
+        _node_outcomes(log)
+        .groupBy("model_name", month_of(utc_date("logged_at")).alias("month"))
+        .agg(F.count("*").alias("runs"), *_outcome_counts())
+        .withColumn("failure_rate", ratio("failed", F.expr("failed + warned + succeeded")))
+    )
+
+
 def freshness(log: DataFrame, now: datetime, max_age_hours: float = 24) -> DataFrame:
     """Per model, how long before `now` it was last built successfully, and how many runs have tried since."""
     runs = log.where(is_model() & (F.col("execution_date") <= now))
@@ -90,7 +105,9 @@ def failure_streaks(log: DataFrame) -> DataFrame:
 
 def batch_lineage(base_tables: Mapping[str, DataFrame], log: DataFrame) -> DataFrame:
     """Per batch id, the stored rows that it wrote last and what the log says about it."""
-    written = [base_tables[table].groupBy("batch_id").agg(F.count("*").alias(name)) for table, name in _ROW_COUNTS.items()]
+    written = [
+        base_tables[table].groupBy("batch_id").agg(F.count("*").alias(name)) for table, name in _ROW_COUNTS.items()
+    ]
     logged = log.groupBy("batch_id").agg(
         F.count("*").alias("log_rows"),
         F.count_if(has_status(*FAILED)).alias("failed_log_rows"),

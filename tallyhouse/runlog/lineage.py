@@ -69,7 +69,8 @@ def _walk_in_place(weights: DataFrame, edges: DataFrame, paths: DataFrame) -> Da
         .agg(F.collect_list("source").alias("parents"))
         .join(ancestors, "target", "left")
     )
-    steps = nodes.agg(F.sort_array(F.collect_list(F.struct("ancestors", "target", "parents"))).alias("nodes")).selectExpr(
+    in_dependency_order = F.sort_array(F.collect_list(F.struct("ancestors", "target", "parents")))
+    steps = nodes.agg(in_dependency_order.alias("nodes")).selectExpr(
         """transform(nodes, node -> struct(
                node.target AS name,
                transform(node.parents, parent -> int(array_position(nodes.target, parent))) AS parents))"""

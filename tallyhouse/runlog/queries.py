@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.runlog import durations, health, lineage
-from tallyhouse.runlog.documents import log_documents
+from tallyhouse.runlog.documents import log_documents, parse_documents
 from tallyhouse.schemas import RUN_LOG
 from tallyhouse.settings import DEFAULT_AS_OF
 from tallyhouse.sources.inputs import read_base_tables, read_input
@@ -21,6 +22,12 @@ def log_run_results(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warehouse.run_log.read().select(RUN_LOG.names)
 
 
+def unlogged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that the log will never show, because their document is missing, unparsable or without results."""
+    parsed = parse_documents(read_input(spark, data_dir, "run_results"))
+    return parsed.groupBy("batch_id", "logged_at").agg(F.max("problem").alias("problem")).dropna()
+
+
 def runlog_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's run durations from month to month."""
     return durations.monthly_durations(read_input(spark, data_dir, "run_log"))
@@ -36,6 +43,11 @@ def runlog_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.run_verdicts(read_input(spark, data_dir, "run_log"))
 
 
+def runlog_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model and test failed, warned, succeeded or was skipped, from month to month."""
+    return health.monthly_reliability(read_input(spark, data_dir, "run_log"))
+
+
 def runlog_freshness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How long before the start of the day each model was last built successfully, and which ones are stale."""
     return health.freshness(read_input(spark, data_dir, "run_log"), datetime.combine(as_of, time(), UTC))

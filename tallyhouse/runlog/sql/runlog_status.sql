@@ -1,10 +1,4 @@
-WITH nodes AS (
-    SELECT batch_id,
-           max(execution_date) AS last_logged,
-           min(coalesce(MAP {'error': 1, 'fail': 1, 'warn': 2, 'success': 3, 'pass': 3, 'skipped': 4}[status], 5)) AS class
-    FROM run_log
-    GROUP BY batch_id, model_name
-)
+-- uses: node_outcomes
 SELECT batch_id,
        max(last_logged) AS logged_at,
        count(*) AS nodes,
@@ -14,5 +8,5 @@ SELECT batch_id,
        count(*) FILTER (class = 4) AS skipped,
        count(*) FILTER (class = 5) AS other,
        ['failed', 'warned', 'ok'][least(min(class), 3)] AS run_status
-FROM nodes
+FROM node_outcomes
 GROUP BY batch_id

@@ -120,13 +120,7 @@ class Table:
     def rewrite(self, keys: DataFrame) -> Rewrite:
         """Begin a change to the rows that have one of `keys`. Files without such a row will stay as they are."""
         version = self.version()
-        stored = self._scan(version, version.paths)
-        sizes = accumulate(Location(self.spark, self._resolve(path)).size() for path in version.paths)
-        limit = SMALL_TABLE_BYTES.of(self.spark)
-        if all(size <= limit for size in sizes):
-            return Rewrite(self, version, stored, kept=())
-        touched, kept = _split_files(stored, keys)
-        return Rewrite(self, version, self._scan(version, touched), kept)
+        return Rewrite(self, version, self._scan(version, version.paths), version.paths).narrowed_to(keys)
 
     def compact(self, order: Sequence[str] = ()) -> None:
         """Write the same rows again in files of a good size, after many small changes. Notes are kept.
@@ -191,12 +185,23 @@ def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[st
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The part of a table that a merge has to write again: `rows` holds everything in the affected files."""
+    """The part of a table that a merge has to write again: `rows` holds everything in the `touched` paths."""
 
     table: Table
     base: Version
     rows: DataFrame
-    kept: Sequence[str]
+    touched: Sequence[str]
+    kept: Sequence[str] = ()
+
+    def narrowed_to(self, keys: DataFrame) -> Rewrite:
+        """Leave out the files that hold none of `keys`, unless writing them again is cheaper than looking."""
+        table = self.table
+        sizes = accumulate(Location(table.spark, table._resolve(path)).size() for path in self.touched)
+        limit = SMALL_TABLE_BYTES.of(table.spark)
+        if all(size <= limit for size in sizes):
+            return self
+        touched, kept = _split_files(self.rows, keys)
+        return Rewrite(table, self.base, table._scan(self.base, touched), touched, [*self.kept, *kept])
 
     def draft(self, merged: DataFrame) -> Draft:
         """Write `merged` in place of `rows`."""

@@ -24,6 +24,8 @@ _MATCH = schema_of(
     customer_id=BIGINT,
     order_status=STRING,
 )
+_ITEM_SIDE = ["order_id", "micros", "item_landing_id", "order_item_id", "net_amount"]
+_ORDER_SIDE = ["order_id", "micros", "order_landing_id", "customer_id", "order_status"]
 
 # The ways in which an arriving item can fail the staging checks.
 _DEFECTS = {
@@ -47,16 +49,16 @@ def match_items_to_orders(
     """
     matches, arrivals = _matches_table(warehouse), _arrivals_table(warehouse)
     reach = within_hours * MICROS_PER_HOUR
-    micros = F.unix_micros("landed_at").alias("micros")
-    item_side = [F.col("landing_id").alias("item_landing_id"), "order_item_id", as_double(net_amount()).alias("net_amount")]
-    order_side = [F.col("landing_id").alias("order_landing_id"), "customer_id", "order_status"]
-    stream = items.select("order_id", micros, *item_side).unionByName(
-        orders.where("order_id IS NOT NULL").select("order_id", micros, *order_side), allowMissingColumns=True
-    )
+    micros = F.unix_micros("landed_at")
+    items = items.withColumns({"micros": micros, "net_amount": as_double(net_amount())})
+    items = items.withColumnRenamed("landing_id", "item_landing_id").select(_ITEM_SIDE)
+    orders = orders.where("order_id IS NOT NULL").withColumn("micros", micros)
+    orders = orders.withColumnRenamed("landing_id", "order_landing_id").select(_ORDER_SIDE)
+    stream = items.unionByName(orders, allowMissingColumns=True)
 
     def pairs(with_items: DataFrame, with_orders: DataFrame) -> DataFrame:
-        item_rows = with_items.where("item_landing_id IS NOT NULL").drop("order_landing_id", "customer_id", "order_status")
-        order_rows = with_orders.where("order_landing_id IS NOT NULL").drop("item_landing_id", "order_item_id", "net_amount")
+        item_rows = with_items.where("item_landing_id IS NOT NULL").select(_ITEM_SIDE)
+        order_rows = with_orders.where("order_landing_id IS NOT NULL").select(_ORDER_SIDE)
         return nearby_join(item_rows, order_rows, "order_id", "micros", reach)
 
     def handle(batch: Batch) -> None:

@@ -21,9 +21,10 @@ TODAY = date(2025, 7, 1)
 _NAMES = ["ann", "ANN", " ann ", "mary-ann o'neil", "Émile", "зоя д'арк", "", "a=b c`d_e", 'quoted "lee", jr']
 _EMAILS = ["ann@shop.example", "Ann@Shop.example", "none@shop.example", "", "no-at-sign", "a@b@c.example", "x@y.z"]
 _AMOUNTS = ["0", "0.01", "0.0099", "-25.5", "25.5", "100", "166.6667", "500", "5000", "1000000", "1000000.0001"]
+_DAYS_AGO = [-20, 0, 1, 2, 7, 8, 9, 30, 31, 90, 91, 122, 200, 365, 366, 500]
 
 _CHOICES = {
-    "order_date": [TODAY - timedelta(days) for days in (-20, 0, 1, 2, 7, 8, 9, 30, 31, 90, 91, 122, 200, 365, 366, 500)],
+    "order_date": [TODAY - timedelta(days) for days in _DAYS_AGO],
     "shipping_address": ["1 Elm Way", "1 elm way", '2 "Oak" Road, Flat 3', "", "C:\\door", "x" * 3000],
     "order_status": ["completed"] * 7 + ["returned", "returned", "cancelled", "Completed", "completed "],
     "payment_method": ["paypal", "credit_card", "Cash on Delivery", "PayPal", ""],
@@ -51,7 +52,8 @@ _ID_RANGES = {"order_id": 90, "order_item_id": 400, "customer_id": 40, "product_
 # Field texts on both sides of the line between fitting a type and not.
 _TRICKY_FIELDS = [
     *('"12,50"', "1e3", " 7", "7 ", "+7", "007", "7.", ".5", "0.005", "99.995", "2147483648", "9" * 20, "٣"),
-    *("2025-02-30", "2025-2-3", "0000-01-01", "2024-02-29", "TRUE", "yes", '""', '"a""b"', 'a"b', '"a"b', '"open', "#x"),
+    *("2025-02-30", "2025-2-3", "0000-01-01", "2024-02-29", "TRUE", "yes"),
+    *('""', '"a""b"', 'a"b', '"a"b', '"open', "#x"),
 ]
 _TRICKY_JSON = ['"7"', "7.0", "1e2", "true", "[7]", "{}", '""', "9" * 20, '"2025-02-30"', '"2024-02-29"', "0.00005"]
 
@@ -83,8 +85,11 @@ class _Shop:
 
     def landed(self, records: list[dict]) -> list[dict]:
         numbers = self.random.sample(range(len(records)), len(records))
-        times = (utc("2025-07-29 23:00") + timedelta(hours=self.random.choice([0, 1, 24, 25, 49, 72, 73])) for _ in records)
-        return [record | {"landing_id": number, "landed_at": time} for record, number, time in zip(records, numbers, times)]
+        delays = (timedelta(hours=self.random.choice([0, 1, 24, 25, 49, 72, 73])) for _ in records)
+        return [
+            record | {"landing_id": number, "landed_at": utc("2025-07-29 23:00") + delay}
+            for record, number, delay in zip(records, numbers, delays)
+        ]
 
     def csv_line(self, record: dict) -> str | None:
         def field(value) -> str:
@@ -96,7 +101,8 @@ class _Shop:
         if self.chance(0.35):
             fields[self.random.randrange(1, len(fields))] = self.random.choice(_TRICKY_FIELDS)
         line = ",".join(fields)
-        return self.random.choice([None, "", "  ", line + ",", line[:9], ",".join(record)]) if self.chance(0.15) else line
+        broken = [None, "", "  ", line + ",", line[:9], ",".join(record)]
+        return self.random.choice(broken) if self.chance(0.15) else line
 
     def json_line(self, record: dict) -> str | None:
         members = {

@@ -15,7 +15,17 @@ from tallyhouse.schemas import FEEDS, ORDER_ITEMS, PRODUCTS
 from tallyhouse.sources.deliveries import deliveries_of_day
 from tallyhouse.sources.location import Location
 from tests.plain_loader import PlainLoader
-from tests.support import Crash, crash_at_commit, frame, ordered, rows_of, utc, write_delivery
+from tests.support import (
+    AS_IF_LARGE,
+    Crash,
+    crash_at_commit,
+    frame,
+    ordered,
+    rows_of,
+    spark_settings,
+    utc,
+    write_delivery,
+)
 
 FIRST, SECOND = date(2025, 7, 1), date(2025, 7, 2)
 STORED = [(1, "lamp", "old"), (1, "lantern", "older"), (2, "desk", "old"), (None, "nameless", "old")]
@@ -127,6 +137,17 @@ def test_merging_changes_leaves_equal_rows_their_batch_id_and_applies_once(spark
     assert names(products) == ordered([STORED[0], *STORED[2:], *changed])
 
 
+def test_merging_changes_leaves_the_files_alone_in_which_nothing_changes(spark, warehouse):
+    table = warehouse.base(PRODUCTS)
+    for key in (1, 2, 3):
+        table.append(frame(spark, PRODUCTS.base_schema, [{"product_id": key, "product_name": "lamp"}]).coalesce(1))
+    files_before = set(table.read().inputFiles())
+    with spark_settings(spark, AS_IF_LARGE):
+        merge_changes(table, PRODUCTS, landed_products(spark, (1, 1, "lamp"), (1, 2, "desk")), "new")
+    assert names(table) == [(1, "lamp", None), (2, "desk", "new"), (3, "lamp", None)]
+    assert len(files_before & set(table.read().inputFiles())) == 2
+
+
 def test_history_keeps_a_return_to_an_older_state_and_sets_contradictions_aside(spark, warehouse, products):
     landed = landed_products(spark, (1, 2, "desk"), (2, 2, "table"), (2, 2, "desk"), (3, 1, "lamp"), (3, None, "x"))
     history = write_history(warehouse, PRODUCTS, products.read(), landed)

@@ -177,7 +177,7 @@ def test_the_demand_forecast_beats_repeating_the_last_week(spark, warehouse, dat
         (queries.category_demand_forecast, FOUR_WEEKS_AGO, ["category", "order_day", "forecast_items"]),
     ],
 )
-def test_awkward_rows_get_finite_predictions_that_ignore_the_future(spark, messy_shop, tmp_path, query, cutoff, columns):
+def test_odd_rows_get_finite_predictions_that_ignore_the_future(spark, messy_shop, tmp_path, query, cutoff, columns):
     tables = {feed.base_table: run_sql(messy_shop, f"FROM {feed.base_table}").to_pylist() for feed in FEEDS}
     opposite = {"completed": "returned", "returned": "completed"}
     for row in tables["shop_orders"]:

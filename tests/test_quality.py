@@ -107,7 +107,8 @@ def test_the_failing_values_of_the_shop_add_up_to_the_failures_of_each_rule(spar
     found = Counter()
     for model, column, rule, _, row_count in rows_of(dq_failing_values(spark, messy_shop)):
         found[model, column, rule] += 1 if rule == "unique" else row_count
-    results = rows_of(run_sql(messy_shop, spec_sql("rule_results")), "model", "column_name", "rule", "failures")
+    stated = run_sql(messy_shop, spec_sql("dq_rule_results"))
+    results = rows_of(stated, "model", "column_name", "rule", "failures")
     assert found == {result[:3]: result[3] for result in results if result[3]}
 
 

@@ -90,7 +90,8 @@ def test_deliveries_are_found_by_feed_format_and_day(spark, tmp_path):
     root = Location(spark, tmp_path)
     assert [(found.drop_date, found.file_count) for found in find_deliveries(root, ORDERS)] == [(DAY, 2), (later, 1)]
     assert [found.drop_date for found in find_deliveries(root, ORDERS, "json")] == [DAY]
-    assert [(found.feed, found.file_count) for found in deliveries_of_day(root, later)] == list(zip(FEEDS, (1, 0, 0, 0)))
+    of_one_day = deliveries_of_day(root, later)
+    assert [(found.feed, found.file_count) for found in of_one_day] == list(zip(FEEDS, (1, 0, 0, 0)))
 
 
 def test_files_restored_in_pieces_hold_the_archived_records(spark, messy_shop):

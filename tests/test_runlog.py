@@ -39,9 +39,9 @@ def test_a_document_is_logged_once_and_an_unusable_one_is_listed_until_it_is_rep
 
 def test_a_model_that_always_takes_equally_long_is_slow_only_when_it_really_is(spark):
     times = [86_400.1] * 50 + [86_400.2]
-    runs = [("model.shop.a", "a", "success", time, NIGHT + timedelta(day), f"run-{day}") for day, time in enumerate(times)]
-    slow = slow_runs(frame(spark, RUN_LOG, runs))
-    assert rows_of(slow, "batch_id", "earlier_runs", "mean_seconds", "stddev_seconds") == [("run-50", 50, 86_400.1, 0.0)]
+    runs = [(None, "a", "success", time, NIGHT + timedelta(day), f"run-{day}") for day, time in enumerate(times)]
+    (slow,) = slow_runs(frame(spark, RUN_LOG, runs)).collect()
+    assert (slow.batch_id, slow.earlier_runs, slow.mean_seconds, slow.stddev_seconds) == ("run-50", 50, 86_400.1, 0.0)
 
 
 def test_a_lineage_too_large_to_share_gives_the_same_critical_paths(spark, messy_shop):

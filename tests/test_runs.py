@@ -85,7 +85,7 @@ def test_the_nightly_run_equals_a_plain_load_followed_by_the_sql_models(spark, w
     plain, batch = PlainLoader(sample_shop), f"batch-{TODAY}"
     assert {load[2] for load in plain.load_day(TODAY)} == {"committed"}
     merged = write_inputs(tmp_path / "merged", **{feed.base_table: plain.tables[feed] for feed in FEEDS})
-    broken = Counter(rows_of(run_sql(merged, spec_sql("rule_results")), "model", "passed"))
+    broken = Counter(rows_of(run_sql(merged, spec_sql("dq_rule_results")), "model", "passed"))
     sizes = run_sql(merged, spec_sql("build_all_models"))
     expected = [
         (feed.base_table, "base", "success", len(rows), sum(row[-1] == batch for row in rows), None)

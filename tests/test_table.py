@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -86,6 +88,27 @@ def test_compacting_keeps_rows_and_notes_in_fewer_files(spark, table):
     assert (len(table.read().inputFiles()), table.note("last")) == (1, 3)
 
 
+def test_compacting_in_order_gives_each_file_its_own_range_and_splits_a_hot_value(spark, table):
+    table.replace(spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS id", "'a' AS label").repartition(5))
+    rows_before = rows_of(table.read())
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.compact(["id"])
+    files = table.read().groupBy("_metadata.file_name").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    ranges = sorted(rows_of(files, "low", "high"))
+    assert all(high <= next_low for (_, high), (next_low, _) in pairwise(ranges))
+    assert ranges.count((-1, -1)) > 1
+    assert rows_of(table.read()) == rows_before
+
+
+def test_only_folders_that_neither_the_table_nor_a_running_job_needs_are_unused(spark, table):
+    (first,) = table.folder.matches("data/*")
+    table.append(frame(spark, SCHEMA, [(2, "new")]))
+    assert table.unused_folders() == []
+    table.compact()
+    table.draft(table.read())
+    assert len(table.unused_folders()) == 2 and first in table.unused_folders()
+
+
 def test_adopted_data_is_never_changed(spark, warehouse, tmp_path):
     source = str(tmp_path / "source")
     frame(spark, SCHEMA, [(1, "old")]).write.parquet(source)
