@@ -116,7 +116,10 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most
     for bit in reversed(range(most_cuts.bit_length())):
         probe = f"{_SLICE} + {1 << bit}"
         sliced = sliced.withColumn(_SLICE, F.expr(f"if(get({_CUTS}, {probe} - 1) < {_POSITION}, {probe}, {_SLICE})"))
-    return OrderedGroups(sliced.select(*rows.columns, _SLICE), keys, order, is_sliced=True)
+    # The result comes out of a generator. Otherwise Spark would inline all steps, each three times into the next,
+    # wherever it moves a filter on the slice.
+    found = F.explode(F.array(_SLICE)).alias(_SLICE)
+    return OrderedGroups(sliced.select(*rows.columns, found), keys, order, is_sliced=True)
 
 
 def _cut_points(

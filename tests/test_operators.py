@@ -115,6 +115,13 @@ def test_one_global_order_is_shared_among_many_tasks(spark):
     assert max(Counter(task for *_, task in rows).values()) < len(rows) / 5
 
 
+def test_the_plan_stays_small_with_the_partitions_of_a_large_cluster(spark):
+    with spark_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 500}):
+        numbered = in_order(spark.range(10_000), [], ["id"]).fold(earlier={"place": total(F.lit(1))}).rows
+        assert len(executed_plan(numbered)) < 50_000
+        assert numbered.where("id <> place").isEmpty()
+
+
 def test_quantiles_are_exact_in_sliced_groups(spark):
     random, shares = Random(3), [Fraction(1, 5), Fraction(1, 2), Fraction(95, 100), Fraction(1)]
     rows = [(hot_key(random), random.randrange(60)) for _ in range(400)]
