@@ -11,5 +11,6 @@ cells AS (
 SELECT * EXCLUDE (spent),
        active_customers / cohort_size AS retention_rate,
        spent::DOUBLE AS revenue,
-       sum(spent) OVER (PARTITION BY cohort_month ORDER BY month_offset) / cohort_size AS cumulative_revenue_per_customer
+       sum(spent) OVER (PARTITION BY cohort_month ORDER BY month_offset) / cohort_size
+           AS cumulative_revenue_per_customer
 FROM cells JOIN (SELECT cohort_month, count(*) AS cohort_size FROM members GROUP BY ALL) USING (cohort_month)

@@ -7,7 +7,8 @@ SELECT customer_id,
        count(DISTINCT order_id) FILTER (order_status = 'completed') AS completed_orders,
        count(DISTINCT order_id) FILTER (order_status = 'returned') AS returned_orders,
        count(DISTINCT order_id) FILTER (order_status = 'cancelled') AS cancelled_orders,
-       (SELECT coalesce(sum(refund), 0) FROM refunds WHERE refunds.customer_id = o.customer_id)::DOUBLE AS returned_amount,
+       (SELECT coalesce(sum(refund), 0) FROM refunds WHERE refunds.customer_id = o.customer_id)::DOUBLE
+           AS returned_amount,
        (10000 * returned_orders // total_order_attempts + 5) // 10 / 1000 AS return_rate
 FROM shop_orders AS o
 WHERE order_id IS NOT NULL AND customer_id IS NOT NULL

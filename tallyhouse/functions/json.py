@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql.types import DataType
 
-_NUMBER = "BIGINT|DECIMAL|DOUBLE"
+_WHOLE_NUMBER = "'BIGINT'"
+_NUMBER = "'BIGINT', 'DECIMAL', 'DOUBLE'"
 
 # The JSON types, as Spark's variants name them, that may be read as each column type.
 _JSON_TYPES = {
-    "long": "BIGINT",
-    "integer": "BIGINT",
+    "long": _WHOLE_NUMBER,
+    "integer": _WHOLE_NUMBER,
     "decimal": _NUMBER,
     "double": _NUMBER,
-    "string": "STRING",
-    "boolean": "BOOLEAN",
+    "string": "'STRING'",
+    "boolean": "'BOOLEAN'",
 }
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -33,5 +34,5 @@ def json_object(text: str, members: str) -> str:
 
 def json_value(variant: str, data_type: DataType) -> str:
     """A JSON value as a column type; null if it is out of range or of another kind, such as a number in quotes."""
-    fits = f"schema_of_variant({variant}) RLIKE '^(?:{_JSON_TYPES[data_type.typeName()]})'"
+    fits = f"substring_index(schema_of_variant({variant}), '(', 1) IN ({_JSON_TYPES[data_type.typeName()]})"
     return f"if({fits}, try_cast({variant} AS {data_type.simpleString()}), NULL)"

@@ -128,6 +128,7 @@ class _Load:
         parsed = self.delivery.read(spark).withColumns(only_if_rejected)
         counted = parsed.observe(counts, F.count("*").alias("records"), F.count("reason").alias("rejected"))
         counted.write.parquet(str(self._landing))
+        self._landing.remove_at_exit()
         self._landed = spark.read.schema(parsed.schema).parquet(str(self._landing))
         self._rejected = counts.get["rejected"]
         self._accepted = counts.get["records"] - self._rejected

@@ -17,7 +17,8 @@ WITH split AS (
     WHERE file_format = 'json' AND feed = 'orders' AND line <> ''
 ),
 fields AS (
-    SELECT line_id, unnest(names) AS name, unnest(types) AS type, unnest(texts) AS text, unnest(json_types) AS json_type,
+    SELECT line_id, unnest(names) AS name, unnest(types) AS type, unnest(texts) AS text,
+           unnest(json_types) AS json_type,
            generate_subscripts(names, 1) AS position
     FROM split
     WHERE has_shape
@@ -43,6 +44,7 @@ misfits AS (
     )
     GROUP BY ALL
 )
-SELECT line_id, file_name, feed, file_format, drop_date, line_no, line, texts, try_cast(texts[1] AS BIGINT) AS key_value,
+SELECT line_id, file_name, feed, file_format, drop_date, line_no, line, texts,
+       try_cast(texts[1] AS BIGINT) AS key_value,
        CASE WHEN NOT has_shape THEN 'shape' WHEN bad_column IS NOT NULL THEN 'value' END AS reason, bad_column
 FROM split LEFT JOIN misfits USING (line_id)

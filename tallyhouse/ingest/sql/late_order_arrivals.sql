@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT DISTINCT ON (order_id) *, (landed_at AT TIME ZONE 'UTC')::DATE AS landing_day, landing_day - order_date AS delay
+    SELECT DISTINCT ON (order_id) *, (landed_at AT TIME ZONE 'UTC')::DATE AS landing_day,
+           landing_day - order_date AS delay
     FROM orders_raw ANTI JOIN shop_orders USING (order_id)
     WHERE order_id IS NOT NULL
     ORDER BY landed_at, landing_id

@@ -22,11 +22,13 @@ clashes AS (
     WHERE repeated.copies > 1
     GROUP BY ALL
 ),
-turns AS (FROM (SELECT DISTINCT feed, file_format, turn FROM records) LEFT JOIN clashes USING (feed, file_format, turn)),
+turns AS (FROM (SELECT DISTINCT feed, file_format, turn FROM records)
+    LEFT JOIN clashes USING (feed, file_format, turn)),
 progress (feed, file_format, turn, accepted) AS (
     SELECT DISTINCT feed, file_format, 0::BIGINT, [0::BIGINT] FROM turns
     UNION ALL
-    SELECT t.feed, t.file_format, t.turn, if(list_has_any(accepted, with_turns), accepted, list_append(accepted, t.turn))
+    SELECT t.feed, t.file_format, t.turn,
+           if(list_has_any(accepted, with_turns), accepted, list_append(accepted, t.turn))
     FROM progress AS p JOIN turns AS t ON t.feed = p.feed AND t.file_format = p.file_format AND t.turn = p.turn + 1
 ),
 commits AS (SELECT feed, file_format, turn FROM progress WHERE list_contains(accepted, turn)),
@@ -36,7 +38,8 @@ outcomes AS (
     FROM held SEMI JOIN commits USING (feed, file_format, turn)
     GROUP BY ALL
 )
-SELECT feed, file_format, key_value, texts, 'batch-' || drop_date AS batch_id, unnest(range(coalesce(copies, 1))) AS copy
+SELECT feed, file_format, key_value, texts, 'batch-' || drop_date AS batch_id,
+       unnest(range(coalesce(copies, 1))) AS copy
 FROM records
 SEMI JOIN commits USING (feed, file_format, turn)
 LEFT JOIN outcomes USING (feed, file_format, key_value, turn)

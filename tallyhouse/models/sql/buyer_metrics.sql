@@ -25,6 +25,7 @@ SELECT *,
        coalesce((30000 * total_orders // nullif(customer_lifetime_days, 0) + 5) // 10 / 100, 0) AS orders_per_month,
        (SELECT coalesce(arg_max(segment, spent), 'Low_Value') FROM segments
         WHERE spent <= total_spent AND orders <= total_orders) AS customer_segment,
-       (SELECT coalesce(arg_min(stage, days), 'Lost') FROM stages WHERE days >= days_since_last_order) AS lifecycle_stage,
+       (SELECT coalesce(arg_min(stage, days), 'Lost') FROM stages WHERE days >= days_since_last_order)
+           AS lifecycle_stage,
        1 + (email_clean IS NOT NULL)::INT + ((age BETWEEN 18 AND 100) IS TRUE)::INT AS data_quality_score
 FROM buyers LEFT JOIN preferred_payment USING (customer_id)

@@ -15,13 +15,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.settings import MIN_SLICE_ROWS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_measuring
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
-_GROUP, _POSITION, _SLICE, _CUTS = "_group", "_position", "_slice", "_cuts"
+_GROUP, _POSITION, _SLICE, _CUTS, _ONLY_KEY = "_group", "_position", "_slice", "_cuts", "_only_key"
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, _ONLY_KEY)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Filter rows or add columns between two folds, keeping the slices and their shuffle."""
@@ -103,6 +104,9 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most
     `rows` is counted and sampled here, so it should be cheap to read twice. A caller that knows that there are
     `at_most` so many rows saves the count.
     """
+    if not keys:
+        # Always 0, but not as a literal, which would turn the joins on it into nested loops.
+        rows, keys = rows.withColumn(_ONLY_KEY, F.pmod(F.hash(*order), 1)), [_ONLY_KEY]
     cuts, most_cuts = _cut_points(rows, keys, order, rows.count() if at_most is None else at_most)
     if not most_cuts:
         return OrderedGroups(rows.withColumn(_SLICE, F.lit(0)), keys, order, is_sliced=False)
@@ -110,15 +114,15 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most
     sliced = (
         rows.withColumns({_GROUP: _group(keys), _POSITION: F.struct(*order)})
         .join(F.broadcast(cuts), _GROUP, "left")
-        .withColumn(_SLICE, F.when(F.col(_CUTS).isNotNull(), 0))
+        .withColumn(_SLICE, F.lit(0))
     )
     # A binary search for the number of cut points before the row, one bit per step.
-    for bit in reversed(range(most_cuts.bit_length())):
-        probe = f"{_SLICE} + {1 << bit}"
-        sliced = sliced.withColumn(_SLICE, F.expr(f"if(get({_CUTS}, {probe} - 1) < {_POSITION}, {probe}, {_SLICE})"))
+    for bit in (1 << place for place in reversed(range(most_cuts.bit_length()))):
+        is_beyond = f"get({_CUTS}, {_SLICE} | {bit - 1}) < {_POSITION}"
+        sliced = sliced.withColumn(_SLICE, F.expr(f"if({is_beyond}, {_SLICE} | {bit}, {_SLICE})"))
     # The result comes out of a generator. Otherwise Spark would inline all steps, each three times into the next,
     # wherever it moves a filter on the slice.
-    found = F.explode(F.array(_SLICE)).alias(_SLICE)
+    found = F.explode(F.array(F.when(F.isnotnull(_CUTS), F.col(_SLICE)))).alias(_SLICE)
     return OrderedGroups(sliced.select(*rows.columns, found), keys, order, is_sliced=True)
 
 
@@ -141,13 +145,12 @@ def _cut_points(
         .agg(F.sort_array(F.collect_list(_POSITION)).alias(_CUTS))
     )
     # Written down, so that every use and every retried task sees the same random sample.
-    cuts = materialize(cuts, "cut-points")
-    return cuts, cuts.agg(F.max(F.size(_CUTS))).first()[0] or 0
+    return materialize_measuring(cuts, "cut-points", or_zero(F.max(F.size(_CUTS))))
 
 
 def _group(keys: Sequence[str]) -> Column:
     """All keys as one value. Structs compare nulls as equal, so a null key is a group like any other."""
-    return F.struct(*keys) if keys else F.lit(0)
+    return F.struct(*keys)
 
 
 def _running(

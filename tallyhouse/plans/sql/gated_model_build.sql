@@ -15,11 +15,13 @@ judged AS (
     GROUP BY model
 ),
 gated AS (
-    SELECT *, model IN (SELECT u.model FROM upstream AS u JOIN judged AS j ON j.model = ancestor WHERE j.fails) AS skipped
+    SELECT *,
+           model IN (SELECT u.model FROM upstream AS u JOIN judged AS j ON j.model = ancestor WHERE j.fails) AS skipped
     FROM judged JOIN build_all_models USING (model)
 )
 SELECT model,
-       CASE WHEN skipped THEN 'skipped' WHEN fails THEN 'failed' WHEN broken > 0 THEN 'warned' ELSE 'passed' END AS status,
+       CASE WHEN skipped THEN 'skipped' WHEN fails THEN 'failed' WHEN broken > 0 THEN 'warned' ELSE 'passed' END
+           AS status,
        if(skipped, NULL, broken) AS broken_rules,
        if(skipped, NULL, row_count) AS row_count,
        NOT (skipped OR fails) AS published

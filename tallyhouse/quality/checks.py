@@ -50,41 +50,43 @@ class Checker:
     relations: Mapping[str, DataFrame]
 
     def check(self, rows: DataFrame, rules: Sequence[Rule]) -> tuple[int, list[RuleResult]]:
-        """The number of rows and the result of every rule, from one pass over `rows` and without a join.
-
-        Rows are counted per value of each column that is compared across rows, together with the keys that those
-        values must be among. The violations of all other rules are counted in the same aggregation.
-        """
+        """The number of rows and the result of every rule, from one pass over `rows` and without a join."""
         named = {f"_rule_{index}": rule for index, rule in enumerate(rules)}
         compared = list(dict.fromkeys(rule.column for rule in rules if rule.kind in _ACROSS_ROWS))
-        flags = (self.violation(rows, rule).alias(name) for name, rule in named.items() if rule.kind in _PER_ROW)
-        marked = rows.select(*compared, F.lit(True).alias("_rows"), *flags)
-        for name, rule in named.items():
-            if rule.kind == "relationships":
-                known = self._known_values(rule).withColumn(name, F.lit(True))
-                marked = marked.unionByName(known, allowMissingColumns=True)
-
-        grouped = marked.groupingSets([[column] for column in compared], *compared) if compared else marked
-        groups = grouped.agg(*(F.count_if(name).alias(name) for name in marked.columns[len(compared) :]))
 
-        def in_all(name: str) -> Column:
-            return F.expr(f"nvl(sum({name}), 0) DIV {max(len(compared), 1)}")
+        def in_all(tally: str) -> Column:
+            # Every row is in one group of each compared column, and so is tallied that many times.
+            return F.expr(f"nvl(sum({tally}), 0) DIV {max(len(compared), 1)}")
 
-        def failures(name: str, rule: Rule) -> Column:
-            has_value = F.isnotnull(rule.column)
+        def failures(tally: str, rule: Rule) -> Column:
             match rule.kind:
                 case "unique":
-                    return F.count_if(has_value & (F.col("_rows") > 1))
+                    return F.count_if(F.isnotnull(rule.column) & (F.col("_rows") > 1))
                 case "relationships":
-                    return sum_or_zero(F.when(has_value & (F.col(name) == 0), F.col("_rows")))
+                    return sum_or_zero(F.when(F.isnotnull(rule.column) & (F.col(tally) == 0), F.col("_rows")))
                 case "type_list":
                     return self.violation(rows, rule).cast("long")
-            return in_all(name)
+            return in_all(tally)
 
-        totals = groups.agg(in_all("_rows"), *(failures(name, rule) for name, rule in named.items()))
-        row_count, *counts = totals.first()
+        totals = [in_all("_rows"), *(failures(tally, rule) for tally, rule in named.items())]
+        row_count, *counts = self._tallies(rows, named, compared).agg(*totals).first()
         return row_count, list(map(RuleResult, rules, counts))
 
+    def _tallies(self, rows: DataFrame, rules: Mapping[str, Rule], compared: Sequence[str]) -> DataFrame:
+        """One row per value of each `compared` column, or a single row if there is none.
+
+        `_rows` counts the rows with that value. The column of a row rule counts those that break it, and that of a
+        `relationships` rule counts the rows of the other model that hold the value.
+        """
+        flags = (self.violation(rows, rule).alias(tally) for tally, rule in rules.items() if rule.kind in _PER_ROW)
+        marked = rows.select(*compared, F.lit(True).alias("_rows"), *flags)
+        for tally, rule in rules.items():
+            if rule.kind == "relationships":
+                known = self._known_values(rule).withColumn(tally, F.lit(True))
+                marked = marked.unionByName(known, allowMissingColumns=True)
+        grouped = marked.groupingSets([[column] for column in compared], *compared) if compared else marked
+        return grouped.agg(*(F.count_if(name).alias(name) for name in marked.columns if name not in compared))
+
     def failing_values(self, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Every value that breaks one of the rules, as text, with the number of rows that hold it."""
 

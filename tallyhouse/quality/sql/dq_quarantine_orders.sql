@@ -1,6 +1,7 @@
 -- uses: completed_orders, identified_items
 WITH judged AS (
-    SELECT order_id, count(*) AS order_rows, count(*) FILTER (total_amount NOT BETWEEN 0.01 AND 1000000) AS bad_order_rows
+    SELECT order_id, count(*) AS order_rows,
+           count(*) FILTER (total_amount NOT BETWEEN 0.01 AND 1000000) AS bad_order_rows
     FROM completed_orders
     GROUP BY ALL
 )

@@ -36,28 +36,34 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_documents(runs: DataFrame) -> DataFrame:
-    """Each run with the JSON texts of its `results`, or with the `problem` that keeps it out of the log."""
+    """Each run with its `results`, or with the `problem` that keeps it out of the log.
+
+    A member of a result that is absent or of another JSON type is null.
+    """
+    members = ", ".join(f"{name} VARIANT" for name in _RESULT.names)
+    in_one_pass = json_object("document", f"results ARRAY<STRUCT<{members}>>") + ".results"
+    # One result that is no object spoils that pass. Such a document is cut into texts, which are parsed one by one.
+    as_texts = json_object("document", "results ARRAY<STRING>")
+    one_by_one = f"transform({as_texts}.results, text -> {json_object('text', members)})"
+    values = ", ".join(f"{json_value(f'result.{field.name}', field.dataType)} AS {field.name}" for field in _RESULT)
+    attempts = (F.expr(f"transform({parsed}, result -> struct({values}))") for parsed in (in_one_pass, one_by_one))
+    results = F.coalesce(*attempts)
+
     problem = (
-        F.when(F.isnull("document"), "missing")
-        .when(F.isnull("parsed"), "unparsable")
-        .when(F.isnull("parsed.results") | (F.size("parsed.results") == 0), "no_results")
+        F.when(F.size("results") > 0, None)
+        .when(F.isnull("document"), "missing")
+        .when(F.expr(as_texts).isNull(), "unparsable")
+        .otherwise("no_results")
     )
-    parsed = runs.withColumn("parsed", F.expr(json_object("document", "results ARRAY<STRING>")))
-    return parsed.select("batch_id", "logged_at", "parsed.results", problem.alias("problem"))
+    return runs.withColumn("results", results).select("batch_id", "logged_at", "results", problem.alias("problem"))
 
 
 def log_entries(parsed: DataFrame) -> DataFrame:
-    """One log row per result. A member that is absent or of another JSON type is null."""
-    result = json_object("text", ", ".join(f"{name} VARIANT" for name in _RESULT.names))
-    members = (f"{json_value(f'result.{member.name}', member.dataType)} AS {member.name}" for member in _RESULT)
+    """One log row per result."""
     # Ids look like model.<project>.<name> or test.<project>.<name>.<hash>.
     name = F.coalesce(F.get(F.split("unique_id", r"\."), 2), F.lit("unknown"))
-    return (
-        parsed.select("batch_id", "logged_at", F.explode("results").alias("text"))
-        .withColumn("result", F.expr(result))
-        .selectExpr(*members, "logged_at AS execution_date", "batch_id")
-        .withColumn("model_name", name)
-    )
+    entries = parsed.select(F.inline("results"), F.col("logged_at").alias("execution_date"), "batch_id")
+    return entries.withColumn("model_name", name)
 
 
 def log_documents(warehouse: Warehouse, runs: DataFrame) -> int:

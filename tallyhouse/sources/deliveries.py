@@ -56,13 +56,15 @@ def read_records(
         lines, parse = reader.schema(_LINES).options(**_WHOLE_LINES).csv(files), parse_csv
     else:
         lines, parse = reader.schema(_LINES).text(files), parse_json
-    return parse(lines.select(delivered_name().alias("file_name"), "line").where("line <> ''"), feed)
+    records = parse(lines.select(F.col("_metadata.file_path").alias("file_name"), "line").where("line <> ''"), feed)
+    # Shortened last, so that a reader who wants the names of rejects alone does not pay for all others.
+    return records.withColumn("file_name", delivered_name("file_name"))
 
 
-def delivered_name() -> Column:
-    """The path of the file that a row was read from, starting at its feed's folder and encoded as in a URI."""
-    path = F.col("_metadata.file_path")
-    is_part = F.substring_index(path, "/", -2).rlike(rf"\.({CSV}|{JSON})/")
+def delivered_name(path: Column | str) -> Column:
+    """The part of a file's URI that starts at its feed's folder."""
+    last_two = F.substring_index(path, "/", -2)
+    is_part = last_two.contains(f".{CSV}/") | last_two.contains(f".{JSON}/")
     return F.when(is_part, F.substring_index(path, "/", -4)).otherwise(F.substring_index(path, "/", -3))
 
 

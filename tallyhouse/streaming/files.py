@@ -43,7 +43,8 @@ def watch_feed(warehouse: Warehouse, root: Location, feed: Feed, every: str | No
     records = read_records(spark.readStream, feed, CSV, files)
     # A file without records gives no line, so files are also listed. This source reads no content.
     listed = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(files)
-    stream = records.unionByName(listed.select(delivered_name().alias("file_name")), allowMissingColumns=True)
+    names = listed.select(delivered_name("_metadata.file_path").alias("file_name"))
+    stream = records.unionByName(names, allowMissingColumns=True)
 
     def handle(batch: Batch) -> None:
         rows = batch.rows.persist()

@@ -26,18 +26,7 @@ def is_close(estimate: int, exact: int) -> bool:
 
 
 def test_active_buyers_are_close_on_every_day(spark, shop):
-    exact = run_sql(
-        shop,
-        f"""
-        WITH bought AS ({spec_sql("purchases")})
-        SELECT day, count(*) FILTER (order_date = day) AS orders,
-               count(DISTINCT customer_id) FILTER (order_date > day - 30) AS buyers_30,
-               count(DISTINCT customer_id) FILTER (order_date > day - 90) AS buyers_90,
-               count(DISTINCT customer_id) AS buyers_365
-        FROM (SELECT DISTINCT order_date AS day FROM bought) JOIN bought ON order_date BETWEEN day - 364 AND day
-        GROUP BY day
-        """,
-    )
+    exact = run_sql(shop, spec_sql("exact_active_buyers"))
     for estimated, counted in zip(rows_of(queries.approx_active_customers(spark, shop)), rows_of(exact), strict=True):
         assert estimated[:2] == counted[:2]
         assert all(map(is_close, estimated[2:], counted[2:]))

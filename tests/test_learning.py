@@ -17,10 +17,9 @@ from tallyhouse.learning.evaluation import quality_table
 from tallyhouse.schemas import FEEDS
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.specs import spec_sql
-from tests.support import assert_rows_equal, frame, rows_of, run_sql, write_inputs
+from tests.support import assert_matches_spec, assert_rows_equal, frame, rows_of, run_sql, write_inputs
 
 QUARTER_AGO, NEW_YEAR, FOUR_WEEKS_AGO = date(2025, 4, 2), date(2025, 1, 1), date(2025, 6, 3)
-HELD_OUT = f"order_date BETWEEN '{QUARTER_AGO}' AND '2025-06-30'"
 
 
 def area_under_curve(outcomes: pandas.Series, scores: pandas.Series) -> float:
@@ -34,25 +33,15 @@ def reported(warehouse) -> dict[str, float]:
 
 def first_purchases(shop: str) -> tuple[dict[int, set], dict[int, set]]:
     """Each customer's products that were first bought before the held-out period, and from then on."""
-    bought = run_sql(
-        shop,
-        """
-        SELECT customer_id, product_id, min(order_date) FROM shop_orders JOIN shop_order_items USING (order_id)
-        WHERE order_status = 'completed' AND COLUMNS(['customer_id', 'product_id', 'order_date']) IS NOT NULL
-        GROUP BY ALL
-        """,
-    )
     owned, bought_next = defaultdict(set), defaultdict(set)
-    for customer, product, day in rows_of(bought):
+    for customer, product, day in rows_of(run_sql(shop, spec_sql("first_purchases"))):
         (owned if day < QUARTER_AGO else bought_next)[customer].add(product)
     return dict(owned), dict(bought_next)
 
 
 def test_churn_is_told_apart_and_calibrated(spark, warehouse, sample_shop):
     predictions = queries.churn_prediction(spark, sample_shop, warehouse.folder)
-    labels = f"""SELECT customer_id, NOT bool_or({HELD_OUT}) FROM ({spec_sql("purchases")})
-                 GROUP BY ALL HAVING min(order_date) < '{QUARTER_AGO}'"""
-    assert rows_of(predictions, "customer_id", "churned") == rows_of(run_sql(sample_shop, labels))
+    assert_matches_spec(predictions.drop("churn_probability"), "churn_labels", sample_shop)
 
     rows = predictions.toArrow().to_pandas()
     area = area_under_curve(rows.churned, rows.churn_probability)
@@ -65,13 +54,7 @@ def test_churn_is_told_apart_and_calibrated(spark, warehouse, sample_shop):
 
 def test_predicted_spend_beats_repeating_the_last_quarter(spark, warehouse, sample_shop):
     predictions = queries.customer_spend_forecast(spark, sample_shop, warehouse.folder)
-    spend = f"""
-        SELECT customer_id,
-               coalesce(sum(total_amount) FILTER (DATE '{QUARTER_AGO}' - order_date BETWEEN 1 AND 90), 0)::DOUBLE,
-               coalesce(sum(total_amount) FILTER ({HELD_OUT}), 0)::DOUBLE
-        FROM ({spec_sql("purchases")}) WHERE total_amount BETWEEN 0.01 AND 1000000
-        GROUP BY ALL HAVING min(order_date) < '{QUARTER_AGO}'"""
-    assert_rows_equal(rows_of(predictions.drop("predicted_spend")), rows_of(run_sql(sample_shop, spend)))
+    assert_matches_spec(predictions.drop("predicted_spend"), "quarterly_spend", sample_shop)
 
     rows = predictions.toArrow().to_pandas()
     error = (rows.predicted_spend - rows.actual_spend).abs().mean()
@@ -132,11 +115,7 @@ def test_every_buyer_gets_ten_products_that_they_lack_or_all_that_are_left(spark
 
 def test_returns_are_told_apart_and_calibrated(spark, warehouse, sample_shop):
     predictions = queries.order_return_risk(spark, sample_shop, warehouse.folder)
-    labels = f"""
-        SELECT order_id, bool_or(order_status = 'returned') FROM shop_orders
-        WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND order_status IN ('completed', 'returned')
-        GROUP BY ALL HAVING min(order_date) >= '{NEW_YEAR}'"""
-    assert rows_of(predictions, "order_id", "returned") == rows_of(run_sql(sample_shop, labels))
+    assert_matches_spec(predictions.drop("return_probability"), "return_labels", sample_shop)
 
     rows = predictions.toArrow().to_pandas()
     area = area_under_curve(rows.returned, rows.return_probability)
@@ -146,13 +125,8 @@ def test_returns_are_told_apart_and_calibrated(spark, warehouse, sample_shop):
 
 def test_the_demand_forecast_beats_repeating_the_last_week(spark, warehouse, data_root):
     shop = str(data_root / "sf0.1")
-    daily = """
-        SELECT category, day, count(*) FROM shop_order_items
-        JOIN (SELECT order_id, min(order_date) AS day FROM shop_orders WHERE order_status = 'completed' GROUP BY ALL)
-            USING (order_id)
-        JOIN (SELECT product_id, min(category) AS category FROM shop_products GROUP BY ALL) USING (product_id)
-        WHERE order_item_id IS NOT NULL AND category IS NOT NULL AND day IS NOT NULL GROUP BY ALL"""
-    sold = Counter({(name, (day - FOUR_WEEKS_AGO).days): items for name, day, items in rows_of(run_sql(shop, daily))})
+    daily = rows_of(run_sql(shop, spec_sql("daily_demand")))
+    sold = Counter({(name, (day - FOUR_WEEKS_AGO).days): items for name, day, items in daily})
 
     rows = queries.category_demand_forecast(spark, shop, warehouse.folder).toArrow().to_pandas()
     keys = [(name, (day - FOUR_WEEKS_AGO).days) for name, day in zip(rows.category, rows.order_day)]
