@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import PACKAGES, queries_of
 from tallyhouse.ingest.load import COMMITTED, load_feed
+from tallyhouse.learning import serving
 from tallyhouse.models.project import MODELS, RunContext
 from tallyhouse.plans.backlog import load_backlog
-from tallyhouse.plans.build import build_models, published_models
+from tallyhouse.plans.build import build_models, published_models, register_models
 from tallyhouse.plans.nightly import run_nightly
 from tallyhouse.quality.results import check_models, model_verdicts, results_of_batch, store_failing_values
 from tallyhouse.quality.rules import Rule, as_warnings, parse_rules, shop_rules
@@ -29,6 +30,7 @@ from tallyhouse.sources.deliveries import CSV, JSON
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.files import watch_deliveries
+from tallyhouse.streaming.jobs import LIVE_JOBS
 
 Options = argparse.Namespace
 Problems = list[str]
@@ -53,6 +55,8 @@ def nightly(spark: SparkSession, options: Options) -> Problems:
         _rules(spark, options),
         discount_as_rate=options.discount_as_rate,
     )
+    if options.database:
+        register_models(outcome.build.warehouse, options.database)
     _show(outcome.summary())
     return outcome.problems
 
@@ -77,6 +81,8 @@ def build(spark: SparkSession, options: Options) -> Problems:
     warehouse = Warehouse(spark, options.warehouse)
     context = RunContext(options.as_of, discount_as_rate=options.discount_as_rate)
     outcome = build_models(warehouse, warehouse.base_tables(), context, options.models, _rules(spark, options))
+    if options.database:
+        register_models(warehouse, options.database)
     _show(outcome.summary())
     return outcome.problems
 
@@ -111,6 +117,24 @@ def watch(spark: SparkSession, options: Options) -> Problems:
     return []
 
 
+def stream(spark: SparkSession, options: Options) -> Problems:
+    """Keep one live table current from the Parquet files that land in the folders of its input tables."""
+    LIVE_JOBS[options.job].follow(Warehouse(spark, options.warehouse), options.tables, options.every).awaitTermination()
+    return []
+
+
+def train(spark: SparkSession, options: Options) -> Problems:
+    """Learn a model from the base tables and save it."""
+    serving.train(Warehouse(spark, options.warehouse), options.model, options.as_of)
+    return []
+
+
+def predict(spark: SparkSession, options: Options) -> Problems:
+    """Publish the predictions of a saved model, without training it again."""
+    _show(serving.predict(Warehouse(spark, options.warehouse), options.subject, options.as_of), options.rows)
+    return []
+
+
 def sql(spark: SparkSession, options: Options) -> Problems:
     """Run a Spark SQL statement over the published models."""
     published_models(Warehouse(spark, options.warehouse), RunContext(options.as_of))
@@ -173,6 +197,7 @@ _ARGUMENTS = {
     "--rules": {"help": "a TOML file of quality rules to use instead of the built-in ones"},
     "--warn-only": {**_MODEL_NAMES, "default": [], "help": "models whose broken rules hold nothing back"},
     "--discount-as-rate": {"action": "store_true", "help": "take a discount of 0.10 as ten percent, not ten cents"},
+    "--database": {"help": "also publish each table as a view in this database of the catalog"},
     "--store-failures": {"action": "store_true", "help": "write the offending values to audit/failing_values"},
     "--every": {"help": "keep watching at this interval, such as '1 minute' (default: stop when caught up)"},
     "--order": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "give each file one range of these columns"},
@@ -181,18 +206,24 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 20, "help": "how many rows to show (default: 20)"},
     "statement": {"help": "a query in which each model is a view"},
     "table": {"help": "its path in the warehouse, such as audit/run_log"},
+    "job": {"choices": list(LIVE_JOBS)},
+    "model": {"choices": serving.TRAINED},
+    "subject": {"choices": serving.PREDICTED},
     "name": {"choices": list(queries_of()), "metavar": "name", "help": "one of the queries below"},
 }
 
 _COMMANDS = {
     init: "--warehouse --tables",
-    nightly: "--warehouse --files --as-of --batch-id --rules --warn-only --discount-as-rate",
+    nightly: "--warehouse --files --as-of --batch-id --rules --warn-only --discount-as-rate --database",
     backlog: "--warehouse --files",
     load: "--warehouse --files --feed --format",
-    build: "--warehouse --as-of --models --rules --warn-only --discount-as-rate",
+    build: "--warehouse --as-of --models --rules --warn-only --discount-as-rate --database",
     check: "--warehouse --as-of --models --rules --warn-only --store-failures",
     log_results: "--warehouse --documents",
     watch: "--warehouse --files --every",
+    stream: "job --warehouse --tables --every",
+    train: "model --warehouse --as-of",
+    predict: "subject --warehouse --as-of --rows",
     sql: "statement --warehouse --as-of --save --rows",
     compact: "table --warehouse --order",
     unused: "table --warehouse",

@@ -1,6 +1,7 @@
 """Train on the base tables in `data_dir`, predict a held-out period that ends before `as_of`, and measure the result.
 
-Models, predictions (`predictions/`) and quality figures (`audit/model_quality`) are written to `output_dir`.
+Models, predictions (`backtests/`) and quality figures (`audit/model_quality`) are written to `output_dir`. To predict
+the future instead, use `learning.serving`.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def churn_prediction(
     warehouse, cutoff = Warehouse(spark, output_dir), as_of - buyers.HORIZON
     orders = read_input(spark, data_dir, "shop_orders")
     buyers.train_churn(warehouse, orders, cutoff)
-    predictions = warehouse.table("predictions/churn").replace(buyers.score_churn(warehouse, orders, cutoff))
+    predictions = warehouse.table("backtests/churn").replace(buyers.score_churn(warehouse, orders, cutoff))
     record_quality(warehouse, "churn", cutoff, classifier_quality(predictions, "churned", "churn_probability"))
     return predictions
 
@@ -41,7 +42,7 @@ def customer_spend_forecast(
     warehouse, cutoff = Warehouse(spark, output_dir), as_of - buyers.HORIZON
     orders = read_input(spark, data_dir, "shop_orders")
     buyers.train_spend(warehouse, orders, cutoff)
-    predictions = warehouse.table("predictions/spend").replace(buyers.score_spend(warehouse, orders, cutoff))
+    predictions = warehouse.table("backtests/spend").replace(buyers.score_spend(warehouse, orders, cutoff))
     record_quality(warehouse, "spend", cutoff, buyers.spend_quality(predictions))
     return predictions
 
@@ -64,7 +65,7 @@ def product_recommendations(
     bought = materialize(recommendations.first_purchases(*_read(spark, data_dir, "order_items", "orders")), "purchases")
     owned, bought_next = bought.where(F.col("first_bought") < cutoff), bought.where(F.col("first_bought") >= cutoff)
     recommendations.train_tastes(warehouse, owned)
-    suggested = warehouse.table("predictions/recommendations").replace(recommendations.recommend(warehouse, owned))
+    suggested = warehouse.table("backtests/recommendations").replace(recommendations.recommend(warehouse, owned))
     record_quality(warehouse, "recommendations", cutoff, recommendations.hit_rates(suggested, owned, bought_next))
     return suggested
 
@@ -76,9 +77,8 @@ def order_return_risk(
     warehouse, cutoff = Warehouse(spark, output_dir), date((as_of - timedelta(days=1)).year, 1, 1)
     orders, items, products = _read(spark, data_dir, "orders", "order_items", "products")
     returns.train_return_risk(warehouse, orders, items, products, cutoff)
-    recent = materialize(returns.settled_orders(orders).where(F.col("order_date") >= cutoff), "recent-orders")
-    scored = returns.score_return_risk(warehouse, recent, items, products)
-    predictions = warehouse.table("predictions/return_risk").replace(scored)
+    scored = returns.score_return_risk(warehouse, returns.settled_orders(orders), items, products)
+    predictions = warehouse.table("backtests/return_risk").replace(scored)
     record_quality(warehouse, "return_risk", cutoff, classifier_quality(predictions, "returned", "return_probability"))
     return predictions
 
@@ -89,6 +89,6 @@ def category_demand_forecast(
     """Four weeks of daily item sales for each product category, judged on the last four weeks."""
     warehouse, cutoff = Warehouse(spark, output_dir), as_of - demand.HORIZON
     daily = materialize(demand.daily_demand(*_read(spark, data_dir, "order_items", "orders", "products")), "demand")
-    forecast = warehouse.table("predictions/demand").replace(demand.forecast_demand(daily, cutoff))
+    forecast = warehouse.table("backtests/demand").replace(demand.forecast_demand(daily, cutoff))
     record_quality(warehouse, "demand", cutoff, demand.forecast_quality(forecast, daily, cutoff))
     return forecast

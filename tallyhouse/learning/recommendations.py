@@ -58,7 +58,8 @@ def train_tastes(warehouse: Warehouse, owned: DataFrame, tastes: int = 16, passe
 
     shares = warehouse.table(_SHARES).replace(shares, {"tastes": tastes})
     scored = shares.select("product_id", F.posexplode("log_shares").alias("taste", "score"))
-    warehouse.table(_RANKINGS).replace(_ranked(scored.withColumn("score", F.exp("score"))))
+    # Rounded, so that the order in which sums happened to be added cannot decide between products that tie.
+    warehouse.table(_RANKINGS).replace(_ranked(scored.withColumn("score", F.exp(F.rint(F.col("score") * 1e6) / 1e6))))
 
 
 def recommend(warehouse: Warehouse, owned: DataFrame, count: int = 10) -> DataFrame:

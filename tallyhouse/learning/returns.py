@@ -18,7 +18,7 @@ from tallyhouse.functions.numbers import as_double, or_zero
 from tallyhouse.learning.logistic import LogisticModel
 from tallyhouse.models.staging import COMPLETED, RETURNED
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.sources.scratch import materialize, materialize_measuring
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -29,17 +29,8 @@ _PRIOR_ORDERS = 10
 
 
 def settled_orders(orders: DataFrame) -> DataFrame:
-    """One row per dated order that was completed or returned. It counts as returned if any of its rows says so."""
-    return (
-        orders.where("order_id IS NOT NULL AND order_date IS NOT NULL")
-        .where(F.col("order_status").isin(COMPLETED, RETURNED))
-        .groupBy("order_id")
-        .agg(
-            *(F.min(name).alias(name) for name in ("order_date", "customer_id", "payment_method")),
-            as_double(F.max("total_amount")).alias("amount"),
-            F.bool_or(F.col("order_status") == RETURNED).alias("returned"),
-        )
-    )
+    """The order rows whose outcome is known: completed or returned."""
+    return orders.where(F.col("order_status").isin(COMPLETED, RETURNED))
 
 
 def train_return_risk(
@@ -47,7 +38,7 @@ def train_return_risk(
 ) -> None:
     """Count past returns and fit the regression, both on the order rows dated before the cutoff, and save them."""
     past, overall_rate = materialize_measuring(
-        settled_orders(orders.where(F.col("order_date") < cutoff)),
+        _one_row_each(settled_orders(orders).where(F.col("order_date") < cutoff)),
         "past-orders",
         F.expr("(count_if(returned) + 1) / (count(*) + 2)"),
     )
@@ -59,27 +50,43 @@ def train_return_risk(
 
     run_each(warehouse.spark, save_tally, tallied)
     examples = _with_rates(warehouse, past, items, products, is_tallied=True)
-    LogisticModel.fit(examples, _features(), F.col("returned")).save(warehouse.table(_MODEL))
+    model = LogisticModel.fit(examples, _features(), F.col("returned"))
+    model.save(warehouse.table(_MODEL), {"cutoff": cutoff.isoformat()})
 
 
-def score_return_risk(warehouse: Warehouse, settled: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """The return probability of orders that the saved model has not seen. Their own status plays no part in it."""
-    probability = LogisticModel.load(warehouse.table(_MODEL)).probability(_features())
-    rated = _with_rates(warehouse, settled, items, products, is_tallied=False)
+def score_return_risk(warehouse: Warehouse, orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """The return probability of the orders from the saved model's cutoff on. Their status plays no part in it."""
+    saved = warehouse.table(_MODEL)
+    probability, cutoff = LogisticModel.load(saved).probability(_features()), date.fromisoformat(saved.note("cutoff"))
+    unseen = materialize(_one_row_each(orders).where(F.col("order_date") >= cutoff), "unseen-orders")
+    rated = _with_rates(warehouse, unseen, items, products, is_tallied=False)
     return rated.select("order_id", "returned", probability.alias("return_probability"))
 
 
+def _one_row_each(orders: DataFrame) -> DataFrame:
+    """One row per dated order. It has the earliest date of its rows, and is `returned` if any of them says so."""
+    return (
+        orders.where("order_id IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            *(F.min(name).alias(name) for name in ("order_date", "customer_id", "payment_method")),
+            as_double(F.max("total_amount")).alias("amount"),
+            F.bool_or(F.col("order_status") == RETURNED).alias("returned"),
+        )
+    )
+
+
 def _tally_table(warehouse: Warehouse, trait: str) -> Table:
     return warehouse.table(f"learned/returns_by_{trait}")
 
 
-def _categorized_items(settled: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    ordered = balanced_join(items.select("order_id", "product_id"), settled.select("order_id", "returned"), "order_id")
+def _categorized_items(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    ordered = balanced_join(items.select("order_id", "product_id"), orders.select("order_id", "returned"), "order_id")
     return balanced_join(ordered, product_categories(products), "product_id")
 
 
 def _with_rates(
-    warehouse: Warehouse, settled: DataFrame, items: DataFrame, products: DataFrame, is_tallied: bool
+    warehouse: Warehouse, orders: DataFrame, items: DataFrame, products: DataFrame, is_tallied: bool
 ) -> DataFrame:
     """Add the logarithm of each trait's return rate relative to the overall one.
 
@@ -96,11 +103,11 @@ def _with_rates(
         return balanced_join(rows, table.read(), trait, "left").select(*rows.columns, lift.alias(f"{trait}_lift"))
 
     contents = (
-        rated(_categorized_items(settled, items, products), "category")
+        rated(_categorized_items(orders, items, products), "category")
         .groupBy("order_id")
         .agg(F.avg("category_lift").alias("mean_category_lift"), F.max("category_lift").alias("top_category_lift"))
     )
-    return rated(rated(settled.join(contents, "order_id", "left"), "payment_method"), "customer_id")
+    return rated(rated(orders.join(contents, "order_id", "left"), "payment_method"), "customer_id")
 
 
 def _features() -> dict[str, Column]:

@@ -172,6 +172,14 @@ def published_models(warehouse: Warehouse, context: RunContext) -> dict[str, Dat
     return relations
 
 
+def register_models(warehouse: Warehouse, database: str) -> None:
+    """Give each published table a lasting view in a database of the catalog, where dashboards can find it."""
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, model in MODELS.items():
+        if not model.is_view and warehouse.model(name).exists():
+            warehouse.model(name).register(f"{database}.{name}")
+
+
 @dataclass(frozen=True)
 class _Build:
     """The state that the threads of one build share. Each thread adds only the relation of its own model."""

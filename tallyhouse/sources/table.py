@@ -135,10 +135,18 @@ class Table:
             rows = rows.withColumn("_place", place).repartitionByRange(*order, "_place").sortWithinPartitions(*order)
         Draft(self, version, (), rows.drop("_place") if order else rows.hint("rebalance")).commit()
 
+    def register(self, view: str) -> None:
+        """Point a view of the session's catalog at the newest version, for readers that only speak SQL."""
+        paths = self.version().paths
+        if not paths or any(":/" in path for path in paths):
+            raise ValueError(f"{self.folder} is not a table that holds all of its own data")
+        files = f"{self.folder}/{{{','.join(paths)}}}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
+
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and failed jobs from which the newest version reads nothing."""
         version = self.version()
-        used = {path.split("/")[1] for path in version.paths if path.startswith("data/")}
+        used = {name for path in version.paths for name in path.split("/")}
         # A folder numbered beyond the newest version may be the draft of a job that is still running.
         names = {folder: folder.rpartition("/")[2] for folder in self.folder.matches("data/v*-*")}
         return [
@@ -174,7 +182,7 @@ def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[st
     """
     tagged = stored.select(*keys.columns, F.crc32("_metadata.file_name").alias("file_tag"))
     tags = {row.file_tag for row in having_key(tagged, keys, nulls_match=True).select("file_tag").distinct().collect()}
-    tag_of = {unquote(uri): zlib.crc32(uri.rpartition("/")[2].encode()) for uri in stored.inputFiles()}
+    tag_of = {_as_path(uri): zlib.crc32(uri.rpartition("/")[2].encode()) for uri in stored.inputFiles()}
     if not tags <= set(tag_of.values()):
         raise RuntimeError("A matching row came from a file that the table does not list.")
     return (
@@ -183,6 +191,11 @@ def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[st
     )
 
 
+def _as_path(uri: str) -> str:
+    """A file's URI as a `Location` spells it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 @dataclass(frozen=True)
 class Rewrite:
     """The part of a table that a merge has to write again: `rows` holds everything in the `touched` paths."""

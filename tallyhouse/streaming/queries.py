@@ -6,24 +6,24 @@ Tables, checkpoints and the inbox are kept in `output_dir`.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.archive import archived_name, restore_files
 from tallyhouse.sources.deliveries import CSV
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.warehouse import Warehouse, input_path
 from tallyhouse.streaming import alerts, customers, files, items, orders
+from tallyhouse.streaming.jobs import LIVE_JOBS
 from tallyhouse.streaming.replay import replay_files, replay_tables
 
 
-def _replay(job: Callable[..., StreamingQuery], warehouse: Warehouse, data_dir: str, *tables: str) -> Warehouse:
-    inputs = [read_input(warehouse.spark, data_dir, table) for table in tables]
-    replay_tables(warehouse.folder / f"inbox/{job.__name__}", inputs, partial(job, warehouse))
+def _replay(name: str, warehouse: Warehouse, data_dir: str) -> Warehouse:
+    job = LIVE_JOBS[name]
+    inputs = [read_input(warehouse.spark, data_dir, table) for table in job.reads]
+    replay_tables(warehouse.folder / f"inbox/{name}", inputs, partial(job.start, warehouse))
     return warehouse
 
 
@@ -48,35 +48,33 @@ def stream_orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Keep the orders table current from order versions that arrive out of order."""
     warehouse = Warehouse(spark, output_dir)
     table = orders.live_orders_table(warehouse).adopt(input_path(data_dir, "shop_orders"))
-    _replay(orders.upsert_orders, warehouse, data_dir, "orders_raw")
+    _replay("orders", warehouse, data_dir)
     return table.read().drop("landed_at")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live sales by day and payment method that correct themselves when orders change or are returned."""
-    return orders.daily_sales(_replay(orders.track_daily_sales, Warehouse(spark, output_dir), data_dir, "orders_raw"))
+    return orders.daily_sales(_replay("daily_sales", Warehouse(spark, output_dir), data_dir))
 
 
 def stream_customer_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each distinct customer record on only once, however often the source sends it again."""
-    warehouse = _replay(customers.deduplicate_customers, Warehouse(spark, output_dir), data_dir, "customers_raw")
+    warehouse = _replay("distinct_customers", Warehouse(spark, output_dir), data_dir)
     return customers.distinct_customers_table(warehouse).read()
 
 
 def stream_order_item_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join the item stream with the order stream, and expose items whose order did not land within a day."""
-    warehouse = Warehouse(spark, output_dir)
-    _replay(items.match_items_to_orders, warehouse, data_dir, "order_items_raw", "orders_raw")
-    return items.item_matches(warehouse)
+    return items.item_matches(_replay("item_matches", Warehouse(spark, output_dir), data_dir))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch arriving items hour by hour, with an alert where too many break the staging checks."""
-    warehouse = _replay(items.monitor_quality, Warehouse(spark, output_dir), data_dir, "order_items_raw")
+    warehouse = _replay("hourly_item_quality", Warehouse(spark, output_dir), data_dir)
     return items.hourly_quality_table(warehouse).read()
 
 
 def stream_run_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the stream of logged failures into one alert per incident."""
-    warehouse = _replay(alerts.alert_on_failures, Warehouse(spark, output_dir), data_dir, "run_log")
+    warehouse = _replay("run_alerts", Warehouse(spark, output_dir), data_dir)
     return alerts.alerts_table(warehouse).read()

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from tallyhouse.catalog import queries_of
 from tallyhouse.cli import main
+from tallyhouse.learning.serving import PREDICTED, TRAINED
 from tallyhouse.schemas import ORDERS, PRODUCTS
 from tallyhouse.streaming.files import landing_table
 from tests.shop_rows import TODAY, customer, item, order, product
-from tests.support import rows_of, write_delivery, write_inputs
+from tests.support import frame, rows_of, utc, write_delivery, write_inputs
 
 
 @pytest.fixture
@@ -35,7 +36,8 @@ def run(warehouse, tmp_path):
 
 def test_a_night_ends_in_marts_that_sql_and_the_reports_can_read(spark, warehouse, run, tmp_path, capsys):
     write_delivery(tmp_path, ORDERS, TODAY, "2,1,2025-06-02,,completed,credit_card,50")
-    assert run("nightly", "--files", tmp_path, "--as-of", TODAY, "--batch-id", "first-night") == 0
+    assert run("nightly", "--files", tmp_path, "--as-of", TODAY, "--batch-id", "first-night", "--database", "shop") == 0
+    assert spark.newSession().table("shop.payment_method_analysis").count() == 2
 
     statement = "SELECT total_spent, (SELECT count(*) FROM stg_orders) AS orders FROM customer_metrics"
     assert run("sql", statement, "--save", tmp_path / "answer") == 0
@@ -79,6 +81,30 @@ def test_watching_takes_in_the_feeds_that_have_files(warehouse, run, tmp_path):
     assert rows_of(landing_table(warehouse, PRODUCTS).read(), "product_id") == [(7,)]
 
 
+def test_a_stream_follows_the_files_that_land(spark, warehouse, run, tmp_path):
+    for number, status in enumerate(["completed", "returned"]):
+        version = order(1, order_status=status, landing_id=number, landed_at=utc("2025-07-05"))
+        frame(spark, ORDERS.landing_schema, [version]).write.parquet(f"{tmp_path}/orders_raw.parquet", mode="append")
+        assert run("stream", "orders", "--tables", tmp_path) == 0
+        assert rows_of(warehouse.table("live/orders").read(), "order_status") == [(status,)]
+
+
+@pytest.mark.parametrize("subject", PREDICTED)
+def test_predictions_come_from_the_saved_model(warehouse, messy_shop, subject):
+    def run(command: str, day: date) -> int:
+        return main([command, subject, "--warehouse", str(warehouse.folder), "--as-of", str(day)])
+
+    warehouse.adopt_base_tables(messy_shop)
+    if subject in TRAINED:
+        assert run("train", TODAY - timedelta(weeks=1)) == 0
+    saved = warehouse.folder.matches("learned/*/commits/*")
+
+    assert run("predict", TODAY) == 0
+    predictions = rows_of(warehouse.table(f"predictions/{subject}").read())
+    assert predictions and not any(None in row for row in predictions)
+    assert warehouse.folder.matches("learned/*/commits/*") == saved
+
+
 def test_result_documents_are_logged_under_their_file_names(warehouse, run, tmp_path):
     documents = tmp_path / "documents"
     documents.mkdir()

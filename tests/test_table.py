@@ -78,6 +78,9 @@ def test_a_change_by_key_rewrites_only_the_files_that_hold_the_keys(spark, tmp_p
 
     assert rows_of(table.read()) == ordered([(1, "b"), (2, "a"), (3, "a"), (None, "b"), (5, "a"), (9, "b")])
     assert len(files_before & set(table.read().inputFiles())) == 1
+    assert len(table.unused_folders()) == 2
+    table.register("things")
+    assert rows_of(spark.newSession().table("things")) == rows_of(table.read())
 
 
 def test_compacting_keeps_rows_and_notes_in_fewer_files(spark, table):
