@@ -35,7 +35,7 @@ def net_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
             of_complete_items(F.col("quantity")).alias("units"),
             from_points(gross).alias("gross_revenue"),
             from_points(discounts).alias("discount_amount"),
-            from_points(gross - discounts).alias("net_revenue"),
+            from_points(of_complete_items(gross_points() - discount_points())).alias("net_revenue"),
             share_of_positive(discounts, gross).alias("discount_rate"),
         )
     )

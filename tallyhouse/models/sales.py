@@ -66,17 +66,20 @@ def order_items_summary(items: DataFrame, orders: DataFrame, discount_as_rate: b
 
     The established mart adds up the discount rates themselves. `discount_as_rate` adds up the money they take off.
     """
-    # The items of a day have neighbouring ids. Each run of 64 ids is shuffled as one row, with a bit for each id.
+    # The items of an order have neighbouring ids. Those within a run of 64 ids travel as one row with a bit for each
+    # id, which shrinks every shuffle and still counts distinct ids exactly.
     id_run, id_bit = F.shiftright("order_item_id", 6), F.expr("shiftleft(1L, int(order_item_id & 63))")
+    runs = items.groupBy("order_id", id_run.alias("id_run")).agg(
+        F.sum("quantity").alias("units"),
+        F.sum(gross_points()).alias("gross"),
+        F.sum(_discount(discount_as_rate)).alias("discounts"),
+        F.bit_or(id_bit).alias("ids"),
+    )
+    sums = (_weighted_sum(F.col(name)).alias(name) for name in ("units", "gross", "discounts"))
     return (
-        balanced_join(items, _copies(orders, "order_id", "order_date"), "order_id")
-        .groupBy("order_date", id_run)
-        .agg(
-            _weighted_sum(F.col("quantity")).alias("units"),
-            _weighted_sum(gross_points()).alias("gross"),
-            _weighted_sum(_discount(discount_as_rate)).alias("discounts"),
-            F.bit_or(id_bit).alias("ids"),
-        )
+        balanced_join(runs, _copies(orders, "order_id", "order_date"), "order_id")
+        .groupBy("order_date", "id_run")
+        .agg(*sums, F.bit_or("ids").alias("ids"))
         .groupBy(F.col("order_date").alias("order_day"))
         .agg(
             F.sum("units").alias("total_quantity"),

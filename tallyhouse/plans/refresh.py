@@ -108,6 +108,9 @@ def _changes_by_month(replaced: DataFrame) -> DataFrame:
 
 def _in_months(months: Collection[date | None]) -> Column:
     """A filter on `order_date`. Its lower bound lets the scan skip the files of older orders."""
-    dated = sorted(filter(None, months))
-    within = (F.col("order_date") >= dated[0]) & month_of("order_date").isin(dated) if dated else F.lit(False)
+    # As text, because PySpark cannot make a literal of a date before the year 1000, and placeholders often are.
+    dated = sorted(month.isoformat() for month in months if month)
+    within = F.lit(False)
+    if dated:
+        within = (F.col("order_date") >= F.to_date(F.lit(dated[0]))) & month_of("order_date").cast("string").isin(dated)
     return within | F.isnull("order_date") if None in months else within

@@ -17,10 +17,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     FORCE_SKEW_SPLIT: "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A join whose smaller side has no partition above this size is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key from skew joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A run repeats the same plans for every delivery and batch, but has more of them than Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The library ships no classes of its own. Without a class loader per session, streams share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

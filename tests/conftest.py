@@ -16,8 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        # The tests run thousands of tiny jobs, for which compiling and allocating cost more than the work itself.
-        "spark.sql.artifact.isolation.enabled": "false",
+        # The tests run thousands of tiny jobs, for which clearing large memory pages costs more than the work itself.
         "spark.buffer.pageSize": "2m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

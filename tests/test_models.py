@@ -122,6 +122,13 @@ def test_discounts_are_subtracted_as_amounts_unless_they_are_to_be_rates(spark):
         assert rows_of(model(spark, "order_items_summary", context), "total_discount") == [(discount,)]
 
 
+def test_distinct_items_are_counted_exactly_over_the_whole_range_of_ids(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    items = [item(key, order_id=order_id) for key in ids for order_id in (1, 1, 2)]
+    days = model(spark, "order_items_summary", orders=[order(1), order(2), order(2)], order_items=items)
+    assert rows_of(days, "total_order_items", "total_quantity") == [(len(ids), len(ids) * 4 * 2)]
+
+
 def test_product_sales_appear_once_per_catalog_row_and_without_an_id_if_there_is_none(spark):
     performance = model(
         spark,

@@ -154,3 +154,4 @@ def test_a_refresh_restates_only_the_months_that_orders_enter_or_leave(spark, wa
     mart.replace(mart.read().replace(1, 99, "total_orders"))
     assert refreshed(march) == [(january, 99, 0, 0.0), (february, 0, -1, -100.0), (march, 1, 1, 100.0)]
     assert refreshed(march, february) == [(january, 99, 0, 0.0), (february, 1, 0, 0.0)]
+    assert refreshed(date.min) == [(date.min, 1, 1, 100.0), (january, 99, 0, 0.0), (february, 0, -1, -100.0)]
