@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 SEGMENT_MINIMUMS = {"VIP": (5000, 10), "High_Value": (1000, 5), "Regular": (500, 3)}
 LOW_VALUE = "Low_Value"
 NO_PURCHASE = "No_Purchase"
-SEGMENTS = (*SEGMENT_MINIMUMS, LOW_VALUE, NO_PURCHASE)
 
 # Lifecycle stages, with the most days since the last order that each allows.
 STAGE_DAYS = {"Active": 30, "At_Risk": 90, "Inactive": 365}
 LOST = "Lost"
 NEVER_PURCHASED = "Never_Purchased"
-STAGES = (*STAGE_DAYS, LOST, NEVER_PURCHASED)
 
 
 def value_segment(spent: Column, orders: Column) -> Column:

@@ -8,7 +8,7 @@ and known to be, or neither, wherever a job stops.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
@@ -65,23 +65,32 @@ def conflicts_table(warehouse: Warehouse, feed: Feed) -> Table:
 def load_feed(warehouse: Warehouse, root: Location, feed: Feed, file_format: str = CSV) -> dict[date, LoadResult]:
     """Load all deliveries of one feed that are not finished yet, oldest first. A rollback stops no later one."""
     deliveries = find_deliveries(root, feed, file_format)
-    loads = [_Load(warehouse, delivery, batch_of_day(delivery.drop_date)) for delivery in deliveries]
-    # Merges must keep their order, but later deliveries can be parsed in the meantime.
-    with JobPool(warehouse.spark) as pool:
-        return {load.delivery.drop_date: load.merge().finish() for load in pool.map(_Load.land, loads)}
+    results = load_batches(warehouse, {batch_of_day(delivery.drop_date): [delivery] for delivery in deliveries})
+    return {delivery.drop_date: result for delivery, (result,) in zip(deliveries, results.values())}
 
 
-def load_together(
-    warehouse: Warehouse, deliveries: Sequence[Delivery], batch_id: str, retry: bool = False
-) -> list[LoadResult]:
-    """Load deliveries of different feeds under one batch id. A rollback skips the deliveries after it.
+def load_batches(
+    warehouse: Warehouse, batches: Mapping[str, Sequence[Delivery]], retry: bool = False
+) -> dict[str, list[LoadResult]]:
+    """Load batches in the given order. Each has an id and deliveries of different feeds.
 
-    The tables are independent, so the loads are prepared side by side and only committed in order. Loads that
-    finished earlier keep their result; with `retry`, those that did not commit, or ran before their files came, are
-    tried again.
+    A rollback skips the rest of its batch, and the next batch goes on. Loads that finished earlier keep their result;
+    with `retry`, those that did not commit, or ran before their files came, are tried again.
     """
-    loads = [_Load(warehouse, delivery, batch_id, retry) for delivery in deliveries]
-    run_each(warehouse.spark, lambda load: load.land().merge(), loads)
+    results = {}
+    # Merges must keep their order, but later deliveries can be parsed in the meantime.
+    with JobPool(warehouse.spark) as pool:
+        landings = {
+            batch_id: [pool.submit(_Load(warehouse, delivery, batch_id, retry).land) for delivery in deliveries]
+            for batch_id, deliveries in batches.items()
+        }
+        for batch_id, landing in landings.items():
+            # The tables of a batch are independent, so they are merged side by side and only committed in order.
+            results[batch_id] = _finish_in_order(run_each(warehouse.spark, lambda job: job.result().merge(), landing))
+    return results
+
+
+def _finish_in_order(loads: Sequence[_Load]) -> list[LoadResult]:
     results: list[LoadResult] = []
     for load in loads:
         results.append(load.finish(skip=any(result.status != COMMITTED for result in results)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_since, elapsed_age, month_of
 from tallyhouse.functions.money import discount_points, from_points, gross_points, rate_points
-from tallyhouse.functions.numbers import as_double, mean, or_zero, ratio, rounded_ratio, sum_or_zero
+from tallyhouse.functions.numbers import as_double, mean, or_zero, rounded_ratio, sum_or_zero
 from tallyhouse.functions.segments import lifecycle_stage, value_segment
 from tallyhouse.functions.text import cleaned_gender, email_domain, full_name, title_case
 from tallyhouse.operators.joins import balanced_join, left_join_many

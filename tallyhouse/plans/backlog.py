@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.ingest.load import batch_of_day, load_together
+from tallyhouse.ingest.load import batch_of_day, load_batches
 from tallyhouse.schemas import BIGINT, DATE, FEEDS, STRING, schema_of
 from tallyhouse.sources.deliveries import deliveries_of_day, find_deliveries
 from tallyhouse.sources.frames import report_frame
@@ -23,8 +23,11 @@ def load_backlog(warehouse: Warehouse, root: Location) -> DataFrame:
     records would overwrite newer ones. Each base table notes its finished loads as it commits them, so a stopped
     backlog resumes at the first unfinished load and ends with the same rows, which are kept in `audit/loads`.
     """
-    audit = []
-    for day in sorted({delivery.drop_date for feed in FEEDS for delivery in find_deliveries(root, feed)}):
-        results = load_together(warehouse, deliveries_of_day(root, day), batch_of_day(day))
-        audit += [{"drop_date": day, "feed": feed.name, **vars(result)} for feed, result in zip(FEEDS, results)]
+    days = sorted({delivery.drop_date for feed in FEEDS for delivery in find_deliveries(root, feed)})
+    results = load_batches(warehouse, {batch_of_day(day): deliveries_of_day(root, day) for day in days})
+    audit = (
+        {"drop_date": day, "feed": feed.name, **vars(result)}
+        for day in days
+        for feed, result in zip(FEEDS, results[batch_of_day(day)])
+    )
     return warehouse.table("audit/loads").replace(report_frame(warehouse.spark, audit, LOAD_AUDIT).coalesce(1))

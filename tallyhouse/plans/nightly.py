@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest.load import COMMITTED, ROLLED_BACK, SKIPPED, LoadResult, load_together
+from tallyhouse.ingest.load import COMMITTED, ROLLED_BACK, SKIPPED, LoadResult, load_batches
 from tallyhouse.models.project import RunContext, fresh_batch_id
 from tallyhouse.plans.build import BuildReport, build_models, skip_models
 from tallyhouse.quality.rules import Rule, as_warnings, shop_rules
@@ -105,7 +105,7 @@ def run_nightly(
     logger.info("Run %s starts, as of %s", context.batch_id, as_of)
 
     deliveries = deliveries_of_day(Location(spark, files_dir), as_of)
-    loads = load_together(warehouse, deliveries, context.batch_id, retry=True)
+    loads = load_batches(warehouse, {context.batch_id: deliveries}, retry=True)[context.batch_id]
     if all(load.status == COMMITTED for load in loads):
         build = build_models(
             warehouse,

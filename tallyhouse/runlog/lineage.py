@@ -92,6 +92,7 @@ def _walk_in_place(weights: DataFrame, edges: DataFrame, paths: DataFrame) -> Da
             F.max("seconds").alias("slowest_model"),
             F.map_from_entries(F.collect_list(timing)).alias("seconds_of"),
         )
+        # Out of a generator, because Spark would inline the subquery into the fold, where it does not allow one.
         .withColumn("steps", F.explode(F.array(steps.scalar())))
         .withColumn("critical_seconds", F.greatest("slowest_model", F.array_max(F.expr(finish_times))))
     )

@@ -115,8 +115,9 @@ def test_result_documents_are_logged_under_their_file_names(warehouse, run, tmp_
     assert rows_of(warehouse.run_log.read(), "batch_id", "model_name") == [("run 1", "sales")]
 
 
-def test_the_help_says_what_every_query_does(capsys):
+def test_the_help_and_the_list_of_queries_say_what_every_query_does(capsys, pytestconfig):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
-    listing = capsys.readouterr().out
-    assert all(name in listing and query.__doc__ in listing for name, query in queries_of().items())
+    for listing in (capsys.readouterr().out, (pytestconfig.rootpath / "QUERIES.md").read_text()):
+        for name, query in queries_of().items():
+            assert name in listing and query.__doc__ in listing

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.ingest.changes import MergeCounts, merge_changes
 from tallyhouse.ingest.history import item_prices_as_of, write_history
-from tallyhouse.ingest.load import conflicts_table, load_feed, load_together, rejects_table
+from tallyhouse.ingest.load import conflicts_table, load_batches, load_feed, rejects_table
 from tallyhouse.plans.queries import load_backlog_with_restart
 from tallyhouse.schemas import FEEDS, ORDER_ITEMS, PRODUCTS
 from tallyhouse.sources.deliveries import deliveries_of_day
@@ -94,7 +94,7 @@ def test_a_load_that_stops_before_its_commit_is_repeated_without_doubles(warehou
 
 def test_a_retry_loads_a_delivery_that_came_late_but_never_reopens_a_loaded_one(warehouse, files, tmp_path, caplog):
     def run() -> list[tuple]:
-        load_together(warehouse, deliveries_of_day(files, FIRST)[-1:], "night", retry=True)
+        load_batches(warehouse, {"night": deliveries_of_day(files, FIRST)[-1:]}, retry=True)
         return names(warehouse.base(PRODUCTS))
 
     assert run() == []
