@@ -39,7 +39,7 @@ _FEEDS = {feed.name: feed for feed in FEEDS}
 
 
 def init(spark: SparkSession, options: Options) -> Problems:
-    """Start a warehouse from existing base tables and a run log, without copying them."""
+    """Start a warehouse from existing base tables and a run log, which are never changed."""
     Warehouse(spark, options.warehouse).adopt_base_tables(options.tables).adopt_run_log(options.tables)
     return []
 

@@ -130,7 +130,7 @@ class _Load:
 
     def land(self) -> _Load:
         """Parse the files into a landing table of this load's own, counting the records on the way."""
-        if self._is_finished or not self.delivery.files:
+        if self._is_finished or not self.delivery.file_count:
             return self
         spark, counts = self._warehouse.spark, Observation()
         only_if_rejected = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file_name", "line")}

@@ -2,8 +2,8 @@
 
 Stored rows may repeat a key, and then every one of them takes the record's values. A null key matches nothing.
 
-A merge has two steps. `find_matches` writes down the few keys that both sides share. `upsert` then passes over the
-stored rows once, and leaves them unshuffled if the records are small enough to broadcast.
+A merge has two steps. `find_matches` writes down the few keys that both sides share. `upsert` then copies the other
+stored rows, and leaves them unshuffled as long as those keys alone are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -64,18 +64,18 @@ def upsert(stored: DataFrame, records: DataFrame, matches: Matches) -> DataFrame
     """
     if matches.ambiguous_keys:
         raise ValueError(f"{matches.ambiguous_keys} stored key(s) have more than one record")
-    key = matches.key
+    key, keys = matches.key, matches.overwritten_keys
     values = [name for name in stored.columns if name != key]
-    updates = balanced_join(records, matches.overwritten_keys, key, "left_semi")
-    inserts = balanced_join(records, matches.shared.select(key), key, "left_anti")
-
-    applies = F.isnotnull("_record") & _overwrites(matches.unless_equal)
-    return (
-        balanced_join(stored, updates.select(key, F.struct(*values).alias("_record")), key, "left")
-        .withColumns({name: F.when(applies, F.col("_record")[name]).otherwise(F.col(name)) for name in values})
-        .drop("_record")
-        .unionByName(inserts)
+    untouched = balanced_join(stored, keys, key, "left_anti")
+    inserted = balanced_join(records, matches.shared.select(key), key, "left_anti")
+
+    updates = balanced_join(records, keys, key, "left_semi").select(key, F.struct(*values).alias("_record"))
+    gives_way = _overwrites(matches.unless_equal)
+    overwritten = balanced_join(balanced_join(stored, keys, key, "left_semi"), updates, key).select(
+        key, *(F.when(gives_way, F.col("_record")[name]).otherwise(F.col(name)).alias(name) for name in values)
     )
+    # Without rebalancing, every stored file would leave a tiny file of overwritten rows.
+    return untouched.unionByName(overwritten.unionByName(inserted).hint("rebalance"))
 
 
 def _overwrites(unless_equal: Sequence[str]) -> Column:

@@ -7,6 +7,7 @@ import os
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,6 @@ class NightlyReport:
 
     def summary(self) -> DataFrame:
         """One row for each base table and model. `batch_rows` counts the base rows that carry this batch id."""
-        warehouse = self.build.warehouse
         models = (
             {
                 "relation": run.model.name,
@@ -71,17 +71,18 @@ class NightlyReport:
             }
             for run in self.build.runs
         )
-        summary = report_frame(warehouse.spark, models, _SUMMARY)
-        for feed, load in self.loads.items():
-            figures = [
-                F.lit(feed.base_table).alias("relation"),
-                F.lit("base").alias("layer"),
-                F.lit(_LOG_STATUS[load.status]).alias("status"),
-                F.count("*").alias("row_count"),
-                F.count_if(F.col("batch_id") == self.batch_id).alias("batch_rows"),
-            ]
-            summary = summary.unionByName(warehouse.base(feed).read().agg(*figures), allowMissingColumns=True)
-        return summary
+        parts = [*map(self._base_summary, self.loads), report_frame(self.build.warehouse.spark, models, _SUMMARY)]
+        return reduce(DataFrame.unionByName, parts)
+
+    def _base_summary(self, feed: Feed) -> DataFrame:
+        figures = [
+            F.lit(feed.base_table).alias("relation"),
+            F.lit("base").alias("layer"),
+            F.lit(_LOG_STATUS[self.loads[feed].status]).alias("status"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("batch_id") == self.batch_id).alias("batch_rows"),
+        ]
+        return self.build.warehouse.base(feed).read().agg(*figures).to(_SUMMARY)
 
 
 def run_nightly(

@@ -32,20 +32,27 @@ _WHOLE_LINES = {"header": "true", "sep": "\r\r", "quote": "\r", "escape": "\r"}
 
 @dataclass(frozen=True)
 class Delivery:
-    """`files` are glob patterns that match `file_count` files. There are none if nothing was delivered."""
+    """The `file_count` files in `folders`, some of which may come `in_parts`. There are none if nothing was sent."""
 
     feed: Feed
     file_format: str
     drop_date: date
-    files: Sequence[str] = ()
+    folders: Sequence[str] = ()
     file_count: int = 0
+    in_parts: bool = False
 
     @property
     def label(self) -> str:
         return f"{self.file_format}/{self.drop_date}"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_records(spark.read, self.feed, self.file_format, list(self.files))
+        pattern = f"*.{self.file_format}"
+        if self.in_parts:
+            reader, paths = spark.read, [f"{folder}/{pattern}" for folder in self.folders]
+        else:
+            # A folder is listed at once, whereas each match of a glob is looked up again.
+            reader, paths = spark.read.option("pathGlobFilter", pattern), list(self.folders)
+        return read_records(reader, self.feed, self.file_format, paths)
 
 
 def read_records(
@@ -80,15 +87,17 @@ def day_folders(feed: Feed) -> str:
 
 def find_deliveries(root: Location, feed: Feed, file_format: str = CSV, day: date | None = None) -> list[Delivery]:
     """The deliveries of a feed, or only that of one `day`, oldest first."""
-    found: dict[date, dict[str, int]] = {}
+    folders_by_day: dict[date, list[Location]] = {}
     for folder in root.matches(f"{day_folders(feed)}{day or ''}"):
-        named_day = re.search(f"[/=]({_DAY})$", folder)
-        if named_day and (count := Location(root.spark, folder).count_matches(f"*.{file_format}")):
-            found.setdefault(date.fromisoformat(named_day[1]), {})[f"{folder}/*.{file_format}"] = count
-    return [
-        Delivery(feed, file_format, drop_date, list(files), sum(files.values()))
-        for drop_date, files in sorted(found.items())
-    ]
+        if named_day := re.search(f"[/=]({_DAY})$", folder):
+            folders_by_day.setdefault(date.fromisoformat(named_day[1]), []).append(Location(root.spark, folder))
+
+    deliveries = []
+    for drop_date, folders in sorted(folders_by_day.items()):
+        if file_count := sum(folder.count_matches(f"*.{file_format}") for folder in folders):
+            in_parts = any(folder.count_matches(f"*.{file_format}/*") for folder in folders)
+            deliveries.append(Delivery(feed, file_format, drop_date, list(map(str, folders)), file_count, in_parts))
+    return deliveries
 
 
 def deliveries_of_day(root: Location, day: date) -> list[Delivery]:

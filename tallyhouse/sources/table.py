@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import accumulate
+from posixpath import basename, dirname
 from typing import Any
 from urllib.parse import unquote
 
@@ -75,11 +76,18 @@ class Table:
         return self._scan(version, version.paths)
 
     def adopt(self, path: str) -> Table:
-        """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
+        """Start a new table from existing Parquet data, which is never changed. Does nothing if the table exists.
+
+        The data is used in place, unless it is partitioned into folders, whose files alone lack some columns.
+        """
         version, data = self.version(), Location(self.spark, path)
-        if version.number == 0:
-            if not data.exists():
-                raise FileNotFoundError(str(data))
+        if version.number > 0:
+            return self
+        if not data.exists():
+            raise FileNotFoundError(str(data))
+        if data.count_matches("*=*"):
+            self.append(self._scan(version, [str(data)]))
+        else:
             self._commit(version, [str(data)], version.schema)
         return self
 
@@ -148,7 +156,7 @@ class Table:
         version = self.version()
         used = {name for path in version.paths for name in path.split("/")}
         # A folder numbered beyond the newest version may be the draft of a job that is still running.
-        names = {folder: folder.rpartition("/")[2] for folder in self.folder.matches("data/v*-*")}
+        names = {folder: basename(folder) for folder in self.folder.matches("data/v*-*")}
         return [
             folder
             for folder, name in names.items()
@@ -182,7 +190,7 @@ def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[st
     """
     tagged = stored.select(*keys.columns, F.crc32("_metadata.file_name").alias("file_tag"))
     tags = {row.file_tag for row in having_key(tagged, keys, nulls_match=True).select("file_tag").distinct().collect()}
-    tag_of = {_as_path(uri): zlib.crc32(uri.rpartition("/")[2].encode()) for uri in stored.inputFiles()}
+    tag_of = {_as_path(uri): zlib.crc32(basename(uri).encode()) for uri in stored.inputFiles()}
     if not tags <= set(tag_of.values()):
         raise RuntimeError("A matching row came from a file that the table does not list.")
     return (
@@ -213,7 +221,10 @@ class Rewrite:
         limit = SMALL_TABLE_BYTES.of(table.spark)
         if all(size <= limit for size in sizes):
             return self
-        touched, kept = _split_files(self.rows, keys)
+        touched, untouched = _split_files(self.rows, keys)
+        # A folder without a touched file stays one entry, which keeps commits small and listings fast.
+        whole = set(map(table._resolve, self.touched)) - set(map(dirname, touched))
+        kept = dict.fromkeys(dirname(path) if dirname(path) in whole else path for path in untouched)
         return Rewrite(table, self.base, table._scan(self.base, touched), touched, [*self.kept, *kept])
 
     def draft(self, merged: DataFrame) -> Draft:

@@ -9,8 +9,10 @@ from datetime import date, timedelta
 import pytest
 
 from tallyhouse.analytics import estimates, queries
+from tallyhouse.operators.sketches import heavy_hitters
 from tallyhouse.quality.queries import approx_table_profile
 from tallyhouse.schemas import FEEDS, ORDERS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.specs import spec_sql
 from tests.shop_rows import order
 from tests.support import frame, rows_of, run_sql
@@ -45,6 +47,20 @@ def test_the_stored_sketches_answer_any_other_span(spark, warehouse):
     ]
 
 
+def test_sketches_stay_small_and_close_with_many_buyers(spark):
+    # Each day has 20,000 buyers, half of whom also came the day before.
+    orders = spark.range(800_000).selectExpr(
+        "id AS order_id",
+        "id % 20000 + id DIV 20000 * 10000 AS customer_id",
+        "DATE '2025-01-01' + int(id DIV 20000) AS order_date",
+        "'completed' AS order_status",
+    )
+    sketches = materialize(estimates.daily_buyer_sketches(orders.to(ORDERS.base_schema)), "sketches")
+    assert sketches.where("length(buyers) > 20000").isEmpty()
+    for day, (_, _, buyers) in enumerate(rows_of(estimates.active_buyers(sketches, spans=[30])), 1):
+        assert is_close(buyers, 10_000 * (min(day, 30) + 1))
+
+
 def test_order_value_quantiles_are_values_of_their_group_near_the_right_position(spark, shop):
     groups = defaultdict(list)
     for sale in run_sql(shop, spec_sql("completed_orders")).to_pylist():
@@ -75,6 +91,14 @@ def test_all_dominant_products_are_found_and_no_minor_ones(spark, data_root, sca
         assert abs(estimate - exact[product]) <= 0.0005 * total_rows
 
 
+def test_dominant_values_stand_out_among_far_more_values_than_the_sketch_can_hold(spark):
+    # Of every thousand rows, 300 hold -1, two hold -2, and one in two thousand holds -3. All others are unique.
+    value = "CASE WHEN id % 1000 < 300 THEN -1 WHEN id % 1000 < 302 THEN -2 WHEN id % 2000 = 999 THEN -3 ELSE id END"
+    rows = spark.range(1_000_000, numPartitions=12).selectExpr(f"{value} AS value")
+    found = dict(rows_of(heavy_hitters(rows, "value", min_share=0.002, max_error=0.0004), "value", "estimated_rows"))
+    assert found == pytest.approx({-1: 300_000, -2: 2_000}, abs=400)
+
+
 def test_an_empty_shop_has_no_dominant_products(spark, empty_shop):
     assert rows_of(queries.approx_top_products(spark, empty_shop)) == []
 

@@ -26,6 +26,7 @@ from tallyhouse.operators.merge import find_matches, upsert
 from tallyhouse.operators.ordered import highest, in_order, lowest, total
 from tallyhouse.operators.quantiles import distribution, quantile
 from tallyhouse.operators.series import fill_calendar
+from tallyhouse.sources.scratch import materialize
 from tests.support import AS_IF_LARGE, executed_plan, frame, ordered, rows_of, spark_settings
 
 # Makes adaptive execution treat a few kilobytes as it treats gigabytes on a cluster.
@@ -181,6 +182,17 @@ def test_a_huge_basket_counts_without_being_spelled_out_in_pairs(spark):
     assert rows_of(Baskets(huge.union(small)).frequent_sets(min_baskets=3, max_size=2)) == [([7, 8], 3)]
 
 
+def test_an_upsert_shuffles_no_stored_values_even_if_the_records_are_too_large_to_broadcast(spark):
+    stored = materialize(spark.range(3000).selectExpr("id AS key", "'old' AS value"), "stored")
+    records = spark.range(2900, 4000).selectExpr("id AS key", "sha2(string(id), 512) AS value")
+    records = materialize(records, "records")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        merged = upsert(stored, records, find_matches(stored, records, "key"))
+        untouched_branch = executed_plan(merged).partition("FileScan")[0]
+        assert "BroadcastHashJoin" in untouched_branch and "Exchange" not in untouched_branch
+        assert (merged.count(), merged.where("value = 'old'").count()) == (4000, 2900)
+
+
 def test_an_upsert_refuses_two_records_for_one_stored_key(spark):
     stored, records = (frame(spark, "key int, value int", rows) for rows in ([(1, 0)], [(1, 1), (1, 2)]))
     matches = find_matches(stored, records, "key")

@@ -8,17 +8,18 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.models.project import MODELS, RunContext
+from tallyhouse.models.project import MODELS, RunContext, derive
 from tallyhouse.plans.build import build_models
 from tallyhouse.plans.nightly import RunFailed, run_nightly
 from tallyhouse.plans.queries import daily_elt_run
-from tallyhouse.plans.refresh import refresh_monthly_sales
+from tallyhouse.plans.refresh import refresh_customer_orders, refresh_monthly_sales
+from tallyhouse.quality.reconciliation import REVENUE_COLUMNS, reconcile_marts
 from tallyhouse.quality.results import results_of_batch
 from tallyhouse.quality.rules import Rule, rules_of, shop_rules
 from tallyhouse.schemas import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS
 from tallyhouse.specs import spec_sql
 from tests.plain_loader import PlainLoader
-from tests.shop_rows import TODAY, base_tables, order
+from tests.shop_rows import TODAY, base_tables, customer, order
 from tests.support import (
     Crash,
     crash_at_commit,
@@ -138,6 +139,31 @@ def test_a_stopped_night_resumes_without_repeating_what_it_committed(spark, smal
     assert rows_of(small_shop.model("customer_metrics").read(), "total_orders", "total_spent") == [(2, 150.0)]
 
 
+def test_reconciling_explains_unknown_and_repeated_customers_but_not_a_stale_mart(spark):
+    def models(*orders: dict) -> dict:
+        tables = base_tables(spark, orders=orders, customers=[customer(1), customer(1, city="Bay")])
+        return derive(REVENUE_COLUMNS, tables, RunContext(TODAY))
+
+    relations = models(order(1), order(2, customer_id=9))
+    relations["monthly_sales_summary"] = models(order(1))["monthly_sales_summary"]
+    assert rows_of(reconcile_marts(relations), "model", "dropped_orders", "repeated_orders", "unexplained_revenue") == [
+        ("customer_metrics", 1, 1, 0.0),
+        ("customer_order_summary", 0, 0, 0.0),
+        ("geographical_performance", 1, 1, 0.0),
+        ("monthly_sales_summary", 0, 0, -100.0),
+        ("payment_method_analysis", 0, 0, 0.0),
+    ]
+
+
+def test_an_order_that_moves_between_customers_leaves_no_trace_with_the_earlier_ones(spark, warehouse):
+    warehouse.base(ORDERS).replace(frame(spark, ORDERS.base_schema, [order(1), order(2, customer_id=5)]))
+    versions = []
+    for number, owner in enumerate([None, 5, 1]):
+        versions.append(order(1, customer_id=owner, landing_id=number, landed_at=utc("2025-07-05")))
+        mart = refresh_customer_orders(warehouse, frame(spark, ORDERS.landing_schema, versions))
+        assert dict(rows_of(mart, "customer_id", "total_orders")) == Counter([5, owner])
+
+
 def test_a_refresh_restates_only_the_months_that_orders_enter_or_leave(spark, warehouse):
     january, february, march = (date(2025, month, 1) for month in (1, 2, 3))
     stored = [order(1, order_date=january), order(2, order_date=february)]

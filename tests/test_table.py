@@ -78,6 +78,7 @@ def test_a_change_by_key_rewrites_only_the_files_that_hold_the_keys(spark, tmp_p
 
     assert rows_of(table.read()) == ordered([(1, "b"), (2, "a"), (3, "a"), (None, "b"), (5, "a"), (9, "b")])
     assert len(files_before & set(table.read().inputFiles())) == 1
+    assert not [path for path in table.version().paths if path.endswith(".parquet")]
     assert len(table.unused_folders()) == 2
     table.register("things")
     assert rows_of(spark.newSession().table("things")) == rows_of(table.read())
@@ -123,6 +124,25 @@ def test_adopted_data_is_never_changed(spark, warehouse, tmp_path):
         warehouse.table("mistyped", SCHEMA).adopt(f"{source}s")
 
 
+def test_adopted_partitions_keep_their_column_through_a_merge(spark, warehouse, tmp_path):
+    source = str(tmp_path / "source")
+    frame(spark, SCHEMA, [(1, "a"), (2, "b")]).write.partitionBy("label").parquet(source)
+    table = warehouse.table("adopted", SCHEMA).adopt(source)
+    changed = frame(spark, SCHEMA, [(1, "c")])
+    with spark_settings(spark, AS_IF_LARGE):
+        table.draft_for_keys(changed.select("id"), changed).commit()
+    assert rows_of(table.read()) == [(1, "c"), (2, "b")]
+
+
+def test_a_replaced_file_stays_out_while_its_neighbours_are_kept(spark, table):
+    table.replace(spark.range(0, 3, numPartitions=3).selectExpr("id", "'old' AS label"))
+    with spark_settings(spark, AS_IF_LARGE):
+        for key in (0, 7, 1):
+            changed = frame(spark, SCHEMA, [(key, "new")])
+            table.draft_for_keys(changed.select("id"), changed).commit()
+    assert rows_of(table.read()) == [(0, "new"), (1, "new"), (2, "old"), (7, "new")]
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark):
     written = materialize(spark.range(3), "numbers")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
