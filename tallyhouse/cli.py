@@ -15,7 +15,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import PACKAGES, queries_of
-from tallyhouse.ingest.load import COMMITTED, load_feed
+from tallyhouse.ingest.load import COMMITTED, load_feed, load_history
 from tallyhouse.learning import serving
 from tallyhouse.models.project import MODELS, RunContext
 from tallyhouse.plans.backlog import load_backlog
@@ -76,6 +76,12 @@ def load(spark: SparkSession, options: Options) -> Problems:
     return [f"{options.feed} of {day}: {done.status}" for day, done in results.items() if done.status != COMMITTED]
 
 
+def loads(spark: SparkSession, options: Options) -> Problems:
+    """Show what became of each delivery, the newest first."""
+    _deliver(load_history(Warehouse(spark, options.warehouse)).orderBy("drop_date", ascending=False), options)
+    return []
+
+
 def build(spark: SparkSession, options: Options) -> Problems:
     """Rebuild, test and publish models from the base tables as they stand."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -190,7 +196,7 @@ _ARGUMENTS = {
     "--tables": {"required": True, "help": "folder with one <name>.parquet per input table"},
     "--documents": {"required": True, "help": "folder with one <batch id>.json per run"},
     "--as-of": {"type": date.fromisoformat, "help": "the day of the run (default: today in UTC)"},
-    "--batch-id": {"help": "the id of a stopped run to resume (default: a fresh UUID)"},
+    "--batch-id": {"help": "the id of the run (default: that of the day's unfinished run, else a fresh UUID)"},
     "--feed": {"required": True, "choices": list(_FEEDS)},
     "--format": {"choices": [CSV, JSON], "default": CSV},
     "--models": {**_MODEL_NAMES, "default": list(MODELS), "help": "the models to work on (default: all)"},
@@ -217,6 +223,7 @@ _COMMANDS = {
     nightly: "--warehouse --files --as-of --batch-id --rules --warn-only --discount-as-rate --database",
     backlog: "--warehouse --files",
     load: "--warehouse --files --feed --format",
+    loads: "--warehouse --save --rows",
     build: "--warehouse --as-of --models --rules --warn-only --discount-as-rate --database",
     check: "--warehouse --as-of --models --rules --warn-only --store-failures",
     log_results: "--warehouse --documents",

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import JobPool, run_each
 from tallyhouse.operators.merge import find_matches, upsert
-from tallyhouse.schemas import BIGINT, DATE, STRING, Feed, schema_of
-from tallyhouse.sources.deliveries import CSV, Delivery, find_deliveries
+from tallyhouse.schemas import BIGINT, DATE, FEEDS, STRING, Feed, schema_of
+from tallyhouse.sources.deliveries import CSV, JSON, Delivery, find_deliveries
 from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.table import Draft, Table
@@ -29,6 +29,8 @@ logger = logging.getLogger(__name__)
 COMMITTED, ROLLED_BACK, SKIPPED = "committed", "rolled_back", "skipped"
 
 _DELIVERY = schema_of(file_format=STRING, drop_date=DATE)
+_COUNTS = ("files", "rejected", "inserted", "updated", "ambiguous_keys", "table_rows")
+_HISTORY = schema_of(_DELIVERY, feed=STRING, status=STRING, batch_id=STRING, **dict.fromkeys(_COUNTS, BIGINT))
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,18 @@ def conflicts_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(f"quarantine/ambiguous_{feed.name}", schema)
 
 
+def load_history(warehouse: Warehouse) -> DataFrame:
+    """One row for every delivery that has been committed, rolled back or skipped, as the base tables noted it."""
+    rows = []
+    for feed in FEEDS:
+        for label, result in warehouse.base(feed).version().notes.items():
+            file_format, _, day = label.partition("/")
+            if file_format in (CSV, JSON):
+                delivery = {"feed": feed.name, "file_format": file_format, "drop_date": date.fromisoformat(day)}
+                rows.append(delivery | result)
+    return report_frame(warehouse.spark, rows, _HISTORY)
+
+
 def load_feed(warehouse: Warehouse, root: Location, feed: Feed, file_format: str = CSV) -> dict[date, LoadResult]:
     """Load all deliveries of one feed that are not finished yet, oldest first. A rollback stops no later one."""
     deliveries = find_deliveries(root, feed, file_format)

@@ -20,6 +20,7 @@ from tallyhouse.schemas import BIGINT, FEEDS, STRING, Feed, schema_of
 from tallyhouse.sources.deliveries import deliveries_of_day
 from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.location import Location
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -98,11 +99,11 @@ def run_nightly(
     """Merge the CSV deliveries of the day `as_of`, and then, if all four committed, build and test the models.
 
     A broken rule of severity error holds back its model and all that depends on it, except in the models
-    `warn_only`. Without a `batch_id` the run gets a fresh UUID. A delivery is never loaded twice; with the id of a
-    stopped or failed run, the models that it published are not built again either.
+    `warn_only`. Without a `batch_id` the run gets a fresh UUID, which it keeps over restarts until it has succeeded.
+    A restarted run neither loads a delivery nor builds a model that it has committed already.
     """
     warehouse = Warehouse(spark, output_dir)
-    context = RunContext(as_of, batch_id or fresh_batch_id(), discount_as_rate=discount_as_rate)
+    context = RunContext(as_of, batch_id or _open_run(warehouse, as_of), discount_as_rate=discount_as_rate)
     logger.info("Run %s starts, as of %s", context.batch_id, as_of)
 
     deliveries = deliveries_of_day(Location(spark, files_dir), as_of)
@@ -121,4 +122,19 @@ def run_nightly(
     report = NightlyReport(dict(zip(FEEDS, loads)), build)
     for problem in report.problems:
         logger.error("Run %s failed: %s", report.batch_id, problem)
+    if not report.problems and _open_runs(warehouse).note(str(as_of)):
+        _open_runs(warehouse).record({str(as_of): None})
     return report
+
+
+def _open_runs(warehouse: Warehouse) -> Table:
+    """A table without rows, whose notes hold the batch id of each day that has been started and has not succeeded."""
+    return warehouse.table("state/open_runs")
+
+
+def _open_run(warehouse: Warehouse, day: date) -> str:
+    """The batch id of the day's unfinished run, or of a new one."""
+    runs = _open_runs(warehouse)
+    if not runs.note(str(day)):
+        runs.record({str(day): fresh_batch_id()})
+    return runs.note(str(day))

@@ -61,7 +61,7 @@ def test_broken_rules_are_named_and_give_a_failing_exit_status(warehouse, run, t
     assert rows_of(warehouse.table("audit/failing_values").read(), "value") == [("100.0",)]
 
 
-def test_a_refused_delivery_gives_a_failing_exit_status(warehouse, run, tmp_path, capsys):
+def test_a_refused_delivery_gives_a_failing_exit_status(spark, warehouse, run, tmp_path, capsys):
     write_delivery(tmp_path, ORDERS, TODAY, '{"order_id": 2}', name="orders.json")
     assert run("load", "--files", tmp_path, "--feed", "orders", "--format", "json") == 0
 
@@ -70,6 +70,14 @@ def test_a_refused_delivery_gives_a_failing_exit_status(warehouse, run, tmp_path
     assert run("backlog", "--files", tmp_path) == 1
     assert f"orders of {TODAY}: rolled_back" in capsys.readouterr().err
 
+    assert run("loads", "--save", tmp_path / "loads") == 0
+    history = spark.read.parquet(str(tmp_path / "loads")).where("feed = 'orders'")
+    assert rows_of(history, "file_format", "status", "inserted") == [
+        ("csv", "committed", 1),
+        ("csv", "rolled_back", 0),
+        ("json", "committed", 1),
+    ]
+
     assert run("compact", "base/shop_orders", "--order", "order_id") == run("unused", "base/shop_orders") == 0
     assert len(capsys.readouterr().out.splitlines()) == 2
     assert rows_of(warehouse.base(ORDERS).read(), "order_id") == [(1,), (2,), (3,)]

@@ -131,9 +131,11 @@ def test_a_stopped_night_resumes_without_repeating_what_it_committed(spark, smal
         stopped = run_nightly(spark, tmp_path, small_shop.folder, TODAY)
     assert statuses(stopped.build)["customer_retention_churn"] == "skipped" and stopped.problems
 
-    resumed = run_nightly(spark, tmp_path, small_shop.folder, TODAY, stopped.batch_id)
+    resumed = run_nightly(spark, tmp_path, small_shop.folder, TODAY)
 
     resumed.raise_on_failure()
+    assert resumed.batch_id == stopped.batch_id
+    assert not small_shop.table("state/open_runs").note(str(TODAY))
     assert small_shop.base(ORDERS).read().count() == 3
     assert {small_shop.model(name).version().number for name in MODELS} == {1}
     assert rows_of(small_shop.model("customer_metrics").read(), "total_orders", "total_spent") == [(2, 150.0)]
