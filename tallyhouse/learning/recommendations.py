@@ -59,7 +59,8 @@ def train_tastes(warehouse: Warehouse, owned: DataFrame, tastes: int = 16, passe
     shares = warehouse.table(_SHARES).replace(shares, {"tastes": tastes})
     scored = shares.select("product_id", F.posexplode("log_shares").alias("taste", "score"))
     # Rounded, so that the order in which sums happened to be added cannot decide between products that tie.
-    warehouse.table(_RANKINGS).replace(_ranked(scored.withColumn("score", F.exp(F.rint(F.col("score") * 1e6) / 1e6))))
+    scored = scored.withColumn("score", F.exp(F.rint(F.col("score") * 1e6) / 1e6))
+    warehouse.table(_RANKINGS).replace(_ranked(scored, "taste"))
 
 
 def recommend(warehouse: Warehouse, owned: DataFrame, count: int = 10) -> DataFrame:
@@ -76,7 +77,7 @@ def hit_rates(recommended: DataFrame, owned: DataFrame, bought_next: DataFrame,
     The yardstick is suggesting the `count` products with the most buyers that a customer does not own. That would
     have hit if fewer than `count` unowned products stand before the best-placed new purchase.
     """
-    best_sellers = _ranked(owned.groupBy(F.lit(0).alias("taste"), "product_id").agg(F.count("*").alias("score")))
+    best_sellers = _ranked(materialize(owned.groupBy("product_id").agg(F.count("*").alias("score")), "popularity"))
     outcomes = (
         balanced_join(bought_next, best_sellers, "product_id", "left")
         .join(recommended.select("customer_id", "product_id", "position"), ["customer_id", "product_id"], "left")
@@ -121,10 +122,10 @@ def _taste_scores(owned: DataFrame, shares: DataFrame, tastes: int) -> DataFrame
     return explained.groupBy("customer_id").agg(F.count("*").alias("owns"), scores.alias("scores"))
 
 
-def _ranked(scored: DataFrame) -> DataFrame:
-    """Number the products of each taste from 0, by descending score and then by id."""
-    ordered = in_order(scored.withColumn("descending", -F.col("score")), ["taste"], ["descending", "product_id"])
-    return ordered.fold(earlier={"place": total(F.lit(1))}).rows.select("taste", "place", "product_id", "score")
+def _ranked(scored: DataFrame, *keys: str) -> DataFrame:
+    """Number the products of each group from 0, by descending score and then by id."""
+    ordered = in_order(scored.withColumn("descending", -F.col("score")), keys, ["descending", "product_id"])
+    return ordered.fold(earlier={"place": total(F.lit(1))}).rows.select(*keys, "place", "product_id", "score")
 
 
 def _first_unowned(customers: DataFrame, rankings: DataFrame, owned: DataFrame, count: int) -> DataFrame:

@@ -42,14 +42,15 @@ def train_return_risk(
         "past-orders",
         F.expr("(count_if(returned) + 1) / (count(*) + 2)"),
     )
-    tallied = {"customer_id": past, "payment_method": past, "category": _categorized_items(past, items, products)}
+    contents = materialize(_categorized_items(past, items, products), "past-items")
+    tallied = {"customer_id": past, "payment_method": past, "category": contents}
 
     def save_tally(trait: str) -> None:
         tally = tallied[trait].groupBy(trait).agg(F.count("*").alias("seen"), F.count_if("returned").alias("returns"))
         _tally_table(warehouse, trait).replace(tally.dropna(), {"overall_rate": overall_rate})
 
     run_each(warehouse.spark, save_tally, tallied)
-    examples = _with_rates(warehouse, past, items, products, is_tallied=True)
+    examples = _with_rates(warehouse, past, contents, is_tallied=True)
     model = LogisticModel.fit(examples, _features(), F.col("returned"))
     model.save(warehouse.table(_MODEL), {"cutoff": cutoff.isoformat()})
 
@@ -59,7 +60,7 @@ def score_return_risk(warehouse: Warehouse, orders: DataFrame, items: DataFrame,
     saved = warehouse.table(_MODEL)
     probability, cutoff = LogisticModel.load(saved).probability(_features()), date.fromisoformat(saved.note("cutoff"))
     unseen = materialize(_one_row_each(orders).where(F.col("order_date") >= cutoff), "unseen-orders")
-    rated = _with_rates(warehouse, unseen, items, products, is_tallied=False)
+    rated = _with_rates(warehouse, unseen, _categorized_items(unseen, items, products), is_tallied=False)
     return rated.select("order_id", "returned", probability.alias("return_probability"))
 
 
@@ -82,12 +83,10 @@ def _tally_table(warehouse: Warehouse, trait: str) -> Table:
 
 def _categorized_items(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     ordered = balanced_join(items.select("order_id", "product_id"), orders.select("order_id", "returned"), "order_id")
-    return balanced_join(ordered, product_categories(products), "product_id")
+    return balanced_join(ordered, product_categories(products), "product_id").drop("product_id")
 
 
-def _with_rates(
-    warehouse: Warehouse, orders: DataFrame, items: DataFrame, products: DataFrame, is_tallied: bool
-) -> DataFrame:
+def _with_rates(warehouse: Warehouse, orders: DataFrame, contents: DataFrame, is_tallied: bool) -> DataFrame:
     """Add the logarithm of each trait's return rate relative to the overall one.
 
     An order that `is_tallied` is taken out of its own rates. Otherwise they would give its label away.
@@ -102,12 +101,12 @@ def _with_rates(
         lift = or_zero(F.log((returns / overall + _PRIOR_ORDERS) / (seen + _PRIOR_ORDERS)))
         return balanced_join(rows, table.read(), trait, "left").select(*rows.columns, lift.alias(f"{trait}_lift"))
 
-    contents = (
-        rated(_categorized_items(orders, items, products), "category")
+    categories = (
+        rated(contents, "category")
         .groupBy("order_id")
         .agg(F.avg("category_lift").alias("mean_category_lift"), F.max("category_lift").alias("top_category_lift"))
     )
-    return rated(rated(orders.join(contents, "order_id", "left"), "payment_method"), "customer_id")
+    return rated(rated(orders.join(categories, "order_id", "left"), "payment_method"), "customer_id")
 
 
 def _features() -> dict[str, Column]:
