@@ -10,7 +10,7 @@ from tallyhouse.models.staging import plausible_customers
 from tallyhouse.schemas import CUSTOMERS
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import Batch, appending, start_job, state_on_disk
+from tallyhouse.streaming.runner import LARGE_STATE, Batch, appending, start_job, state_settings
 
 
 def distinct_customers_table(warehouse: Warehouse) -> Table:
@@ -38,5 +38,5 @@ def deduplicate_customers(warehouse: Warehouse, landed: DataFrame, every: str |
             batch.rows.write.format("noop").mode("append").save()
         batch.apply(appending(table, batch.rows))
 
-    with state_on_disk(warehouse.spark):
+    with state_settings(warehouse.spark, LARGE_STATE):
         return start_job("distinct_customers", first_seen, warehouse, handle, every, output_mode="update")

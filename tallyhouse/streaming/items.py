@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import lacking_key, nearby_join
 from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, schema_of
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import Batch, appending, start_job
+from tallyhouse.streaming.runner import SMALL_STATE, Batch, appending, start_job, state_settings
 
 _MATCH = schema_of(
     item_landing_id=BIGINT,
@@ -110,4 +110,5 @@ def monitor_quality(
         .withColumn("alert", F.col("bad_rows") * 100 > F.col("item_rows") * alert_percent)
         .select(_HOURLY_QUALITY.names)
     )
-    return start_job("item_quality", hours, warehouse, lambda batch: table.replace(batch.rows), every, "complete")
+    with state_settings(warehouse.spark, SMALL_STATE):
+        return start_job("item_quality", hours, warehouse, lambda batch: table.replace(batch.rows), every, "complete")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +14,14 @@ from tallyhouse.concurrency import run_each
 from tallyhouse.sources.table import Draft, Table
 from tallyhouse.sources.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# For state that grows with the data: kept in RocksDB instead of on the executors' heap.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LARGE_STATE = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+
+# For state that the calendar bounds. Each partition has a store of its own, which every batch opens and commits.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_settings_lock = Lock()
 
 
 @dataclass(frozen=True)
@@ -74,11 +81,17 @@ def start_job(
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Jobs first started in this block keep their state in RocksDB instead of on the executors' heap."""
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, before)
+def state_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the jobs that are started in this block. A job keeps those that it started with."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

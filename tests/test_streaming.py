@@ -14,7 +14,7 @@ from tallyhouse.sources.location import Location
 from tallyhouse.streaming import alerts, files, items, orders, queries
 from tallyhouse.streaming.runner import Batch
 from tests.shop_rows import TODAY, item, order
-from tests.support import assert_matches_spec, crash_at_commit, frame, rows_of, utc, write_delivery
+from tests.support import assert_matches_spec, crash_at_commit, frame, rows_of, spark_settings, utc, write_delivery
 
 START = utc("2025-07-05")
 
@@ -101,6 +101,17 @@ def test_an_item_is_listed_without_its_order_only_until_that_arrives(warehouse):
     assert matches() == [(50, 26), (50, 74)]
 
 
+def test_the_hourly_monitor_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, warehouse):
+    inbox = Inbox(warehouse.folder / "inbox", ORDER_ITEMS.landing_schema)
+    inbox.send(*[landed(item(1), 0)] * 19, landed(item(2, quantity=0), 0), landed(item(None), 1))
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": 5000}):
+        settings_before = spark.conf.getAll
+        items.monitor_quality(warehouse, inbox.stream).awaitTermination()
+        assert spark.conf.getAll == settings_before
+    assert len(warehouse.folder.matches("checkpoints/*/state/0/[0-9]*")) == 4
+    assert rows_of(items.hourly_quality_table(warehouse).read(), "item_rows", "alert") == [(1, True), (20, False)]
+
+
 def test_a_late_failure_joins_two_incidents_into_one(warehouse):
     inbox = Inbox(warehouse.folder / "inbox", RUN_LOG)
 
