@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.sources.scratch import materialize, materialize_measuring
+from tallyhouse.sources.scratch import Passes
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -15,6 +15,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     A node reaches itself only over a cycle. Each pass doubles the length of the paths that are known.
     """
     paths = edges.select("source", "target", F.lit(1).alias("distance"))
+    passes = Passes("paths")
     known_up_to = longest = 1
     while longest == known_up_to:
         # A shortest path beyond the known length starts with a shortest path of exactly that length.
@@ -22,7 +23,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         tails = paths.selectExpr("source AS via", "target", f"distance + {known_up_to} AS distance")
         extended = paths.unionByName(balanced_join(heads, tails, "via").drop("via"))
         shortest = extended.groupBy("source", "target").agg(F.min("distance").alias("distance"))
-        paths, longest = materialize_measuring(shortest, "paths", F.max("distance"))
+        paths, longest = passes.write_measuring(shortest, F.max("distance"))
         known_up_to *= 2
     return paths
 
@@ -34,9 +35,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014): chains shrink geometrically, and edges never multiply.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = materialize(links.distinct(), "links")
+    passes = Passes("links")
+    links = passes.write(links.distinct())
     while not _are_stars(links):
-        links = materialize(_gather_roots(_skip_ahead(links)), "links")
+        links = passes.write(_gather_roots(_skip_ahead(links)))
     return links
 
 

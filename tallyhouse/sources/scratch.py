@@ -26,20 +26,42 @@ def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
     return Location(spark, _shared_folder(spark)).fresh_folder(purpose)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, within: FreshFolder | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read that instead.
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the true size. The table
-    lasts as long as the application, since the result may be read at any time until then.
+    lasts as long as the scratch folder `within`, or else as the application, since it may be read until then.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
+    folder = within.fresh_folder(purpose) if within else scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(str(folder))
-    folder.remove_at_exit()
+    (within or folder).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
-def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_measuring(
+    rows: DataFrame, purpose: str, measure: Column, within: FreshFolder | None = None
+) -> tuple[DataFrame, Any]:
     """`materialize`, and the value of one aggregate that is computed while the rows are written."""
     observation = Observation()
-    written = materialize(rows.observe(observation, measure.alias("measure")), purpose)
+    written = materialize(rows.observe(observation, measure.alias("measure")), purpose, within)
     return written, observation.get["measure"]
+
+
+class Passes:
+    """The scratch tables of an iteration. Each is removed once the next one is written."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._last: FreshFolder | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, self._purpose)
+        written = materialize(rows, "pass", folder)
+        if self._last:
+            self._last.remove()
+        self._last = folder
+        return written
+
+    def write_measuring(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        observation = Observation()
+        return self.write(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]
