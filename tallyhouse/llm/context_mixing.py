@@ -11,7 +11,7 @@ Every document starts from the same state, so its score depends on neither its n
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +25,9 @@ from tallyhouse.llm.texts import framed, map_texts, or_empty, portions
 
 # The mixer and the map are updated after this many bytes, from the errors that they made on them.
 UPDATE_BYTES = 256
-MIXER_RATE, MAP_RATE, MAX_STEP = 0.004, 0.002, 0.1
-CONFIDENCE_LEVELS = 8
+MIXER_RATE, MAP_RATE, MAX_STEP = 0.004, 0.0005, 0.1
+# The map is linear between these log-odds, and flat beyond the last.
+MAP_KNOTS = (2.0, 10.0)
 # Log-odds are stored as signed bytes, in these parts of one.
 LOGIT_STEPS = 12
 PSEUDO_COUNT = 0.4
@@ -95,13 +96,14 @@ def _spelled(texts: pa.Array) -> Ragged:
 
 def _cells(windows: np.ndarray, orders: Sequence[int], slot_bits: int) -> Iterator[np.ndarray]:
     """For each order, the cells of the high and the low halves of the last bytes of the `windows`."""
-    byte = (windows >> 56).astype(np.uint32)
-    halves = np.stack([byte >> 4, byte & 15])
-    known = np.stack([np.zeros_like(byte), (halves[0] + 1) * np.uint32(GOLDEN >> 32)])
-    history = windows << 8
+    byte, history = (windows >> 56).astype(np.uint32), windows << 8
+    high, unused_bits = byte >> 4, 32 - slot_bits
+    # The high half is part of the low half's context.
+    halves = np.array([high, (high + 1) * np.uint32(GOLDEN >> 32) >> unused_bits << 4 | byte & 15])
     for order in orders:
-        context = (((history >> (64 - 8 * order)) * GOLDEN) >> 32).astype(np.uint32)
-        yield (context ^ known) >> (32 - slot_bits) << 4 | halves
+        context = history >> (64 - 8 * order)
+        context *= GOLDEN
+        yield context.view("<u4")[..., 1::2] >> unused_bits << 4 ^ halves
 
 
 def _bit_logits(counts: np.ndarray) -> np.ndarray:
@@ -123,43 +125,50 @@ def _code_lengths(model: ContextModel, windows: np.ndarray, starts: np.ndarray,
         reading = np.count_nonzero(lengths > done)
         places, last = np.arange(done, done + UPDATE_BYTES), lengths[:reading, None] - 1
         block = windows[starts[:reading, None] + np.minimum(places, last)]
-        inputs = np.empty((reading, 2, 4, len(model.orders), UPDATE_BYTES), np.float32)
-        for number, cells in enumerate(_cells(block, model.orders, slot_bits)):
-            # Past the end of a text all inputs are 0, which costs exactly one bit each and teaches nothing.
-            packed = model.logits[number].take(cells, mode="clip") * (places <= last)
-            inputs[:, :, :, number] = packed.view(np.int8).reshape(*cells.shape, 4).transpose(1, 0, 3, 2)
-        chances = mixer.predict_and_learn(inputs.reshape(reading, 8, -1, UPDATE_BYTES))
-        bits[:reading] -= np.log2(chances.prod(axis=1)).sum(axis=1, dtype=np.float64, where=places <= last)
+        predictions = (
+            table.take(cells, mode="clip").view(np.int8).reshape(*cells.shape, 4)
+            for table, cells in zip(model.logits, _cells(block, model.orders, slot_bits))
+        )
+        chances = mixer.predict_and_learn(predictions, reading)
+        bits[:reading] -= (np.log2(chances.prod(axis=1)) * (places <= last)).sum(axis=1)
     return bits
 
 
 class _Mixer:
-    """The adaptive state of a few texts. Arrays run over texts, the eight bits of a byte, and then bytes.
+    """The adaptive state of a few texts. Arrays run over inputs, texts, the eight bits of a byte, and bytes.
 
     Inputs are log-odds of the bit that came. That tells the mixer nothing, because it treats both values of a bit
     alike: the other one would negate the inputs, and get the rest of the probability.
+
+    Weights are gated twice: by the place of the bit in its byte, and by whether the last context has an opinion on
+    it. Where it has none, the other contexts' inputs move to a second set of weights.
     """
 
     def __init__(self, texts: int, contexts: int):
-        # The gate is the place of the bit in its byte, and whether the last context has an opinion on it.
-        self._weights = np.full((texts, 8, 2, contexts), 1 / contexts, np.float32)
-        self._stretches = np.ones((texts, CONFIDENCE_LEVELS), np.float32)
-
-    def predict_and_learn(self, inputs: np.ndarray) -> np.ndarray:
-        """The probability given to each bit of a block, before learning from that block."""
-        weights, stretches = self._weights[: len(inputs)], self._stretches[: len(inputs)]
-        gate = inputs[:, :, -1] != 0
-        either = (weights / LOGIT_STEPS) @ inputs
-        mixed = np.where(gate, either[:, :, 1], either[:, :, 0])
-        level = np.minimum(np.abs(mixed), CONFIDENCE_LEVELS - 1).astype(np.intp)
-        level += CONFIDENCE_LEVELS * np.arange(len(inputs))[:, None, None]
-        chances = 1 / (1 + np.exp(np.clip(mixed * (-stretches).take(level, mode="clip"), -10, 10)))
+        self._contexts = contexts
+        shares = [1 / contexts] * contexts + [1 / max(contexts - 1, 1)] * (contexts - 1)
+        self._weights = np.tile(np.float32(shares), (texts, 8, 1, 1))
+        self._inputs = np.empty((len(shares), texts, 8, UPDATE_BYTES), np.float32)
+        self._slopes = np.tile(np.float32([knot == MAP_KNOTS[-1] for knot in MAP_KNOTS]), (texts, 1, 1))
+        self._ramps = np.empty((len(MAP_KNOTS), texts, 8 * UPDATE_BYTES), np.float32)
+
+    def predict_and_learn(self, predictions: Iterable[np.ndarray], texts: int) -> np.ndarray:
+        """The probability given to each bit of a block of the first `texts`, before learning from that block."""
+        inputs, ramps, last = self._inputs[:, :texts], self._ramps[:, :texts], self._contexts - 1
+        for target, logits in zip(inputs, predictions):
+            target.reshape(texts, 2, 4, UPDATE_BYTES)[:] = logits.transpose(1, 0, 3, 2)
+        np.multiply(inputs[:last], (inputs[last] == 0).view(np.int8).astype(np.float32), out=inputs[last + 1 :])
+        inputs[:last] -= inputs[last + 1 :]
+
+        weights, slopes = self._weights[:texts], self._slopes[:texts]
+        mixed = (weights / LOGIT_STEPS) @ inputs.transpose(1, 2, 0, 3)
+        for ramp, knot in zip(ramps, MAP_KNOTS):
+            mixed.reshape(texts, -1).clip(-knot, knot, out=ramp)
+        odds_against = np.exp((-slopes @ ramps.transpose(1, 0, 2)).clip(-MAP_KNOTS[-1], MAP_KNOTS[-1]))
+        chances = 1 / (1 + odds_against)
 
         errors = 1 - chances
-        np.multiply(errors, gate, out=either[:, :, 1])
-        np.subtract(errors, either[:, :, 1], out=either[:, :, 0])
-        weights += np.clip(MIXER_RATE / LOGIT_STEPS * (either @ inputs.swapaxes(2, 3)), -MAX_STEP, MAX_STEP)
-        pull = np.zeros(stretches.size, np.float32)
-        np.add.at(pull, level.reshape(-1), (errors * mixed).reshape(-1))
-        stretches += np.clip(MAP_RATE * pull, -MAX_STEP, MAX_STEP).reshape(stretches.shape)
-        return chances
+        slopes += (MAP_RATE * (errors @ ramps.transpose(1, 2, 0))).clip(-MAX_STEP, MAX_STEP)
+        pull = errors.reshape(mixed.shape) @ inputs.transpose(1, 2, 3, 0)
+        weights += (MIXER_RATE / LOGIT_STEPS * pull).clip(-MAX_STEP, MAX_STEP)
+        return chances.reshape(texts, 8, UPDATE_BYTES)

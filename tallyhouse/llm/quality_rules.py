@@ -22,9 +22,7 @@ from tallyhouse.llm.texts import is_space, map_texts, ngram_hashes, or_empty, po
 
 SYMBOLS = b"#*$%&|<>"
 
-_MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
-)
+_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
 
 
 @dataclass(frozen=True)
@@ -33,11 +31,11 @@ class Limits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.1
+    min_log_ratio: float = -0.05
 
 
 def learn_log_ratios(
-    docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 16, smoothing: float = 4.0
+    docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 16, smoothing: float = 16.0
 ) -> np.ndarray:
     """For each bucket, the log of its probability in the documents of `trusted_ids` over that in all of `docs`.
 
