@@ -82,7 +82,7 @@ def score_texts(spark: SparkSession, model: ContextModel, text: Column | str = "
         windows, lengths, bits = eight_bytes(data.values), data.lengths - _HISTORY, np.zeros(len(texts))
         longest_first = np.argsort(-lengths)
         for rows in np.split(longest_first, range(_SIDE_BY_SIDE, len(texts), _SIDE_BY_SIDE)):
-            bits[rows] = _code_lengths(shared(), windows, data.starts[rows], lengths[rows])
+            bits[rows] = code_lengths(shared(), windows, data.starts[rows], lengths[rows])
         return struct_of(score=-bits * math.log10(2), bits_per_byte=bits / lengths)
 
     return map_texts(text, score, "score double, bits_per_byte double", 1 << 23)
@@ -117,8 +117,8 @@ def _bit_logits(counts: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _code_lengths(model: ContextModel, windows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The bits of a few texts, longest first, which are read side by side."""
+def code_lengths(model: ContextModel, windows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bits of a few texts, longest first, read side by side. Each window is a byte after the seven before it."""
     mixer, bits = _Mixer(len(starts), len(model.orders)), np.zeros(len(starts))
     slot_bits = model.logits.shape[1].bit_length() - 5
     for done in range(0, lengths[0], UPDATE_BYTES):
