@@ -24,7 +24,10 @@ from tallyhouse.sources.location import Location
 
 # The bytes in which Unicode's white space characters outside ASCII end.
 _ENDS_OF_WIDE_SPACES = [*range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
-_CACHE_BYTES, _ENTRY_BYTES = 192 << 20, 130
+_CACHE_BYTES, _ENTRY_BYTES = 224 << 20, 130
+
+# A piece is looked up once per portion of texts, so these are larger than elsewhere.
+PORTION_BYTES = 1 << 22
 
 
 def read_tokenizer(spark: SparkSession, path: os.PathLike | str) -> str:

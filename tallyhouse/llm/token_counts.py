@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.bounded import per_worker
-from tallyhouse.llm.pieces import PieceCache, load_tokenizer, read_tokenizer
+from tallyhouse.llm.pieces import PORTION_BYTES, PieceCache, load_tokenizer, read_tokenizer
 from tallyhouse.llm.texts import map_texts
 
 _REMEMBERED_PAIRS = 1 << 18
@@ -38,7 +38,7 @@ def prefix_counts(spark: SparkSession, tokenizer_path: os.PathLike | str, text:
     definition = read_tokenizer(spark, tokenizer_path)
     _require_byte_level(json.loads(definition))
     counter = per_worker(spark, _PrefixCounter, definition)
-    return map_texts(text, lambda texts: counter().count(texts), "array<int>")
+    return map_texts(text, lambda texts: counter().count(texts), "array<int>", PORTION_BYTES)
 
 
 def total_tokens(counts: Column | str) -> Column:
