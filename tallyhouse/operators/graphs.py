@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.sources.scratch import Passes
+from tallyhouse.sources.scratch import Passes, in_few_files
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -36,9 +36,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     passes = Passes("links")
-    links = passes.write(links.distinct())
+    links = passes.write(in_few_files(links.distinct()))
     while not _are_stars(links):
-        links = passes.write(_gather_roots(_skip_ahead(links)))
+        links = passes.write(in_few_files(_gather_roots(_skip_ahead(links))))
     return links
 
 

@@ -26,6 +26,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
     return Location(spark, _shared_folder(spark)).fresh_folder(purpose)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Deal narrow rows to one task per core. Written straight out of a wide shuffle, they would make tiny files."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def materialize(rows: DataFrame, purpose: str, within: FreshFolder | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read that instead.
 
