@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.operators.joins import having_key
-from tallyhouse.operators.merge import find_matches, upsert
+from tallyhouse.operators.merge import Spared, draft_upsert
 from tallyhouse.operators.versions import latest_or_unkeyed, latest_versions
 from tallyhouse.schemas import Feed
 from tallyhouse.sources.scratch import materialize, materialize_measuring
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Draft, Table
 
 logger = logging.getLogger(__name__)
 
@@ -106,15 +106,30 @@ def merge_changes(table: Table, feed: Feed, landed: DataFrame, batch_id: str) ->
 
     latest = latest_or_unkeyed(landed, feed.key).select(feed.columns)
     latest, record_count = materialize_measuring(latest, "latest-versions", F.count("*"))
-    records = latest.withColumn("batch_id", F.lit(batch_id))
-    rewrite = table.rewrite(records.select(feed.key).dropna())
-    matches = find_matches(rewrite.rows, records, feed.key, unless_equal=feed.value_columns)
-    counts = MergeCounts(
-        inserted=record_count - matches.matching_records,
-        updated=matches.overwritten_rows,
-        unchanged=table.read().count() - matches.overwritten_rows,
-    )
-    rewrite = rewrite.narrowed_to(matches.overwritten_keys)
-    rewrite.draft(upsert(rewrite.rows, records, matches)).commit({label: asdict(counts)})
+    matches, draft = draft_upsert(table, latest.withColumn("batch_id", F.lit(batch_id)), Spared(feed.value_columns))
+    inserted, updated = record_count - matches.matching_records, matches.overwritten_rows
+    counts = MergeCounts(inserted, updated, unchanged=draft.row_count - inserted - updated)
+    draft.commit({label: asdict(counts)})
     logger.info("Batch %s of %s: %s", batch_id, feed.name, counts)
     return counts
+
+
+def draft_landed(
+    table: Table, feed: Feed, landed: DataFrame, batch_id: str, with_unkeyed: bool = True
+) -> tuple[DataFrame, Draft | None]:
+    """The last landed version of each record, and a draft in which it overwrites its stored rows or is inserted.
+
+    `landed` is a whole landing table. The draft notes how far that had grown, so the same rows give no further draft
+    and no records, and a row without a key is never inserted twice.
+    """
+    label = "landed" if with_unkeyed else "landed with keys"
+    before, extent = table.note(label), landed.agg(F.count("*"), F.max("landing_id")).first()
+    if not extent[0] or before == list(extent):
+        return landed.select(feed.columns).limit(0), None
+    latest = latest_versions(landed, feed.key)
+    if with_unkeyed:
+        unkeyed = landed.where(F.isnull(feed.key))
+        latest = latest.unionByName(unkeyed.where(F.col("landing_id") > before[1]) if before else unkeyed)
+    records = materialize(latest.select(feed.columns), "latest-versions")
+    _, draft = draft_upsert(table, records.withColumn("batch_id", F.lit(batch_id)))
+    return records, draft.noting({label: list(extent)})

@@ -3,12 +3,16 @@
 A load parses its files once into a landing table, sets the malformed records aside, checks the keys, and writes the
 merged rows as a draft. Committing the draft also notes the load in the base table, so a delivery is either loaded
 and known to be, or neither, wherever a job stops.
+
+Files that join a delivery later are loaded on the next run, unless they repeat one of its keys. Whatever comes late,
+a record never overwrites a row that a later day wrote; it is set aside as superseded.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
@@ -16,26 +20,40 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import JobPool, run_each
-from tallyhouse.operators.merge import find_matches, upsert
+from tallyhouse.operators.joins import having_key
+from tallyhouse.operators.merge import Spared, draft_upsert
 from tallyhouse.schemas import BIGINT, DATE, FEEDS, STRING, Feed, schema_of
 from tallyhouse.sources.deliveries import CSV, JSON, Delivery, find_deliveries
 from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.location import Location
-from tallyhouse.sources.table import Draft, Table
+from tallyhouse.sources.table import Draft, Table, fingerprint
 from tallyhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 COMMITTED, ROLLED_BACK, SKIPPED = "committed", "rolled_back", "skipped"
+# Rolled back at first, and loaded later without its repeats.
+RECOVERED = "recovered"
+# Has files that came or changed too late to be loaded safely. What was loaded before stays.
+REFUSED = "refused"
 
 _DELIVERY = schema_of(file_format=STRING, drop_date=DATE)
-_COUNTS = ("files", "rejected", "inserted", "updated", "ambiguous_keys", "table_rows")
-_HISTORY = schema_of(_DELIVERY, feed=STRING, status=STRING, batch_id=STRING, **dict.fromkeys(_COUNTS, BIGINT))
+_ADDING_UP = ("rejected", "inserted", "updated", "unchanged")
+_COUNTS = ("files", *_ADDING_UP, "ambiguous_keys", "table_rows")
+LOAD_HISTORY = schema_of(_DELIVERY, feed=STRING, status=STRING, batch_id=STRING, **dict.fromkeys(_COUNTS, BIGINT))
+
+
+class DeliveryRefused(RuntimeError):
+    """Some delivered records are not in their table, and will not get there without help."""
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The audit record of one load. `updated` counts overwritten stored rows, `table_rows` is the size afterwards."""
+    """The audit record of one delivery. `table_rows` is the table's size afterwards.
+
+    `updated` counts overwritten stored rows, and `unchanged` those that a record matched and left alone. `listing`
+    names the list of the files.
+    """
 
     status: str
     batch_id: str
@@ -43,8 +61,23 @@ class LoadResult:
     rejected: int = 0
     inserted: int = 0
     updated: int = 0
+    unchanged: int = 0
     ambiguous_keys: int = 0
     files: int = 0
+    listing: str | None = None
+    changed_only: bool = False
+    refusal: str | None = None
+
+    @property
+    def is_loaded(self) -> bool:
+        return self.status in (COMMITTED, RECOVERED)
+
+    @property
+    def problem(self) -> str | None:
+        """What is wrong with the delivery, in words fit for an alert."""
+        if self.status == ROLLED_BACK:
+            return f"repeats {self.ambiguous_keys} stored key(s) and was rolled back"
+        return self.refusal
 
 
 def batch_of_day(drop_date: date) -> str:
@@ -64,38 +97,72 @@ def conflicts_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(f"quarantine/ambiguous_{feed.name}", schema)
 
 
+def unapplied_table(warehouse: Warehouse, feed: Feed) -> Table:
+    """The well-formed records that were `superseded` by a later day, or `dropped` as repeats in a recovery."""
+    schema = schema_of(_DELIVERY, feed.schema, batch_id=STRING, reason=STRING)
+    return warehouse.table(f"quarantine/unapplied_{feed.name}", schema)
+
+
+def finished_loads(table: Table) -> dict[tuple[str, date], LoadResult]:
+    """What a base table has noted about each delivery, by format and day."""
+    labelled = ((*label.split("/", 1), note) for label, note in table.version().notes.items() if "/" in label)
+    return {(kind, date.fromisoformat(day)): LoadResult(**note) for kind, day, note in labelled if kind in (CSV, JSON)}
+
+
+def loads_after(table: Table, day: date) -> list[LoadResult]:
+    """The deliveries of later days that are in a base table already."""
+    finished = finished_loads(table).items()
+    return [result for (_, other), result in finished if other > day and result.is_loaded and result.files]
+
+
+def hides_newer_rows(newer: Iterable[LoadResult]) -> bool:
+    """Whether one of these loads confirmed rows without writing them, which then cannot be told from old ones."""
+    return any(result.changed_only and result.unchanged for result in newer)
+
+
 def load_history(warehouse: Warehouse) -> DataFrame:
-    """One row for every delivery that has been committed, rolled back or skipped, as the base tables noted it."""
-    rows = []
-    for feed in FEEDS:
-        for label, result in warehouse.base(feed).version().notes.items():
-            file_format, _, day = label.partition("/")
-            if file_format in (CSV, JSON):
-                delivery = {"feed": feed.name, "file_format": file_format, "drop_date": date.fromisoformat(day)}
-                rows.append(delivery | result)
-    return report_frame(warehouse.spark, rows, _HISTORY)
-
-
-def load_feed(warehouse: Warehouse, root: Location, feed: Feed, file_format: str = CSV) -> dict[date, LoadResult]:
+    """One row for every delivery that has been loaded, rolled back or skipped, as the base tables noted it."""
+    rows = (
+        {"feed": feed.name, "file_format": file_format, "drop_date": day, **vars(result)}
+        for feed in FEEDS
+        for (file_format, day), result in finished_loads(warehouse.base(feed)).items()
+    )
+    return report_frame(warehouse.spark, rows, LOAD_HISTORY)
+
+
+def raise_on_refusal(results: Iterable[LoadResult]) -> None:
+    if refused := [f"{result.batch_id} {result.refusal}" for result in results if result.refusal]:
+        raise DeliveryRefused("; ".join(refused))
+
+
+def load_feed(
+    warehouse: Warehouse, root: Location, feed: Feed, file_format: str = CSV, changed_only: bool = False
+) -> dict[date, LoadResult]:
     """Load all deliveries of one feed that are not finished yet, oldest first. A rollback stops no later one."""
-    deliveries = find_deliveries(root, feed, file_format)
-    results = load_batches(warehouse, {batch_of_day(delivery.drop_date): [delivery] for delivery in deliveries})
+    return load_days(warehouse, find_deliveries(root, feed, file_format), changed_only)
+
+
+def load_days(warehouse: Warehouse, deliveries: Sequence[Delivery], changed_only: bool) -> dict[date, LoadResult]:
+    """Load deliveries of one feed in the given order, each under the batch id of its day."""
+    batches = {batch_of_day(delivery.drop_date): [delivery] for delivery in deliveries}
+    results = load_batches(warehouse, batches, changed_only=changed_only)
     return {delivery.drop_date: result for delivery, (result,) in zip(deliveries, results.values())}
 
 
 def load_batches(
-    warehouse: Warehouse, batches: Mapping[str, Sequence[Delivery]], retry: bool = False
+    warehouse: Warehouse, batches: Mapping[str, Sequence[Delivery]], retry: bool = False, changed_only: bool = False
 ) -> dict[str, list[LoadResult]]:
     """Load batches in the given order. Each has an id and deliveries of different feeds.
 
     A rollback skips the rest of its batch, and the next batch goes on. Loads that finished earlier keep their result;
-    with `retry`, those that did not commit, or ran before their files came, are tried again.
+    with `retry`, those that did not commit are tried again. With `changed_only`, a stored row that equals its record
+    is not written, and so keeps its batch id.
     """
     results = {}
     # Merges must keep their order, but later deliveries can be parsed in the meantime.
     with JobPool(warehouse.spark) as pool:
         landings = {
-            batch_id: [pool.submit(_Load(warehouse, delivery, batch_id, retry).land) for delivery in deliveries]
+            batch_id: [pool.submit(_Load(warehouse, each, batch_id, retry, changed_only).land) for each in deliveries]
             for batch_id, deliveries in batches.items()
         }
         for batch_id, landing in landings.items():
@@ -104,51 +171,58 @@ def load_batches(
     return results
 
 
+def draft_aside(table: Table, delivery: Delivery, batch_id: str, rows: DataFrame, attempt: str = "") -> Draft | None:
+    """Rows about a delivery for a quarantine or audit table, in place of what an earlier try left there.
+
+    Rows about late files are added instead, once for each `attempt`.
+    """
+    place = {"file_format": delivery.file_format, "drop_date": delivery.drop_date}
+    rows = rows.withColumns({name: F.lit(value) for name, value in {**place, "batch_id": batch_id}.items()})
+    earlier = table.note(delivery.label)
+    if attempt and earlier == attempt:
+        return None
+    if earlier and not attempt:
+        draft = table.draft_for_keys(report_frame(table.spark, [place], _DELIVERY), rows)
+    else:
+        draft = table.draft_addition(rows)
+    return draft.noting({delivery.label: attempt or batch_id})
+
+
 def _finish_in_order(loads: Sequence[_Load]) -> list[LoadResult]:
     results: list[LoadResult] = []
     for load in loads:
-        results.append(load.finish(skip=any(result.status != COMMITTED for result in results)))
+        results.append(load.finish(skip=any(result.status in (ROLLED_BACK, SKIPPED) for result in results)))
     return results
 
 
-def _standing_result(table: Table, delivery: Delivery, retry: bool) -> LoadResult | None:
-    """The result of an earlier load of the delivery, unless that is to be tried again."""
-    note = table.note(delivery.label)
-    if note is None:
-        return None
-    earlier = LoadResult(**note)
-    came_late = delivery.file_count > 0 and earlier.files == 0
-    if retry and (earlier.status != COMMITTED or came_late):
-        return None
-    if delivery.file_count > earlier.files:
-        message = "Delivery %s of %s has grown since it was closed; send the new files again under a later day"
-        logger.warning(message, delivery.label, delivery.feed.name)
-    return earlier
-
-
 class _Load:
     """One delivery on its way into a base table: `land`, `merge`, `finish`. Only the last step changes any table."""
 
-    def __init__(self, warehouse: Warehouse, delivery: Delivery, batch_id: str, retry: bool = False):
-        self.delivery = delivery
-        self._warehouse, self._feed, self._batch_id = warehouse, delivery.feed, batch_id
-        self._table = warehouse.base(delivery.feed)
+    def __init__(self, warehouse: Warehouse, delivery: Delivery, batch_id: str, retry: bool, changed_only: bool):
+        self._warehouse, self._delivery, self._feed = warehouse, delivery, delivery.feed
+        self._table, self._changed_only = warehouse.base(delivery.feed), changed_only
         self._landing = (warehouse.folder / "landing").fresh_folder(f"{delivery.feed.name}-{delivery.drop_date}")
         self._landed: DataFrame | None = None
         self._accepted = self._rejected = 0
         self._merged: Draft | None = None
-        self._set_aside: list[Draft] = []
-
-        self._result = _standing_result(self._table, delivery, retry)
+        self._set_aside: list[Draft | None] = []
+
+        earlier = finished_loads(self._table).get((delivery.file_format, delivery.drop_date))
+        self._so_far = earlier if earlier and earlier.is_loaded and earlier.files else None
+        self._batch_id = self._so_far.batch_id if self._so_far else batch_id
+        self._known = self._known_files()
+        self._new = delivery.only(delivery.listing.keys() - self._known.keys())
+        self._listing = dict(sorted((self._known | self._new.listing).items()))
+        self._result = self._standing_result(earlier, retry)
         self._is_finished = self._result is not None
 
     def land(self) -> _Load:
-        """Parse the files into a landing table of this load's own, counting the records on the way."""
-        if self._is_finished or not self.delivery.file_count:
+        """Parse the new files into a landing table of this load's own, counting the records on the way."""
+        if self._is_finished or not self._new.files:
             return self
         spark, counts = self._warehouse.spark, Observation()
         only_if_rejected = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file_name", "line")}
-        parsed = self.delivery.read(spark).withColumns(only_if_rejected)
+        parsed = self._new.read(spark).withColumns(only_if_rejected)
         counted = parsed.observe(counts, F.count("*").alias("records"), F.count("reason").alias("rejected"))
         counted.write.parquet(str(self._landing))
         self._landing.remove_at_exit()
@@ -158,66 +232,120 @@ class _Load:
         return self
 
     def merge(self) -> _Load:
-        """Write the merged rows and the rejects as drafts, or find that the delivery has to be refused."""
+        """Write the merged rows and the rejects as drafts, or find that the delivery cannot be loaded."""
         if self._is_finished:
             return self
         with JobPool(self._warehouse.spark) as pool:
-            rows_before = pool.submit(self._table.read().count)
             rejects = pool.submit(self._draft_rejects)
-            result = self._draft_merge() if self._accepted else LoadResult(COMMITTED, self._batch_id, 0)
+            result = self._draft_merge() if self._accepted else self._outcome(COMMITTED)
             rejects.result()
-        self._result = replace(result, rejected=self._rejected, table_rows=rows_before.result() + result.inserted)
+        self._result = replace(result, rejected=self._rejected)
         return self
 
     def finish(self, skip: bool = False) -> LoadResult:
-        """Commit the drafts, or drop them if the load is to be skipped, and clear the landed rows."""
-        if self._is_finished:
-            return self._result
-        if skip:
-            for draft in filter(None, [self._merged, *self._set_aside]):
-                draft.discard()
-            self._merged, self._set_aside = None, []
-            self._result = LoadResult(SKIPPED, self._batch_id, self._result.table_rows - self._result.inserted)
-
-        self._result = replace(self._result, files=self.delivery.file_count)
-        notes = {self.delivery.label: asdict(self._result)}
-        for draft in self._set_aside:
-            draft.commit({self.delivery.label: self._batch_id})
+        """Commit the drafts, or drop them if the load is refused or to be skipped, and clear the landed rows."""
+        if not self._is_finished:
+            if skip and not self._so_far:
+                self._result = self._outcome(SKIPPED)
+            if self._result.status in (SKIPPED, REFUSED):
+                for draft in filter(None, [self._merged, *self._set_aside]):
+                    draft.discard()
+                self._merged, self._set_aside = None, []
+            # A refusal is not noted, so every run finds and reports it until the files are mended.
+            if self._result.status != REFUSED:
+                self._commit()
+            self._landing.remove()
+        level = logging.INFO if self._result.is_loaded else logging.WARNING
+        logger.log(level, "Delivery %s of %s: %s", self._delivery.label, self._feed.name, self._result)
+        return self._result
+
+    def _listing_file(self, name: str) -> Location:
+        return self._table.folder / f"deliveries/{name}.json"
+
+    def _known_files(self) -> dict[str, int]:
+        """The files of this delivery that are loaded already."""
+        if not self._so_far:
+            return {}
+        if not self._so_far.listing:
+            return self._delivery.listing
+        return json.loads(self._listing_file(self._so_far.listing).read_text())
+
+    def _standing_result(self, earlier: LoadResult | None, retry: bool) -> LoadResult | None:
+        """The result, if it is clear without reading any file."""
+        if earlier is None or not earlier.is_loaded:
+            return None if retry else earlier
+        has_changed = any(self._known.get(name, size) != size for name, size in self._delivery.listing.items())
+        if has_changed or len(self._known) > earlier.files:
+            return self._outcome(REFUSED, refusal="has files that changed after they were loaded")
+        return None if self._new.files else earlier
+
+    def _outcome(self, status: str, **details) -> LoadResult:
+        """The result of a load that leaves the rows as they are."""
+        return LoadResult(status, self._batch_id, self._table.count(), **details)
+
+    def _commit(self) -> None:
+        listing = fingerprint(self._listing)
+        if self._listing and not self._listing_file(listing).exists():
+            self._listing_file(listing).create_text(json.dumps(self._listing))
+        totals = {name: getattr(self._result, name) + getattr(self._so_far, name, 0) for name in _ADDING_UP}
+        changed_only = self._changed_only or bool(self._so_far and self._so_far.changed_only)
+        self._result = replace(
+            self._result, files=len(self._listing), listing=listing, changed_only=changed_only, **totals
+        )
+        for draft in filter(None, self._set_aside):
+            draft.commit()
+        notes = {self._delivery.label: asdict(self._result)}
         if self._merged:
             self._merged.commit(notes)
         else:
             self._table.record(notes)
-        self._landing.remove()
 
-        level = logging.INFO if self._result.status == COMMITTED else logging.WARNING
-        logger.log(level, "Delivery %s of %s: %s", self.delivery.label, self._feed.name, self._result)
-        return self._result
+    def _records(self, parsed: DataFrame) -> DataFrame:
+        return parsed.where("reason IS NULL").select(*self._feed.columns, F.lit(self._batch_id).alias("batch_id"))
 
     def _draft_merge(self) -> LoadResult:
-        feed, stamp = self._feed, F.lit(self._batch_id).alias("batch_id")
-        records = self._landed.where("reason IS NULL").select(*feed.columns, stamp)
-        rewrite = self._table.rewrite(records.select(feed.key).dropna())
-        matches = find_matches(rewrite.rows, records, feed.key)
+        feed, records = self._feed, self._records(self._landed)
+        newer = loads_after(self._table, self._delivery.drop_date)
+        if refusal := self._reason_to_refuse(records, newer):
+            return self._outcome(REFUSED, refusal=refusal)
+
+        spared = Spared(feed.value_columns if self._changed_only else (), [load.batch_id for load in newer])
+        matches, self._merged = draft_upsert(self._table, records, spared)
+        if matches.ambiguous_keys and self._so_far:
+            return self._outcome(REFUSED, refusal=f"has late files that repeat {matches.ambiguous_keys} stored key(s)")
         if matches.ambiguous_keys:
             ambiguous = matches.shared.where("source_rows > 1").withColumnRenamed(feed.key, "key_value")
             self._draft_aside(conflicts_table(self._warehouse, feed), ambiguous)
-            return LoadResult(ROLLED_BACK, self._batch_id, 0, ambiguous_keys=matches.ambiguous_keys)
-        self._merged = rewrite.draft(upsert(rewrite.rows, records, matches))
-        inserted = self._accepted - matches.matching_records
-        return LoadResult(COMMITTED, self._batch_id, 0, inserted=inserted, updated=matches.overwritten_rows)
+            return self._outcome(ROLLED_BACK, ambiguous_keys=matches.ambiguous_keys)
+        if newer and matches.spared_rows:
+            superseded = having_key(records, matches.shared.where("target_rows = 0").select(feed.key))
+            superseded = superseded.withColumn("reason", F.lit("superseded"))
+            self._draft_aside(unapplied_table(self._warehouse, feed), superseded)
+        return LoadResult(
+            COMMITTED,
+            self._batch_id,
+            self._merged.row_count,
+            inserted=self._accepted - matches.matching_records,
+            updated=matches.overwritten_rows,
+            unchanged=matches.spared_rows,
+        )
+
+    def _reason_to_refuse(self, records: DataFrame, newer: Sequence[LoadResult]) -> str | None:
+        if hides_newer_rows(newer):
+            return "has files that came after a newer day was merged by its changes only"
+        if not self._so_far:
+            return None
+        keys, loaded = records.select(self._feed.key).dropna(), self._delivery.only(self._known)
+        taken = self._table.near(keys).rows.where(F.col("batch_id") == self._batch_id)
+        if loaded.files:
+            taken = taken.unionByName(self._records(loaded.read(self._warehouse.spark)))
+        return None if having_key(taken, keys).isEmpty() else "has late files that repeat keys of its loaded ones"
 
     def _draft_rejects(self) -> None:
         table = rejects_table(self._warehouse, self._feed)
-        if self._rejected or (self._landed and table.note(self.delivery.label)):
+        if self._rejected or (self._landed and table.note(self._delivery.label)):
             self._draft_aside(table, self._landed.where("reason IS NOT NULL"))
 
     def _draft_aside(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a quarantine table, in place of those that an earlier attempt at this delivery left there."""
-        delivery = {"file_format": self.delivery.file_format, "drop_date": self.delivery.drop_date}
-        stamps = {**delivery, "batch_id": self._batch_id}
-        rows = rows.withColumns({name: F.lit(value) for name, value in stamps.items()})
-        if table.note(self.delivery.label):
-            draft = table.draft_for_keys(report_frame(self._warehouse.spark, [delivery], _DELIVERY), rows)
-        else:
-            draft = table.draft_addition(rows)
-        self._set_aside.append(draft)
+        attempt = fingerprint(self._listing) if self._so_far else ""
+        self._set_aside.append(draft_aside(table, self._delivery, self._batch_id, rows, attempt))

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_each
-from tallyhouse.ingest import changes, history
+from tallyhouse.ingest import changes, history, recovery
 from tallyhouse.ingest.arrivals import daily_volumes, late_arrivals
-from tallyhouse.ingest.load import load_feed
+from tallyhouse.ingest.load import load_feed, raise_on_refusal
 from tallyhouse.schemas import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from tallyhouse.sources.archive import record_lines, restore_files
 from tallyhouse.sources.deliveries import CSV, JSON
@@ -37,7 +37,7 @@ def _stored_and_landed(feed: Feed, spark: SparkSession, data_dir: str) -> tuple[
 def _load(feed: Feed, file_format: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir, feed)
     with restore_files(_archived(feed, file_format, spark, data_dir)) as files:
-        load_feed(warehouse, files, feed, file_format)
+        raise_on_refusal(load_feed(warehouse, files, feed, file_format).values())
     return warehouse.base(feed).read()
 
 
@@ -66,6 +66,18 @@ def load_orders_json(spark: SparkSession, data_dir: str, output_dir: str | None
     return _load(ORDERS, JSON, spark, data_dir, output_dir)
 
 
+def recover_rolled_back_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the rolled-back CSV deliveries late, without their repeats, and say what became of each record."""
+    warehouse = Warehouse(spark, output_dir)
+
+    def recover(feed: Feed) -> DataFrame:
+        _load(feed, CSV, spark, data_dir, str(warehouse.folder))
+        recovery.recover_feed(warehouse, feed, _archived(feed, CSV, spark, data_dir))
+        return recovery.recovered_records(warehouse, feed)
+
+    return reduce(DataFrame.unionByName, run_each(spark, recover, FEEDS))
+
+
 def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every archived CSV record that a load skips, with its place and the reason, for repair."""
     parsed = (parse_csv(record_lines(_archived(feed, CSV, spark, data_dir)), feed) for feed in FEEDS)

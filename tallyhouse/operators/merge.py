@@ -16,7 +16,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.joins import balanced_join
+from tallyhouse.sources.ranges import file_tag
 from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.sources.table import Draft, Table
+
+
+@dataclass(frozen=True)
+class Spared:
+    """The stored rows that a record leaves alone: those `equal_in` all these columns, and those of these `batches`."""
+
+    equal_in: Sequence[str] = ()
+    batches: Sequence[str] = ()
+
+    def gives_way(self) -> Column:
+        """Whether a stored row is overwritten by the `_record` that it is joined with."""
+        is_equal = F.expr(" AND ".join(f"{name} <=> _record.{name}" for name in self.equal_in) or "false")
+        is_protected = F.col("batch_id").isin(*self.batches).eqNullSafe(True) if self.batches else F.lit(False)
+        return ~(is_equal | is_protected)
 
 
 @dataclass(frozen=True)
@@ -24,62 +40,74 @@ class Matches:
     """What an upsert would do. With `ambiguous_keys`, stored keys that have several records, it must not run.
 
     `shared` has one row per key on both sides, with its records (`source_rows`) and the stored rows that they would
-    overwrite (`target_rows`).
+    overwrite (`target_rows`). `origins` says where the latter lie.
     """
 
     key: str
-    unless_equal: Sequence[str]
+    spared: Spared
     shared: DataFrame
     ambiguous_keys: int
     matching_records: int
     overwritten_rows: int
-
-    @property
-    def overwritten_keys(self) -> DataFrame:
-        return (self.shared.where("target_rows > 0") if self.unless_equal else self.shared).select(self.key)
+    spared_rows: int
+    origins: Sequence[int]
 
 
-def find_matches(stored: DataFrame, records: DataFrame, key: str, unless_equal: Sequence[str] = ()) -> Matches:
-    """Judge an upsert. A stored row that already equals its record in the columns `unless_equal` is to be left alone.
+def draft_upsert(table: Table, records: DataFrame, spared: Spared = Spared()) -> tuple[Matches, Draft | None]:
+    """Merge records into a table by its key, rewriting only the files in which a row changes.
 
-    Only the key and those columns are read.
+    There is no draft if a key is ambiguous.
     """
+    near = table.near(records.select(table.key).dropna())
+    matches = find_matches(near.rows, records, table.key, spared, file_tag() if near.touched else None)
+    if matches.ambiguous_keys:
+        return matches, None
+    rewrite = near.narrowed_to(matches.origins)
+    return matches, rewrite.draft(upsert(rewrite.rows, records, matches))
+
+
+def find_matches(
+    stored: DataFrame, records: DataFrame, key: str, spared: Spared = Spared(), origin: Column | None = None
+) -> Matches:
+    """Judge an upsert, reading only the key and what `spared` needs. `origin` may number the stored files."""
     summary = [F.count("*").alias("source_rows")]
-    if unless_equal:
-        summary.append(F.min(F.struct(*unless_equal)).alias("_record"))
+    if spared.equal_in:
+        summary.append(F.min(F.struct(*spared.equal_in)).alias("_record"))
+    placed = stored.withColumn("_origin", F.lit(None).cast("long") if origin is None else origin)
+    gives_way = spared.gives_way()
     shared = (
-        balanced_join(stored.select(key, *unless_equal), records.groupBy(key).agg(*summary), key)
+        balanced_join(placed, records.groupBy(key).agg(*summary), key)
         .groupBy(key, "source_rows")
-        .agg(F.count_if(_overwrites(unless_equal)).alias("target_rows"))
+        .agg(
+            F.count_if(gives_way).alias("target_rows"),
+            F.count_if(~gives_way).alias("spared_rows"),
+            F.collect_set(F.when(gives_way, F.col("_origin"))).alias("origins"),
+        )
+    )
+    totals = F.struct(
+        F.count_if(F.col("source_rows") > 1),
+        *map(sum_or_zero, ("source_rows", "target_rows", "spared_rows")),
+        F.array_distinct(F.flatten(F.collect_set("origins"))),
     )
-    totals = F.array(F.count_if(F.col("source_rows") > 1), sum_or_zero("source_rows"), sum_or_zero("target_rows"))
     shared, counts = materialize_measuring(shared, "shared-keys", totals)
-    return Matches(key, unless_equal, shared, *counts)
+    return Matches(key, spared, shared, *counts)
 
 
 def upsert(stored: DataFrame, records: DataFrame, matches: Matches) -> DataFrame:
     """The stored rows, overwritten by the record of their key, and all records whose key is not stored.
 
-    Both sides have the same columns. `stored` may be any part of the table that holds the overwritten keys.
+    Both sides have the same columns. `stored` may be any part of the table that holds the overwritten rows.
     """
     if matches.ambiguous_keys:
         raise ValueError(f"{matches.ambiguous_keys} stored key(s) have more than one record")
-    key, keys = matches.key, matches.overwritten_keys
+    key, keys = matches.key, matches.shared.where("target_rows > 0").select(matches.key)
     values = [name for name in stored.columns if name != key]
     untouched = balanced_join(stored, keys, key, "left_anti")
     inserted = balanced_join(records, matches.shared.select(key), key, "left_anti")
 
     updates = balanced_join(records, keys, key, "left_semi").select(key, F.struct(*values).alias("_record"))
-    gives_way = _overwrites(matches.unless_equal)
+    gives_way = matches.spared.gives_way()
     overwritten = balanced_join(balanced_join(stored, keys, key, "left_semi"), updates, key).select(
         key, *(F.when(gives_way, F.col("_record")[name]).otherwise(F.col(name)).alias(name) for name in values)
     )
-    # Without rebalancing, every stored file would leave a tiny file of overwritten rows.
-    return untouched.unionByName(overwritten.unionByName(inserted).hint("rebalance"))
-
-
-def _overwrites(unless_equal: Sequence[str]) -> Column:
-    """Whether a stored row gives way to the `_record` that it is joined with."""
-    if not unless_equal:
-        return F.lit(True)
-    return ~F.expr(" AND ".join(f"{name} <=> _record.{name}" for name in unless_equal))
+    return untouched.unionByName(overwritten).unionByName(inserted)

@@ -19,9 +19,9 @@ LOAD_AUDIT = schema_of(
 def load_backlog(warehouse: Warehouse, root: Location) -> DataFrame:
     """Load every day that has CSV files, oldest first and under one batch id each, and return the audit rows.
 
-    A rollback skips the rest of its day, and the next day goes on. Neither is ever tried again here, because old
-    records would overwrite newer ones. Each base table notes its finished loads as it commits them, so a stopped
-    backlog resumes at the first unfinished load and ends with the same rows, which are kept in `audit/loads`.
+    A rollback skips the rest of its day, and the next day goes on. Neither is tried again here; see
+    `ingest.recovery`. Each base table notes its finished loads as it commits them, so a stopped backlog resumes at
+    the first unfinished load and ends with the same rows, which are kept in `audit/loads`.
     """
     days = sorted({delivery.drop_date for feed in FEEDS for delivery in find_deliveries(root, feed)})
     results = load_batches(warehouse, {batch_of_day(day): deliveries_of_day(root, day) for day in days})

@@ -25,8 +25,5 @@ class Setting:
 # An ordered group is never cut into slices smaller than this many rows.
 MIN_SLICE_ROWS = Setting("spark.tallyhouse.minSliceRows", 100_000)
 
-# A table up to this size is rewritten whole by a merge, which is cheaper than finding the files to skip.
-SMALL_TABLE_BYTES = Setting("spark.tallyhouse.smallTableBytes", 128 * 1024 * 1024)
-
 # How many independent Spark jobs (models, feeds) are submitted at the same time.
 CONCURRENT_JOBS = Setting("spark.tallyhouse.concurrentJobs", 8)

@@ -14,6 +14,9 @@ from tallyhouse.sources.scratch import scratch_folder
 # A longer file is restored in several pieces, so that no task has to write a huge one alone.
 LINES_PER_PIECE = 250_000
 
+# The longer of the two line ends, so that a line which itself ends in a carriage return keeps it.
+_LINE_END = "\r\n"
+
 
 def _is_record() -> Column:
     return F.expr(f"line <> '' AND NOT (file_format = '{CSV}' AND line_no = 1)")
@@ -36,10 +39,12 @@ def restore_files(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) ->
     # Spark's CSV source passes over a line of blanks. In quotes it is the same single field, and gets its verdict.
     is_blank = is_csv & F.col("line").rlike(r"\A[\x00-\x20]+\z")
     record = F.when(is_blank, F.concat(F.lit('"'), "line", F.lit('"'))).otherwise(F.col("line"))
-    text = F.concat_ws("\n", F.when(is_csv & opens_piece, header), F.when(_is_record(), record))
+    text = F.concat_ws(_LINE_END, F.when(is_csv & opens_piece, header), F.when(_is_record(), record))
 
     root = scratch_folder(archive.sparkSession, "deliveries")
-    placed.select(*folders, text).write.partitionBy(folders).text(str(root))
+    # A piece must stay one file whatever the session's limit is, since a further one would lack the header.
+    writer = placed.select(*folders, text).write.option("maxRecordsPerFile", 0)
+    writer.partitionBy(folders).text(str(root), lineSep=_LINE_END)
     return root
 
 

@@ -2,14 +2,15 @@
 
 A delivery is the files of one feed, format and day: `<root>/<feed>/<yyyy-MM-dd>/*.csv` or `*.json`. The two folders
 may also be named as Spark names partitions (`feed=orders/drop_date=2025-07-01`), and a "file" may be a folder of
-parts, as Spark writes them. Every CSV file or part starts with a header.
+parts, as Spark writes them. Every CSV file or part starts with a header. A line ends with a line feed, or with a
+carriage return and a line feed; a carriage return alone is text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Container, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -25,45 +26,62 @@ CSV, JSON = "csv", "json"
 _DAY = r"\d{4}-\d{2}-\d{2}"
 _LINES = schema_of(line=STRING)
 
-# The CSV source splits large files and drops each header. Its separator and quote are set to line breaks, which no
+# The CSV source splits large files and drops each header. Its separator and quote are set to line feeds, which no
 # line can hold, so that it hands over each line as it is for the strict parser.
-_WHOLE_LINES = {"header": "true", "sep": "\r\r", "quote": "\r", "escape": "\r"}
+_WHOLE_LINES = {"header": "true", "sep": "\n\n", "quote": "\n", "escape": "\n"}
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The `file_count` files in `folders`, some of which may come `in_parts`. There are none if nothing was sent."""
+    """The `files` by path, with their bytes. There are none if nothing was sent.
+
+    They are all of their kind in `folders`, if those are given.
+    """
 
     feed: Feed
     file_format: str
     drop_date: date
+    files: Mapping[str, int] = field(default_factory=dict)
     folders: Sequence[str] = ()
-    file_count: int = 0
-    in_parts: bool = False
 
     @property
     def label(self) -> str:
         return f"{self.file_format}/{self.drop_date}"
 
+    @property
+    def listing(self) -> dict[str, int]:
+        """The bytes of each file, by a name that does not depend on where the root lies."""
+        return {_from_feed_folder(path): size for path, size in self.files.items()}
+
+    def only(self, names: Container[str]) -> Delivery:
+        """The part of the delivery that has these names in its `listing`."""
+        files = {path: size for path, size in self.files.items() if _from_feed_folder(path) in names}
+        return self if len(files) == len(self.files) else replace(self, files=files, folders=())
+
     def read(self, spark: SparkSession) -> DataFrame:
-        pattern = f"*.{self.file_format}"
-        if self.in_parts:
-            reader, paths = spark.read, [f"{folder}/{pattern}" for folder in self.folders]
+        if self.folders:
+            # A folder is listed at once, whereas each single path is looked up again.
+            reader, paths = spark.read.option("pathGlobFilter", f"*.{self.file_format}"), list(self.folders)
         else:
-            # A folder is listed at once, whereas each match of a glob is looked up again.
-            reader, paths = spark.read.option("pathGlobFilter", pattern), list(self.folders)
+            reader, paths = spark.read, [re.sub(r"[]\[*?{}\\]", r"\\\g<0>", path) for path in self.files]
         return read_records(reader, self.feed, self.file_format, paths)
 
 
+def _from_feed_folder(path: str) -> str:
+    return "/".join(path.split("/")[-3:])
+
+
 def read_records(
     reader: DataFrameReader | DataStreamReader, feed: Feed, file_format: str, files: str | list[str]
 ) -> DataFrame:
     """Every record of the files, as a batch or a stream: `file_name`, `line`, the typed columns and the verdict."""
+    reader = reader.schema(_LINES).option("lineSep", "\n")
     if file_format == CSV:
-        lines, parse = reader.schema(_LINES).options(**_WHOLE_LINES).csv(files), parse_csv
+        lines, parse = reader.options(**_WHOLE_LINES).csv(files), parse_csv
     else:
-        lines, parse = reader.schema(_LINES).text(files), parse_json
-    records = parse(lines.select(F.col("_metadata.file_path").alias("file_name"), "line").where("line <> ''"), feed)
+        lines, parse = reader.text(files), parse_json
+    line = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line")
+    records = parse(lines.select(F.col("_metadata.file_path").alias("file_name"), line).where("line <> ''"), feed)
     # Shortened last, so that a reader who wants the names of rejects alone does not pay for all others.
     return records.withColumn("file_name", delivered_name("file_name"))
 
@@ -94,9 +112,9 @@ def find_deliveries(root: Location, feed: Feed, file_format: str = CSV, day: dat
 
     deliveries = []
     for drop_date, folders in sorted(folders_by_day.items()):
-        if file_count := sum(folder.count_matches(f"*.{file_format}") for folder in folders):
+        if files := {path: size for folder in folders for path, size in folder.sizes(f"*.{file_format}").items()}:
             in_parts = any(folder.count_matches(f"*.{file_format}/*") for folder in folders)
-            deliveries.append(Delivery(feed, file_format, drop_date, list(map(str, folders)), file_count, in_parts))
+            deliveries.append(Delivery(feed, file_format, drop_date, files, () if in_parts else [*map(str, folders)]))
     return deliveries
 
 

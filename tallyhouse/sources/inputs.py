@@ -1,7 +1,7 @@
 """Reading the input tables of the queries.
 
 A `data_dir` holds one Parquet file or folder, `<name>.parquet`, per table. For a query that only reads the base
-tables or the run log, it may also be the folder of a warehouse.
+tables, the run log or the lineage, it may also be the folder of a warehouse.
 """
 
 from __future__ import annotations

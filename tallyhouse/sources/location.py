@@ -31,9 +31,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def has(self, name: str) -> bool:
+        """Whether a file or folder lies at this relative path."""
+        return self._system.exists(self._path.suffix(f"/{name}"))
 
     def make_folder(self) -> Location:
         self._system.mkdirs(self._path)
@@ -43,14 +43,14 @@ class Location:
         """The paths below this folder that match a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._glob(pattern)]
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The `matches`, each with its bytes, or those of all files below it."""
+        paths = (status.getPath() for status in self._glob(pattern))
+        return {path.toString(): self._system.getContentSummary(path).getLength() for path in paths}
+
     def count_matches(self, pattern: str) -> int:
         return len(self._glob(pattern))
 
-    def last_match(self, pattern: str) -> Location | None:
-        """The last of `matches`, without fetching the others."""
-        found = self._glob(pattern)
-        return Location(self.spark, found[len(found) - 1].getPath().toString()) if len(found) else None
-
     def _glob(self, pattern: str):
         return self._system.globStatus((self / pattern)._path) or []
 

@@ -11,70 +11,109 @@ from __future__ import annotations
 
 import hashlib
 import json
-import zlib
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from itertools import accumulate
-from posixpath import basename, dirname
+import re
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from posixpath import basename, dirname, relpath
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import having_key, lacking_key
-from tallyhouse.settings import SMALL_TABLE_BYTES
 from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.location import FreshFolder, Location
+from tallyhouse.sources.ranges import KeyRange, file_tag, in_ranges, key_spans, measure_files, out_of_reach, split_files
 
 Notes = Mapping[str, Any]
 
+_DATA_FOLDER = re.compile(r"data/(v(\d+)-\w+)")
+
 
 def fingerprint(content: object) -> str:
     """A short stand-in for plain Python data, for noting what a commit was made from."""
     return hashlib.sha256(repr(content).encode()).hexdigest()[:16]
 
 
+def _commit_file(number: int) -> str:
+    return f"commits/{number:010d}.json"
+
+
 class ConcurrentChange(RuntimeError):
     """Another job committed to the table first. Nothing was changed; the job can be run again."""
 
 
 @dataclass(frozen=True)
 class Version:
-    """The content of one commit file. Number 0 stands for a table that was never written."""
+    """The content of one commit file. Number 0 stands for a table that was never written.
+
+    `ranges` has the `KeyRange` of the paths that are measured files. A commit that is `valid_with` another file
+    changes nothing unless that one exists.
+    """
 
     number: int = 0
     paths: Sequence[str] = ()
     schema: dict | None = None
     notes: Notes = field(default_factory=dict)
+    ranges: Mapping[str, Sequence] = field(default_factory=dict)
+    valid_with: str | None = None
+
+    @property
+    def folders(self) -> list[str]:
+        """The names of the table's own data folders that are in use, oldest first."""
+        found = {match[1]: int(match[2]) for match in map(_DATA_FOLDER.match, self.paths) if match}
+        return sorted(found, key=found.get)
+
+    @property
+    def measured_rows(self) -> int:
+        return sum(KeyRange(*found).rows for found in self.ranges.values())
 
 
 class Table:
-    """A table in `folder`. With a declared `schema` it reads as empty until something is written."""
+    """A table in `folder`. With a declared `schema` it reads as empty until something is written.
+
+    With a whole-number `key`, merges write their files by key range and every commit knows the range of each file.
+    A key with few values, such as a day, can instead have a `file_per_key`.
+    """
 
-    def __init__(self, folder: Location, schema: StructType | None = None):
-        self.spark = folder.spark
-        self.folder = folder
+    def __init__(
+        self, folder: Location, schema: StructType | None = None, key: str | None = None, file_per_key: bool = False
+    ):
+        self.spark, self.folder = folder.spark, folder
+        self.key, self.file_per_key = key, file_per_key
         self._declared = schema.jsonValue() if schema else None
+        self._committed: list[FreshFolder] = []
 
-    def version(self) -> Version:
-        """The newest version."""
-        commit = self.folder.last_match("commits/*.json")
-        return Version(**json.loads(commit.read_text())) if commit else Version(schema=self._declared)
+    def version(self, number: int | None = None) -> Version:
+        """The newest version, or the one with that number."""
+        number = self._newest_number() if number is None else number
+        for earlier in range(number, 0, -1):
+            version = Version(**json.loads((self.folder / _commit_file(earlier)).read_text()))
+            if not version.valid_with or self.folder.has(version.valid_with):
+                return replace(version, number=number, valid_with=None)
+        return Version(number, schema=self._declared)
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        version = self.version()
+        return bool(version.paths or version.notes)
 
     def note(self, label: str) -> Any:
         """What the latest commit that mentioned `label` said about it, or None."""
         return self.version().notes.get(label)
 
-    def read(self) -> DataFrame:
-        """The rows of the newest version. Later commits do not affect the result."""
-        version = self.version()
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of the newest or the numbered version. Later commits do not affect the result."""
+        version = self.version(number)
         return self._scan(version, version.paths)
 
+    def count(self) -> int:
+        """The number of rows. Only paths that are not measured yet are read."""
+        version = self.version()
+        unmeasured = [path for path in version.paths if path not in version.ranges]
+        return version.measured_rows + (self._scan(version, unmeasured).count() if unmeasured else 0)
+
     def adopt(self, path: str) -> Table:
         """Start a new table from existing Parquet data, which is never changed. Does nothing if the table exists.
 
@@ -86,15 +125,15 @@ class Table:
         if not data.exists():
             raise FileNotFoundError(str(data))
         if data.count_matches("*=*"):
-            self.append(self._scan(version, [str(data)]))
+            self.append(self.spark.read.schema(StructType.fromJson(version.schema)).parquet(str(data)))
         else:
-            self._commit(version, [str(data)], version.schema)
+            self._commit(replace(version, number=1, paths=[str(data)]))
         return self
 
     def record(self, notes: Notes) -> None:
         """Commit notes without changing any row."""
         version = self.version()
-        self._commit(version, version.paths, version.schema, notes)
+        self._commit(replace(version, number=version.number + 1, notes={**version.notes, **notes}))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Replace all rows and return them as read back."""
@@ -113,35 +152,44 @@ class Table:
         """Write a replacement for the whole table, to be inspected and then committed or discarded."""
         return Draft(self, self.version(), (), rows)
 
-    def draft_addition(self, rows: DataFrame) -> Draft:
-        """Write rows that are to be added to the stored ones."""
+    def draft_addition(self, rows: DataFrame, absorbing: int = 0) -> Draft:
+        """Write rows that are to be added, into one folder with those of the last `absorbing` additions."""
         version = self.version()
-        schema = StructType.fromJson(version.schema) if version.schema else rows.schema
-        return Draft(self, version, version.paths, rows.to(schema))
+        rows = rows.to(StructType.fromJson(version.schema)) if version.schema else rows
+        # Never the oldest folder, which may be the whole table after a compaction.
+        absorbed = tuple(f"data/{name}" for name in version.folders[:0:-1][:absorbing])
+        if moved := [path for path in version.paths if path.startswith(absorbed)]:
+            rows = rows.unionByName(self._scan(version, moved)).hint("rebalance")
+        return Draft(self, version, [path for path in version.paths if not path.startswith(absorbed)], rows)
 
     def draft_for_keys(self, keys: DataFrame, rows: DataFrame) -> Draft:
         """Write `rows` in place of the stored rows that have one of `keys`, null keys included."""
-        rewrite = self.rewrite(keys)
+        rewrite = self.near(keys).holding(keys)
         others = lacking_key(rewrite.rows, keys, nulls_match=True)
         return rewrite.draft(others.unionByName(rows.to(rewrite.rows.schema)))
 
-    def rewrite(self, keys: DataFrame) -> Rewrite:
-        """Begin a change to the rows that have one of `keys`. Files without such a row will stay as they are."""
+    def near(self, keys: DataFrame) -> Rewrite:
+        """The part of the table that may hold one of `keys`, as far as the files' ranges tell. No file is opened."""
         version = self.version()
-        return Rewrite(self, version, self._scan(version, version.paths), version.paths).narrowed_to(keys)
+        is_known = version.ranges and self.key in keys.columns
+        far = out_of_reach(version.ranges, key_spans(keys.select(self.key))) if is_known else set()
+        close = [path for path in version.paths if path not in far]
+        return Rewrite(self, version, self._scan(version, close), close, sorted(far))
+
+    def with_keys(self, values: Sequence[int]) -> DataFrame:
+        """The rows of all files that may hold one of a few key values."""
+        version = self.version()
+        far = out_of_reach(version.ranges, [(value, value) for value in values])
+        return self._scan(version, [path for path in version.paths if path not in far])
 
     def compact(self, order: Sequence[str] = ()) -> None:
         """Write the same rows again in files of a good size, after many small changes. Notes are kept.
 
-        With an `order`, each file gets one range of those columns, so that later merges and filters touch fewer
-        files. A value with too many rows for one file is spread over several.
+        Each file gets one range of the `order`, by default of the key, so that merges and filters touch fewer files.
         """
-        version = self.version()
+        version, order = self.version(), order or ([self.key] if self.key else [])
         rows = self._scan(version, version.paths)
-        if order:
-            place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-            rows = rows.withColumn("_place", place).repartitionByRange(*order, "_place").sortWithinPartitions(*order)
-        Draft(self, version, (), rows.drop("_place") if order else rows.hint("rebalance")).commit()
+        Draft(self, version, (), in_ranges(rows, *order) if order else rows.hint("rebalance")).commit()
 
     def register(self, view: str) -> None:
         """Point a view of the session's catalog at the newest version, for readers that only speak SQL."""
@@ -151,10 +199,21 @@ class Table:
         files = f"{self.folder}/{{{','.join(paths)}}}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
 
+    def drop_replaced(self, keep_versions: int) -> None:
+        """Remove the folders that were committed through this object and that the last versions no longer read."""
+        if len(self._committed) <= keep_versions:
+            return
+        newest = self._newest_number()
+        used = {name for back in range(keep_versions) for name in self.version(newest - back).folders}
+        for folder in self._committed:
+            if folder.name not in used:
+                folder.remove()
+        self._committed = [folder for folder in self._committed if folder.name in used]
+
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and failed jobs from which the newest version reads nothing."""
         version = self.version()
-        used = {name for path in version.paths for name in path.split("/")}
+        used = set(version.folders)
         # A folder numbered beyond the newest version may be the draft of a job that is still running.
         names = {folder: basename(folder) for folder in self.folder.matches("data/v*-*")}
         return [
@@ -163,6 +222,17 @@ class Table:
             if name not in used and int(name[1:].partition("-")[0]) <= version.number
         ]
 
+    def _newest_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last one, however long the history is."""
+        beyond = 1
+        while self.folder.has(_commit_file(beyond)):
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unsure, True, key=lambda number: not self.folder.has(_commit_file(number)))
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.folder}/")
+
     def _resolve(self, path: str) -> str:
         return path if ":/" in path else f"{self.folder}/{path}"
 
@@ -172,36 +242,13 @@ class Table:
         schema = StructType.fromJson(version.schema)
         if not paths:
             return report_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._resolve, paths))
+        return self.spark.read.schema(schema).parquet(*map(self._resolve, paths), recursiveFileLookup=True)
 
-    def _commit(self, base: Version, paths: Sequence[str], schema: dict | None, notes: Notes | None = None):
-        relative = [path.removeprefix(f"{self.folder}/") for path in paths]
-        version = Version(base.number + 1, relative, schema, {**base.notes, **(notes or {})})
+    def _commit(self, version: Version) -> None:
         try:
-            (self.folder / f"commits/{version.number:010d}.json").create_text(json.dumps(asdict(version)))
+            (self.folder / _commit_file(version.number)).create_text(json.dumps(asdict(version)))
         except FileExistsError as taken:
-            raise ConcurrentChange(f"{self.folder} has moved on from version {base.number}") from taken
-
-
-def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
-    """The files of `stored` that hold one of the keys, and those that do not. Reads only the key columns.
-
-    Rows carry a checksum of their file's name through the join. A clash costs one needless rewrite.
-    """
-    tagged = stored.select(*keys.columns, F.crc32("_metadata.file_name").alias("file_tag"))
-    tags = {row.file_tag for row in having_key(tagged, keys, nulls_match=True).select("file_tag").distinct().collect()}
-    tag_of = {_as_path(uri): zlib.crc32(basename(uri).encode()) for uri in stored.inputFiles()}
-    if not tags <= set(tag_of.values()):
-        raise RuntimeError("A matching row came from a file that the table does not list.")
-    return (
-        [path for path, tag in tag_of.items() if tag in tags],
-        [path for path, tag in tag_of.items() if tag not in tags],
-    )
-
-
-def _as_path(uri: str) -> str:
-    """A file's URI as a `Location` spells it."""
-    return unquote(uri).replace(":///", ":/", 1)
+            raise ConcurrentChange(f"{self.folder} has moved on from version {version.number - 1}") from taken
 
 
 @dataclass(frozen=True)
@@ -212,42 +259,74 @@ class Rewrite:
     base: Version
     rows: DataFrame
     touched: Sequence[str]
-    kept: Sequence[str] = ()
-
-    def narrowed_to(self, keys: DataFrame) -> Rewrite:
-        """Leave out the files that hold none of `keys`, unless writing them again is cheaper than looking."""
-        table = self.table
-        sizes = accumulate(Location(table.spark, table._resolve(path)).size() for path in self.touched)
-        limit = SMALL_TABLE_BYTES.of(table.spark)
-        if all(size <= limit for size in sizes):
+    kept: Sequence[str]
+
+    def holding(self, keys: DataFrame) -> Rewrite:
+        """Leave out the files that hold none of `keys`. Reads only the key columns."""
+        if not self.touched:
             return self
-        touched, untouched = _split_files(self.rows, keys)
+        tagged = having_key(self.rows.select(*keys.columns, file_tag().alias("_file")), keys, nulls_match=True)
+        return self.narrowed_to(tag for (tag,) in tagged.select("_file").distinct().collect())
+
+    def narrowed_to(self, file_tags: Iterable[int]) -> Rewrite:
+        touched, untouched = split_files(self.rows, file_tags)
         # A folder without a touched file stays one entry, which keeps commits small and listings fast.
-        whole = set(map(table._resolve, self.touched)) - set(map(dirname, touched))
+        whole = set(map(self.table._resolve, self.touched)) - set(map(dirname, touched))
         kept = dict.fromkeys(dirname(path) if dirname(path) in whole else path for path in untouched)
-        return Rewrite(table, self.base, table._scan(self.base, touched), touched, [*self.kept, *kept])
+        return Rewrite(self.table, self.base, self.table._scan(self.base, touched), touched, [*self.kept, *kept])
 
     def draft(self, merged: DataFrame) -> Draft:
         """Write `merged` in place of `rows`."""
-        return Draft(self.table, self.base, self.kept, merged.to(self.rows.schema))
+        merged, key = merged.to(self.rows.schema), self.table.key
+        return Draft(self.table, self.base, self.kept, in_ranges(merged, key) if key else merged)
 
 
 class Draft:
-    """Rows that are written but not yet part of their table."""
+    """The next version of a table, whose new rows are written but not yet part of it."""
 
     def __init__(self, table: Table, base: Version, kept: Sequence[str], rows: DataFrame):
-        self._table, self._base, self._kept = table, base, kept
-        self._schema = rows.schema.toNullable()
+        self._table = table
         self._folder: FreshFolder = (table.folder / "data").fresh_folder(f"v{base.number + 1}")
-        rows.write.parquet(str(self._folder))
+        if table.file_per_key:
+            dealt = rows.withColumn("key_value", rows[table.key]).hint("rebalance", "key_value")
+            dealt.write.partitionBy("key_value").parquet(str(self._folder))
+        else:
+            rows.write.parquet(str(self._folder))
+
+        paths = [table._relative(path) for path in (*kept, str(self._folder))]
+        ranges = {path: base.ranges[path] for path in paths if path in base.ranges}
+        self._next = Version(base.number + 1, paths, rows.schema.toNullable().jsonValue(), base.notes, ranges)
+        if table.key:
+            measured = measure_files(table._scan(self._next, [path for path in paths if path not in ranges]), table.key)
+            ranges = ranges | {table._relative(path): found for path, found in measured.items()}
+            self._next = replace(self._next, paths=list(ranges) or paths[-1:], ranges=ranges)
+
+    @property
+    def row_count(self) -> int:
+        """The rows that a table with a key will have."""
+        return self._next.measured_rows
 
     def read(self) -> DataFrame:
-        """The newly written rows."""
-        return self._table.spark.read.schema(self._schema).parquet(str(self._folder))
+        """All rows that the table will have."""
+        return self._table._scan(self._next, self._next.paths)
+
+    def noting(self, notes: Notes) -> Draft:
+        self._next = replace(self._next, notes={**self._next.notes, **notes})
+        return self
 
     def commit(self, notes: Notes | None = None) -> Draft:
-        self._table._commit(self._base, [*self._kept, str(self._folder)], self._schema.jsonValue(), notes)
+        self._table._commit(self.noting(notes or {})._next)
+        self._table._committed.append(self._folder)
         return self
 
     def discard(self) -> None:
         self._folder.remove()
+
+
+def commit_together(drafts: Sequence[Draft]) -> None:
+    """Change several tables at one instant: their commits all depend on one more file, which is written last."""
+    seal = drafts[0]._table.folder / f"seals/{uuid.uuid4().hex}"
+    for draft in drafts:
+        draft._next = replace(draft._next, valid_with=relpath(str(seal), str(draft._table.folder)))
+        draft.commit()
+    seal.create_text("")

@@ -7,13 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import BOOLEAN, FEEDS, RUN_LOG, Feed, schema_of
+from tallyhouse.schemas import BOOLEAN, FEEDS, INPUT_TABLES, RUN_LOG, Feed, schema_of
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.table import Table
 
 # The input tables that a warehouse keeps up to date, and where.
-KEPT_INPUTS = {**{feed.base_table: f"base/{feed.base_table}" for feed in FEEDS}, "run_log": "audit/run_log"}
+KEPT_INPUTS = {
+    **{feed.base_table: f"base/{feed.base_table}" for feed in FEEDS},
+    "run_log": "audit/run_log",
+    "model_refs": "audit/model_refs",
+}
+_BASE_KEYS = {KEPT_INPUTS[feed.base_table]: feed.key for feed in FEEDS}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -28,8 +33,8 @@ class Warehouse:
         self.spark = spark
         self.folder = Location(spark, folder) if folder else scratch_folder(spark, "warehouse")
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
-        return Table(self.folder / name, schema)
+    def table(self, name: str, schema: StructType | None = None, key: str | None = None) -> Table:
+        return Table(self.folder / name, schema, key or _BASE_KEYS.get(name))
 
     def base(self, feed: Feed) -> Table:
         """The table that a feed is merged into."""
@@ -46,6 +51,11 @@ class Warehouse:
         """The append-only log. `from_document` marks the rows that came out of a result document."""
         return self.table(KEPT_INPUTS["run_log"], schema_of(RUN_LOG, from_document=BOOLEAN))
 
+    @property
+    def model_refs(self) -> Table:
+        """Which model depends on which, as of the last build."""
+        return self.table(KEPT_INPUTS["model_refs"], INPUT_TABLES["model_refs"])
+
     def adopt_base_tables(self, data_dir: str, *feeds: Feed) -> Warehouse:
         """Start the base tables (by default all four) from the input tables, unless they exist already."""
         for feed in feeds or FEEDS:

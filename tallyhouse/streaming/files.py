@@ -1,4 +1,4 @@
-"""Watching the delivery folders and loading each new CSV file exactly once into typed landing tables."""
+"""Watching the delivery folders, and taking each new CSV file exactly once into a landing table or a base table."""
 
 from __future__ import annotations
 
@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.schemas import FEEDS, STRING, Feed, schema_of
-from tallyhouse.sources.deliveries import CSV, day_folders, delivered_name, drop_date_of, read_records
+from tallyhouse.ingest.load import LOAD_HISTORY, load_days
+from tallyhouse.schemas import BIGINT, FEEDS, STRING, Feed, schema_of
+from tallyhouse.sources.deliveries import CSV, day_folders, delivered_name, drop_date_of, find_deliveries, read_records
+from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import Batch, appending, start_job
 
 _FILE = schema_of(file_name=STRING)
+_REPORT = schema_of(LOAD_HISTORY, refusal=STRING, stream_batch=BIGINT)
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -39,20 +42,19 @@ def watch_deliveries(warehouse: Warehouse, root: Location, every: str | None = N
 
 def watch_feed(warehouse: Warehouse, root: Location, feed: Feed, every: str | None = None) -> StreamingQuery:
     """Append the well-formed records of new files to the feed's landing table, and the others to its quarantine."""
-    spark, files = warehouse.spark, f"{root}/{day_folders(feed)}/*.{CSV}"
-    records = read_records(spark.readStream, feed, CSV, files)
-    # A file without records gives no line, so files are also listed. This source reads no content.
-    listed = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(files)
-    names = listed.select(delivered_name("_metadata.file_path").alias("file_name"))
-    stream = records.unionByName(names, allowMissingColumns=True)
+    landed, malformed = landing_table(warehouse, feed), malformed_table(warehouse, feed)
+    listed = _files_table(warehouse, feed)
+    records = read_records(warehouse.spark.readStream, feed, CSV, _all_files(root, feed))
+    # A file without records gives no line, so files are also listed.
+    stream = records.unionByName(_new_names(root, feed), allowMissingColumns=True)
 
     def handle(batch: Batch) -> None:
         rows = batch.rows.persist()
         try:
             batch.apply(
-                appending(landing_table(warehouse, feed), rows.where("line IS NOT NULL AND reason IS NULL")),
-                appending(malformed_table(warehouse, feed), rows.where("reason IS NOT NULL")),
-                appending(_files_table(warehouse, feed), rows.where("line IS NULL")),
+                appending(landed, rows.where("line IS NOT NULL AND reason IS NULL")),
+                appending(malformed, rows.where("reason IS NOT NULL")),
+                appending(listed, rows.where("line IS NULL")),
             )
         finally:
             rows.unpersist()
@@ -60,6 +62,57 @@ def watch_feed(warehouse: Warehouse, root: Location, feed: Feed, every: str | No
     return start_job(f"new_{feed.name}_files", stream, warehouse, handle, every)
 
 
+def merge_deliveries(warehouse: Warehouse, root: Location, every: str | None = None) -> list[StreamingQuery]:
+    """Start one stream per feed that carries the files under `root` through to the base tables."""
+    return [merge_feed(warehouse, root, feed, every) for feed in FEEDS]
+
+
+def merge_feed(warehouse: Warehouse, root: Location, feed: Feed, every: str | None = None) -> StreamingQuery:
+    """Load each delivery in which a new file appears, oldest first, writing only new and modified records.
+
+    These are the transactions of `ingest.load`, so a batch that is repeated after a stop loads nothing twice. What
+    became of each delivery, refusals included, is added to `merge_reports`.
+    """
+    reports = _reports_table(warehouse, feed)
+
+    def handle(batch: Batch) -> None:
+        days = sorted(day for (day,) in batch.rows.select(drop_date_of("file_name")).dropna().distinct().collect())
+        deliveries = [delivery for day in days for delivery in find_deliveries(root, feed, CSV, day)]
+        results = load_days(warehouse, deliveries, changed_only=True)
+        place = {"feed": feed.name, "file_format": CSV, "stream_batch": batch.number}
+        rows = ({"drop_date": day, **place, **vars(result)} for day, result in results.items())
+        batch.apply(appending(reports, report_frame(warehouse.spark, rows, _REPORT).coalesce(1)))
+
+    return start_job(f"merge_{feed.name}_files", _new_names(root, feed), warehouse, handle, every)
+
+
+def merge_reports(warehouse: Warehouse) -> DataFrame:
+    """The latest word of the streams on each delivery: its inserted, updated and unchanged rows, or its problem."""
+    reports = reduce(DataFrame.unionByName, (_reports_table(warehouse, feed).read() for feed in FEEDS))
+    latest = F.max_by(F.struct(*_REPORT.names), "stream_batch").alias("latest")
+    return reports.groupBy("feed", "drop_date").agg(latest).select("latest.*")
+
+
+def refusals(warehouse: Warehouse) -> list[str]:
+    """The deliveries with files that the streams could not load, in words fit for an alert."""
+    refused = merge_reports(warehouse).where("refusal IS NOT NULL").collect()
+    return [f"{report.feed} of {report.drop_date} {report.refusal}" for report in refused]
+
+
+def _reports_table(warehouse: Warehouse, feed: Feed) -> Table:
+    return warehouse.table(f"audit/merged_{feed.name}", _REPORT)
+
+
+def _all_files(root: Location, feed: Feed) -> str:
+    return f"{root}/{day_folders(feed)}/*.{CSV}"
+
+
+def _new_names(root: Location, feed: Feed) -> DataFrame:
+    """A stream of the `file_name` of every new file. This source reads no content."""
+    listed = root.spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(_all_files(root, feed))
+    return listed.select(delivered_name("_metadata.file_path").alias("file_name"))
+
+
 def loaded_files(warehouse: Warehouse) -> DataFrame:
     """One row per file that the streams have taken in, with what became of its records."""
 

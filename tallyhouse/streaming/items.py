@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import MICROS_PER_HOUR
 from tallyhouse.functions.money import net_amount
 from tallyhouse.functions.numbers import as_double
-from tallyhouse.operators.joins import lacking_key, nearby_join
+from tallyhouse.operators.joins import having_key, lacking_key, nearby_join
 from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, schema_of
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import SMALL_STATE, Batch, appending, start_job, state_settings
+from tallyhouse.streaming.runner import KEPT_VERSIONS, Batch, appending, start_job
 
 _MATCH = schema_of(
     item_landing_id=BIGINT,
@@ -44,17 +44,18 @@ def match_items_to_orders(
 ) -> StreamingQuery:
     """Append to `live/item_matches` each pair of an item and a version of its order that landed close to it.
 
-    Either side may come any time late, so all arrivals are kept in a table. A batch reads back only the stretch of
-    time that it can match, and unlike a stream-to-stream join it can split a hot order over many tasks.
+    Either side may come any time late, so all arrivals are kept in a table, in files by day. A batch reads back only
+    the days that it can reach, and of those only its own orders. Unlike a stream-to-stream join, it can split a hot
+    order over many tasks.
     """
-    matches, arrivals = _matches_table(warehouse), _arrivals_table(warehouse)
+    matches, arrivals = _matches_table(warehouse), arrivals_table(warehouse)
     reach = within_hours * MICROS_PER_HOUR
     micros = F.unix_micros("landed_at")
     items = items.withColumns({"micros": micros, "net_amount": as_double(net_amount())})
     items = items.withColumnRenamed("landing_id", "item_landing_id").select(_ITEM_SIDE)
     orders = orders.where("order_id IS NOT NULL").withColumn("micros", micros)
     orders = orders.withColumnRenamed("landing_id", "order_landing_id").select(_ORDER_SIDE)
-    stream = items.unionByName(orders, allowMissingColumns=True)
+    stream = items.unionByName(orders, allowMissingColumns=True).withColumn("day", _day(F.col("micros")))
 
     def pairs(with_items: DataFrame, with_orders: DataFrame) -> DataFrame:
         item_rows = with_items.where("item_landing_id IS NOT NULL").select(_ITEM_SIDE)
@@ -63,19 +64,29 @@ def match_items_to_orders(
 
     def handle(batch: Batch) -> None:
         new = batch.rows
-        first, last = new.agg(F.min("micros"), F.max("micros")).first()
-        if first is not None:
-            old = arrivals.read().where(F.col("micros").between(first - reach, last + reach))
-            found = pairs(old, new).unionByName(pairs(new, old.unionByName(new)))
-            batch.apply(appending(matches, found), appending(arrivals, new.sortWithinPartitions("micros")))
+        old = arrivals_near(arrivals, new, reach)
+        found = pairs(old, new).unionByName(pairs(new, old.unionByName(new)))
+        batch.apply(appending(matches, found), appending(arrivals, new))
 
     return start_job("item_matches", stream, warehouse, handle, every)
 
 
+def arrivals_near(arrivals: Table, new: DataFrame, reach: int) -> DataFrame:
+    """The stored arrivals that share an order with `new` ones, from the days within `reach` microseconds of them."""
+    days = F.explode(F.sequence(_day(F.col("micros") - reach), _day(F.col("micros") + reach)))
+    # No more than the calendar has.
+    reached = [day for (day,) in new.select(days).distinct().collect()]
+    return having_key(arrivals.with_keys(reached), new.select("order_id"))
+
+
+def _day(micros: Column) -> Column:
+    return F.call_function("div", micros, F.lit(24 * MICROS_PER_HOUR))
+
+
 def item_matches(warehouse: Warehouse) -> DataFrame:
     """The pairs found so far, and with null order columns the items that are still without their order."""
     matches = _matches_table(warehouse).read()
-    items = _arrivals_table(warehouse).read().where("item_landing_id IS NOT NULL").select(_MATCH.names)
+    items = arrivals_table(warehouse).read().where("item_landing_id IS NOT NULL").select(_MATCH.names)
     return matches.unionByName(lacking_key(items, matches.select("item_landing_id")))
 
 
@@ -83,8 +94,9 @@ def _matches_table(warehouse: Warehouse) -> Table:
     return warehouse.table("live/item_matches", _MATCH)
 
 
-def _arrivals_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("state/item_and_order_arrivals", schema_of(_MATCH, micros=BIGINT))
+def arrivals_table(warehouse: Warehouse) -> Table:
+    schema = schema_of(_MATCH, micros=BIGINT, day=BIGINT)
+    return Table(warehouse.folder / "state/item_and_order_arrivals", schema, "day", file_per_key=True)
 
 
 def hourly_quality_table(warehouse: Warehouse) -> Table:
@@ -110,5 +122,9 @@ def monitor_quality(
         .withColumn("alert", F.col("bad_rows") * 100 > F.col("item_rows") * alert_percent)
         .select(_HOURLY_QUALITY.names)
     )
-    with state_settings(warehouse.spark, SMALL_STATE):
-        return start_job("item_quality", hours, warehouse, lambda batch: table.replace(batch.rows), every, "complete")
+
+    def handle(batch: Batch) -> None:
+        table.replace(batch.rows)
+        table.drop_replaced(KEPT_VERSIONS)
+
+    return start_job("item_quality", hours, warehouse, handle, every, "complete")

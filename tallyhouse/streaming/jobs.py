@@ -2,38 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.sources.warehouse import Warehouse, input_path
 from tallyhouse.streaming import alerts, customers, items, orders
 
+# For state that grows with the data: kept in RocksDB instead of on the executors' heap.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LARGE_STATE = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+
+# For state that the calendar bounds. Each partition has a store of its own, which every batch opens and commits.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 @dataclass(frozen=True)
 class LiveJob:
-    """`start` takes a warehouse and one stream for each table in `reads`."""
+    """`start` takes a warehouse and one stream for each table in `reads`. It runs best under `settings`."""
 
     start: Callable[..., StreamingQuery]
     reads: tuple[str, ...]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def follow(self, warehouse: Warehouse, data_dir: str, every: str | None = None) -> StreamingQuery:
         """Start the job on input tables that are folders, to which a loader keeps adding Parquet files."""
-        spark = warehouse.spark
-        streams = (
-            spark.readStream.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name)) for name in self.reads
-        )
+        return self.follow_paths(warehouse, [input_path(data_dir, name) for name in self.reads], every)
+
+    def follow_paths(self, warehouse: Warehouse, paths: list[str], every: str | None = None) -> StreamingQuery:
+        session = _own_session(warehouse.spark, self.settings)
+        streams = (session.readStream.schema(INPUT_TABLES[name]).parquet(path) for name, path in zip(self.reads, paths))
         return self.start(warehouse, *streams, every=every)
 
 
+def _own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for the `settings`, which other threads must not see."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 # Each job is named after the table that it keeps under `live/`.
 LIVE_JOBS = {
     "orders": LiveJob(orders.upsert_orders, ("orders_raw",)),
     "daily_sales": LiveJob(orders.track_daily_sales, ("orders_raw",)),
-    "distinct_customers": LiveJob(customers.deduplicate_customers, ("customers_raw",)),
+    "distinct_customers": LiveJob(customers.deduplicate_customers, ("customers_raw",), LARGE_STATE),
     "item_matches": LiveJob(items.match_items_to_orders, ("order_items_raw", "orders_raw")),
-    "hourly_item_quality": LiveJob(items.monitor_quality, ("order_items_raw",)),
+    "hourly_item_quality": LiveJob(items.monitor_quality, ("order_items_raw",), SMALL_STATE),
     "run_alerts": LiveJob(alerts.alert_on_failures, ("run_log",)),
 }

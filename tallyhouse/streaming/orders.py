@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +10,11 @@ from pyspark.sql.types import DecimalType, StructType
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.functions.numbers import as_double, sum_or_zero
 from tallyhouse.models.staging import COMPLETED
-from tallyhouse.operators.joins import having_key, lacking_key
-from tallyhouse.operators.versions import latest_or_unkeyed, latest_versions
+from tallyhouse.operators.versions import latest_versions
 from tallyhouse.schemas import BIGINT, DATE, ORDERS, STRING, TIMESTAMP, schema_of
-from tallyhouse.sources.table import Draft, Rewrite, Table
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.newest import NewestVersions
 from tallyhouse.streaming.runner import Batch, replacing, start_job
 
 _SALES_TOTALS = schema_of(
@@ -27,19 +25,25 @@ _COUNTED_VERSION = StructType(
 )
 
 
-def live_orders_table(warehouse: Warehouse) -> Table:
+def live_orders(warehouse: Warehouse) -> NewestVersions:
     """The orders table of the stream. Rows remember which landing they came from, to turn away older versions."""
-    return warehouse.table("live/orders", schema_of(ORDERS.base_schema, landing_id=BIGINT, landed_at=TIMESTAMP))
+    schema = schema_of(ORDERS.base_schema, landing_id=BIGINT, landed_at=TIMESTAMP)
+    return NewestVersions(warehouse, "live/orders", schema, ORDERS.key)
+
+
+def counted_orders(warehouse: Warehouse) -> NewestVersions:
+    """The version in which `track_daily_sales` counts each order."""
+    return NewestVersions(warehouse, "state/counted_orders", _COUNTED_VERSION, ORDERS.key)
 
 
 def upsert_orders(warehouse: Warehouse, versions: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `live/orders` at the newest version of every landed order. Rows without an id are all added."""
-    table = live_orders_table(warehouse)
+    """Keep `live_orders` at the newest version of every landed order. Rows without an id are all added."""
+    orders = live_orders(warehouse)
     stamped = versions.withColumn("batch_id", F.concat(F.lit("batch-"), utc_date("landed_at").cast("string")))
 
     def handle(batch: Batch) -> None:
-        rewrite = table.rewrite(batch.rows.select("order_id").dropna())
-        batch.apply((table, _keeping_newest(rewrite, batch.rows)))
+        batch.apply(orders.adding(batch.rows))
+        orders.settle_if_due()
 
     return start_job("upsert_orders", stamped, warehouse, handle, every)
 
@@ -49,12 +53,10 @@ def track_daily_sales(warehouse: Warehouse, versions: DataFrame, every: str | No
 
     A batch takes back what the versions that it supersedes had added, so totals are never summed up from scratch.
     """
-    totals, counted = _sales_table(warehouse), warehouse.table("state/counted_orders", _COUNTED_VERSION)
+    totals, counted = _sales_table(warehouse), counted_orders(warehouse)
 
     def handle(batch: Batch) -> None:
-        keys = batch.rows.select("order_id")
-        rewrite = counted.rewrite(keys)
-        before = having_key(rewrite.rows, keys)
+        before = counted.of_keys(batch.rows.select("order_id"))
         after = latest_versions(before.unionByName(batch.rows), "order_id")
         corrected = (
             totals.read()
@@ -64,7 +66,8 @@ def track_daily_sales(warehouse: Warehouse, versions: DataFrame, every: str | No
             .agg(*(sum_or_zero(name).alias(name) for name in ("orders", "priced_orders", "revenue")))
             .where("orders > 0")
         )
-        batch.apply(replacing(totals, corrected), (counted, _keeping_newest(rewrite, batch.rows)))
+        batch.apply(replacing(totals, corrected), counted.adding(batch.rows))
+        counted.settle_if_due()
 
     stream = versions.where("order_id IS NOT NULL").select(_COUNTED_VERSION.names)
     return start_job("daily_sales", stream, warehouse, handle, every)
@@ -89,10 +92,3 @@ def _contributions(versions: DataFrame, sign: int) -> DataFrame:
         F.when(F.isnotnull("total_amount"), sign).alias("priced_orders"),
         (F.col("total_amount") * sign).alias("revenue"),
     )
-
-
-def _keeping_newest(rewrite: Rewrite, versions: DataFrame) -> Callable[[Table], Draft]:
-    """A change that leaves one row, the newest of the stored and the given ones, for each order in `versions`."""
-    keys = versions.select("order_id")
-    newest = latest_or_unkeyed(having_key(rewrite.rows, keys).unionByName(versions), "order_id")
-    return lambda _: rewrite.draft(lacking_key(rewrite.rows, keys).unionByName(newest))

@@ -1,16 +1,19 @@
 """The streaming jobs, run over the landing tables, the log and the archived files in `data_dir`.
 
 Each query replays its whole input in several waves, with a stop after each, and returns the job's final table.
-Tables, checkpoints and the inbox are kept in `output_dir`.
+Tables, checkpoints and the inbox are kept in `output_dir`. Run again on it, a query takes in what the input has gained.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.ingest.load import DeliveryRefused
+from tallyhouse.schemas import FEEDS
 from tallyhouse.sources.archive import archived_name, restore_files
 from tallyhouse.sources.deliveries import CSV
 from tallyhouse.sources.inputs import read_input
@@ -23,16 +26,31 @@ from tallyhouse.streaming.replay import replay_files, replay_tables
 def _replay(name: str, warehouse: Warehouse, data_dir: str) -> Warehouse:
     job = LIVE_JOBS[name]
     inputs = [read_input(warehouse.spark, data_dir, table) for table in job.reads]
-    replay_tables(warehouse.folder / f"inbox/{name}", inputs, partial(job.start, warehouse))
+    replay_tables(warehouse.folder / f"inbox/{name}", inputs, partial(job.follow_paths, warehouse))
     return warehouse
 
 
+def _replay_deliveries(watch: Callable, warehouse: Warehouse, data_dir: str) -> None:
+    inbox, archive = warehouse.folder / "inbox/deliveries", read_input(warehouse.spark, data_dir, "stage_lines")
+    with restore_files(archive.where(F.col("file_format") == CSV)) as restored:
+        replay_files(inbox, restored, partial(watch, warehouse, inbox))
+
+
+def stream_files_to_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge watched CSV files into the four base tables, writing only what is new or modified, and return all rows."""
+    warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir)
+    _replay_deliveries(files.merge_deliveries, warehouse, data_dir)
+    if refused := files.refusals(warehouse):
+        raise DeliveryRefused("; ".join(refused))
+    tables = (warehouse.base(feed).read().withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
+    columns = dict.fromkeys(name for feed in FEEDS for name in feed.columns)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).select("feed", *columns, "batch_id")
+
+
 def stream_new_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each CSV file exactly once into its feed's landing table, and tell what became of its records."""
     warehouse = Warehouse(spark, output_dir)
-    inbox = warehouse.folder / "inbox/deliveries"
-    with restore_files(read_input(spark, data_dir, "stage_lines").where(F.col("file_format") == CSV)) as restored:
-        replay_files(inbox, restored, partial(files.watch_deliveries, warehouse, inbox))
+    _replay_deliveries(files.watch_deliveries, warehouse, data_dir)
     return (
         files.loaded_files(warehouse)
         .groupBy(archived_name("file_name").alias("file_name"), "feed", "drop_date")
@@ -47,9 +65,8 @@ def stream_new_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the orders table current from order versions that arrive out of order."""
     warehouse = Warehouse(spark, output_dir)
-    table = orders.live_orders_table(warehouse).adopt(input_path(data_dir, "shop_orders"))
-    _replay("orders", warehouse, data_dir)
-    return table.read().drop("landed_at")
+    orders.live_orders(warehouse).settled.adopt(input_path(data_dir, "shop_orders"))
+    return orders.live_orders(_replay("orders", warehouse, data_dir)).read().drop("landed_at")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,56 +1,85 @@
 """Feeding stored tables and restored files to a streaming job, to fill its tables from history.
 
 The input reaches the job's inbox in waves. The job works off each wave and stops, so every wave but the first is
-picked up by a job that resumes from its checkpoint. A wave that is in the inbox already is not delivered again.
+picked up by a job that resumes from its checkpoint. Only what the inbox lacks is delivered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import run_each
+from tallyhouse.operators.joins import lacking_key
 from tallyhouse.sources.location import FreshFolder, Location
 
 WAVES = 3
 
 
 def replay_tables(
-    inbox: Location, tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], waves: int = WAVES
+    inbox: Location, tables: Sequence[DataFrame], start: Callable[[list[str]], StreamingQuery], waves: int = WAVES
 ) -> None:
-    """Deliver all rows of `tables`, in no particular order. `start` is called with one stream per table."""
-    spark, outbox = inbox.spark, inbox.fresh_folder("pending")
+    """Deliver the rows of `tables`, in no particular order. `start` is called with the path of each one's files."""
+    trays = [(inbox / str(number)).make_folder() for number in range(len(tables))]
+    with inbox.fresh_folder("pending") as outbox:
 
-    def prepare(number: int) -> DataFrame:
-        rows = tables[number]
-        wave = F.pmod(F.xxhash64(*rows.columns), waves)
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{outbox}/{number}")
-        return spark.readStream.schema(rows.schema).parquet(f"{(inbox / str(number)).make_folder()}/*")
+        def prepare(number: int) -> None:
+            rows = _undelivered(tables[number], trays[number])
+            wave = F.pmod(F.xxhash64(*rows.columns), waves)
+            rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{outbox}/{number}")
 
-    streams = run_each(spark, prepare, range(len(tables)))
-    for wave in range(waves):
-        _deliver(outbox, inbox, outbox.matches(f"*/wave={wave}"))
-        start(*streams).awaitTermination()
-    outbox.remove()
+        run_each(inbox.spark, prepare, range(len(tables)))
+        for wave in range(waves):
+            for number, tray in enumerate(trays):
+                if outbox.has(prepared := f"{number}/wave={wave}"):
+                    (outbox / prepared).move_to(tray.fresh_folder("wave"))
+            start([f"{tray}/*" for tray in trays]).awaitTermination()
 
 
 def replay_files(
     inbox: Location, restored: FreshFolder, start: Callable[[], Sequence[StreamingQuery]], waves: int = 2
 ) -> None:
-    """Move the day folders that `sources.archive.restore_files` made into the inbox, and run the jobs on them."""
-    folders = restored.matches("*/*")
+    """Move the files that `sources.archive.restore_files` made into the inbox, oldest day first, and run the jobs.
+
+    Raises `ValueError` for a file that was delivered before with another size, since no stream would read it again.
+    """
+    folders = sorted(restored.matches("*/*"), key=basename)
     for wave in range(waves):
-        _deliver(restored, inbox, folders[wave::waves])
-        for query in start():
-            query.awaitTermination()
+        for folder in folders[wave * len(folders) // waves : (wave + 1) * len(folders) // waves]:
+            feed, day = folder.split("/")[-2:]
+            _deliver_day(Location(inbox.spark, folder), (inbox / feed).make_folder() / day)
+        _await_all(start())
+
+
+def _undelivered(rows: DataFrame, tray: Location) -> DataFrame:
+    if not tray.count_matches("*"):
+        return rows
+    delivered = tray.spark.read.schema(rows.schema).parquet(f"{tray}/*")
+    if "landing_id" in rows.columns:
+        return lacking_key(rows, delivered.select("landing_id"))
+    return rows.exceptAll(delivered)
+
+
+def _deliver_day(day: Location, target: Location) -> None:
+    """A new day appears whole. One that is there already gets the files that it lacks."""
+    if not target.exists():
+        day.move_to(target)
+        return
+    delivered = {basename(path): size for path, size in target.sizes("*").items()}
+    for path, size in day.sizes("*").items():
+        if basename(path) not in delivered:
+            Location(day.spark, path).move_to(target / basename(path))
+        elif delivered[basename(path)] != size:
+            raise ValueError(f"{target / basename(path)} has changed since it was delivered")
 
 
-def _deliver(outbox: FreshFolder, inbox: Location, folders: Sequence[str]) -> None:
-    for folder in folders:
-        parent, name = folder.removeprefix(f"{outbox}/").split("/")
-        target = (inbox / parent).make_folder() / name
-        if not target.exists():
-            Location(inbox.spark, folder).move_to(target)
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Let every stream end before a failure is raised, so that none is still running when they are started again."""
+    with ExitStack() as waiting:
+        for query in queries:
+            waiting.callback(query.awaitTermination)

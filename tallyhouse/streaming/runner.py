@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import run_each
 from tallyhouse.sources.table import Draft, Table
 from tallyhouse.sources.warehouse import Warehouse
 
-# For state that grows with the data: kept in RocksDB instead of on the executors' heap.
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-LARGE_STATE = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+# A reader of a live table has this many batches to finish before the version that it reads may be removed.
+KEPT_VERSIONS = 8
 
-# For state that the calendar bounds. Each partition has a store of its own, which every batch opens and commits.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# So many additions to a table are merged into one folder, so many of those again, and so on for some levels.
+_FAN_IN, _LEVELS = 8, 5
 
-_settings_lock = Lock()
+Change = tuple[Table, Callable[[Table], Draft]]
 
 
 @dataclass(frozen=True)
@@ -38,7 +35,7 @@ class Batch:
             raise RuntimeError(f"{table.folder} is ahead of the checkpoint of {self.job}; was the checkpoint lost?")
         return last == self.number
 
-    def apply(self, *changes: tuple[Table, Callable[[Table], Draft]]) -> None:
+    def apply(self, *changes: Change) -> None:
         """Change the tables that do not have this batch yet.
 
         The drafts are written side by side and committed in the given order, each with the batch number. So a draft
@@ -47,14 +44,22 @@ class Batch:
         pending = [(table, write) for table, write in changes if not self.is_applied_to(table)]
         for draft in run_each(self.rows.sparkSession, lambda change: change[1](change[0]), pending):
             draft.commit({f"stream/{self.job}": self.number})
+        for table, _ in pending:
+            table.drop_replaced(KEPT_VERSIONS)
 
 
-def appending(table: Table, rows: DataFrame) -> tuple[Table, Callable[[Table], Draft]]:
-    """A change for `Batch.apply` that adds rows."""
-    return table, lambda target: target.draft_addition(rows)
+def appending(table: Table, rows: DataFrame) -> Change:
+    """A change for `Batch.apply` that adds rows. Some take in the latest additions, which keeps commits small."""
 
+    def write(target: Table) -> Draft:
+        additions = (target.note("additions") or 0) + 1
+        carries = sum(additions % _FAN_IN**level == 0 for level in range(1, _LEVELS + 1))
+        return target.draft_addition(rows, absorbing=carries * (_FAN_IN - 1)).noting({"additions": additions})
 
-def replacing(table: Table, rows: DataFrame) -> tuple[Table, Callable[[Table], Draft]]:
+    return table, write
+
+
+def replacing(table: Table, rows: DataFrame) -> Change:
     """A change for `Batch.apply` that replaces all rows."""
     return table, lambda target: target.draft(rows)
 
@@ -78,20 +83,3 @@ def start_job(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
-
-
-@contextmanager
-def state_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the jobs that are started in this block. A job keeps those that it started with."""
-    with _settings_lock:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)

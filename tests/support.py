@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import INPUT_TABLES, Feed
-from tallyhouse.settings import MIN_SLICE_ROWS, SMALL_TABLE_BYTES
+from tallyhouse.settings import MIN_SLICE_ROWS
 from tallyhouse.sources.location import Location
 from tallyhouse.specs import spec_sql
 
@@ -94,8 +94,8 @@ def run_sql(data_dir: Path | str, statement: str) -> pyarrow.Table:
     """Run a statement in DuckDB, with the input tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -149,9 +149,8 @@ def executed_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
-# Makes small inputs take the paths that large ones do: shuffled joins, sliced groups and merges that skip files.
+# Makes small inputs take the paths that large ones do: shuffled joins and sliced groups.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     MIN_SLICE_ROWS.key: 4,
-    SMALL_TABLE_BYTES.key: 0,
 }

@@ -9,7 +9,8 @@ import pytest
 
 from tallyhouse.ingest.changes import MergeCounts, merge_changes
 from tallyhouse.ingest.history import item_prices_as_of, write_history
-from tallyhouse.ingest.load import conflicts_table, load_batches, load_feed, rejects_table
+from tallyhouse.ingest.load import conflicts_table, load_batches, load_feed, rejects_table, unapplied_table
+from tallyhouse.ingest.queries import csv_rejects, load_products, recover_rolled_back_loads
 from tallyhouse.plans.queries import load_backlog_with_restart
 from tallyhouse.schemas import FEEDS, ORDER_ITEMS, PRODUCTS
 from tallyhouse.sources.deliveries import deliveries_of_day
@@ -25,6 +26,7 @@ from tests.support import (
     spark_settings,
     utc,
     write_delivery,
+    write_inputs,
 )
 
 FIRST, SECOND = date(2025, 7, 1), date(2025, 7, 2)
@@ -92,17 +94,95 @@ def test_a_load_that_stops_before_its_commit_is_repeated_without_doubles(warehou
     assert (products.read().count(), rejects_table(warehouse, PRODUCTS).read().count()) == (5, 1)
 
 
-def test_a_retry_loads_a_delivery_that_came_late_but_never_reopens_a_loaded_one(warehouse, files, tmp_path, caplog):
-    def run() -> list[tuple]:
-        load_batches(warehouse, {"night": deliveries_of_day(files, FIRST)[-1:]}, retry=True)
-        return names(warehouse.base(PRODUCTS))
+def load_night(warehouse, files, day: date):
+    batch_id = f"night {day.day}"
+    return load_batches(warehouse, {batch_id: deliveries_of_day(files, day)[-1:]}, retry=True)[batch_id][0]
 
-    assert run() == []
-    write_delivery(tmp_path, PRODUCTS, FIRST, line("", "late"))
-    assert run() == [(None, "late", "night")]
-    write_delivery(tmp_path, PRODUCTS, FIRST, line("", "later still"), name="more.csv")
-    assert run() == [(None, "late", "night")]
-    assert "has grown since it was closed" in caplog.text
+
+def test_files_that_come_late_are_loaded_once_each(warehouse, files, tmp_path):
+    table = warehouse.base(PRODUCTS)
+    assert load_night(warehouse, files, FIRST).status == "committed" and names(table) == []
+    write_delivery(tmp_path, PRODUCTS, FIRST, line("", "late"), "cut")
+    load_night(warehouse, files, FIRST)
+    write_delivery(tmp_path, PRODUCTS, FIRST, line("", "later still"), "off", name="more [2].csv")
+    with crash_at_commit("base/"), pytest.raises(Crash):
+        load_night(warehouse, files, FIRST)
+
+    for _ in range(2):
+        result = load_night(warehouse, files, FIRST)
+        assert (result.status, result.files, result.inserted, result.rejected) == ("committed", 2, 2, 2)
+    assert names(table) == [(None, "late", "night 1"), (None, "later still", "night 1")]
+    assert rows_of(rejects_table(warehouse, PRODUCTS).read(), "line") == [("cut",), ("off",)]
+
+
+def test_a_late_file_that_repeats_a_key_or_a_changed_file_is_refused_until_it_is_mended(warehouse, files, tmp_path):
+    def status_after(name: str, *lines: str) -> str:
+        write_delivery(tmp_path, PRODUCTS, FIRST, *lines, name=name)
+        return load_feed(warehouse, files, PRODUCTS)[FIRST].status
+
+    assert status_after("a.csv", line(1, "first")) == "committed"
+    assert status_after("b.csv", line(1, "second"), line(2, "other")) == "refused"
+    assert status_after("b.csv", line(2, "other")) == "committed"
+    assert status_after("a.csv", line(1, "first"), line(3, "appended")) == "refused"
+    assert rows_of(warehouse.base(PRODUCTS).read(), "product_name") == [("first",), ("other",)]
+
+
+@pytest.mark.parametrize("was_rolled_back", [True, False])
+def test_a_repaired_or_late_day_never_overwrites_a_newer_one(warehouse, products, files, tmp_path, was_rolled_back):
+    if was_rolled_back:
+        write_delivery(tmp_path, PRODUCTS, FIRST, line(2, "old"), line(2, "old"))
+        assert load_night(warehouse, files, FIRST).status == "rolled_back"
+    write_delivery(tmp_path, PRODUCTS, SECOND, line(2, "new"))
+    load_night(warehouse, files, SECOND)
+    write_delivery(tmp_path, PRODUCTS, FIRST, line(2, "old"), line(1, "old"))
+
+    result = load_night(warehouse, files, FIRST)
+    assert (result.status, result.updated, result.unchanged) == ("committed", 2, 1)
+    assert names(products) == [(1, "old", "night 1"), (1, "old", "night 1"), (2, "new", "night 2"), STORED[3]]
+    assert rows_of(unapplied_table(warehouse, PRODUCTS).read(), "product_id", "reason") == [(2, "superseded")]
+
+
+def archived(*deliveries: tuple[date, list[str]]) -> list[tuple]:
+    """Rows of `stage_lines` for product files, which are named in the order given."""
+    lines = (
+        (f"{number}.csv", "products", "csv", day, line_no, text)
+        for number, (day, texts) in enumerate(deliveries)
+        for line_no, text in enumerate(["header", *texts], 1)
+    )
+    return [(-line_id, *rest) for line_id, rest in enumerate(lines)]
+
+
+def test_neither_a_limit_on_file_sizes_nor_a_carriage_return_loses_a_record(spark, tmp_path):
+    lines = [line(key, "x") for key in range(100)] + [line(100, '"a\rb"'), line(101, "c\rd"), line(102, "e") + "\r"]
+    shop = write_inputs(tmp_path, stage_lines=archived((FIRST, lines)))
+    with spark_settings(spark, {"spark.sql.files.maxRecordsPerFile": 10}):
+        loaded = dict(rows_of(load_products(spark, shop), "product_id", "product_name"))
+    assert loaded == dict.fromkeys(range(100), "x") | {100: "a\rb", 101: "c\rd"}
+    assert rows_of(csv_rejects(spark, shop), "line") == [(lines[-1],)]
+
+
+def test_a_recovery_keeps_the_last_record_of_a_key_unless_a_later_day_wrote_it(spark, warehouse, tmp_path):
+    repeating = [line(1, "dropped"), line(2, "superseded"), line("", "keyless"), line(3, "new"), "cut off"]
+    lines = archived((FIRST, repeating), (FIRST, [line(1, "last")]), (SECOND, [line(2, "newer")]))
+    stored = [{"product_id": 1, "batch_id": "old"}] * 2
+    shop = write_inputs(tmp_path / "shop", stage_lines=lines, shop_products=stored)
+    with crash_at_commit("seals/"), pytest.raises(Crash):
+        recover_rolled_back_loads(spark, shop, warehouse.folder)
+    assert warehouse.base(PRODUCTS).count() == 3 and not unapplied_table(warehouse, PRODUCTS).exists()
+
+    retry = "retry-2025-07-01"
+    for _ in range(2):
+        actions = recover_rolled_back_loads(spark, shop, warehouse.folder)
+        assert rows_of(actions, "key_value", "action", "stored_rows", "stored_batch_id") == [
+            (1, "dropped", 2, retry),
+            (1, "updated", 2, retry),
+            (2, "superseded", 1, "batch-2025-07-02"),
+            (3, "inserted", 1, retry),
+            (None, "inserted", None, None),
+        ]
+    assert [name for _, name, _ in names(warehouse.base(PRODUCTS))] == ["last", "last", "newer", "new", "keyless"]
+    set_aside = rows_of(unapplied_table(warehouse, PRODUCTS).read(), "product_name", "reason")
+    assert set_aside == [("dropped", "dropped"), ("superseded", "superseded")]
 
 
 def test_a_backlog_that_keeps_being_stopped_ends_like_a_plain_load(spark, warehouse, messy_shop):

@@ -88,10 +88,10 @@ def test_deliveries_are_found_by_feed_format_and_day(spark, tmp_path):
     for day, name in ((later, "a.csv"), (DAY, "a.csv"), (DAY, "b.csv"), (DAY, "a.json"), (DAY, "notes.txt")):
         write_delivery(tmp_path, ORDERS, day, name=name)
     root = Location(spark, tmp_path)
-    assert [(found.drop_date, found.file_count) for found in find_deliveries(root, ORDERS)] == [(DAY, 2), (later, 1)]
+    assert [(found.drop_date, len(found.files)) for found in find_deliveries(root, ORDERS)] == [(DAY, 2), (later, 1)]
     assert [found.drop_date for found in find_deliveries(root, ORDERS, "json")] == [DAY]
     of_one_day = deliveries_of_day(root, later)
-    assert [(found.feed, found.file_count) for found in of_one_day] == list(zip(FEEDS, (1, 0, 0, 0)))
+    assert [(found.feed, len(found.files)) for found in of_one_day] == list(zip(FEEDS, (1, 0, 0, 0)))
 
 
 def test_files_restored_in_pieces_hold_the_archived_records(spark, messy_shop):
@@ -100,5 +100,5 @@ def test_files_restored_in_pieces_hold_the_archived_records(spark, messy_shop):
     )
     (delivery,) = find_deliveries(restore_files(archive, lines_per_piece=4), ORDERS)
     restored = delivery.read(spark).select(archived_name("file_name").alias("file_name"), "line")
-    assert delivery.file_count > 3
+    assert len(delivery.files) > 3
     assert rows_of(restored) == rows_of(record_lines(archive), "file_name", "line")

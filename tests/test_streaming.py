@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, RUN_LOG
+from tallyhouse.catalog import queries_of
+from tallyhouse.schemas import INPUT_TABLES, ORDER_ITEMS, ORDERS, PRODUCTS, RUN_LOG
 from tallyhouse.sources.location import Location
 from tallyhouse.streaming import alerts, files, items, orders, queries
+from tallyhouse.streaming.jobs import LIVE_JOBS
 from tallyhouse.streaming.runner import Batch
 from tests.shop_rows import TODAY, item, order
-from tests.support import assert_matches_spec, crash_at_commit, frame, rows_of, spark_settings, utc, write_delivery
+from tests.support import (
+    assert_matches_spec,
+    crash_at_commit,
+    frame,
+    rows_of,
+    spark_settings,
+    utc,
+    write_delivery,
+    write_inputs,
+)
 
 START = utc("2025-07-05")
 
@@ -52,6 +65,73 @@ def test_a_job_that_is_stopped_within_a_batch_loses_and_repeats_nothing(spark, w
     assert_matches_spec(query(spark, messy_shop, warehouse.folder), query.__name__, messy_shop)
 
 
+@pytest.fixture(scope="module")
+def earlier_shop(messy_shop, tmp_path_factory) -> str:
+    """The messy shop when half of its rows had landed, and only its first day of files was there."""
+    tables = {name: pyarrow.parquet.read_table(f"{messy_shop}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
+    tables |= {name: tables[name][::2] for job in LIVE_JOBS.values() for name in job.reads}
+    tables["stage_lines"] = [line for line in tables["stage_lines"] if line["drop_date"] == TODAY]
+    return write_inputs(tmp_path_factory.mktemp("earlier"), **tables)
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, earlier_shop, messy_shop, tmp_path_factory):
+    """Each query's result after a run on the earlier shop and one on the whole, several at a time."""
+
+    def run_twice(query, output_dir):
+        query(spark, earlier_shop, output_dir)
+        return query(spark, messy_shop, output_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        streams = queries_of("streaming").items()
+        return {name: pool.submit(run_twice, query, tmp_path_factory.mktemp(name)) for name, query in streams}
+
+
+@pytest.mark.parametrize("name", queries_of("streaming"))
+def test_a_rerun_on_grown_input_equals_a_fresh_run(resumed, messy_shop, name):
+    assert_matches_spec(resumed[name].result(), name, messy_shop)
+
+
+def test_a_replay_delivers_a_second_file_of_the_same_day_and_refuses_a_changed_one(spark, warehouse, tmp_path):
+    def loaded(**records: int) -> list[tuple]:
+        lines = [(name, number) for name, count in records.items() for number in range(2, count + 2)]
+        archive = [(at, name, "products", "csv", TODAY, number, "7,,,,,,") for at, (name, number) in enumerate(lines)]
+        shop = write_inputs(tmp_path / str(len(lines)), stage_lines=archive)
+        return rows_of(queries.stream_new_files(spark, shop, warehouse.folder), "file_name", "loaded")
+
+    assert loaded(a=1) == [("a", 1)]
+    assert loaded(a=1, b=2) == [("a", 1), ("b", 2)]
+    with pytest.raises(ValueError, match="has changed"):
+        loaded(a=5, b=2)
+
+
+def test_watched_files_change_only_what_differs_and_an_older_day_is_refused(spark, warehouse, tmp_path):
+    first, second, third = (TODAY + timedelta(days) for days in range(3))
+
+    def catch_up() -> None:
+        files.merge_feed(warehouse, Location(spark, tmp_path), PRODUCTS).awaitTermination()
+
+    write_delivery(tmp_path, PRODUCTS, first, "1,lamp,,,,,", "2,desk,,,,,", ",nameless,,,,,", "cut off")
+    with crash_at_commit("audit/"), pytest.raises(StreamingQueryException):
+        catch_up()
+    write_delivery(tmp_path, PRODUCTS, third, "1,lamp,,,,,", "2,table,,,,,")
+    catch_up()
+    write_delivery(tmp_path, PRODUCTS, second, "1,outdated,,,,,")
+    catch_up()
+
+    assert rows_of(warehouse.base(PRODUCTS).read(), "product_id", "product_name", "batch_id") == [
+        (1, "lamp", f"batch-{first}"),
+        (2, "table", f"batch-{third}"),
+        (None, "nameless", f"batch-{first}"),
+    ]
+    assert rows_of(files.merge_reports(warehouse), "drop_date", "status", "inserted", "updated", "unchanged") == [
+        (first, "committed", 3, 0, 0),
+        (second, "refused", 0, 0, 0),
+        (third, "committed", 0, 1, 1),
+    ]
+    assert not warehouse.folder.matches("landing/*")
+
+
 def test_each_file_is_loaded_once_across_stops_and_idle_starts(spark, warehouse, tmp_path):
     def catch_up() -> None:
         files.watch_feed(warehouse, Location(spark, tmp_path), PRODUCTS).awaitTermination()
@@ -102,11 +182,11 @@ def test_an_item_is_listed_without_its_order_only_until_that_arrives(warehouse):
 
 
 def test_the_hourly_monitor_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, warehouse):
-    inbox = Inbox(warehouse.folder / "inbox", ORDER_ITEMS.landing_schema)
+    inbox = Inbox(warehouse.folder / "order_items_raw.parquet", ORDER_ITEMS.landing_schema)
     inbox.send(*[landed(item(1), 0)] * 19, landed(item(2, quantity=0), 0), landed(item(None), 1))
     with spark_settings(spark, {"spark.sql.shuffle.partitions": 5000}):
         settings_before = spark.conf.getAll
-        items.monitor_quality(warehouse, inbox.stream).awaitTermination()
+        LIVE_JOBS["hourly_item_quality"].follow(warehouse, str(warehouse.folder)).awaitTermination()
         assert spark.conf.getAll == settings_before
     assert len(warehouse.folder.matches("checkpoints/*/state/0/[0-9]*")) == 4
     assert rows_of(items.hourly_quality_table(warehouse).read(), "item_rows", "alert") == [(1, True), (20, False)]
