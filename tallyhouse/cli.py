@@ -15,12 +15,13 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import PACKAGES, queries_of
-from tallyhouse.ingest.load import COMMITTED, load_feed, load_history
+from tallyhouse.ingest.load import COMMITTED, RECOVERED, load_feed, load_history
 from tallyhouse.learning import serving
 from tallyhouse.models.project import MODELS, RunContext
 from tallyhouse.plans.backlog import load_backlog
-from tallyhouse.plans.build import build_models, published_models, register_models
+from tallyhouse.plans.build import build_models
 from tallyhouse.plans.nightly import run_nightly
+from tallyhouse.plans.publishing import published_models, register_models
 from tallyhouse.quality.results import check_models, model_verdicts, results_of_batch, store_failing_values
 from tallyhouse.quality.rules import Rule, as_warnings, parse_rules, shop_rules
 from tallyhouse.runlog.documents import log_documents, read_document_files, unlogged_runs_table
@@ -29,7 +30,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.deliveries import CSV, JSON
 from tallyhouse.sources.location import Location
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.files import watch_deliveries
+from tallyhouse.streaming.files import merge_deliveries, refusals, watch_deliveries
 from tallyhouse.streaming.jobs import LIVE_JOBS
 
 Options = argparse.Namespace
@@ -54,6 +55,7 @@ def nightly(spark: SparkSession, options: Options) -> Problems:
         options.batch_id,
         _rules(spark, options),
         discount_as_rate=options.discount_as_rate,
+        log_details=options.log_details,
     )
     if options.database:
         register_models(outcome.build.warehouse, options.database)
@@ -65,15 +67,15 @@ def backlog(spark: SparkSession, options: Options) -> Problems:
     """Load all days of CSV deliveries that are not finished yet, oldest first."""
     audit = load_backlog(Warehouse(spark, options.warehouse), Location(spark, options.files))
     _show(audit)
-    unloaded = audit.where(audit.status != COMMITTED).collect()
+    unloaded = audit.where(~audit.status.isin(COMMITTED, RECOVERED)).collect()
     return [f"{load.feed} of {load.drop_date}: {load.status}" for load in unloaded]
 
 
 def load(spark: SparkSession, options: Options) -> Problems:
     """Load the unfinished deliveries of one feed, as CSV or JSON."""
     warehouse, files = Warehouse(spark, options.warehouse), Location(spark, options.files)
-    results = load_feed(warehouse, files, _FEEDS[options.feed], options.format)
-    return [f"{options.feed} of {day}: {done.status}" for day, done in results.items() if done.status != COMMITTED]
+    results = load_feed(warehouse, files, _FEEDS[options.feed], options.format, options.changed_only)
+    return [f"{options.feed} of {day}: {done.status}" for day, done in results.items() if not done.is_loaded]
 
 
 def loads(spark: SparkSession, options: Options) -> Problems:
@@ -113,14 +115,15 @@ def log_results(spark: SparkSession, options: Options) -> Problems:
 
 
 def watch(spark: SparkSession, options: Options) -> Problems:
-    """Stream every new CSV file into its feed's landing table."""
-    streams = watch_deliveries(Warehouse(spark, options.warehouse), Location(spark, options.files), options.every)
+    """Stream every new CSV file into its feed's landing table, or on into its base table."""
+    warehouse, start = Warehouse(spark, options.warehouse), merge_deliveries if options.merge else watch_deliveries
+    streams = start(warehouse, Location(spark, options.files), options.every)
     if options.every:
         # Streams that keep watching end only by failing, and the first failure must not wait for the others.
         spark.streams.awaitAnyTermination()
     for stream in streams:
         stream.awaitTermination()
-    return []
+    return refusals(warehouse) if options.merge else []
 
 
 def stream(spark: SparkSession, options: Options) -> Problems:
@@ -204,6 +207,9 @@ _ARGUMENTS = {
     "--warn-only": {**_MODEL_NAMES, "default": [], "help": "models whose broken rules hold nothing back"},
     "--discount-as-rate": {"action": "store_true", "help": "take a discount of 0.10 as ten percent, not ten cents"},
     "--database": {"help": "also publish each table as a view in this database of the catalog"},
+    "--log-details": {"action": "store_true", "help": "also log each load and each rule in the run log"},
+    "--changed-only": {"action": "store_true", "help": "leave stored rows alone that equal their record"},
+    "--merge": {"action": "store_true", "help": "merge new and modified records into the base tables"},
     "--store-failures": {"action": "store_true", "help": "write the offending values to audit/failing_values"},
     "--every": {"help": "keep watching at this interval, such as '1 minute' (default: stop when caught up)"},
     "--order": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "give each file one range of these columns"},
@@ -220,14 +226,14 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     init: "--warehouse --tables",
-    nightly: "--warehouse --files --as-of --batch-id --rules --warn-only --discount-as-rate --database",
+    nightly: "--warehouse --files --as-of --batch-id --rules --warn-only --discount-as-rate --database --log-details",
     backlog: "--warehouse --files",
-    load: "--warehouse --files --feed --format",
+    load: "--warehouse --files --feed --format --changed-only",
     loads: "--warehouse --save --rows",
     build: "--warehouse --as-of --models --rules --warn-only --discount-as-rate --database",
     check: "--warehouse --as-of --models --rules --warn-only --store-failures",
     log_results: "--warehouse --documents",
-    watch: "--warehouse --files --every",
+    watch: "--warehouse --files --every --merge",
     stream: "job --warehouse --tables --every",
     train: "model --warehouse --as-of",
     predict: "subject --warehouse --as-of --rows",

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_since, elapsed_age, month_of
 from tallyhouse.functions.money import discount_points, from_points, gross_points, rate_points
-from tallyhouse.functions.numbers import as_double, mean, or_zero, rounded_ratio, sum_or_zero
+from tallyhouse.functions.numbers import as_double, mean, or_zero, ratio, rounded_ratio, sum_or_zero
 from tallyhouse.functions.segments import lifecycle_stage, value_segment
 from tallyhouse.functions.text import cleaned_gender, email_domain, full_name, title_case
 from tallyhouse.operators.joins import balanced_join, left_join_many
@@ -51,12 +51,14 @@ def order_items_rollup(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def int_customer_order_summary(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every customer with each completed order and its item totals; one row of zeros for a customer without."""
-    details = orders.select("customer_id", *ORDER_DETAILS)
-    totalled = balanced_join(details, order_items_rollup(orders, items), "order_id")
-    paired = left_join_many(customers.select(PROFILE), totalled, "customer_id", right_keys=orders)
+    paired = left_join_many(customers.select(PROFILE), _totalled(orders, items), "customer_id", right_keys=orders)
     return paired.fillna(0, ITEM_TOTALS)
 
 
+def _totalled(orders: DataFrame, items: DataFrame) -> DataFrame:
+    return balanced_join(orders.select("customer_id", *ORDER_DETAILS), order_items_rollup(orders, items), "order_id")
+
+
 def preferred_payment(orders: DataFrame) -> DataFrame:
     """The payment method that each customer uses most. Ties go to the first in code-point order."""
     return _habits(_payments(orders)).drop("total_order_attempts")
@@ -103,11 +105,71 @@ def customer_metrics(customer_orders: DataFrame, orders: DataFrame, as_of: date,
     )
     attempts = orders.select("customer_id", "order_id").distinct()
     habits = _habits(_payments(orders).unionByName(attempts, allowMissingColumns=True))
+    return _metrics(balanced_join(totals, habits, "customer_id"), as_of, run_time)
+
+
+def customer_metrics_from_staging(
+    customers: DataFrame, orders: DataFrame, items: DataFrame, as_of: date, run_time: datetime
+) -> DataFrame:
+    """`customer_metrics` for when the intermediate table is not needed otherwise.
+
+    Orders are summed up per customer id first, and the profile is joined last, with its copies as a weight.
+    """
+    by_method, by_order = ["customer_id", "payment_method"], ["customer_id", "order_id"]
+    preference = F.when(F.isnotnull("payment_method"), F.struct(-F.col("orders"), "payment_method"))
+    sums = {
+        "orders": F.count("*"),
+        "priced_orders": F.count("total_amount"),
+        "amount": F.sum("total_amount"),
+        "units": F.sum("total_quantity"),
+        "discount_rates": F.sum("avg_discount_rate"),
+    }
+    dates = F.min("order_date").alias("first"), F.max("order_date").alias("last")
+    # One shuffle gives both the sums per payment method and the distinct orders.
+    per_id = (
+        _totalled(orders, items)
+        .groupingSets([by_method, by_order], *by_method, "order_id")
+        .agg(*(value.alias(name) for name, value in sums.items()), *dates)
+        .groupBy("customer_id")
+        .agg(
+            *(F.sum(F.when(F.isnull("order_id"), F.col(name))).alias(name) for name in sums),
+            F.count("order_id").alias("total_order_attempts"),
+            F.min("first").alias("first_order_date"),
+            F.max("last").alias("last_order_date"),
+            F.min_by("payment_method", preference).alias("preferred_payment_method"),
+        )
+    )
+    profiled = balanced_join(customers.select(PROFILE), per_id, "customer_id")
+    weighted = {
+        "total_orders": F.expr("orders * count"),
+        "spent": F.expr("amount * count"),
+        "total_items_purchased": F.expr("units * count"),
+        "avg_order_value": ratio("amount", "priced_orders"),
+        "avg_discount_rate": ratio("discount_rates", "orders"),
+    }
+    return _metrics(profiled.groupBy(profiled.columns).count().withColumns(weighted), as_of, run_time)
+
+
+def advance_metrics(metrics: DataFrame, built_as_of: date, as_of: date) -> DataFrame:
+    """Rows of the customer mart as they would be on another day if nothing else had changed."""
+    return metrics.withColumn("age", F.col("age") + (as_of.year - built_as_of.year)).withColumns(_as_of_columns(as_of))
 
+
+def _as_of_columns(as_of: date) -> dict[str, Column]:
     idle_days = F.coalesce(days_since("last_order_date", as_of), F.lit(UNKNOWN_IDLE_DAYS))
-    lifetime_days = or_zero(F.datediff("last_order_date", "first_order_date"))
     has_email, is_adult = F.isnotnull("email_clean"), F.col("age").between(*ADULT_AGES)
-    return balanced_join(totals, habits, "customer_id").select(
+    return {
+        "days_since_last_order": idle_days,
+        "lifecycle_stage": lifecycle_stage(idle_days),
+        # One point for having ordered, which everybody here has.
+        "data_quality_score": 1 + has_email.cast("int") + or_zero(is_adult.cast("int")),
+    }
+
+
+def _metrics(totals: DataFrame, as_of: date, run_time: datetime) -> DataFrame:
+    dated = {name: value.alias(name) for name, value in _as_of_columns(as_of).items()}
+    lifetime_days = or_zero(F.datediff("last_order_date", "first_order_date"))
+    return totals.select(
         *PROFILE,
         "total_orders",
         F.lit(0).cast("long").alias("returned_orders"),
@@ -120,15 +182,14 @@ def customer_metrics(customer_orders: DataFrame, orders: DataFrame, as_of: date,
         "first_order_date",
         "last_order_date",
         "preferred_payment_method",
-        idle_days.alias("days_since_last_order"),
+        dated["days_since_last_order"],
         lifetime_days.alias("customer_lifetime_days"),
         rounded_ratio(F.col("total_orders") * 30, lifetime_days, places=2).alias("orders_per_month"),
         F.lit(0.0).alias("return_rate"),
         value_segment(F.col("spent"), F.col("total_orders")).alias("customer_segment"),
-        lifecycle_stage(idle_days).alias("lifecycle_stage"),
+        dated["lifecycle_stage"],
         F.lit(run_time).alias("last_updated"),
-        # One point for having ordered, which everybody here has.
-        (1 + has_email.cast("int") + or_zero(is_adult.cast("int"))).alias("data_quality_score"),
+        dated["data_quality_score"],
     )
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections import UserDict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.models import customers, sales, staging
 from tallyhouse.schemas import FEEDS, Feed
@@ -15,6 +18,9 @@ from tallyhouse.sources.scratch import materialize
 
 STAGING, INTERMEDIATE, MART = "staging", "intermediate", "mart"
 
+# For so many readers, even a view that only filters is cheaper to write down than to scan again for each.
+_MANY_READERS = 4
+
 
 def fresh_batch_id() -> str:
     return str(uuid.uuid4())
@@ -41,6 +47,7 @@ class Model:
 
     It is called with the relations in `reads` and the `RunContext` fields in `takes`. A build also holds it back
     until the models in `follows` are published. A view that `shuffles` is worth computing once for all its readers.
+    A `shortcut` gives the same rows from the staging views alone. Readers get the rows by the columns in `order`.
     """
 
     transform: Callable[..., DataFrame]
@@ -49,6 +56,9 @@ class Model:
     takes: tuple[str, ...] = ()
     follows: tuple[str, ...] = ()
     shuffles: bool = False
+    shortcut: Model | None = None
+    order: tuple[str, ...] = ()
+    descending: bool = False
 
     @property
     def name(self) -> str:
@@ -58,6 +68,15 @@ class Model:
     def is_view(self) -> bool:
         return self.layer == STAGING
 
+    @property
+    def parents(self) -> tuple[str, ...]:
+        return *self.reads, *self.follows
+
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """The rows in the declared order, in which null is the largest value."""
+        direction = F.desc_nulls_first if self.descending else F.asc_nulls_last
+        return rows.orderBy(*map(direction, self.order)) if self.order else rows
+
     def apply(self, relations: Mapping[str, DataFrame], context: RunContext) -> DataFrame:
         options = {option: getattr(context, option) for option in self.takes}
         return self.transform(*(relations[name] for name in self.reads), **options)
@@ -67,6 +86,8 @@ class Model:
         return self.shuffles and sum(self.name in model.reads for model in plan) > 1
 
 
+_SALES_VIEWS = ("stg_customers", "stg_orders", "stg_order_items")
+
 # Every model stands after the ones it depends on.
 MODELS: dict[str, Model] = {
     model.name: model
@@ -75,16 +96,24 @@ MODELS: dict[str, Model] = {
         Model(staging.stg_orders, STAGING, ("shop_orders",)),
         Model(staging.stg_order_items, STAGING, ("shop_order_items",)),
         Model(staging.stg_products, STAGING, ("shop_products",)),
-        Model(customers.int_customer_order_summary, INTERMEDIATE, ("stg_customers", "stg_orders", "stg_order_items")),
+        Model(customers.int_customer_order_summary, INTERMEDIATE, _SALES_VIEWS),
         Model(
             sales.products_performance,
             MART,
             ("stg_order_items", "stg_orders", "stg_products"),
             takes=("discount_as_rate",),
+            order=("net_revenue",),
+            descending=True,
         ),
         Model(sales.order_items_summary, MART, ("stg_order_items", "stg_orders"), takes=("discount_as_rate",)),
-        Model(sales.geographical_performance, MART, ("stg_orders", "stg_customers")),
-        Model(sales.monthly_sales_summary, MART, ("stg_orders",)),
+        Model(
+            sales.geographical_performance,
+            MART,
+            ("stg_orders", "stg_customers"),
+            order=("total_revenue", "total_orders"),
+            descending=True,
+        ),
+        Model(sales.monthly_sales_summary, MART, ("stg_orders",), order=("month",)),
         Model(sales.payment_method_analysis, MART, ("stg_orders",)),
         Model(customers.customers_summary, MART, ("stg_customers",), takes=("as_of",)),
         Model(customers.customer_order_summary, MART, ("stg_orders",)),
@@ -93,9 +122,16 @@ MODELS: dict[str, Model] = {
             MART,
             ("int_customer_order_summary", "stg_orders"),
             takes=("as_of", "run_time"),
+            shortcut=Model(customers.customer_metrics_from_staging, MART, _SALES_VIEWS, takes=("as_of", "run_time")),
         ),
         # It counts the buyers of the customer mart, so it must not move on while that one is held back.
-        Model(customers.customer_retention_churn, MART, ("stg_orders", "stg_customers"), follows=("customer_metrics",)),
+        Model(
+            customers.customer_retention_churn,
+            MART,
+            ("stg_orders", "stg_customers"),
+            follows=("customer_metrics",),
+            order=("activity_month",),
+        ),
     )
 }
 
@@ -117,10 +153,57 @@ def feeds_behind(*names: str) -> list[Feed]:
     return [feed for feed in FEEDS if feed.base_table in needed]
 
 
-def derive(names: Collection[str], base_tables: Mapping[str, DataFrame], context: RunContext) -> dict[str, DataFrame]:
-    """The named models and all that they read, as DataFrames over the base tables. Nothing is published."""
-    plan, relations = with_inputs(names), dict(base_tables)
-    for model in plan:
-        rows = model.apply(relations, context)
-        relations[model.name] = materialize(rows, model.name) if model.is_shared_in(plan) else rows
-    return relations
+def downstream_of(feeds: Iterable[Feed]) -> list[str]:
+    """The models that depend on the base table of one of the feeds, directly or not, in build order."""
+    reached = {feed.base_table for feed in feeds}
+    for name, model in MODELS.items():
+        if reached.intersection(model.parents):
+            reached.add(name)
+    return [name for name in MODELS if name in reached]
+
+
+def model_edges() -> list[dict[str, str]]:
+    """The dependencies among the models, as rows of `model_refs`."""
+    pairs = ((name, parent) for name, model in MODELS.items() for parent in model.parents)
+    return [{"model_name": name, "parent_name": parent} for name, parent in pairs if parent in MODELS]
+
+
+def derive(
+    names: Collection[str], base_tables: Mapping[str, DataFrame], context: RunContext, unread: Collection[str] = ()
+) -> Mapping[str, DataFrame]:
+    """The named models and all that they read, as DataFrames over the base tables. Nothing is published.
+
+    What several of them need is computed once into a scratch table, without the columns that stay `unread`.
+    """
+    return _Derived(names, base_tables, context, unread)
+
+
+class _Derived(UserDict):
+    """Makes each model when it is first asked for, so that threads wait only for the scratch tables they need."""
+
+    def __init__(
+        self, names: Collection[str], base_tables: Mapping[str, DataFrame], context: RunContext, unread: Collection[str]
+    ):
+        super().__init__(base_tables)
+        self._context, self._unread = context, unread
+        self._recipes = {model.name: model for model in with_inputs(names)}
+        for model in [model for model in self._recipes.values() if model.shortcut]:
+            for bypassed in [name for name in model.reads if name not in names and not MODELS[name].is_view]:
+                del self._recipes[bypassed]
+                self._recipes[model.name] = model.shortcut
+        self._locks = {name: Lock() for name in self._recipes}
+
+    def __contains__(self, name: object) -> bool:
+        return name in self.data or name in self._recipes
+
+    def __missing__(self, name: str) -> DataFrame:
+        with self._locks[name]:
+            if name not in self.data:
+                rows = self._recipes[name].apply(self, self._context)
+                self.data[name] = materialize(rows.drop(*self._unread), name) if self._is_worth_keeping(name) else rows
+        return self.data[name]
+
+    def _is_worth_keeping(self, name: str) -> bool:
+        model, plan = self._recipes[name], self._recipes.values()
+        readers = sum(name in other.reads for other in plan)
+        return model.is_shared_in(plan) or readers >= (_MANY_READERS if model.is_view else 1)

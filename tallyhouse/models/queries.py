@@ -24,7 +24,7 @@ def publish_model(
     if MODELS[name].is_view:
         rows.createOrReplaceTempView(name)
         return spark.table(name)
-    return Warehouse(spark, output_dir).model(name).replace(rows)
+    return Warehouse(spark, output_dir).model(name).replace(rows, {"as_of": str(as_of), "build": None})
 
 
 def stg_customers(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -15,11 +15,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tallyhouse.concurrency import JobPool, run_each
-from tallyhouse.models.project import MODELS, Model, RunContext, with_inputs
+from tallyhouse.models.project import MODELS, Model, RunContext, model_edges, with_inputs
 from tallyhouse.quality.checks import Checker, RuleResult
 from tallyhouse.quality.results import record_results
 from tallyhouse.quality.rules import Rule, rules_of
-from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, RUN_LOG, STRING, schema_of
+from tallyhouse.runlog.entries import own_entry, rule_node
+from tallyhouse.schemas import BIGINT, BOOLEAN, DOUBLE, INPUT_TABLES, RUN_LOG, STRING, schema_of
 from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import fingerprint
@@ -65,6 +66,15 @@ class ModelRun:
             return "success"
         return SKIPPED if self.status == SKIPPED else ERROR
 
+    def rule_status(self, rule: Rule) -> str:
+        """The outcome of one of the model's rules in the words of the run log."""
+        result = next((result for result in self.results if result.rule == rule), None)
+        if result is None:
+            return SKIPPED
+        if result.passed:
+            return "pass"
+        return "fail" if result.is_error else "warn"
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -106,29 +116,35 @@ class BuildReport:
         return report_frame(self.warehouse.spark, rows, _SUMMARY)
 
     def record(self) -> BuildReport:
-        """Append the rule results and one run-log row per model. A batch logs the same outcome only once."""
-        run_each(self.warehouse.spark, lambda write: write(), (self._record_results, self._record_runs))
+        """Keep the rule results, the lineage and one run-log row per model. A batch logs the same outcome once."""
+        writes = self._record_results, self._record_runs, self._record_lineage
+        run_each(self.warehouse.spark, lambda write: write(), writes)
         return self
 
+    def rule_entries(self, rules: Sequence[Rule]) -> list[dict]:
+        """A run-log entry for each of the `rules` whose model was part of the build."""
+        checks = ((rule, run) for run in self.runs for rule in rules_of(run.model.name, rules))
+        return [own_entry("test", rule_node(rule.model, rule.name), run.rule_status(rule)) for rule, run in checks]
+
+    def log_once(self, entries: Sequence[dict], label: str, content: object) -> None:
+        """Append entries to the run log under this batch, unless `label` was last logged with the same content."""
+        stamps = {"execution_date": self.context.run_time, "batch_id": self.batch_id}
+        rows = report_frame(self.warehouse.spark, (entry | stamps for entry in entries), RUN_LOG)
+        self.warehouse.run_log.append_once(rows.coalesce(1), label, content)
+
     def _record_results(self) -> None:
         if results := [result for run in self.runs for result in run.results]:
             record_results(self.warehouse, results, self.context)
 
     def _record_runs(self) -> None:
-        entries = (
-            {
-                "unique_id": f"model.tallyhouse.{run.model.name}",
-                "model_name": run.model.name,
-                "status": run.log_status,
-                "execution_time": run.seconds,
-                "execution_date": self.context.run_time,
-                "batch_id": self.batch_id,
-            }
-            for run in self.runs
-        )
-        outcome = [(run.model.name, run.log_status, run.row_count) for run in self.runs]
-        rows = report_frame(self.warehouse.spark, entries, RUN_LOG).coalesce(1)
-        self.warehouse.run_log.append_once(rows, self.batch_id, content=outcome)
+        entries = [own_entry("model", run.model.name, run.log_status, run.seconds) for run in self.runs]
+        self.log_once(entries, self.batch_id, [(run.model.name, run.log_status, run.row_count) for run in self.runs])
+
+    def _record_lineage(self) -> None:
+        table, edges = self.warehouse.model_refs, model_edges()
+        if table.note("edges") != fingerprint(edges):
+            rows = report_frame(self.warehouse.spark, edges, INPUT_TABLES["model_refs"])
+            table.replace(rows.coalesce(1), {"edges": fingerprint(edges)})
 
 
 def build_models(
@@ -162,24 +178,6 @@ def skip_models(warehouse: Warehouse, context: RunContext) -> BuildReport:
     return BuildReport(warehouse, context, [ModelRun(model, SKIPPED) for model in MODELS.values()]).record()
 
 
-def published_models(warehouse: Warehouse, context: RunContext) -> dict[str, DataFrame]:
-    """The models of a warehouse as they stand, also registered as temporary views for `spark.sql`."""
-    base_tables, relations = warehouse.base_tables(), {}
-    for name, model in MODELS.items():
-        if model.is_view or warehouse.model(name).exists():
-            relations[name] = model.apply(base_tables, context) if model.is_view else warehouse.model(name).read()
-            relations[name].createOrReplaceTempView(name)
-    return relations
-
-
-def register_models(warehouse: Warehouse, database: str) -> None:
-    """Give each published table a lasting view in a database of the catalog, where dashboards can find it."""
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, model in MODELS.items():
-        if not model.is_view and warehouse.model(name).exists():
-            warehouse.model(name).register(f"{database}.{name}")
-
-
 @dataclass(frozen=True)
 class _Build:
     """The state that the threads of one build share. Each thread adds only the relation of its own model."""
@@ -197,7 +195,7 @@ class _Build:
         compared = [rule.target for rule in rules_of(model.name, self.rules) if rule.target]
         if late := [name for name in compared if name not in self.runs and name not in self.relations]:
             raise ValueError(f"A rule of {model.name} points to {late[0]}, which is not built before it")
-        return [self.runs[name] for name in (*model.reads, *model.follows, *compared) if name in self.runs]
+        return [self.runs[name] for name in (*model.parents, *compared) if name in self.runs]
 
     def run(self, model: Model, parents: Sequence[Future]) -> ModelRun:
         if not all(parent.result().published for parent in parents):
@@ -226,10 +224,11 @@ class _Build:
             return ModelRun(model, status, False, row_count, results, seconds)
 
         failures = [result.failures for result in results]
-        notes = {"build": {"recipe": self.recipe, "row_count": row_count, "failures": failures, "seconds": seconds}}
+        outcome = {"recipe": self.recipe, "row_count": row_count, "failures": failures, "seconds": seconds}
+        notes = {"build": outcome, "as_of": str(self.context.as_of)}
         if draft:
             draft.commit(notes)
-        elif self.recipe:
+        else:
             table.record(notes)
         self._publish(model, rows)
         return ModelRun(model, status, True, row_count, results, seconds)

@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest.load import COMMITTED, ROLLED_BACK, SKIPPED, LoadResult, load_batches
+from tallyhouse.ingest.load import SKIPPED, LoadResult, load_batches
 from tallyhouse.models.project import RunContext, fresh_batch_id
 from tallyhouse.plans.build import BuildReport, build_models, skip_models
 from tallyhouse.quality.rules import Rule, as_warnings, shop_rules
+from tallyhouse.runlog.entries import own_entry
 from tallyhouse.schemas import BIGINT, FEEDS, STRING, Feed, schema_of
 from tallyhouse.sources.deliveries import deliveries_of_day
 from tallyhouse.sources.frames import report_frame
@@ -29,12 +30,16 @@ _SUMMARY = schema_of(
     relation=STRING, layer=STRING, status=STRING, row_count=BIGINT, batch_rows=BIGINT, failed_rules=BIGINT
 )
 
-# The outcomes of a load in the words of the run log.
-_LOG_STATUS = {COMMITTED: "success", ROLLED_BACK: "error", SKIPPED: "skipped"}
+
+def _log_status(load: LoadResult) -> str:
+    """The outcome of a load in the words of the run log."""
+    if load.is_loaded:
+        return "success"
+    return "skipped" if load.status == SKIPPED else "error"
 
 
 class RunFailed(RuntimeError):
-    """A load was rolled back, or a model was not published."""
+    """A load was rolled back or refused, or a model was not published."""
 
 
 @dataclass(frozen=True)
@@ -49,12 +54,14 @@ class NightlyReport:
     @property
     def problems(self) -> list[str]:
         """What went wrong, in words fit for an alert. Empty after a successful run."""
-        refused = [
-            f"the delivery of {feed.name} repeats {load.ambiguous_keys} stored key(s) and was rolled back"
-            for feed, load in self.loads.items()
-            if load.status == ROLLED_BACK
-        ]
-        return refused + self.build.problems
+        unloaded = [f"the delivery of {feed.name} {load.problem}" for feed, load in self.loads.items() if load.problem]
+        return unloaded + self.build.problems
+
+    def log_details(self, rules: Sequence[Rule]) -> None:
+        """Add one run-log row for each load and each rule. A batch logs the same outcomes only once."""
+        entries = [own_entry("load", feed.base_table, _log_status(load)) for feed, load in self.loads.items()]
+        entries += self.build.rule_entries(rules)
+        self.build.log_once(entries, f"{self.batch_id}/details", entries)
 
     def raise_on_failure(self) -> None:
         if self.problems:
@@ -79,7 +86,7 @@ class NightlyReport:
         figures = [
             F.lit(feed.base_table).alias("relation"),
             F.lit("base").alias("layer"),
-            F.lit(_LOG_STATUS[self.loads[feed].status]).alias("status"),
+            F.lit(_log_status(self.loads[feed])).alias("status"),
             F.count("*").alias("row_count"),
             F.count_if(F.col("batch_id") == self.batch_id).alias("batch_rows"),
         ]
@@ -95,31 +102,36 @@ def run_nightly(
     rules: Sequence[Rule] | None = None,
     warn_only: Collection[str] = (),
     discount_as_rate: bool = False,
+    log_details: bool = False,
 ) -> NightlyReport:
     """Merge the CSV deliveries of the day `as_of`, and then, if all four committed, build and test the models.
 
     A broken rule of severity error holds back its model and all that depends on it, except in the models
     `warn_only`. Without a `batch_id` the run gets a fresh UUID, which it keeps over restarts until it has succeeded.
-    A restarted run neither loads a delivery nor builds a model that it has committed already.
+    A restarted run neither loads a delivery nor builds a model that it has committed already. The run log gets
+    one row per model, and with `log_details` also one per load and per rule.
     """
     warehouse = Warehouse(spark, output_dir)
     context = RunContext(as_of, batch_id or _open_run(warehouse, as_of), discount_as_rate=discount_as_rate)
     logger.info("Run %s starts, as of %s", context.batch_id, as_of)
 
+    rules = as_warnings(shop_rules() if rules is None else rules, warn_only)
     deliveries = deliveries_of_day(Location(spark, files_dir), as_of)
     loads = load_batches(warehouse, {context.batch_id: deliveries}, retry=True)[context.batch_id]
-    if all(load.status == COMMITTED for load in loads):
+    if all(load.is_loaded for load in loads):
         build = build_models(
             warehouse,
             warehouse.base_tables(),
             context,
-            rules=as_warnings(shop_rules() if rules is None else rules, warn_only),
+            rules=rules,
             base_versions={feed.name: warehouse.base(feed).version().number for feed in FEEDS},
         )
     else:
         build = skip_models(warehouse, context)
 
     report = NightlyReport(dict(zip(FEEDS, loads)), build)
+    if log_details:
+        report.log_details(rules)
     for problem in report.problems:
         logger.error("Run %s failed: %s", report.batch_id, problem)
     if not report.problems and _open_runs(warehouse).note(str(as_of)):

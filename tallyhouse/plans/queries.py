@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest.load import batch_of_day
+from tallyhouse.ingest.load import batch_of_day, raise_on_refusal
 from tallyhouse.models.project import MODELS, RunContext
-from tallyhouse.plans import refresh
+from tallyhouse.models.queries import publish_model
+from tallyhouse.plans import publishing, rebuild, refresh
 from tallyhouse.plans.backlog import load_backlog
 from tallyhouse.plans.build import BuildReport, build_models
-from tallyhouse.plans.nightly import run_nightly
+from tallyhouse.plans.buyers import refresh_buyers
+from tallyhouse.plans.nightly import NightlyReport, run_nightly
 from tallyhouse.quality.reconciliation import REVENUE_COLUMNS, reconcile_marts
 from tallyhouse.quality.results import store_failing_values
 from tallyhouse.quality.rules import as_warnings, shop_rules
-from tallyhouse.schemas import ORDERS
+from tallyhouse.runlog.monitor import run_overview
+from tallyhouse.schemas import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, Feed
 from tallyhouse.settings import DEFAULT_AS_OF
 from tallyhouse.sources.archive import restore_files
 from tallyhouse.sources.deliveries import CSV
 from tallyhouse.sources.inputs import read_base_tables, read_input
 from tallyhouse.sources.warehouse import Warehouse
 
+# The raw data is known to break their rules, so by default these models hold nothing back.
+_WARN_ONLY = ("stg_customers", "stg_orders", "stg_order_items")
+
 
 def _build(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date, **options) -> BuildReport:
     build = build_models(Warehouse(spark, output_dir), read_base_tables(spark, data_dir), RunContext(as_of), **options)
@@ -35,6 +41,19 @@ def _archived_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "stage_lines").where(F.col("file_format") == CSV)
 
 
+def _night(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date, **options) -> NightlyReport:
+    warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir).adopt_run_log(data_dir)
+    with restore_files(_archived_csv(spark, data_dir).where(F.col("drop_date") == as_of)) as files:
+        report = run_nightly(spark, files, warehouse.folder, as_of, batch_of_day(as_of), **options)
+    raise_on_refusal(report.loads.values())
+    report.build.raise_errors()
+    return report
+
+
+def _landed(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:
+    return {feed: read_input(spark, data_dir, feed.landing_table) for feed in feeds}
+
+
 def build_all_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -62,7 +81,7 @@ def gated_model_build(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    warn_only: Collection[str] = ("stg_customers", "stg_orders", "stg_order_items"),
+    warn_only: Collection[str] = _WARN_ONLY,
 ) -> DataFrame:
     """Build and test model by model; a failed rule holds back its model and skips everything downstream."""
     build = _build(spark, data_dir, output_dir, as_of, rules=as_warnings(shop_rules(), warn_only))
@@ -73,11 +92,42 @@ def daily_elt_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The nightly run on the archived files of one day, with rules as warnings: one row per table and model."""
-    warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir).adopt_run_log(data_dir)
-    with restore_files(_archived_csv(spark, data_dir).where(F.col("drop_date") == as_of)) as files:
-        report = run_nightly(spark, files, warehouse.folder, as_of, batch_of_day(as_of), warn_only=MODELS)
-    report.build.raise_errors()
-    return report.summary()
+    return _night(spark, data_dir, output_dir, as_of, warn_only=MODELS).summary()
+
+
+def monitored_elt_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    warn_only: Collection[str] = _WARN_ONLY,
+) -> DataFrame:
+    """A gated night that logs every load, model and rule, and reports on each model from that log and its lineage."""
+    report = _night(spark, data_dir, output_dir, as_of, warn_only=warn_only, log_details=True)
+    warehouse = report.build.warehouse
+    return run_overview(warehouse.run_log.read(), warehouse.model_refs.read(), report.batch_id)
+
+
+def publish_for_dashboards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Publish all models for later sessions, and number the rows of the four sorted marts as readers get them."""
+    warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir)
+    build_models(warehouse, warehouse.base_tables(), RunContext(as_of)).raise_errors()
+    return publishing.dashboard_rows(warehouse)
+
+
+def rebuild_affected_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    changed_feeds: Collection[str] = ("customers", "products"),
+) -> DataFrame:
+    """Merge what landed for some feeds, rebuild only the models downstream, and count the rows that each changed."""
+    feeds = {feed.name: feed for feed in FEEDS}
+    landed = _landed(spark, data_dir, (feeds[name] for name in changed_feeds))
+    return rebuild.rebuild_affected(Warehouse(spark, output_dir).adopt_base_tables(data_dir), landed, RunContext(as_of))
 
 
 def load_backlog_with_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,6 +143,17 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str |
     return refresh.refresh_monthly_sales(warehouse, read_input(spark, data_dir, ORDERS.landing_table))
 
 
+def refresh_customer_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = date(2025, 8, 1)
+) -> DataFrame:
+    """Merge the landed customers, orders and items, and restate only the buyers they touch in the customer mart."""
+    landed = _landed(spark, data_dir, (CUSTOMERS, ORDERS, ORDER_ITEMS))
+    warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir, *landed)
+    if not warehouse.model("customer_metrics").note("as_of"):
+        publish_model("customer_metrics", spark, str(warehouse.folder), str(warehouse.folder))
+    return refresh_buyers(warehouse, landed, RunContext(as_of))
+
+
 def refresh_customer_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the customer order summary up to date by computing only the customers whose orders landed again."""
     warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir, ORDERS)

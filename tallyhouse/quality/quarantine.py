@@ -13,6 +13,7 @@ from tallyhouse.operators.joins import balanced_join
 from tallyhouse.quality.checks import Checker
 from tallyhouse.quality.rules import Rule, rules_of
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table import commit_together
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -72,7 +73,5 @@ def quarantine_orders(
 
 
 def _publish_together(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
-    """Commit only after all tables are written, so that a failed write leaves the previous split in place."""
-    drafts = run_each(warehouse.spark, lambda name: warehouse.table(name).draft(tables[name]), tables)
-    for draft in drafts:
-        draft.commit()
+    """One commit for all tables, so that a stop at any point leaves either the previous split or the new one."""
+    commit_together(run_each(warehouse.spark, lambda name: warehouse.table(name).draft(tables[name]), tables))

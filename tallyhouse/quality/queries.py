@@ -8,12 +8,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import run_each
 from tallyhouse.models.project import MODELS, RunContext, derive, feeds_behind
-from tallyhouse.quality import integrity, quarantine
+from tallyhouse.quality import integrity, quarantine, repair
 from tallyhouse.quality.checks import Checker
 from tallyhouse.quality.profile import profile_columns
 from tallyhouse.quality.results import check_models, model_verdicts, results_of_batch
 from tallyhouse.quality.rules import shop_rules
+from tallyhouse.schemas import FEEDS
 from tallyhouse.settings import DEFAULT_AS_OF
 from tallyhouse.sources.inputs import read_base_tables, read_input
 from tallyhouse.sources.warehouse import Warehouse
@@ -24,8 +26,10 @@ def rule_report(
 ) -> DataFrame:
     """One row for each rule of `models`. They are computed for the test alone; only the results are written."""
     warehouse, context = Warehouse(spark, output_dir), RunContext(as_of)
-    relations = derive(models, read_base_tables(spark, data_dir, feeds_behind(*models)), context)
-    check_models(warehouse, relations, [rule for rule in shop_rules() if rule.model in models], context)
+    rules = [rule for rule in shop_rules() if rule.model in models]
+    unread = {"shipping_address"} - {rule.column for rule in rules}
+    relations = derive(models, read_base_tables(spark, data_dir, feeds_behind(*models)), context, unread)
+    check_models(warehouse, relations, rules, context)
     return results_of_batch(warehouse, context.batch_id)
 
 
@@ -86,6 +90,14 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.duplicate_keys(read_base_tables(spark, data_dir))
 
 
+def repair_base_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Leave each base table one row per key, the one loaded last, and list the rows that went to the quarantine."""
+    warehouse = Warehouse(spark, output_dir).adopt_base_tables(data_dir)
+    load_times = repair.load_times(read_input(spark, data_dir, "run_log"))
+    run_each(spark, lambda feed: repair.repair_keys(warehouse, feed, load_times), FEEDS)
+    return repair.removed_rows(warehouse)
+
+
 def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer, order and product ids that are pointed to but do not exist."""
     return integrity.orphan_references(read_base_tables(spark, data_dir))

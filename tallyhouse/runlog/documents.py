@@ -44,7 +44,10 @@ def parse_documents(runs: DataFrame) -> DataFrame:
     in_one_pass = json_object("document", f"results ARRAY<STRUCT<{members}>>") + ".results"
     # One result that is no object spoils that pass. Such a document is cut into texts, which are parsed one by one.
     as_texts = json_object("document", "results ARRAY<STRING>")
-    one_by_one = f"transform({as_texts}.results, text -> {json_object('text', members)})"
+    # As a text, a JSON string has lost its quotes and may look like an object. As a variant, it still shows its type.
+    as_variants = f"nvl({json_object('document', 'results ARRAY<VARIANT>')}.results, array())"
+    own_members = f"if(schema_of_variant(element) = 'STRING', NULL, {json_object('text', members)})"
+    one_by_one = f"zip_with({as_texts}.results, {as_variants}, (text, element) -> {own_members})"
     values = ", ".join(f"{json_value(f'result.{field.name}', field.dataType)} AS {field.name}" for field in _RESULT)
     attempts = (F.expr(f"transform({parsed}, result -> struct({values}))") for parsed in (in_one_pass, one_by_one))
     results = F.coalesce(*attempts)

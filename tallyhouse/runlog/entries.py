@@ -11,6 +11,18 @@ WARNED = ("warn",)
 SUCCEEDED = ("success", "pass")
 SKIPPED = ("skipped",)
 
+# The project in the ids of this library's own rows, and what stands between model and rule in the name of a test.
+PROJECT, RULE_SEPARATOR = "tallyhouse", "__"
+
+
+def own_entry(kind: str, name: str, status: str, seconds: float | None = None) -> dict:
+    """A row about a `model`, `test` or `load` of this library, still without its run."""
+    return {"unique_id": f"{kind}.{PROJECT}.{name}", "model_name": name, "status": status, "execution_time": seconds}
+
+
+def rule_node(model: str, rule: str) -> str:
+    return f"{model}{RULE_SEPARATOR}{rule}"
+
 
 def has_status(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)

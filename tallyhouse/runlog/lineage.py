@@ -11,22 +11,24 @@ from tallyhouse.operators.joins import balanced_join, having_key, lacking_key
 from tallyhouse.runlog.entries import has_status, is_model, is_timed
 from tallyhouse.sources.scratch import materialize, materialize_measuring
 
-# A lineage with up to this many edges is sent to every task. A larger one is followed with joins.
-MAX_SHARED_EDGES = 2_000
-
 
 def _edges(refs: DataFrame) -> DataFrame:
     return refs.select(F.col("parent_name").alias("source"), F.col("model_name").alias("target")).distinct()
 
 
+def descendants(refs: DataFrame) -> DataFrame:
+    """Each `model_name` with every other model downstream of it as `target`, and their `distance`."""
+    return shortest_paths(_edges(refs)).where("source <> target").withColumnRenamed("source", "model_name")
+
+
 def failure_impact(log: DataFrame, refs: DataFrame) -> DataFrame:
     """For each model that ended a run in an error: the models downstream of it, and how many that run skipped."""
-    descendants = shortest_paths(_edges(refs)).where("source <> target").withColumnRenamed("source", "model_name")
-    reach = descendants.groupBy("model_name").agg(F.count("*").alias("models"), F.max("distance").alias("depth"))
+    below = descendants(refs)
+    reach = below.groupBy("model_name").agg(F.count("*").alias("models"), F.max("distance").alias("depth"))
 
     failures = log.where(has_status("error")).select("batch_id", "model_name").distinct()
     skips = log.where(has_status("skipped")).select("batch_id", F.col("model_name").alias("target"))
-    skipped = having_key(balanced_join(failures, descendants, "model_name"), skips).groupBy(failures.columns).count()
+    skipped = having_key(balanced_join(failures, below, "model_name"), skips).groupBy(failures.columns).count()
     return balanced_join(failures.join(skipped, failures.columns, "left"), reach, "model_name", "left").select(
         *failures.columns,
         or_zero("models").alias("downstream_models"),
@@ -35,86 +37,44 @@ def failure_impact(log: DataFrame, refs: DataFrame) -> DataFrame:
     )
 
 
-def critical_paths(log: DataFrame, refs: DataFrame, max_shared_edges: int = MAX_SHARED_EDGES) -> DataFrame:
-    """Per run, the time of its slowest chain of dependent models, which no amount of parallelism can beat.
-
-    A model weighs its longest attempt. Dependencies that lie on a cycle are ignored.
-    """
-    seconds = F.when(is_timed() & (F.col("execution_time") > 0), F.col("execution_time")).otherwise(0.0)
-    weights = log.where(is_model()).groupBy("batch_id", "model_name").agg(F.max(seconds).alias("seconds"))
-
-    paths = shortest_paths(_edges(refs))
-    ways_back = paths.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    edges, edge_count = materialize_measuring(lacking_key(_edges(refs), ways_back), "acyclic-edges", F.count("*"))
-    runs = _walk_in_place(weights, edges, paths) if edge_count <= max_shared_edges else _walk_by_joins(weights, edges)
-
+def critical_paths(log: DataFrame, refs: DataFrame) -> DataFrame:
+    """Per run, the time of its slowest chain of dependent models, which no amount of parallelism can beat."""
     # Adding the same times in another order must not make a chain look longer than the whole run.
-    critical = F.least("critical_seconds", "total_seconds")
-    return runs.select(
-        "batch_id",
-        "models",
-        "total_seconds",
-        critical.alias("critical_seconds"),
-        ratio("total_seconds", critical).alias("max_speedup"),
-    )
-
-
-def _walk_in_place(weights: DataFrame, edges: DataFrame, paths: DataFrame) -> DataFrame:
-    """One pass: each run's row goes through the lineage in dependency order, noting when each model can finish."""
-    # Counting the model itself, a model has more ancestors than any parent that is not on a cycle with it.
-    ancestors = paths.where("source <> target").groupBy("target").agg(F.count("*").alias("ancestors"))
-    nodes = (
-        edges.unionByName(edges.select(F.col("source").alias("target")), allowMissingColumns=True)
-        .groupBy("target")
-        .agg(F.collect_list("source").alias("parents"))
-        .join(ancestors, "target", "left")
-    )
-    in_dependency_order = F.sort_array(F.collect_list(F.struct("ancestors", "target", "parents")))
-    steps = nodes.agg(in_dependency_order.alias("nodes")).selectExpr(
-        """transform(nodes, node -> struct(
-               node.target AS name,
-               transform(node.parents, parent -> int(array_position(nodes.target, parent))) AS parents))"""
-    )
-    finish_times = """aggregate(steps, CAST(array() AS ARRAY<DOUBLE>), (finished, step) -> array_append(
-        finished,
-        nvl(try_element_at(seconds_of, step.name), 0)
-            + nvl(array_max(transform(step.parents, parent -> element_at(finished, parent))), 0)))"""
-
-    # Only models of the lineage are collected, so a run's map is no larger than the lineage.
-    linked = nodes.select(F.col("target").alias("model_name"), F.lit(True).alias("is_linked"))
-    timing = F.when(F.col("is_linked"), F.struct("model_name", "seconds"))
+    critical = F.least(F.max("path_seconds"), F.sum("seconds"))
     return (
-        weights.join(F.broadcast(linked), "model_name", "left")
+        chains(log, refs)
         .groupBy("batch_id")
         .agg(
-            F.count("*").alias("models"),
+            F.count("seconds").alias("models"),
             F.sum("seconds").alias("total_seconds"),
-            F.max("seconds").alias("slowest_model"),
-            F.map_from_entries(F.collect_list(timing)).alias("seconds_of"),
+            critical.alias("critical_seconds"),
+            ratio(F.sum("seconds"), critical).alias("max_speedup"),
         )
-        # Out of a generator, because Spark would inline the subquery into the fold, where it does not allow one.
-        .withColumn("steps", F.explode(F.array(steps.scalar())))
-        .withColumn("critical_seconds", F.greatest("slowest_model", F.array_max(F.expr(finish_times))))
     )
 
 
-def _walk_by_joins(weights: DataFrame, edges: DataFrame) -> DataFrame:
-    """One pass per edge of the longest chain: extend the heaviest chain that ends in each model of each run."""
+def chains(log: DataFrame, refs: DataFrame) -> DataFrame:
+    """Per run, model and `depth`, the `path_seconds` of the heaviest chain of so many models that ends in it.
+
+    The rows of depth 1 are the logged models, with their own `seconds`: those of their longest attempt. Dependencies
+    that lie on a cycle are ignored. Each further depth takes one pass.
+    """
+    seconds = F.when(is_timed() & (F.col("execution_time") > 0), F.col("execution_time")).otherwise(0.0)
+    weights = log.where(is_model()).groupBy("batch_id", "model_name").agg(F.max(seconds).alias("seconds"))
     weights = materialize(weights, "model-seconds")
-    chains = weights.withColumnRenamed("seconds", "chain_seconds")
-    found, remaining = weights.withColumn("chain_seconds", F.col("seconds")), True
+    ways_back = shortest_paths(_edges(refs)).selectExpr("target AS source", "source AS target")
+    edges = materialize(lacking_key(_edges(refs), ways_back), "acyclic-edges")
+
+    found = longest = weights.withColumns({"path_seconds": F.col("seconds"), "depth": F.lit(1)})
+    remaining = True
     while remaining:
         reached = (
-            balanced_join(chains.withColumnRenamed("model_name", "source"), edges, "source")
-            .groupBy("batch_id", F.col("target").alias("model_name"))
-            .agg(F.max("chain_seconds").alias("before"))
+            balanced_join(longest.withColumnRenamed("model_name", "source"), edges, "source")
+            .groupBy("batch_id", F.col("target").alias("model_name"), (F.col("depth") + 1).alias("depth"))
+            .agg(F.max("path_seconds").alias("before"))
             .join(weights, ["batch_id", "model_name"], "left")
-            .select("batch_id", "model_name", (F.col("before") + or_zero("seconds")).alias("chain_seconds"))
+            .select("batch_id", "model_name", "depth", (F.col("before") + or_zero("seconds")).alias("path_seconds"))
         )
-        chains, remaining = materialize_measuring(reached, "chains", F.count("*"))
-        found = found.unionByName(chains, allowMissingColumns=True)
-    return found.groupBy("batch_id").agg(
-        F.count("seconds").alias("models"),
-        F.sum("seconds").alias("total_seconds"),
-        F.max("chain_seconds").alias("critical_seconds"),
-    )
+        longest, remaining = materialize_measuring(reached, "chains", F.count("*"))
+        found = found.unionByName(longest, allowMissingColumns=True)
+    return found

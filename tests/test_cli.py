@@ -12,6 +12,7 @@ from tallyhouse.cli import main
 from tallyhouse.learning.serving import PREDICTED, TRAINED
 from tallyhouse.schemas import ORDERS, PRODUCTS
 from tallyhouse.streaming.files import landing_table
+from tallyhouse.streaming.orders import live_orders
 from tests.shop_rows import TODAY, customer, item, order, product
 from tests.support import frame, rows_of, utc, write_delivery, write_inputs
 
@@ -89,12 +90,20 @@ def test_watching_takes_in_the_feeds_that_have_files(warehouse, run, tmp_path):
     assert rows_of(landing_table(warehouse, PRODUCTS).read(), "product_id") == [(7,)]
 
 
+def test_watching_with_merges_fails_for_a_file_that_it_has_to_refuse(warehouse, run, tmp_path):
+    write_delivery(tmp_path, PRODUCTS, TODAY, "7,lamp,,,,,")
+    assert run("watch", "--files", tmp_path, "--merge") == 0
+    write_delivery(tmp_path, PRODUCTS, TODAY, "7,desk,,,,,", name="late.csv")
+    assert run("watch", "--files", tmp_path, "--merge") == 1
+    assert rows_of(warehouse.base(PRODUCTS).read(), "product_id", "product_name") == [(1, "Lamp"), (7, "lamp")]
+
+
 def test_a_stream_follows_the_files_that_land(spark, warehouse, run, tmp_path):
     for number, status in enumerate(["completed", "returned"]):
         version = order(1, order_status=status, landing_id=number, landed_at=utc("2025-07-05"))
         frame(spark, ORDERS.landing_schema, [version]).write.parquet(f"{tmp_path}/orders_raw.parquet", mode="append")
         assert run("stream", "orders", "--tables", tmp_path) == 0
-        assert rows_of(warehouse.table("live/orders").read(), "order_status") == [(status,)]
+        assert rows_of(live_orders(warehouse).read(), "order_status") == [(status,)]
 
 
 @pytest.mark.parametrize("subject", PREDICTED)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tallyhouse.models.project import RunContext, derive
+from tallyhouse.models.project import MODELS, RunContext, derive
 from tallyhouse.sources.inputs import read_base_tables
 from tests.shop_rows import TODAY
 from tests.support import AS_IF_LARGE, executed_plan, spark_settings
@@ -26,7 +26,7 @@ SHUFFLES = {
     "customer_retention_churn": 5,
     "int_customer_order_summary": 8,
     "products_performance": 8,
-    "customer_metrics": 12,
+    "customer_metrics": 8,
 }
 
 
@@ -46,3 +46,17 @@ def test_a_model_filters_and_prunes_in_its_scans_and_shuffles_sparingly(spark, m
     assert "batch_id" not in plan
     assert "Broadcast" not in plan
     assert len(re.findall(r"- Exchange ", plan)) <= SHUFFLES[name]
+
+
+def test_the_customer_mart_scans_the_orders_twice(spark, messy_shop):
+    assert len(re.findall(r"FileScan.*shop_orders", plan_of(spark, messy_shop, "customer_metrics"))) == 2
+
+
+def test_all_models_together_read_the_orders_and_the_intermediate_join_from_one_copy_each(spark, messy_shop):
+    relations = derive(MODELS, read_base_tables(spark, messy_shop), RunContext(TODAY), unread=["shipping_address"])
+    folders = {name: {path.rpartition("/")[0] for path in relations[name].inputFiles()} for name in MODELS}
+    assert not [path for name in MODELS for path in relations[name].inputFiles() if "shop_orders" in path]
+    assert len({folder for used in folders.values() for folder in used if "stg_orders" in folder}) == 1
+    assert len(folders["int_customer_order_summary"]) == 1
+    assert folders["int_customer_order_summary"] < folders["customer_metrics"]
+    assert "shipping_address" not in relations["stg_orders"].columns

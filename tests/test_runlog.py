@@ -9,8 +9,7 @@ from tallyhouse.runlog.documents import log_documents, unlogged_runs_table
 from tallyhouse.runlog.durations import slow_runs
 from tallyhouse.runlog.lineage import critical_paths
 from tallyhouse.schemas import INPUT_TABLES, RUN_LOG
-from tallyhouse.sources.inputs import read_input
-from tests.support import assert_matches_spec, frame, rows_of, utc
+from tests.support import frame, rows_of, utc
 
 NIGHT = utc("2025-07-01 23:00")
 
@@ -44,6 +43,15 @@ def test_a_model_that_always_takes_equally_long_is_slow_only_when_it_really_is(s
     assert (slow.batch_id, slow.earlier_runs, slow.mean_seconds, slow.stddev_seconds) == ("run-50", 50, 86_400.1, 0.0)
 
 
-def test_a_lineage_too_large_to_share_gives_the_same_critical_paths(spark, messy_shop):
-    log, refs = read_input(spark, messy_shop, "run_log"), read_input(spark, messy_shop, "model_refs")
-    assert_matches_spec(critical_paths(log, refs, max_shared_edges=0), "run_critical_path", messy_shop)
+def test_a_result_that_is_a_string_has_no_members_even_if_it_looks_like_an_object(spark, warehouse):
+    real, ghost = ({"unique_id": f"model.shop.{name}", "status": "error"} for name in ("real", "ghost"))
+    runs = [("a", NIGHT, json.dumps({"results": [json.dumps(ghost), real, 7]}))]
+    log_documents(warehouse, frame(spark, INPUT_TABLES["run_results"], runs))
+    assert rows_of(warehouse.run_log.read(), "model_name", "status") == [("real", "error"), *[("unknown", None)] * 2]
+
+
+def test_the_critical_path_passes_unlogged_models_and_no_cycle(spark):
+    times = [("a", 1.0), ("a", 4.0), ("c", 2.0), ("x", 5.0), ("y", 3.0)]
+    log = frame(spark, RUN_LOG, [(f"model.shop.{name}", name, "success", time, NIGHT, "run") for name, time in times])
+    refs = frame(spark, INPUT_TABLES["model_refs"], [("b", "a"), ("c", "b"), ("x", "y"), ("y", "x")])
+    assert rows_of(critical_paths(log, refs)) == [("run", 4, 14.0, 6.0, 14 / 6)]
