@@ -14,7 +14,7 @@ from tallyhouse.analytics.facts import purchases
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ordered import in_order, total
-from tallyhouse.sources.scratch import materialize, materialize_measuring
+from tallyhouse.sources.scratch import Passes, materialize, materialize_measuring
 from tallyhouse.sources.warehouse import Warehouse
 
 _SHARES, _RANKINGS = "learned/taste_shares", "learned/taste_rankings"
@@ -22,6 +22,9 @@ _SHARES, _RANKINGS = "learned/taste_shares", "learned/taste_rankings"
 # The part of each taste that is plain popularity. It keeps a product possible for a taste that has not bought it.
 _POPULARITY_PART = 0.1
 
+# A pass that makes the average purchase more likely by less than this share counts as no gain.
+TOLERANCE = 1e-3
+
 # The places in a ranking that one task spells out for one buyer.
 _PLACES_PER_ROW = 10_000
 
@@ -36,8 +39,12 @@ def first_purchases(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def train_tastes(warehouse: Warehouse, owned: DataFrame, tastes: int = 16, passes: int = 3) -> None:
-    """Learn and save each taste's shares and ranking of the products, from distinct customer and product pairs."""
+def train_tastes(warehouse: Warehouse, owned: DataFrame, tastes: int = 16, tolerance: float = TOLERANCE) -> list[float]:
+    """Learn and save each taste's shares and ranking of the products, from distinct customer and product pairs.
+
+    Training ends with the first pass that raises the log-likelihood per purchase by no more than `tolerance`. That
+    figure is returned for the start and for every pass.
+    """
     popularity = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     # Each taste starts out as that of the buyers of one best-seller.
     anchors = [row.product_id for row in popularity.orderBy(F.desc("buyers"), "product_id").take(tastes)] or [0]
@@ -45,10 +52,13 @@ def train_tastes(warehouse: Warehouse, owned: DataFrame, tastes: int = 16, passe
     seeds = F.array(*((F.col("product_id") == anchor).cast("double") for anchor in anchors))
     shares = _as_shares(popularity.withColumn("weights", seeds), tastes)
 
-    for _ in range(passes):
-        leanings = _taste_scores(owned, shares, tastes).selectExpr("customer_id", "scores", "array_max(scores) AS best")
-        leanings = leanings.selectExpr("customer_id", "transform(scores, score -> exp(score - best)) AS odds")
-        leanings = leanings.withColumn("all_odds", F.expr("aggregate(odds, 0D, (so_far, next) -> so_far + next)"))
+    likelihoods, passes = [], Passes("leanings")
+    per_purchase = F.expr(f"nvl(sum(best + ln(all_odds / {tastes})) / sum(owns), 0)")
+    while True:
+        leanings, likelihood = passes.write_measuring(_leanings(owned, shares, tastes), per_purchase)
+        likelihoods.append(likelihood)
+        if len(likelihoods) > 1 and likelihood - likelihoods[-2] <= tolerance:
+            break
         weights = (
             balanced_join(owned, leanings, "customer_id")
             .groupBy("product_id")
@@ -61,6 +71,7 @@ def train_tastes(warehouse: Warehouse, owned: DataFrame, tastes: int = 16, passe
     # Rounded, so that the order in which sums happened to be added cannot decide between products that tie.
     scored = scored.withColumn("score", F.exp(F.rint(F.col("score") * 1e6) / 1e6))
     warehouse.table(_RANKINGS).replace(_ranked(scored, "taste"))
+    return likelihoods
 
 
 def recommend(warehouse: Warehouse, owned: DataFrame, count: int = 10) -> DataFrame:
@@ -122,6 +133,16 @@ def _taste_scores(owned: DataFrame, shares: DataFrame, tastes: int) -> DataFrame
     return explained.groupBy("customer_id").agg(F.count("*").alias("owns"), scores.alias("scores"))
 
 
+def _leanings(owned: DataFrame, shares: DataFrame, tastes: int) -> DataFrame:
+    """Per customer, the `odds` of each taste against the `best` one, and their sum."""
+    return (
+        _taste_scores(owned, shares, tastes)
+        .withColumn("best", F.array_max("scores"))
+        .selectExpr("customer_id", "owns", "best", "transform(scores, score -> exp(score - best)) AS odds")
+        .withColumn("all_odds", F.expr("aggregate(odds, 0D, (so_far, next) -> so_far + next)"))
+    )
+
+
 def _ranked(scored: DataFrame, *keys: str) -> DataFrame:
     """Number the products of each group from 0, by descending score and then by id."""
     ordered = in_order(scored.withColumn("descending", -F.col("score")), keys, ["descending", "product_id"])

@@ -3,9 +3,9 @@
 Sets grow one item at a time, and only from sets that are frequent already (Apriori), so a basket never yields all
 of its combinations. Two more measures keep large baskets cheap without capping or dropping any:
 
-- The largest ones are not expanded. Each item carries a bit for each of them that holds it, and the bits that the
-  items of a set share are added to its count. Only items that are in enough of these baskets to form a frequent set
-  there alone are still combined, to find such sets.
+- A set that n baskets hold is also held by one that is not among the n - 1 largest baskets of any of its items. So
+  each item sits out its largest baskets when candidates are made, and those baskets are only probed for the few
+  candidates that they could make frequent. This protection grows with the number of items.
 - Every large basket is cut into blocks, and each pair of blocks is a unit of work of its own.
 """
 
@@ -14,36 +14,33 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.sources.scratch import materialize, materialize_measuring
+from tallyhouse.sources.scratch import Passes, materialize, materialize_measuring
 
 # A basket with more items than this is large, and is cut into blocks of about this size.
 BLOCK_ITEMS = 64
 
-_MASK_BITS = 63
-
 
 class Baskets:
-    """The distinct, non-null items of each basket, from rows of `basket` and `item`."""
+    """The distinct, non-null items of each basket, from rows of `basket` and `item`.
+
+    `combinations` counts how often a basket has yielded a candidate set so far, which is the bulk of the work.
+    """
 
     def __init__(self, rows: DataFrame, block_items: int = BLOCK_ITEMS):
         members = materialize(rows.select("basket", "item").dropna().distinct(), "basket-items")
         sizes, self.count = materialize_measuring(members.groupBy("basket").count(), "basket-sizes", F.count("*"))
-
-        large = sizes.where(F.col("count") > block_items)
-        largest = [row.basket for row in large.orderBy(F.desc("count"), "basket").take(_MASK_BITS)]
-        rank = F.array_position(F.lit(largest), F.col("basket")) if largest else F.lit(0)
-        large = large.withColumn("rank", rank).select(
-            "basket",
-            F.ceil(F.col("count") / block_items).alias("blocks"),
-            F.expr("if(rank > 0, shiftleft(1L, int(rank) - 1), 0)").alias("bit"),
-        )
-        self._members = balanced_join(members, large, "basket", "left").fillna({"blocks": 1, "bit": 0})
-        items = self._members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
-        self._items = materialize(items, "item-baskets")
+        large = sizes.where(F.col("count") > block_items).withColumnRenamed("count", "large_size")
+        blocks = F.coalesce(F.ceil(F.col("large_size") / block_items), F.lit(1))
+        self._members = balanced_join(members, large, "basket", "left").withColumn("blocks", blocks)
+        self._in_large = materialize(self._members.where("large_size IS NOT NULL"), "large-baskets")
+        counts = F.count("*").alias("baskets"), F.count("large_size").alias("large_baskets")
+        self._items = materialize(self._members.groupBy("item").agg(*counts), "item-baskets")
+        self.combinations = 0
 
     def item_counts(self) -> DataFrame:
         """Each `item` with the number of `baskets` that hold it."""
@@ -51,26 +48,40 @@ class Baskets:
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """The sets of 2 to `max_size` `items`, in ascending order, that at least `min_baskets` `baskets` hold."""
+        # Spark applies the limit on the rank before the shuffle, so an item that is everywhere stays cheap.
+        rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("large_size"), "basket"))
+        sat_out = self._in_large.withColumn("rank", rank).where(F.col("rank") < min_baskets).select("basket", "item")
+        sat_out = materialize(sat_out, "largest-baskets")
         frequent_items = self._items.where(F.col("baskets") >= min_baskets).drop("baskets")
-        members = balanced_join(self._members, frequent_items, "item")
-        members = members.where((F.col("bit") == 0) | (F.bit_count("mask") >= min_baskets))
+        members = balanced_join(self._members, sat_out, ["basket", "item"], "left_anti")
+        members = balanced_join(members, frequent_items, "item")
 
-        found, prefix = [], []
+        found, prefix, passes = [], [], Passes("set-baskets")
         for size in range(2, max_size + 1):
-            candidates = _extend(members, prefix)
+            extended = _extend(members, prefix)
             prefix = [*prefix, f"item_{size - 1}"]
-            frequent = (
-                candidates.groupBy(*prefix, "item", "mask")
-                .agg((F.count_if(F.col("bit") == 0) + F.bit_count("mask")).alias("baskets"))
-                .where(F.col("baskets") >= min_baskets)
-            )
+            frequent = self._count(extended, [*prefix, "item"], sat_out, min_baskets)
             if size < max_size:
                 frequent = materialize(frequent, "frequent-sets")
-                members = balanced_join(candidates, frequent, [*prefix, "item"], "left_semi")
-                members = materialize(members, "set-baskets")
+                members = passes.write(balanced_join(extended, frequent, [*prefix, "item"], "left_semi"))
             found.append(frequent.select(F.array(*prefix, "item").alias("items"), "baskets"))
         return reduce(DataFrame.unionByName, found)
 
+    def _count(self, extended: DataFrame, items: Sequence[str], sat_out: DataFrame, min_baskets: int) -> DataFrame:
+        """The frequent ones of the sets that baskets have yielded, counting also the baskets that an item sat out."""
+        yielded = extended.groupBy(*items, "large_baskets").count()
+        yielded, combinations = materialize_measuring(yielded, "candidate-sets", sum_or_zero("count"))
+        self.combinations += combinations
+        hopeful = yielded.where(F.col("count") + F.col("large_baskets") >= min_baskets)
+
+        sets = hopeful.where("large_baskets > 0").select(F.array(*items).alias("items"))
+        probes = balanced_join(sets.withColumn("item", F.explode("items")), sat_out, "item").drop("item").distinct()
+        held = balanced_join(probes.withColumn("item", F.explode("items")), self._in_large, ["basket", "item"])
+        whole = held.groupBy("items", "basket").count().where(F.col("count") == len(items))
+        probed = whole.select(*(F.col("items")[place] for place in range(len(items))), F.lit(1))
+        counted = hopeful.select(*items, "count").union(probed).groupBy(*items).agg(F.sum("count").alias("baskets"))
+        return counted.where(F.col("baskets") >= min_baskets)
+
 
 def _extend(members: DataFrame, prefix: Sequence[str]) -> DataFrame:
     """In each basket, combine two frequent sets that differ only in their last `item` into one that is longer."""
@@ -78,8 +89,8 @@ def _extend(members: DataFrame, prefix: Sequence[str]) -> DataFrame:
         members.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
         .withColumn("partner", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("basket", "blocks", "bit", *prefix, "low", "high")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "mask", "block"))).alias("cell"))
+        .groupBy("basket", "blocks", *prefix, "low", "high")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "large_baskets", "block"))).alias("cell"))
     )
     return (
         cells.selectExpr("*", "posexplode(cell) AS (position, first)")
@@ -88,10 +99,9 @@ def _extend(members: DataFrame, prefix: Sequence[str]) -> DataFrame:
         .selectExpr(
             "basket",
             "blocks",
-            "bit",
             *prefix,
             f"first.item AS item_{len(prefix) + 1}",
             "second.item AS item",
-            "first.mask & second.mask AS mask",
+            "least(first.large_baskets, second.large_baskets) AS large_baskets",
         )
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 from itertools import islice
+from random import Random
 
 import numpy
 import pandas
@@ -12,11 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import queries_of
-from tallyhouse.learning import buyers, clusters, queries
+from tallyhouse.learning import buyers, clusters, queries, recommendations
 from tallyhouse.learning.evaluation import quality_table
 from tallyhouse.schemas import FEEDS
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.specs import spec_sql
+from tests.shop_rows import TODAY, order
 from tests.support import assert_matches_spec, assert_rows_equal, frame, rows_of, run_sql, write_inputs
 
 QUARTER_AGO, NEW_YEAR, FOUR_WEEKS_AGO = date(2025, 4, 2), date(2025, 1, 1), date(2025, 6, 3)
@@ -76,6 +79,21 @@ def test_clusters_are_tight_and_take_in_new_customers(spark, warehouse, sample_s
     assert clusters.assign_clusters(warehouse, twins).where("cluster <> expected").isEmpty()
 
 
+def test_a_buyer_is_measured_by_earlier_orders_and_their_positive_amounts(spark, tmp_path):
+    refund = order(2, order_date=date(2025, 6, 30), total_amount=Decimal(-40))
+    orders = [order(1), order(1), refund, order(3, order_date=TODAY), order(4, customer_id=2, total_amount=None)]
+    measured = queries.customer_clusters(spark, write_inputs(tmp_path, shop_orders=orders))
+    assert rows_of(measured, "customer_id", *clusters.MEASURES) == [(1, 1, 3, 200.0), (2, 30, 1, 0.0)]
+
+
+def test_tastes_are_trained_until_one_more_pass_gains_nothing(spark, warehouse):
+    random = Random(2)
+    owned = [(buyer, buyer % 2 * 20 + product) for buyer in range(80) for product in random.sample(range(25), 4)]
+    owned = frame(spark, "customer_id bigint, product_id bigint", owned)
+    *gains, last_gain = numpy.diff(recommendations.train_tastes(warehouse, owned, tastes=2, tolerance=0.002))
+    assert len(gains) >= 3 and min(gains) > 0.002 >= abs(last_gain)
+
+
 def test_buyers_who_are_all_alike_share_one_cluster(spark, warehouse):
     alike = frame(spark, "recency_days int, frequency bigint, monetary double", [(3, 1, 0.1)] * 7)
     clusters.train_clusters(warehouse, alike)

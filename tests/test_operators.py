@@ -182,6 +182,17 @@ def test_a_huge_basket_counts_without_being_spelled_out_in_pairs(spark):
     assert rows_of(Baskets(huge.union(small)).frequent_sets(min_baskets=3, max_size=2)) == [([7, 8], 3)]
 
 
+def test_hundreds_of_large_baskets_are_counted_exactly_from_a_fraction_of_their_pairs(spark):
+    random = Random(5)
+    baskets = [{0, 1 + number % 2, *random.sample(range(3, 20_000), 80)} for number in range(300)]
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = Baskets(frame(spark, "basket bigint, item bigint", rows))
+    pairs = {tuple(items): count for items, count in rows_of(found.frequent_sets(min_baskets=4, max_size=2))}
+    assert pairs == {pair: count for pair, count in counts.items() if count >= 4}
+    assert found.combinations < 0.01 * counts.total()
+
+
 def test_an_upsert_shuffles_no_stored_values_even_if_the_records_are_too_large_to_broadcast(spark):
     stored = materialize(spark.range(3000).selectExpr("id AS key", "'old' AS value"), "stored")
     records = spark.range(2900, 4000).selectExpr("id AS key", "sha2(string(id), 512) AS value")
