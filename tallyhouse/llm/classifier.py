@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Ragged, distinct
 from tallyhouse.llm.bounded import columns_of, hash_sample, join_narrow
 from tallyhouse.llm.texts import map_texts, ngram_hashes, word_hashes
-from tallyhouse.sources.scratch import materialize, materialize_measuring, scratch_folder
+from tallyhouse.sources.scratch import in_few_files, materialize, materialize_measuring, scratch_folder
 
 # Byte classes whose shares describe a text: capitals, digits, sentence marks and other symbols.
 _BYTE_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?", b"!#$%&*+/<=>@\\^_|~[]{}")
@@ -52,14 +52,14 @@ def fit_classifier(
     """Learn from the documents whose `doc_id` has a boolean `label`, of which at most `max_examples` are drawn.
 
     Spark picks the `max_words` words that go most clearly with a label, and only their presence is collected. Null
-    labels and ids are left out, and an id with both labels is an example of both. Without examples, all log-odds are 0.
+    labels and ids are left out, and an id with both labels is an example of both. Without examples, log-odds are 0.
     """
     chosen = hash_sample(labels.select("doc_id", "label").dropna().distinct(), max_examples, "doc_id")
     with scratch_folder(docs.sparkSession, "classifier") as scratch:
         chosen = materialize(chosen, "labels", scratch)
         labelled = join_narrow(docs.select("doc_id", "text"), chosen, {"doc_id": F.col("doc_id")}, "inner")
         # One text per id keeps the bound even if many rows share an id.
-        examples = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+        examples = in_few_files(labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
         counts = F.struct(F.count_if("label"), F.count("*"))
         examples, (positives, count) = materialize_measuring(examples, "examples", counts, scratch)
         words = pd.Index(_telling_words(examples, positives, count, max_words))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Ragged, eight_bytes, spans, struct_of
 from tallyhouse.llm.bounded import most_frequent, per_worker, unused_name
 from tallyhouse.llm.texts import framed, map_texts, or_empty, portions
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import in_few_files, materialize, scratch_folder
 
 UNDETERMINED = "und"
 
@@ -71,7 +71,7 @@ def learn_languages(docs: DataFrame, order: int = 3, max_entries: int = 2_000_00
         .withColumn("visits", F.when(F.col("sequence") < 512, 1 << 62).otherwise(F.sum("count").over(context)))
     )
     with scratch_folder(docs.sparkSession, "languages") as scratch:
-        kept = most_frequent(materialize(branches, "branches", scratch), "visits", max_entries)
+        kept = most_frequent(materialize(in_few_files(branches), "branches", scratch), "visits", max_entries)
         trees = kept.select("lang", "sequence", "count").toArrow().to_pandas(strings_to_categorical=True)
     by_language = trees.groupby("lang", observed=True)
     return LanguageModel(order, {lang: (tree["sequence"].values, tree["count"].values) for lang, tree in by_language})

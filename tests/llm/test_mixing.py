@@ -6,7 +6,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.llm import mixing, queries
 from tests.llm.corpus import NOTHING_BROADCAST, ODD_TEXTS, documents, with_clashing_columns
