@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import struct
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
@@ -28,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.bounded import hash_sample, per_worker
 from tallyhouse.llm.files import create_file, new_file, one_task_each, open_file, start_folder
-from tallyhouse.llm.pieces import PieceCache, load_tokenizer, read_tokenizer
+from tallyhouse.llm.pieces import PORTION_BYTES, PieceCache, load_tokenizer, read_tokenizer
 from tallyhouse.llm.texts import map_texts, or_empty, portions
 from tallyhouse.operators.ordered import in_order, total
 from tallyhouse.sources.location import Location
@@ -47,8 +48,14 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa
 
 _SHORT_DOCUMENT_BYTES = 8192
 _READ_BYTES = 1 << 22
-# A tokenizer that encodes this the same in pieces as whole is taken to split at word boundaries.
-_PROBE = "It's a Test, isn't it?  Of the 12 345 (naïve) ones:\n\n\tnew york e-mail.\r\n x_y.z 中文 !\n"
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(rf"[\t-\r ]*([{_LATIN_LETTERS}]+)")
+# Byte-level vocabularies spell a visible byte as itself, and the others as the characters from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SPELLING = [256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte for byte in range(256)]
+# A faster way of encoding is used only for a tokenizer for which it gives the same ids on this text.
+_PROBE = f"It's a Test, isn't it?  Of the 12 345 ({_LATIN_LETTERS}) ones:\n\n\tnew york e-mail.\r\n x_y.z 中文 !\n"
 
 
 def write_tokens(
@@ -85,7 +92,7 @@ def write_tokens(
         frames = (
             (doc_id, len(ids), compress(ids))
             for batch in batches
-            for rows in portions(batch["text"])
+            for rows in portions(batch["text"], PORTION_BYTES)
             for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder().encode(batch["text"][rows]))
         )
         part = TaskContext.get().partitionId()
@@ -125,17 +132,20 @@ def read_tokens(spark: SparkSession, folder: Location | str, doc_ids: Sequence[i
 
 
 class _Encoder:
-    """A tokenizer that is asked once for each distinct piece of text, if its kind allows that."""
+    """A tokenizer that is asked once for each distinct piece of text, if its kind allows that.
+
+    If it only lower-cases a plain word and drops the white space before it, such words go straight to its model.
+    """
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer, self._end_id = load_tokenizer(definition), end_id
         self._typecode = "H" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
         self.id_bytes = np.dtype(self._typecode).itemsize
-        self._encode = PieceCache(self._tokenizer, self._encode_pieces, self._typecode)
         specials = (added.content for added in self._tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([_PROBE, *(f"a {special}  b{special}c {special.upper()}" for special in specials)])
-        if not np.array_equal(self._encode(probe).values, self._encode_whole(probe).values):
-            self._encode = self._encode_whole
+        expected = self._encode_whole(probe).values
+        ways = (PieceCache(self._tokenizer, way, self._typecode) for way in (self._encode_words, self._encode_pieces))
+        self._encode = next((way for way in ways if np.array_equal(way(probe).values, expected)), self._encode_whole)
 
     def encode(self, texts: pa.Array) -> Ragged:
         ids = self._encode(texts)
@@ -146,6 +156,18 @@ class _Encoder:
         encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return Ragged.of_lengths(np.fromiter(chain(*encoded), self._typecode), list(map(len, encoded)))
 
+    def _encode_words(self, pieces: list[str]) -> Iterator[list[int]]:
+        words, tokenize = list(map(_PLAIN_WORD.fullmatch, pieces)), self._tokenizer.model.tokenize
+        others = self._encode_pieces([piece for piece, word in zip(pieces, words) if not word])
+        for word in words:
+            if not word:
+                yield next(others)
+                continue
+            spelled = word[1].lower()
+            if not spelled.isascii():
+                spelled = spelled.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            yield [token.id for token in tokenize(spelled)]
+
     def _encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
         for first in range(0, len(pieces), 128):
             some = pieces[first : first + 128]
