@@ -159,9 +159,9 @@ def build_models(
 
     A model that breaks a rule of severity error keeps its previous table and everything downstream is skipped; the
     other models go on. `base_versions` makes the build resumable: what the same batch has already published from
-    the same versions of the base tables is not built again.
+    the same versions of the base tables is not built again. Nor is a model that is handed in with `base_tables`.
     """
-    plan = with_inputs(models)
+    plan = [model for model in with_inputs(models) if model.name not in base_tables]
     recipe = base_versions and fingerprint((context.settings, base_versions, rules))
     build = _Build(warehouse, context, plan, rules, recipe, dict(base_tables))
     with JobPool(warehouse.spark) as pool:

@@ -13,6 +13,7 @@ from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.ingest.changes import draft_landed
 from tallyhouse.models.project import MODELS, RunContext, downstream_of
 from tallyhouse.plans.build import build_models
+from tallyhouse.plans.publishing import open_model
 from tallyhouse.schemas import BIGINT, BOOLEAN, FEEDS, STRING, Feed, schema_of
 from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.table import Draft
@@ -49,7 +50,8 @@ def rebuild_affected(warehouse: Warehouse, landed: Mapping[Feed, DataFrame], con
     for draft in drafts:
         draft.commit()
     affected = downstream_of(feed for feed in FEEDS if feed.name in names)
-    build = build_models(warehouse, warehouse.base_tables(), context, affected)
+    standing = {name: open_model(warehouse, name) for name in MODELS if name not in affected}
+    build = build_models(warehouse, warehouse.base_tables() | standing, context, affected)
     build.raise_errors()
     stored = {name: table.read(versions[name]) for name, table in tables.items()}
 
