@@ -25,8 +25,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote an item of the benchmark."""
-    quotes = decontamination.find_quotes(docs, read_table(spark, sf_dir, "benchmark"))
-    return decontamination.drop_contaminated(docs, quotes)
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ overlapping passages, and a document quotes an item if it holds one of them with
 The search misses nothing. By the q-gram lemma, a passage of m characters that occurs with k edits shares at least
 m + 1 - q(k + 1) q-grams with the text, all on k + 1 neighbouring diagonals (Rasmussen et al., "Efficient q-Gram
 Filters for Finding All Epsilon-Matches over a Given Length", 2006). Only bands that reach this count are aligned.
-The benchmark is broadcast in blocks of bounded size, and documents are searched where they lie.
+The benchmark is broadcast in blocks of bounded size, and documents are searched where they lie, without any shuffle.
 """
 
 from __future__ import annotations
@@ -14,20 +14,18 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, distinct, spans, struct_of
-from tallyhouse.llm.bounded import join_narrow, per_worker
+from tallyhouse.llm.bounded import per_worker, unused_name
 from tallyhouse.llm.texts import map_texts, or_empty
-from tallyhouse.operators.ordered import in_order, total
-from tallyhouse.sources.scratch import materialize, materialize_measuring
+from tallyhouse.sources.scratch import Passes
 
 _QUOTES = "array<struct<item_id: long, edits: long, span_start: long, span_end: long>>"
 _SPACE, _OUTSIDE = 0x20, 0
@@ -62,52 +60,52 @@ class Tolerance:
         return length + 1 - self.q * (self.edits(length) + 1)
 
 
-def find_quotes(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = 1 << 20
+def with_quotes(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    column: str = "quotes",
+    tolerance: Tolerance = Tolerance(),
+    block_chars: int = 1 << 20,
 ) -> DataFrame:
-    """One row for each row of `docs` and each item (`item_id`, `text`) of the `benchmark` that it quotes.
+    """The rows of `docs`, with the items (`item_id`, `text`) of the `benchmark` that each quotes as an array `column`.
 
-    `edits` is the distance of the closest passage. `span_start` and `span_end` count code points from 0 and enclose
-    all quoted passages, give or take the edit budget. `text_hash` tells apart rows that share a `doc_id`. Null and
-    empty texts and items match nothing. Each `block_chars` of the benchmark take one pass over the documents.
+    `edits` is the distance of an item's closest passage. `span_start` and `span_end` count code points from 0 and
+    enclose all of its quoted passages, give or take the edit budget. Every row is judged by its own text, whatever its
+    other columns hold. Null and empty texts and items match nothing, and a repeated item counts once. About each
+    `block_chars` of the benchmark take one pass over the documents.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), or_empty("text").alias("text")).distinct()
-    placed = in_order(items, [], ["item_id", "text"]).fold(earlier={"before": total(F.length("text") + 1)}).rows
-    blocks = placed.withColumn("block", F.floor(F.col("before") / block_chars))
-    blocks, last = materialize_measuring(blocks, "benchmark", F.max("block"))
+    items = benchmark.select(F.col("item_id").cast("long"), or_empty("text").alias("text"))
+    blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // block_chars + 1
 
-    def search(block: int) -> DataFrame:
-        held = blocks.where(F.col("block") == block).select("item_id", "text").toArrow()
-        index = per_worker(docs.sparkSession, lambda table: _PassageIndex(table, tolerance), held)
-        quotes = map_texts("text", lambda texts: index().search(texts), _QUOTES, 1 << 18)
-        found = docs.select(*(value.alias(name) for name, value in _row_key().items()), quotes.alias("quotes"))
-        return materialize(found.select(*_row_key(), F.inline("quotes")), "quotes")
+    def searched(rows: DataFrame, block: int) -> DataFrame:
+        held = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
+        different = held.group_by(held.column_names, use_threads=False).aggregate([])
+        index = per_worker(docs.sparkSession, lambda table: _PassageIndex(table, tolerance), different)
+        found = map_texts("text", lambda texts: index().search(texts), _QUOTES, 1 << 18)
+        return rows.withColumn(column, F.concat(column, found) if block else found)
 
-    return reduce(DataFrame.unionByName, map(search, range((last or 0) + 1)))
+    quoting, passes = searched(docs, 0), Passes("quotes")
+    for block in range(1, blocks):
+        quoting = searched(passes.write(quoting), block)
+    return quoting
 
 
-def flag_contaminated(docs: DataFrame, quotes: DataFrame) -> DataFrame:
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `contaminated`, `n_items` quoted, and the closest quote or nulls.
 
-    Of equally close quotes, that of the smallest `item_id` is shown. Repeated rows get the same answer.
+    Of equally close quotes, that of the smallest `item_id` is shown.
     """
-    closest = F.min(F.struct("edits", "item_id", "span_start", "span_end")).alias("closest")
-    found = quotes.groupBy(*_row_key()).agg(F.count_distinct(F.struct("item_id")).alias("n_items"), closest)
-    return join_narrow(docs, materialize(found, "contaminated"), _row_key(), "left").select(
-        "doc_id",
-        F.isnotnull("n_items").alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        *(f"closest.{name}" for name in ("item_id", "edits", "span_start", "span_end")),
+    closeness = F.transform("quotes", lambda quote: F.struct(quote["edits"], quote.alias("quote")))
+    counted = with_quotes(docs, benchmark, "quotes", tolerance).select(
+        "doc_id", F.size("quotes").cast("long").alias("n_items"), F.array_min(closeness)["quote"].alias("closest")
     )
+    return counted.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "closest.*")
 
 
-def drop_contaminated(docs: DataFrame, quotes: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows of `docs` that quote nothing, with all of their columns."""
-    return join_narrow(docs, quotes.select(*_row_key()).distinct(), _row_key(), "left_anti")
-
-
-def _row_key() -> dict[str, Column]:
-    return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
+    quotes = unused_name()
+    return with_quotes(docs, benchmark, quotes, tolerance).where(F.size(quotes) == 0).drop(quotes)
 
 
 class _PassageIndex:

@@ -59,9 +59,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes the benchmark, and if so which item, where and how closely."""
-    docs = read_table(spark, data_dir, "documents")
-    quotes = decontamination.find_quotes(docs, read_table(spark, data_dir, "benchmark"))
-    return decontamination.flag_contaminated(docs, quotes)
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(docs, benchmark)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

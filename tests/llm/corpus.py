@@ -32,7 +32,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = ("size", "rate", "count", "id", "digest", "score", "text_hash", "row", "trusted", "label", "a.b", "Prefix")
+CLASHING = ("size", "rate", "count", "id", "digest", "score", "quotes", "row", "trusted", "label", "a.b", "Prefix")
 
 
 def prose(random: Random, words: int, syllables: Sequence[str] = ("ka", "lo", "mi", "tur", "sen", "vo", "pi")) -> str:

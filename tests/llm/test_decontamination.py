@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.decontamination import Tolerance, drop_contaminated, find_quotes, flag_contaminated
-from tests.llm.corpus import DOCUMENTS, NOTHING_BROADCAST, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import frame, ordered, rows_of, spark_settings
+from tallyhouse.llm.decontamination import Tolerance, drop_contaminated, flag_contaminated, with_quotes
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import frame, ordered, rows_of
 
 ITEMS = "item_id long, text string"
 ITEM = "Which of the seven émerald rivers runs north past the old mill, and why does it freeze first?"
@@ -38,6 +38,10 @@ def closest_quote(item: str, text: str, tolerance: Tolerance) -> int | None:
     return edits if length >= tolerance.min_chars and edits <= tolerance.edits(length) else None
 
 
+def find_quotes(docs, benchmark, *options):
+    return with_quotes(docs, benchmark, "quotes", *options).selectExpr("doc_id", "inline(quotes)")
+
+
 def garbled(random: Random, text: str, edits: int) -> str:
     for _ in range(edits):
         place = random.randrange(len(text))
@@ -63,15 +67,13 @@ def test_the_filter_finds_exactly_what_aligning_everything_finds(spark, toleranc
     assert {edits for _, _, edits in expected} >= {0, 1, 2, 3, 4, 5} and len(expected) < 140
 
 
-@pytest.mark.parametrize("settings", [{}, NOTHING_BROADCAST])
-def test_every_row_is_judged_by_its_own_whole_text(spark, settings):
+def test_every_row_is_judged_by_its_own_whole_text(spark):
     filler = prose(Random(4), 150_000) + " 😀 "
     shouted = ITEM.upper().replace(" ", "!!\n ")
     rows = [(1, filler + ITEM), (2, shouted), (2, shouted), (2, "clean"), (None, ITEM), (None, None), (3, filler)]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
-    with spark_settings(spark, settings):
-        quotes = find_quotes(docs, frame(spark, ITEMS, [(8, ITEM), (7, ITEM), (7, ITEM)]))
-        flagged, kept = rows_of(flag_contaminated(docs, quotes)), drop_contaminated(docs, quotes).toArrow()
+    benchmark = frame(spark, ITEMS, [(8, ITEM), (7, ITEM), (7, ITEM)])
+    flagged, kept = rows_of(flag_contaminated(docs, benchmark)), drop_contaminated(docs, benchmark).toArrow()
 
     quoting = [(1, len(filler), len(filler + ITEM) - 1), *[(2, 0, len(shouted) - 1)] * 2, (None, 0, len(ITEM) - 1)]
     expected = [(doc_id, True, 2, 7, 0, start, end) for doc_id, start, end in quoting]
