@@ -41,8 +41,10 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def join_narrow(rows: DataFrame, table: DataFrame, on: Mapping[str, Column], how: str) -> DataFrame:
-    """Join wide `rows` to a narrow `table` that is cheap to count. Nulls match each other.
+def join_narrow(
+    rows: DataFrame, table: DataFrame, on: Mapping[str, Column], how: str, table_rows: int | None = None
+) -> DataFrame:
+    """Join wide `rows` to a narrow `table`, which is counted unless its `table_rows` are known. Nulls match.
 
     `on` gives, for each key column of the table, its value in a row. The table's other columns are added to the
     rows, replacing any of the same name. A table that is too large to broadcast is shuffled, with hot keys split.
@@ -51,7 +53,7 @@ def join_narrow(rows: DataFrame, table: DataFrame, on: Mapping[str, Column], how
     added = [name for name in table.columns if name not in on]
     keyed = rows.withColumns({keys[key]: value for key, value in on.items()}).drop(*added)
     table = table.withColumnsRenamed(keys)
-    if table.count() <= MAX_BROADCAST_ROWS.of(rows.sparkSession):
+    if (table.count() if table_rows is None else table_rows) <= MAX_BROADCAST_ROWS.of(rows.sparkSession):
         table = F.broadcast(table)
     return balanced_join(keyed, table, list(keys.values()), how, nulls_match=True).drop(*keys.values())
 

@@ -1,11 +1,11 @@
 """The exact Jaccard join of documents over word shingles, and the groups of near copies that it links.
 
-1. Each text is sketched: the size of its shingle set, a hashed bitmap, and a prefix of its rarest shingles. Equal
-   sets are linked at once, and only one of them goes on.
+1. Each text is sketched: the size of its shingle set, and a prefix of its rarest shingles. Equal sets are linked at
+   once, and only one of them goes on.
 2. Similar sets have a prefix shingle in common and lie in neighbouring size bands. So sets meet only in *tiles* of
    one shingle and one pair of bands (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-3. Within a tile, bit counts bound each overlap from above (Sandes et al., "Bitmap Filter", 2017). A large tile is
-   cut into cells of bounded size, which go to different tasks.
+3. The sets in tiles get a hashed bitmap, whose bit counts bound each overlap from above (Sandes et al., "Bitmap
+   Filter", 2017). A large tile is cut into cells of bounded size, which go to different tasks.
 4. For the pairs that remain, the sorted shingle arrays are intersected. Shingles are compared by 64-bit hashes.
 
 Shingles ignore the case of A-Z. A text with fewer words than a shingle is one shingle. A null, empty or blank text
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -32,14 +33,16 @@ from tallyhouse.operators.graphs import component_roots
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.settings import Setting
 from tallyhouse.sources.location import FreshFolder
-from tallyhouse.sources.scratch import materialize, materialize_measuring, scratch_folder
+from tallyhouse.sources.scratch import in_few_files, materialize, materialize_measuring, scratch_folder
 
 # A tile is cut into cells of about this many rows on each side.
 CELL_ROWS = Setting("spark.tallyhouse.jaccardCellRows", 256)
 # At most so many common shingles are broadcast, to be kept out of the prefixes where that is possible.
 COMMON_SHINGLES = Setting("spark.tallyhouse.commonShingles", 1 << 20)
+# The partners that a set tries in its first pass. Each further pass allows sixteen times as many.
+FIRST_QUOTA = Setting("spark.tallyhouse.jaccardFirstQuota", 16)
 
-_FIRST_QUOTA, _QUOTA_GROWTH = 16, 16
+_QUOTA_GROWTH = 16
 
 
 def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -72,7 +75,7 @@ def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """
     by_id = {"doc_id": F.col("doc_id")}
     ids = groups.dropna().groupBy("doc_id", "component_id").count().where("doc_id <> component_id OR count > 1")
-    ids = materialize(ids, "surplus")
+    ids = materialize(in_few_files(ids), "surplus")
     single = join_narrow(docs, ids.select("doc_id"), by_id, "left_anti")
     tied = ids.where("doc_id = component_id").select("doc_id")
     if tied.isEmpty():
@@ -83,6 +86,14 @@ def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return single.union(ranked.where(F.col(place) == 1).drop(place))
 
 
+@dataclass(frozen=True)
+class _Narrow:
+    """A scratch table of ids and numbers, whose rows were counted as they were written."""
+
+    rows: DataFrame
+    count: int
+
+
 class _Join:
     """The scratch tables of one join. Links and candidates are pairs of ids `a` and `b`."""
 
@@ -91,19 +102,25 @@ class _Join:
         texts = docs.select(F.col("doc_id").cast("long").alias("id"), or_empty("text").alias("text"))
         common = per_worker(self._spark, pd.Index, self._common_shingles(texts))
         sketch = map_texts("text", lambda some: shingles.sketch(some, similarity, common()), shingles.SKETCH)
-        self.sketches = self._keep(texts.select("id", sketch.alias("sketch")).select("id", "sketch.*"), "sketches")
+        sketches = texts.select("id", sketch.alias("sketch")).select("id", "sketch.*")
+        self.sketches = materialize(sketches, "sketches", scratch)
 
         linkable = self.sketches.where("id IS NOT NULL AND size > 0")
         firsts = linkable.groupBy("digest").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
-        copies = balanced_join(linkable, firsts, "digest").where("id > b").select("id", "digest", "b")
-        copies = self._keep(copies, "copies")
-        self._copy_links = copies.select(F.col("id").alias("a"), "b", F.lit(1.0).alias("jaccard"))
-        self._sets = join_narrow(linkable, copies.drop("b"), _same("id", "digest"), "left_anti")
-
-        self._shared = self._keep(self._shared_prefixes(), "prefixes")
-        involved = self._keep(self._shared.select("id").distinct(), "involved")
-        self._texts = self._keep(join_narrow(texts, involved, _same("id"), "left_semi"), "texts")
-        self._bitmaps = join_narrow(linkable.select("id", "size", "bitmap"), involved, _same("id"), "left_semi")
+        copies = self._keep(balanced_join(linkable, firsts, "digest").where("id > b").select("id", "digest", "b"))
+        self._copy_links = copies.rows.select(F.col("id").alias("a"), "b", F.lit(1.0).alias("jaccard"))
+        sets = join_narrow(linkable, copies.rows.drop("b"), _same("id", "digest"), "left_anti", copies.count)
+
+        shared = self._keep(_shared_prefixes(sets)).rows
+        is_hopeful = similarity.may_have_partner(F.col("count"), F.col("size"))
+        involved = self._keep(shared.groupBy("id", "size").count().where(is_hopeful).select("id"))
+        # The first shingle that two similar sets share never lies in the margin of a prefix.
+        leading = shared.where(100 * F.col("rest") >= similarity.percent * F.col("size"))
+        self._shared = join_narrow(leading, involved.rows, _same("id"), "left_semi", involved.count)
+        texts = join_narrow(texts, involved.rows, _same("id"), "left_semi", involved.count)
+        signature = map_texts("text", lambda some: shingles.signatures(some, similarity.words), shingles.SIGNATURE)
+        signed = texts.withColumn("signature", signature).select("id", "text", "signature.*").where("size > 0")
+        self._signed = materialize(signed, "signed-texts", scratch)
 
     def all_links(self) -> DataFrame:
         members = self._tiles().withColumn("component", F.col("id"))
@@ -111,7 +128,7 @@ class _Join:
         members = balanced_join(members, counts.where("partners > 1"), "tile")
         both_sides = members.withColumn("seeking", F.explode(F.lit([True, False])))
         candidates = self._screen(both_sides).where("a > b").select("a", "b").distinct()
-        return self._copy_links.unionByName(self._verify(self._keep(candidates, "candidates")))
+        return self._copy_links.unionByName(self._verify(self._keep(candidates)))
 
     def groups(self) -> DataFrame:
         """Each linked `node` with the `root` of its group.
@@ -121,27 +138,26 @@ class _Join:
         It tries a quota of the most promising. While any set has used up its quota, the rest follow in a further
         pass with a larger one.
         """
-        tiles = self._tiles()
-        first_links = self._verify(self._keep(self._screen(self._around_pivots(tiles)), "candidates"))
-        roots = component_roots(self._copy_links.unionByName(first_links))
-        quota = _FIRST_QUOTA
-        while True:
-            tiles = self._keep(self._mixed(_with_component(tiles.select("tile", "id", "size", "rest"), roots)), "tiles")
+        tiles, quota = self._tiles(), FIRST_QUOTA.of(self._spark)
+        roots = component_roots(self._copy_links.unionByName(self._verify(self._keep(self._with_pivots(tiles)))))
+        # A tile that had only two sets from the start was settled by its pivot.
+        min_sets = 3
+        while (mixed := self._keep(self._mixed(_with_component(tiles, roots), min_sets))).count:
             roles = F.when(F.col("component") == F.col("largest"), F.lit([False])).otherwise(F.lit([True, False]))
-            pairs = self._screen(tiles.withColumn("seeking", F.explode(roles)), quota)
+            pairs = self._screen(mixed.rows.withColumn("seeking", F.explode(roles)), quota)
             place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("bound"), "b"))
             best = pairs.groupBy("a", "b").agg(F.max("bound").alias("bound")).withColumn("place", place)
-            best = best.where(F.col("place") <= quota)
-            candidates, most = materialize_measuring(best, "candidates", F.max("place"), self._scratch)
-            if most:
-                links, found = materialize_measuring(self._verify(candidates), "links", F.count("*"), self._scratch)
-                roots = component_roots(links.select("a", "b").union(roots)) if found else roots
+            best, figures = in_few_files(best.where(F.col("place") <= quota)), F.struct(F.count("*"), F.max("place"))
+            best, (count, most) = materialize_measuring(best, "candidates", figures, self._scratch)
+            if count and (links := self._keep(self._verify(_Narrow(best, count)))).count:
+                roots = component_roots(links.rows.select("a", "b").union(roots))
             if most != quota:
-                return roots
-            quota *= _QUOTA_GROWTH
+                break
+            tiles, quota, min_sets = mixed.rows.select(tiles.columns), quota * _QUOTA_GROWTH, 2
+        return roots
 
-    def _keep(self, rows: DataFrame, purpose: str) -> DataFrame:
-        return materialize(rows, purpose, self._scratch)
+    def _keep(self, rows: DataFrame) -> _Narrow:
+        return _Narrow(*materialize_measuring(in_few_files(rows), "ids", F.count("*"), self._scratch))
 
     def _common_shingles(self, texts: DataFrame) -> np.ndarray:
         """Shingles that recur within batches of texts, the most frequent last. Any list gives the same links."""
@@ -155,43 +171,28 @@ class _Join:
                 yield pa.record_batch(list(np.unique(repeats, return_counts=True)), ["shingle", "count"])
 
         counted = texts.select("text").mapInArrow(recurring, "shingle long, count long")
-        counted = self._keep(counted.groupBy("shingle").agg(F.sum("count").alias("count")), "common")
-        common, counts = columns_of(most_frequent(counted, "count", COMMON_SHINGLES.of(self._spark)))
+        counted = self._keep(counted.groupBy("shingle").agg(F.sum("count").alias("count")))
+        limit = COMMON_SHINGLES.of(self._spark)
+        listed = counted.rows if counted.count <= limit else most_frequent(counted.rows, "count", limit)
+        common, counts = columns_of(listed)
         return common[np.lexsort((common, counts))]
 
-    def _shared_prefixes(self) -> DataFrame:
-        """The prefix shingles that another prefix may hold too, each with the `rest` of its set from there on."""
-        entries = self._sets.select("id", "size", "n_rare", F.posexplode("prefix").alias("place", "shingle"))
-        # No rare shingle is a hot key, since those are the common ones.
-        holders = F.count("*").over(Window.partitionBy("shingle"))
-        rare = entries.where("place < n_rare").withColumn("holders", holders).where("holders > 1").drop("holders")
-        shared = rare.unionByName(entries.where("place >= n_rare"))
-        return shared.selectExpr("shingle", "id", "size", "size - place AS rest")
-
     def _tiles(self) -> DataFrame:
         """Bands are a little wider than the sizes of similar sets can differ, and each set enters two tiles."""
         band = F.floor(F.log("size") / math.log(101 / self._similarity.percent))
         tile = F.explode(F.array(F.xxhash64("shingle", band), F.xxhash64("shingle", band + 1)))
         return self._shared.select(tile.alias("tile"), "id", "size", "rest")
 
-    def _around_pivots(self, tiles: DataFrame) -> DataFrame:
-        """New tiles, each of one pivot as the only partner, and of the sets that met it in any of the `tiles`.
-
-        A tile's pivot is the set with the fewest shingles that are rarer than the tile's own.
-        """
+    def _with_pivots(self, tiles: DataFrame) -> DataFrame:
+        """Each set with the pivots of its tiles: the sets that have the fewest shingles rarer than the tile's own."""
         pivot = F.min(F.struct(F.col("size") - F.col("rest"), "id", "size", "rest")).alias("pivot")
         pivots = tiles.groupBy("tile").agg(pivot, F.count("*").alias("members")).where("members > 1")
         is_open = self._similarity.is_reached(F.least("rest", "pivot.rest"), F.col("size"), F.col("pivot.size"))
         met = balanced_join(tiles, pivots, "tile").where(is_open & (F.col("id") != F.col("pivot.id")))
-        met = self._keep(met.selectExpr("pivot.id AS tile", "pivot.size AS pivot_size", "id", "size").distinct(), "met")
-        counts = met.groupBy("tile", "pivot_size").agg(F.count("*").alias("seekers"))
-        seekers = balanced_join(met, counts, ["tile", "pivot_size"]).withColumn("seeking", F.lit(True))
-        partners = counts.selectExpr("*", "tile AS id", "pivot_size AS size", "false AS seeking")
-        both = seekers.unionByName(partners).withColumn("tile", F.xxhash64("tile", "pivot_size"))
-        return both.selectExpr("*", "1 AS partners", "id AS component", "size AS rest")
-
-    def _mixed(self, members: DataFrame) -> DataFrame:
-        """The members of the tiles that hold several groups. A tile of two was settled around its pivot."""
+        return met.selectExpr("id AS a", "pivot.id AS b").distinct()
+
+    def _mixed(self, members: DataFrame, min_sets: int) -> DataFrame:
+        """The members of the tiles that hold several groups, as far as they could still have a link there."""
         groups = members.groupBy("tile", "component").agg(F.count("*").alias("count"), F.min("size").alias("least"))
         tiles = groups.groupBy("tile").agg(
             F.max_by("component", F.struct("count", "component")).alias("largest"),
@@ -199,7 +200,7 @@ class _Join:
             F.sum("count").alias("partners"),
             F.min("least").alias("least"),
         )
-        mixed = balanced_join(members, tiles.where("seekers > 0 AND partners > 2"), "tile")
+        mixed = balanced_join(members, tiles.where(f"seekers > 0 AND partners >= {min_sets}"), "tile")
         return mixed.where(self._similarity.is_reached(F.col("rest"), F.col("size"), F.col("least"))).drop("least")
 
     def _screen(self, members: DataFrame, quota: int | None = None) -> DataFrame:
@@ -218,7 +219,7 @@ class _Join:
             return (pairs for batch in batches for pairs in shingles.screen(batch["rows"], similarity, quota))
 
         cells = (
-            balanced_join(members, self._bitmaps, ["id", "size"])
+            balanced_join(members, self._signed.drop("text"), ["id", "size"])
             .withColumn("seeker_block", blocks("seekers", F.col("seeking")))
             .withColumn("partner_block", blocks("partners", ~F.col("seeking")))
             .groupBy("tile", "seeker_block", "partner_block")
@@ -226,22 +227,34 @@ class _Join:
         )
         return cells.select("rows").mapInArrow(screen_cells, "a long, b long, bound double")
 
-    def _verify(self, candidates: DataFrame) -> DataFrame:
+    def _verify(self, candidates: _Narrow) -> DataFrame:
         """The candidates that are links, with their `jaccard` similarity."""
-        similarity = self._similarity
+        similarity, count = self._similarity, candidates.count
 
-        @F.arrow_udf("shared long, size long, other_size long")
-        def intersect(texts: pa.Array, others: pa.Array) -> pa.Array:
-            return shingles.overlaps(texts, others, similarity.words)
+        @F.arrow_udf("long")
+        def intersect(ones: pa.Array, others: pa.Array) -> pa.Array:
+            return shingles.overlaps(ones, others, similarity)
 
+        signed = self._signed.select("id", F.struct("text", "size", "bitmap").alias("set"))
+        seekers = join_narrow(signed, candidates.rows.selectExpr("a AS id", "b"), _same("id"), "inner", count)
+        partners = join_narrow(signed, candidates.rows.selectExpr("b AS id"), _same("id"), "left_semi", count)
         # The side that may be hot is joined last, when the rows are as wide as the work that they bring.
-        seekers = join_narrow(self._texts, candidates.selectExpr("a AS id", "a", "b"), _same("id"), "inner").drop("id")
-        partners = join_narrow(self._texts, candidates.selectExpr("b AS id"), _same("id"), "left_semi")
         pairs = balanced_join(seekers, partners.toDF("b", "other"), "b")
-        sizes = pairs.select("a", "b", intersect.asNondeterministic()("text", "other").alias("sizes"))
-        shared, size, other_size = (F.col(f"sizes.{name}") for name in ("shared", "size", "other_size"))
-        links = sizes.where((shared > 0) & similarity.is_reached(shared, size, other_size))
-        return links.select("a", "b", (shared / (size + other_size - shared)).alias("jaccard"))
+        return (
+            pairs.withColumn("shared", intersect.asNondeterministic()("set", "other"))
+            .where(similarity.is_reached(F.col("shared"), F.col("set.size"), F.col("other.size")))
+            .selectExpr("id AS a", "b", "shared / (set.size + other.size - shared) AS jaccard")
+        )
+
+
+def _shared_prefixes(sets: DataFrame) -> DataFrame:
+    """The prefix shingles that another prefix may hold too, each with the `rest` of its set from there on."""
+    entries = sets.select("id", "size", "n_rare", F.posexplode("prefix").alias("place", "shingle"))
+    # No rare shingle is a hot key, since those are the common ones.
+    holders = F.count("*").over(Window.partitionBy("shingle"))
+    rare = entries.where("place < n_rare").withColumn("holders", holders).where("holders > 1").drop("holders")
+    shared = rare.unionByName(entries.where("place >= n_rare"))
+    return shared.selectExpr("shingle", "id", "size", "size - place AS rest")
 
 
 def _same(*names: str) -> dict[str, Column]:

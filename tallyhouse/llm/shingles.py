@@ -15,9 +15,12 @@ import xxhash
 from tallyhouse.llm.arrays import Ragged, distinct, struct_of
 from tallyhouse.llm.texts import ngram_hashes, portions, word_hashes
 
-SKETCH = "size long, digest binary, bitmap binary, prefix array<long>, n_rare long"
+SKETCH = "size long, digest binary, prefix array<long>, n_rare long"
+SIGNATURE = "size long, bitmap binary"
 
 _MIN_BITMAP_BITS, _MAX_BITMAP_BITS = 64, 1 << 14
+# A prefix is lengthened by one in so many of the shingles that a similar set must share.
+_MARGIN_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,15 @@ class Similarity:
         return (100 + self.percent) * shared >= self.percent * (size + other_size)
 
     def prefix_length(self, size: int) -> int:
-        """So many of a set's shingles cannot all be missing from a similar set."""
-        return size * (100 - self.percent) // 100 + 1
+        """More of a set's shingles than a similar set can lack, by a margin that grows with the size."""
+        return size * (100 - self.percent) // 100 + 1 + size * self.percent // (100 * _MARGIN_PARTS)
+
+    def may_have_partner(self, shared_in_prefix, size):
+        """Whether enough of a set's prefix is in other prefixes. Similar sets share more than the smaller margin.
+
+        This rules out most texts that have just a passage in common with others. Takes numbers or columns.
+        """
+        return 100 * 100 * _MARGIN_PARTS * shared_in_prefix > size * self.percent * self.percent
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -65,12 +75,17 @@ def sketch(texts: pa.Array, similarity: Similarity, common: pd.Index) -> pa.Stru
     return struct_of(
         size=sizes,
         digest=pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets]),
-        bitmap=pa.array([bitmap(shingles) for shingles in sets]),
         prefix=Ragged.of_lengths(np.concatenate(prefixes), list(map(len, prefixes))).to_lists(),
         n_rare=np.array(n_rare),
     )
 
 
+def signatures(texts: pa.Array, width: int) -> pa.StructArray:
+    """The `SIGNATURE` of each text."""
+    sets = list(shingle_sets(texts, width))
+    return struct_of(size=np.array(list(map(len, sets))), bitmap=pa.array(list(map(bitmap, sets))))
+
+
 def bitmap(shingles: np.ndarray) -> bytes:
     """A signature in which each shingle flips one bit. Its width is a power of two, a few bits per shingle."""
     width = min(max(2 << len(shingles).bit_length(), _MIN_BITMAP_BITS), _MAX_BITMAP_BITS)
@@ -133,13 +148,23 @@ def _differing_bits(bitmaps: Ragged, left: np.ndarray, right: np.ndarray) -> np.
     return np.concatenate([np.bitwise_count(words).sum(axis=1, dtype=np.int64) for words in differences])
 
 
-def overlaps(texts: pa.Array, others: pa.Array, width: int) -> pa.StructArray:
-    """For each pair of texts, the `shared` shingles and the sizes of both sets, by intersecting the sorted arrays."""
-    counts = [
-        (np.count_nonzero(theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours), len(ours), len(theirs))
-        if len(theirs)
-        else (0, len(ours), 0)
-        for ours, theirs in zip(shingle_sets(texts, width), shingle_sets(others, width))
-    ]
-    shared, size, other_size = np.array(counts, np.int64).reshape(-1, 3).T
-    return struct_of(shared=shared, size=size, other_size=other_size)
+def overlaps(ones: pa.StructArray, others: pa.StructArray, similarity: Similarity) -> pa.Array:
+    """For pairs of a `text` with its `SIGNATURE`, the shingles that they share, or 0 if the bitmaps rule out a link."""
+    count = len(ones)
+    bitmaps = Ragged.of_bytes(pa.concat_arrays([side.field("bitmap") for side in (ones, others)]), np.uint64)
+    widths, differing = bitmaps.lengths.reshape(2, count).min(axis=0), np.zeros(count, np.int64)
+    for width in distinct(widths):
+        pairs = np.flatnonzero(widths == width)
+        alike, places = bitmaps.take(np.concatenate([pairs, pairs + count])), np.arange(len(pairs))
+        differing[pairs] = _differing_bits(alike, places, places + len(pairs))
+
+    sizes = [side.field("size").to_numpy() for side in (ones, others)]
+    possible = np.flatnonzero(similarity.is_reached((sum(sizes) - differing) // 2, *sizes))
+    sets = (shingle_sets(side.field("text").take(possible), similarity.words) for side in (ones, others))
+    shared = np.zeros(count, np.int64)
+    shared[possible] = list(map(_intersection_size, *sets))
+    return pa.array(shared)
+
+
+def _intersection_size(ours: np.ndarray, theirs: np.ndarray) -> int:
+    return np.count_nonzero(theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours)

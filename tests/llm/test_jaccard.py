@@ -52,7 +52,7 @@ def texts() -> list[str | None]:
     return made
 
 
-@pytest.mark.parametrize("settings", [SMALL_CELLS, {jaccard.COMMON_SHINGLES.key: 0}])
+@pytest.mark.parametrize("settings", [SMALL_CELLS, {jaccard.COMMON_SHINGLES.key: 0, jaccard.FIRST_QUOTA.key: 1}])
 def test_the_groups_are_those_of_comparing_all_pairs(spark, texts, settings):
     docs = documents(spark, texts)
     with spark_settings(spark, settings):
