@@ -75,16 +75,16 @@ def earlier_shop(messy_shop, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def resumed(spark, earlier_shop, messy_shop, tmp_path_factory):
-    """Each query's result after a run on the earlier shop and one on the whole, several at a time."""
+def resumed(request, spark, earlier_shop, messy_shop, tmp_path_factory):
+    """Each selected query's result after a run on the earlier shop and one on the whole, several at a time."""
 
     def run_twice(query, output_dir):
         query(spark, earlier_shop, output_dir)
         return query(spark, messy_shop, output_dir).toArrow()
 
+    names = [test.callspec.params["name"] for test in request.session.items if "resumed" in test.fixturenames]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        streams = queries_of("streaming").items()
-        return {name: pool.submit(run_twice, query, tmp_path_factory.mktemp(name)) for name, query in streams}
+        yield {name: pool.submit(run_twice, getattr(queries, name), tmp_path_factory.mktemp(name)) for name in names}
 
 
 @pytest.mark.parametrize("name", queries_of("streaming"))
