@@ -31,6 +31,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
         held = shared.value
         if "built" not in held:
             held["built"] = build(*held["arguments"])
+            del held["arguments"]
         return held["built"]
 
     return built

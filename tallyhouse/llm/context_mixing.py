@@ -17,11 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm.arrays import GOLDEN, Ragged, eight_bytes, spans, struct_of
+from tallyhouse.llm.arrays import GOLDEN, Ragged, eight_bytes, struct_of
 from tallyhouse.llm.bounded import count_cells, per_worker
-from tallyhouse.llm.texts import framed, map_texts, or_empty, portions
+from tallyhouse.llm.texts import TextMeasure, framed, or_empty, portions
 
 # The mixer and the map are updated after this many bytes, from the errors that they made on them.
 UPDATE_BYTES = 256
@@ -59,9 +59,11 @@ def learn_contexts(docs: DataFrame, orders: Sequence[int] = (2, 4, 6), slot_bits
     size = 16 << slot_bits
 
     def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for rows in portions(batch["text"], 1 << 17):
+        for rows in portions(batch["text"], 1 << 16):
             data = _spelled(batch["text"][rows])
-            windows = eight_bytes(data.values)[spans(data.starts, data.lengths - _HISTORY)]
+            is_whole = np.ones(len(data.values), bool)
+            is_whole[data.offsets[1:, None] - np.arange(1, _HISTORY + 1)] = False
+            windows = eight_bytes(data.values).copy()[is_whole]
             for number, cells in enumerate(_cells(windows, orders, slot_bits)):
                 yield cells.reshape(-1) + np.int64(number * size)
 
@@ -70,12 +72,13 @@ def learn_contexts(docs: DataFrame, orders: Sequence[int] = (2, 4, 6), slot_bits
     return ContextModel(tuple(orders), logits.view(np.uint32).reshape(len(orders), size))
 
 
-def score_texts(spark: SparkSession, model: ContextModel, text: Column | str = "text") -> Column:
-    """A struct of the text's log10 probability `score`, and its `bits_per_byte` with the end mark as one byte.
+def text_scores(spark: SparkSession, model: ContextModel) -> TextMeasure:
+    """A text's log10 probability `score`, and its `bits_per_byte` with the end mark as one byte.
 
     A null, empty or blank text is the end mark alone. Working memory does not grow with a text beyond its bytes.
     """
-    shared = per_worker(spark, ContextModel, model.orders, model.logits)
+    # Numpy puts an array of its own on huge pages, where scattered reads are faster than in the broadcast's buffer.
+    shared = per_worker(spark, lambda orders, logits: ContextModel(orders, logits.copy()), model.orders, model.logits)
 
     def score(texts: pa.Array) -> pa.StructArray:
         data = _spelled(texts)
@@ -85,7 +88,7 @@ def score_texts(spark: SparkSession, model: ContextModel, text: Column | str = "
             bits[rows] = code_lengths(shared(), windows, data.starts[rows], lengths[rows])
         return struct_of(score=-bits * math.log10(2), bits_per_byte=bits / lengths)
 
-    return map_texts(text, score, "score double, bits_per_byte double", 1 << 23)
+    return TextMeasure(score, "score double, bits_per_byte double", 1 << 23)
 
 
 def _spelled(texts: pa.Array) -> Ragged:
@@ -164,11 +167,17 @@ class _Mixer:
         mixed = (weights / LOGIT_STEPS) @ inputs.transpose(1, 2, 0, 3)
         for ramp, knot in zip(ramps, MAP_KNOTS):
             mixed.reshape(texts, -1).clip(-knot, knot, out=ramp)
-        odds_against = np.exp((-slopes @ ramps.transpose(1, 0, 2)).clip(-MAP_KNOTS[-1], MAP_KNOTS[-1]))
-        chances = 1 / (1 + odds_against)
+        chances = _logistic_of_negated(-slopes @ ramps.transpose(1, 0, 2))
 
-        errors = 1 - chances
+        errors = np.subtract(1, chances, out=mixed.reshape(chances.shape))
         slopes += (MAP_RATE * (errors @ ramps.transpose(1, 2, 0))).clip(-MAX_STEP, MAX_STEP)
         pull = errors.reshape(mixed.shape) @ inputs.transpose(1, 2, 3, 0)
         weights += (MIXER_RATE / LOGIT_STEPS * pull).clip(-MAX_STEP, MAX_STEP)
         return chances.reshape(texts, 8, UPDATE_BYTES)
+
+
+def _logistic_of_negated(values: np.ndarray) -> np.ndarray:
+    """Turn negated log-odds into probabilities in place, which keeps a block within the processor's cache."""
+    np.exp(values.clip(-MAP_KNOTS[-1], MAP_KNOTS[-1], out=values), out=values)
+    values += 1
+    return np.reciprocal(values, out=values)

@@ -103,8 +103,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by word frequencies, learning from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(7), "text")
     training = docs.where("NOT held_out")
-    mixed = context_mixing.score_texts(spark, context_mixing.learn_contexts(training))
-    return score_unigrams(docs.withColumn("mixed", mixed), training).select("*", "mixed.*").drop("mixed")
+    mixed = context_mixing.text_scores(spark, context_mixing.learn_contexts(training))
+    return score_unigrams(docs, training, along_with=mixed)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import GOLDEN, Ragged, eight_bytes, scramble, spans
+from tallyhouse.llm.arrays import GOLDEN, Ragged, eight_bytes, scramble, spans, struct_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -43,6 +44,27 @@ def map_texts(
     return F.arrow_udf(measure_texts, returns).asNondeterministic()(or_empty(text))
 
 
+@dataclass(frozen=True)
+class TextMeasure:
+    """The `columns` that `compute` gives for portions of `size` bytes. Two added up share one pass and one worker."""
+
+    compute: Callable[[pa.Array], pa.StructArray]
+    columns: str
+    size: int = PORTION_BYTES
+
+    def of(self, text: Column | str) -> Column:
+        return map_texts(text, self.compute, self.columns, self.size)
+
+    def __add__(self, other: TextMeasure) -> TextMeasure:
+        parts = [(self.compute, self.size), (other.compute, other.size)]
+
+        def compute_both(texts: pa.Array) -> pa.StructArray:
+            found = (pa.concat_arrays([each(texts[rows]) for rows in portions(texts, size)]) for each, size in parts)
+            return struct_of(**{name: result.field(name) for result in found for name in result.type.names})
+
+        return TextMeasure(compute_both, f"{self.columns}, {other.columns}", max(self.size, other.size))
+
+
 def framed(texts: pa.Array, before: str = "", after: str = "") -> Ragged:
     """The bytes of each text between two fixed strings."""
     head, tail, glue = (pa.scalar(part, texts.type) for part in (before, after, ""))

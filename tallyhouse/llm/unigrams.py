@@ -15,23 +15,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.llm.arrays import Ragged, struct_of
 from tallyhouse.llm.bounded import columns_of, most_frequent, per_worker
-from tallyhouse.llm.texts import map_texts, or_empty, portions, word_hashes
+from tallyhouse.llm.texts import TextMeasure, or_empty, portions, word_hashes
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.scratch import materialize, materialize_measuring
 
 _END = 0
 
 
-def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int = 1 << 20) -> DataFrame:
+def score_unigrams(
+    docs: DataFrame, training: DataFrame, broadcast_words: int = 1 << 20, along_with: TextMeasure | None = None
+) -> DataFrame:
     """The rows of `docs` with their `text` replaced by its score under the token counts of `training`.
 
     Tokens are the words with A-Z lower-cased, and one end token, which is all that a null or empty text has. Added
     are `n_tokens`, `n_known` (seen in training), `train_tokens`, and the log10 probability `base_score`; columns
     of those names are replaced. Repeated rows count and are scored each time. Without training, scores are 0.
+    The columns of another measure can be computed `along_with` these in the same pass, and then follow them.
     """
     totals = F.struct(or_zero(F.sum("count")), F.count("*"))
     vocabulary, (train_tokens, different) = materialize_measuring(_count_tokens(training), "vocabulary", totals)
@@ -49,7 +53,8 @@ def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int =
             others=Ragged.of_lengths(tokens.values[places < 0], tokens.lengths - found.lengths).to_lists(),
         )
 
-    part = map_texts("text", score_frequent, "n_tokens long, n_known long, log_counts double, others array<long>")
+    measure = TextMeasure(score_frequent, "n_tokens long, n_known long, log_counts double, others array<long>")
+    part = (measure + along_with if along_with else measure).of("text")
     added = {
         "n_tokens": F.col("n_tokens"),
         "n_known": F.col("n_known") + or_zero(F.col("n_rare")),
@@ -57,6 +62,7 @@ def score_unigrams(docs: DataFrame, training: DataFrame, broadcast_words: int =
         "base_score": F.col("log_counts")
         + or_zero(F.col("rare_log_counts"))
         - F.col("n_tokens") * math.log10(train_tokens + different + 1),
+        **{name: F.col(name) for name in (StructType.fromDDL(along_with.columns).names if along_with else ())},
     }
     carried = F.struct(docs["*"], F.lit(0).alias("_never_empty")).dropFields("text", *added)
     scored = docs.select(carried.alias("carried"), part.alias("part")).select("carried", "part.*")

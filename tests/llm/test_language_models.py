@@ -12,7 +12,7 @@ import pytest
 
 from tallyhouse.llm import context_mixing, queries
 from tallyhouse.llm.arrays import GOLDEN, eight_bytes
-from tallyhouse.llm.context_mixing import learn_contexts, score_texts
+from tallyhouse.llm.context_mixing import learn_contexts, text_scores
 from tallyhouse.llm.unigrams import score_unigrams
 from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_TEXTS, documents, prose, sql_result, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_rows_equal, frame, rows_of, spark_settings
@@ -27,17 +27,17 @@ def model(spark):
 
 
 def scores(spark, model, texts) -> list[float]:
-    scored = documents(spark, texts).select("doc_id", score_texts(spark, model)["score"].alias("score"))
+    scored = documents(spark, texts).select("doc_id", text_scores(spark, model).of("text")["score"].alias("score"))
     return [score for _, score in sorted(rows_of(scored))]
 
 
-def context_of(history: bytes, byte: int, place: int) -> tuple[int, int]:
-    """The slot of the bit at `place` of a byte, and the bits before it in its half, after a leading 1."""
+def context_of(history: bytes, byte: int, place: int) -> tuple[int, int, int]:
+    """The order and slot of the bit at `place` of a byte, and the bits before it in its half, after a leading 1."""
     hashed = int.from_bytes(history, "little") * int(GOLDEN) % 2**64 >> 32
     if place >= 4:
         hashed ^= ((byte >> 4) + 1) * (int(GOLDEN) >> 32) % 2**32
     half = byte & 15 if place >= 4 else byte >> 4
-    return hashed >> (32 - SLOT_BITS), (16 + half) >> (4 - place % 4)
+    return len(history), hashed >> (32 - SLOT_BITS), (16 + half) >> (4 - place % 4)
 
 
 def coded_bits(text: str | None) -> list[tuple[list[tuple], int]]:
