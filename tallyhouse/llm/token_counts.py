@@ -13,6 +13,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from itertools import accumulate
 from operator import sub
 
@@ -26,7 +28,9 @@ from tallyhouse.llm.bounded import per_worker
 from tallyhouse.llm.pieces import PORTION_BYTES, PieceCache, load_tokenizer, read_tokenizer
 from tallyhouse.llm.texts import map_texts
 
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 20
+# Such a piece is one word as it stands, and the tokenizer's alphabet differs from it only in the space.
+_PLAIN_WORD, _SPELLED_SPACE = re.compile(" ?[A-Za-z]+"), "Ġ"
 
 
 def prefix_counts(spark: SparkSession, tokenizer_path: os.PathLike | str, text: Column | str = "text") -> Column:
@@ -69,16 +73,25 @@ def _require_byte_level(definition: dict) -> None:
         raise ValueError("prefix counts need special strings that do not contain one another")
 
 
+@dataclass(eq=False, slots=True)
+class _Token:
+    """A token, and for the tokens that it was tried after, whether the two stay apart."""
+
+    text: str
+    fits_after: dict[_Token, bool] = field(default_factory=dict)
+
+
 class _PrefixCounter:
     def __init__(self, definition: str):
         tokenizer = load_tokenizer(definition)
         self._split, self._encode = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-        self._vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-        self._longest_ending = {token[-2:]: len(token) for token in sorted(self._vocabulary, key=len)}
-        self._pairs: dict[tuple[str, str], bool] = {}
+        self._vocabulary = {text: _Token(text) for text in tokenizer.get_vocab(with_added_tokens=False)}
+        self._longest_ending = {text[-2:]: len(text) for text in sorted(self._vocabulary, key=len)}
+        self._checked_pairs = 0
+        self._word, self._last_tokens, self._counts = "", [_Token("")], [0]
         specials = [re.escape(added.content) for added in tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(specials) or "(?!)")
-        self._cache = PieceCache(tokenizer, lambda pieces: map(self._steps, pieces), "h")
+        self._cache = PieceCache(tokenizer, self._steps_of_all, "h")
 
     def count(self, texts: pa.Array) -> pa.ListArray:
         steps = self._cache(texts)
@@ -87,8 +100,15 @@ class _PrefixCounter:
         counts = np.cumsum(np.insert(steps.values.astype(np.int32), steps.starts, resets), dtype=np.int32)
         return Ragged.of_lengths(counts, steps.lengths + 1).to_lists()
 
+    def _steps_of_all(self, pieces: list[str]) -> Iterator[list[int]]:
+        """In sorted order, each word starts like the one before it, and takes over that part of its table."""
+        return map({piece: self._steps(piece) for piece in sorted(pieces)}.get, pieces)
+
     def _steps(self, piece: str) -> list[int]:
         """By how much each character of a piece changes the count."""
+        if _PLAIN_WORD.fullmatch(piece) and not self._special.search(piece):
+            counts = self._word_counts(piece.replace(" ", _SPELLED_SPACE))
+            return list(map(sub, counts[1:], counts))
         counts = [0]
         for special in self._special.finditer(piece):
             # A special string is ordinary text until its last character, which turns all of it into one token.
@@ -102,41 +122,46 @@ class _PrefixCounter:
         base, done = len(counts) - 1, counts[-1]
         previous = done_previously = 0
         for word, (start, end) in self._split(text):
-            by_byte = self._word_counts(word, done)
-            if len(word) == end - start:
-                counts += by_byte[1:]
-            else:
-                counts += (by_byte[size] for size in accumulate(len(char.encode()) for char in text[start:end]))
+            by_byte = self._word_counts(word)
+            counts += [done + by_byte[size] for size in accumulate(map(len, map(str.encode, text[start:end])))]
             # Two kinds of prefix split differently from the whole text: one that ends a run of white space, which
             # then stays together, and one that ends inside a contraction, which then falls apart.
             if start and text[previous : start + 1].isspace():
                 counts[base + start + 1] = done_previously + self._total(text[previous : start + 1])
             if word[0] == "'" and end - start == 3:
                 counts[base + start + 2] = done + self._total(text[start : start + 2])
-            previous, done_previously, done = start, done, by_byte[-1]
+            previous, done_previously, done = start, done, done + by_byte[-1]
 
     def _total(self, text: str) -> int:
-        return sum(self._word_counts(word, 0)[-1] for word, _ in self._split(text))
+        return sum(self._word_counts(word)[-1] for word, _ in self._split(text))
 
-    def _word_counts(self, word: str, before: int) -> list[int]:
+    def _word_counts(self, word: str) -> list[int]:
         """The dynamic program, over the bytes of one word in the tokenizer's alphabet."""
-        vocabulary, pairs, longest_ending = self._vocabulary, self._pairs, self._longest_ending
-        last_tokens, counts = ["", word[0]], [before, before + 1]
-        for end in range(2, len(word) + 1):
-            reach = longest_ending.get(word[end - 2 : end], 1)
+        known = 0
+        for ours, theirs in zip(word, self._word):
+            if ours != theirs:
+                break
+            known += 1
+        last_tokens, counts = self._last_tokens[: known + 1], self._counts[: known + 1]
+        find, longest_ending = self._vocabulary.get, self._longest_ending.get
+        for end in range(known + 1, len(word) + 1):
+            reach = longest_ending(word[end - 2 : end], 1)
             for start in range(end - reach if end > reach else 0, end):
-                token = word[start:end]
-                if token in vocabulary:
-                    pair = last_tokens[start], token
-                    if pairs[pair] if pair in pairs else self._stays_apart(pair):
+                if token := find(word[start:end]):
+                    fits = token.fits_after.get(last_tokens[start])
+                    if fits or (fits is None and self._stays_apart(last_tokens[start], token)):
                         break
             last_tokens.append(token)
             counts.append(counts[start] + 1)
+        self._word, self._last_tokens, self._counts = word, last_tokens, counts
         return counts
 
-    def _stays_apart(self, pair: tuple[str, str]) -> bool:
+    def _stays_apart(self, first: _Token, second: _Token) -> bool:
         """Whether two tokens, of which the first may be empty, are the encoding of their joint text."""
-        if len(self._pairs) >= _REMEMBERED_PAIRS:
-            self._pairs.clear()
-        self._pairs[pair] = [token.value for token in self._encode("".join(pair))] == list(filter(None, pair))
-        return self._pairs[pair]
+        self._checked_pairs += 1
+        if self._checked_pairs % _REMEMBERED_PAIRS == 0:
+            for token in self._vocabulary.values():
+                token.fits_after.clear()
+        encoded = [token.value for token in self._encode(first.text + second.text)]
+        second.fits_after[first] = encoded == list(filter(None, (first.text, second.text)))
+        return second.fits_after[first]
