@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import shingles
+from tallyhouse.llm import resources, shingles
 from tallyhouse.llm.bounded import columns_of, join_narrow, most_frequent, per_worker, unused_name
 from tallyhouse.llm.shingles import Similarity
 from tallyhouse.llm.texts import map_texts, or_empty
@@ -51,8 +52,7 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Pairs that are already connected are never compared, so a huge group of near copies costs about one comparison
     per member: see `_Join.groups`.
     """
-    with scratch_folder(docs.sparkSession, "jaccard") as scratch:
-        join = _Join(docs, similarity, scratch)
+    with _joining(docs, similarity) as join:
         grouped = _with_component(join.sketches.select("id", "size"), join.groups())
         return materialize(grouped.toDF("doc_id", "n_shingles", "component_id"), "groups")
 
@@ -62,9 +62,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
     Documents with equal sets are linked only to the smallest id among them, which stands for them in other links.
     """
-    with scratch_folder(docs.sparkSession, "jaccard") as scratch:
-        links = _Join(docs, similarity, scratch).all_links()
-        pairs = links.groupBy(F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id"))
+    with _joining(docs, similarity) as join:
+        pairs = join.all_links().groupBy(F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id"))
         return materialize(pairs.agg(F.max("jaccard").alias("jaccard")), "pairs")
 
 
@@ -86,6 +85,16 @@ def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return single.union(ranked.where(F.col(place) == 1).drop(place))
 
 
+@contextmanager
+def _joining(docs: DataFrame, similarity: Similarity) -> Iterator[_Join]:
+    """A join whose scratch tables and memory are given back when the block ends."""
+    spark = docs.sparkSession
+    resources.prefer_small_batches(spark)
+    with scratch_folder(spark, "jaccard") as scratch:
+        yield _Join(docs, similarity, scratch)
+    resources.release_heaps(spark)
+
+
 @dataclass(frozen=True)
 class _Narrow:
     """A scratch table of ids and numbers, whose rows were counted as they were written."""
@@ -160,15 +169,12 @@ class _Join:
         return _Narrow(*materialize_measuring(in_few_files(rows), "ids", F.count("*"), self._scratch))
 
     def _common_shingles(self, texts: DataFrame) -> np.ndarray:
-        """Shingles that recur within batches of texts, the most frequent last. Any list gives the same links."""
+        """Shingles that recur among neighbouring texts, the most frequent last. Any list gives the same links."""
         width = self._similarity.words
 
         def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = np.concatenate(list(shingles.shingle_sets(batch["text"], width)))
-                found.sort()
-                repeats = found[2:][found[2:] == found[:-2]]
-                yield pa.record_batch(list(np.unique(repeats, return_counts=True)), ["shingle", "count"])
+            sets = (found for batch in batches for found in shingles.shingle_sets(batch["text"], width))
+            return shingles.recurring(sets)
 
         counted = texts.select("text").mapInArrow(recurring, "shingle long, count long")
         counted = self._keep(counted.groupBy("shingle").agg(F.sum("count").alias("count")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, eight_bytes, spans, struct_of
 from tallyhouse.llm.bounded import most_frequent, per_worker, unused_name
+from tallyhouse.llm.resources import prefer_small_batches
 from tallyhouse.llm.texts import framed, map_texts, or_empty, portions
 from tallyhouse.sources.scratch import in_few_files, materialize, scratch_folder
 
@@ -47,6 +48,7 @@ def learn_languages(docs: DataFrame, order: int = 3, max_entries: int = 2_000_00
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {_MAX_ORDER}")
+    prefer_small_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,7 +24,7 @@ from tallyhouse.sources.location import Location
 
 # The bytes in which Unicode's white space characters outside ASCII end.
 _ENDS_OF_WIDE_SPACES = [*range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
-_CACHE_BYTES, _ENTRY_BYTES = 224 << 20, 130
+_ENTRY_BYTES = 130
 
 # A piece is looked up once per portion of texts, so these are larger than elsewhere.
 PORTION_BYTES = 1 << 22
@@ -47,8 +47,14 @@ def load_tokenizer(definition: str) -> Tokenizer:
 class PieceCache:
     """Gives each text the numbers that `compute` gives its pieces, one after another, within bounded memory."""
 
-    def __init__(self, tokenizer: Tokenizer, compute: Callable[[list[str]], Iterable[Sequence[int]]], typecode: str):
-        self._compute, self._typecode = compute, typecode
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        compute: Callable[[list[str]], Iterable[Sequence[int]]],
+        typecode: str,
+        max_bytes: int = 224 << 20,
+    ):
+        self._compute, self._typecode, self._max_bytes = compute, typecode, max_bytes
         self._known: dict[bytes, bytes] = {}
         self._held = 0
 
@@ -84,8 +90,8 @@ class PieceCache:
         for place, numbers in zip(missing, self._compute([pieces[place].decode() for place in missing]), strict=True):
             found[place] = self._known[pieces[place]] = array(self._typecode, numbers).tobytes()
             self._held += _ENTRY_BYTES + len(pieces[place]) + len(found[place])
-        if self._held > _CACHE_BYTES:
+        if self._held > self._max_bytes:
             # Frequent pieces were met early, so the newer half goes.
-            while self._held > _CACHE_BYTES // 2:
+            while self._held > self._max_bytes // 2:
                 self._held -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
         return found

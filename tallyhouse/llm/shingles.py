@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -60,6 +60,25 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield from (distinct(hashes.view(np.int64)) for hashes in shingles)
 
 
+def recurring(sets: Iterable[np.ndarray], window: int = 5_000_000) -> Iterator[pa.RecordBatch]:
+    """For each run of sets with about `window` shingles, those that over two sets have, with the `count` beyond two."""
+    held = bytearray()
+    for found in sets:
+        held += found.tobytes()
+        if len(held) >= window * found.itemsize:
+            yield _repeats(held)
+            held = bytearray()
+    if held:
+        yield _repeats(held)
+
+
+def _repeats(held: bytearray) -> pa.RecordBatch:
+    found = np.frombuffer(held, np.int64)
+    found.sort()
+    repeats = found[2:][found[2:] == found[:-2]]
+    return pa.record_batch(list(np.unique(repeats, return_counts=True)), ["shingle", "count"])
+
+
 def sketch(texts: pa.Array, similarity: Similarity, common: pd.Index) -> pa.StructArray:
     """The `SKETCH` of each text. `common` lists shingles that many texts have, the most frequent last.
 

@@ -30,6 +30,7 @@ from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.bounded import hash_sample, per_worker
 from tallyhouse.llm.files import create_file, new_file, one_task_each, open_file, start_folder
 from tallyhouse.llm.pieces import PORTION_BYTES, PieceCache, load_tokenizer, read_tokenizer
+from tallyhouse.llm.resources import prefer_small_batches
 from tallyhouse.llm.texts import map_texts, or_empty, portions
 from tallyhouse.operators.ordered import in_order, total
 from tallyhouse.sources.location import Location
@@ -48,6 +49,7 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa
 
 _SHORT_DOCUMENT_BYTES = 8192
 _READ_BYTES = 1 << 22
+_CACHE_BYTES = 1 << 27
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(rf"[\t-\r ]*([{_LATIN_LETTERS}]+)")
@@ -75,6 +77,7 @@ def write_tokens(
     text, and repeated rows are written each time. Other columns are ignored. No rows give a store without shards.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     address = start_folder(spark, folder, "manifest")
     encoder = per_worker(spark, _Encoder, read_tokenizer(spark, tokenizer_path), end_id)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
@@ -144,7 +147,8 @@ class _Encoder:
         specials = (added.content for added in self._tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([_PROBE, *(f"a {special}  b{special}c {special.upper()}" for special in specials)])
         expected = self._encode_whole(probe).values
-        ways = (PieceCache(self._tokenizer, way, self._typecode) for way in (self._encode_words, self._encode_pieces))
+        by_piece = self._encode_words, self._encode_pieces
+        ways = (PieceCache(self._tokenizer, way, self._typecode, _CACHE_BYTES) for way in by_piece)
         self._encode = next((way for way in ways if np.array_equal(way(probe).values, expected)), self._encode_whole)
 
     def encode(self, texts: pa.Array) -> Ragged:
