@@ -90,7 +90,7 @@ def _joining(docs: DataFrame, similarity: Similarity) -> Iterator[_Join]:
     """A join whose scratch tables and memory are given back when the block ends."""
     spark = docs.sparkSession
     resources.prefer_small_batches(spark)
-    with scratch_folder(spark, "jaccard") as scratch:
+    with resources.short_lived_shuffles(spark), scratch_folder(spark, "jaccard") as scratch:
         yield _Join(docs, similarity, scratch)
     resources.release_heaps(spark)
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
@@ -18,6 +22,22 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, "4m")
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops the shuffle files of each query as it ends, unless the session says otherwise.
+
+    This suits steps that are each written to a table. Their files would else pile up until some garbage collection.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)
+
+
 def release_heaps(spark: SparkSession) -> None:
     """Ask the executors to give back the heap that large shuffles made them take, so that Python workers have room.
 

@@ -1,8 +1,9 @@
-"""What the operators do to the session and the executors. All texts are made up for the tests."""
+"""What the operators do to the session and the executors."""
 
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tallyhouse.llm import resources, shingles
 
@@ -15,6 +16,17 @@ def test_small_batches_never_replace_a_size_that_the_session_has(spark):
     assert [session.conf.get(resources.BATCH_BYTES) for session in (plain, tuned)] == ["4m", "32m"]
 
 
+@pytest.mark.parametrize("own, within", [(None, "true"), ("false", "false")])
+def test_shuffle_cleanup_is_left_as_it_was_even_after_a_failure(spark, own, within):
+    session = spark.newSession()
+    if own:
+        session.conf.set(resources.SHUFFLE_CLEANUP, own)
+    with pytest.raises(InterruptedError), resources.short_lived_shuffles(session):
+        assert session.conf.get(resources.SHUFFLE_CLEANUP) == within
+        raise InterruptedError
+    assert session.conf.get(resources.SHUFFLE_CLEANUP, None) == own
+
+
 def test_shingles_recur_within_every_window_including_the_last():
     sets = [np.array(found) for found in ([1, 2], [1, 3], [1, 2], [7], [7], [7], [7])]
     counted = [batch.to_pydict() for batch in shingles.recurring(sets, window=6)]
