@@ -91,7 +91,8 @@ def count_cells(rows: DataFrame, size: int, cells_of: Callable[[pa.RecordBatch],
     """How often `cells_of` names each of the numbers below `size`, over all rows.
 
     Each task counts into its own table and sends on the filled cells, page by page. Pages are added up in two steps,
-    so no task meets the output of all others, and only the one finished table is collected.
+    so no task meets the output of all others, and only the one finished table is collected. Counts stay whole numbers
+    until that table rounds them to 32-bit floats, so they never depend on how the rows were partitioned.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +106,7 @@ def count_cells(rows: DataFrame, size: int, cells_of: Callable[[pa.RecordBatch],
         yield from (_page(number, counts) for number, counts in enumerate(table) if added)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_PAGE_CELLS)
+        total = np.zeros(_PAGE_CELLS, np.uint64)
         for _, cells, counts in (page for batch in batches for page in _read_pages(batch)):
             total[cells] += counts
         yield _page(key[0].as_py(), total)
@@ -120,11 +121,13 @@ def count_cells(rows: DataFrame, size: int, cells_of: Callable[[pa.RecordBatch],
 
 
 def _page(number: int, counts: np.ndarray) -> pa.RecordBatch:
+    """The filled cells of a page, with their counts in the narrowest type that holds them all."""
     cells = np.flatnonzero(counts).astype(np.uint16)
-    filled = counts[cells].astype(np.float32)
+    filled = counts[cells].astype(np.min_scalar_type(counts.max()))
     return pa.RecordBatch.from_pylist([{"page": number, "cells": cells.tobytes(), "counts": filled.tobytes()}])
 
 
 def _read_pages(pages: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for page in pages.to_pylist():
-        yield page["page"], np.frombuffer(page["cells"], np.uint16), np.frombuffer(page["counts"], np.float32)
+        if len(cells := np.frombuffer(page["cells"], np.uint16)):
+            yield page["page"], cells, np.frombuffer(page["counts"], f"u{len(page['counts']) // len(cells)}")
