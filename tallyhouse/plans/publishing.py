@@ -59,11 +59,12 @@ def published_models(warehouse: Warehouse, context: RunContext) -> dict[str, Dat
 
 
 def register_models(warehouse: Warehouse, database: str) -> None:
-    """Give each published table a lasting view in a database of the catalog, where dashboards can find it."""
+    """Give each published table a lasting view, in its declared order, in a database where dashboards can find it."""
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, model in MODELS.items():
         if not model.is_view and warehouse.model(name).exists():
-            warehouse.model(name).register(f"{database}.{name}")
+            direction = "DESC NULLS FIRST" if model.descending else "ASC NULLS LAST"
+            warehouse.model(name).register(f"{database}.{name}", [f"{by} {direction}" for by in model.order])
 
 
 def numbered_rows(warehouse: Warehouse, name: str) -> DataFrame:

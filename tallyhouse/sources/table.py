@@ -191,13 +191,17 @@ class Table:
         rows = self._scan(version, version.paths)
         Draft(self, version, (), in_ranges(rows, *order) if order else rows.hint("rebalance")).commit()
 
-    def register(self, view: str) -> None:
-        """Point a view of the session's catalog at the newest version, for readers that only speak SQL."""
+    def register(self, view: str, order: Sequence[str] = ()) -> None:
+        """Point a view of the session's catalog at the newest version, for readers that only speak SQL.
+
+        They get the rows by the SQL sort terms in `order`.
+        """
         paths = self.version().paths
         if not paths or any(":/" in path for path in paths):
             raise ValueError(f"{self.folder} is not a table that holds all of its own data")
         files = f"{self.folder}/{{{','.join(paths)}}}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
+        ordering = f" ORDER BY {', '.join(order)}" if order else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`{ordering}")
 
     def drop_replaced(self, keep_versions: int) -> None:
         """Remove the folders that were committed through this object and that the last versions no longer read."""
