@@ -1,8 +1,9 @@
 """Exact counts of the sets of items that occur together in many baskets, for baskets of every size.
 
 Sets grow one item at a time, and only from sets that are frequent already (Apriori), so a basket never yields all
-of its combinations. Two more measures keep large baskets cheap without capping or dropping any:
+of its combinations. Three more measures keep large baskets cheap without capping or dropping any:
 
+- Equal large baskets, such as those of a standing order, become one basket with a weight.
 - A set that n baskets hold is also held by one that is not among the n - 1 largest baskets of any of its items. So
   each item sits out its largest baskets when candidates are made, and those baskets are only probed for the few
   candidates that they could make frequent. This protection grows with the number of items.
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, having_key
 from tallyhouse.sources.scratch import Passes, materialize, materialize_measuring
 
 # A basket with more items than this is large, and is cut into blocks of about this size.
@@ -33,12 +34,15 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, block_items: int = BLOCK_ITEMS):
         members = materialize(rows.select("basket", "item").dropna().distinct(), "basket-items")
-        sizes, self.count = materialize_measuring(members.groupBy("basket").count(), "basket-sizes", F.count("*"))
-        large = sizes.where(F.col("count") > block_items).withColumnRenamed("count", "large_size")
+        sizes = members.groupBy("basket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("item")).alias("digest"))
+        sizes, self.count = materialize_measuring(sizes, "basket-sizes", F.count("*"))
+        large = materialize(_weigh_equal(sizes.where(F.col("size") > block_items), members), "basket-weights")
         blocks = F.coalesce(F.ceil(F.col("large_size") / block_items), F.lit(1))
-        self._members = balanced_join(members, large, "basket", "left").withColumn("blocks", blocks)
+        weighted = balanced_join(members, large, "basket", "left").fillna(1, ["weight"])
+        self._members = weighted.where("weight > 0").withColumn("blocks", blocks)
         self._in_large = materialize(self._members.where("large_size IS NOT NULL"), "large-baskets")
-        counts = F.count("*").alias("baskets"), F.count("large_size").alias("large_baskets")
+        if_large = F.when(F.isnotnull("large_size"), F.col("weight"))
+        counts = F.sum("weight").alias("baskets"), sum_or_zero(if_large).alias("large_baskets")
         self._items = materialize(self._members.groupBy("item").agg(*counts), "item-baskets")
         self.combinations = 0
 
@@ -49,9 +53,10 @@ class Baskets:
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """The sets of 2 to `max_size` `items`, in ascending order, that at least `min_baskets` `baskets` hold."""
         # Spark applies the limit on the rank before the shuffle, so an item that is everywhere stays cheap.
-        rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("large_size"), "basket"))
-        sat_out = self._in_large.withColumn("rank", rank).where(F.col("rank") < min_baskets).select("basket", "item")
-        sat_out = materialize(sat_out, "largest-baskets")
+        by_size = Window.partitionBy("item").orderBy(F.desc("large_size"), "basket")
+        largest = self._in_large.withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") < min_baskets)
+        sat_out = largest.withColumn("so_far", F.sum("weight").over(by_size)).where(F.col("so_far") < min_baskets)
+        sat_out = materialize(sat_out.select("basket", "item"), "largest-baskets")
         frequent_items = self._items.where(F.col("baskets") >= min_baskets).drop("baskets")
         members = balanced_join(self._members, sat_out, ["basket", "item"], "left_anti")
         members = balanced_join(members, frequent_items, "item")
@@ -69,27 +74,43 @@ class Baskets:
 
     def _count(self, extended: DataFrame, items: Sequence[str], sat_out: DataFrame, min_baskets: int) -> DataFrame:
         """The frequent ones of the sets that baskets have yielded, counting also the baskets that an item sat out."""
-        yielded = extended.groupBy(*items, "large_baskets").count()
-        yielded, combinations = materialize_measuring(yielded, "candidate-sets", sum_or_zero("count"))
+        tallies = F.sum("weight").alias("count"), F.count("*").alias("yields")
+        yielded = extended.groupBy(*items, "large_baskets").agg(*tallies)
+        yielded, combinations = materialize_measuring(yielded, "candidate-sets", sum_or_zero("yields"))
         self.combinations += combinations
         hopeful = yielded.where(F.col("count") + F.col("large_baskets") >= min_baskets)
 
         sets = hopeful.where("large_baskets > 0").select(F.array(*items).alias("items"))
         probes = balanced_join(sets.withColumn("item", F.explode("items")), sat_out, "item").drop("item").distinct()
         held = balanced_join(probes.withColumn("item", F.explode("items")), self._in_large, ["basket", "item"])
-        whole = held.groupBy("items", "basket").count().where(F.col("count") == len(items))
-        probed = whole.select(*(F.col("items")[place] for place in range(len(items))), F.lit(1))
+        whole = held.groupBy("items", "basket", "weight").count().where(F.col("count") == len(items))
+        probed = whole.select(*(F.col("items")[place] for place in range(len(items))), "weight")
         counted = hopeful.select(*items, "count").union(probed).groupBy(*items).agg(F.sum("count").alias("baskets"))
         return counted.where(F.col("baskets") >= min_baskets)
 
 
+def _weigh_equal(large: DataFrame, members: DataFrame) -> DataFrame:
+    """Each `basket` with its `large_size` and a `weight`: the first of equal ones counts for all, the others for none.
+
+    Size and digest only say which baskets to compare. Their items decide.
+    """
+    firsts = large.groupBy("size", "digest").agg(F.min("basket").alias("first"))
+    alike = balanced_join(large, firsts, ["size", "digest"]).where("basket <> first")
+    of_first = having_key(members.withColumnRenamed("basket", "first"), alike.select("first"))
+    shared = balanced_join(balanced_join(members, alike, "basket"), of_first, ["first", "item"])
+    copies = shared.groupBy("basket", "first", "size").count().where("count = size")
+    moved = copies.selectExpr("stack(2, basket, -1, first, 1) AS (basket, weight)", "size")
+    weights = large.selectExpr("basket", "1 AS weight", "size").unionByName(moved)
+    return weights.groupBy("basket", F.col("size").alias("large_size")).agg(F.sum("weight").alias("weight"))
+
+
 def _extend(members: DataFrame, prefix: Sequence[str]) -> DataFrame:
     """In each basket, combine two frequent sets that differ only in their last `item` into one that is longer."""
     cells = (
         members.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
         .withColumn("partner", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("basket", "blocks", *prefix, "low", "high")
+        .groupBy("basket", "weight", "blocks", *prefix, "low", "high")
         .agg(F.sort_array(F.collect_list(F.struct("item", "large_baskets", "block"))).alias("cell"))
     )
     return (
@@ -98,6 +119,7 @@ def _extend(members: DataFrame, prefix: Sequence[str]) -> DataFrame:
         .where("low = high OR first.block <> second.block")
         .selectExpr(
             "basket",
+            "weight",
             "blocks",
             *prefix,
             f"first.item AS item_{len(prefix) + 1}",

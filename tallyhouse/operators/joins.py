@@ -8,13 +8,16 @@ usual, by Spark's own size check.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Lets Spark add a shuffle after a join that it has split, so that joins without a hot key can do without one.
 FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Beyond 2,000 partitions Spark reports average block sizes, which hide a hot key, unless this factor is set.
+SKEWED_BLOCK_FACTOR = "spark.shuffle.accurateBlockSkewedFactor"
 
 
 def balanced_join(
@@ -26,6 +29,7 @@ def balanced_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Spark cannot split the left side of a {how} join")
+    _warn_of_hidden_skew(left.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
     twins = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
@@ -36,6 +40,17 @@ def balanced_join(
     return joined if left.sparkSession.conf.get(FORCE_SKEW_SPLIT) == "true" else _unpartitioned(joined, keys)
 
 
+def _warn_of_hidden_skew(spark: SparkSession) -> None:
+    """The factor is read when executors start, so a running session that lacks it can only be told."""
+    if float(spark.conf.get(SKEWED_BLOCK_FACTOR, "-1")) > 0:
+        return
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000")):
+        advice = f"start the application with {SKEWED_BLOCK_FACTOR}=5"
+        warnings.warn(f"With {partitions} shuffle partitions, joins may leave a hot key to one task; {advice}.")
+
+
 def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows in the same places, but the planner can no longer tell that they are partitioned by `keys`."""
     return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.joins import FORCE_SKEW_SPLIT
+from tallyhouse.operators.joins import FORCE_SKEW_SPLIT, SKEWED_BLOCK_FACTOR
 
 # Results do not depend on these settings; speed does.
 RECOMMENDED_SETTINGS = {
@@ -21,8 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A join whose smaller side has no partition above this size is hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key from skew joins.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    SKEWED_BLOCK_FACTOR: "5",
     # A run repeats the same plans for every delivery and batch, but has more of them than Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The library ships no classes of its own. Without a class loader per session, streams share compiled code.

@@ -16,6 +16,7 @@ from tallyhouse.operators.graphs import component_roots, shortest_paths
 from tallyhouse.operators.itemsets import Baskets
 from tallyhouse.operators.joins import (
     FORCE_SKEW_SPLIT,
+    SKEWED_BLOCK_FACTOR,
     balanced_join,
     having_key,
     lacking_key,
@@ -193,6 +194,39 @@ def test_hundreds_of_large_baskets_are_counted_exactly_from_a_fraction_of_their_
     assert found.combinations < 0.01 * counts.total()
 
 
+def test_equal_large_baskets_yield_their_pairs_once(spark):
+    rows = spark.range(500 * 70).selectExpr("id DIV 70 AS basket", "id % 70 AS item")
+    found = Baskets(rows)
+    pairs = {tuple(items): count for items, count in rows_of(found.frequent_sets(min_baskets=3, max_size=2))}
+    assert pairs == dict.fromkeys(combinations(range(70), 2), 500)
+    assert (found.count, found.combinations) == (500, len(pairs))
+    assert dict(rows_of(found.item_counts())) == dict.fromkeys(range(70), 500)
+
+
+@pytest.mark.parametrize("digests_clash", [False, True])
+def test_weights_on_both_sides_of_the_minimum_are_counted_exactly(spark, monkeypatch, digests_clash):
+    if digests_clash:
+        monkeypatch.setattr(F, "bit_xor", lambda hashes: F.min(F.lit(0)))
+    random = Random(9)
+    different = [random.sample(range(14), random.randrange(2, 8)) for _ in range(16)]
+    baskets = [basket for number, basket in enumerate(different) for _ in range(1 + number % 6)]
+    counts = Counter(items for basket in baskets for size in (2, 3) for items in combinations(sorted(basket), size))
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = Baskets(frame(spark, "basket bigint, item bigint", rows), block_items=3)
+    sets = {tuple(items): count for items, count in rows_of(found.frequent_sets(min_baskets=5, max_size=3))}
+    assert sets == {items: count for items, count in counts.items() if count >= 5}
+
+
+@pytest.mark.parametrize(("partitions", "factor", "warns"), [(2001, -1, True), (2000, -1, False), (2001, 5, False)])
+def test_a_join_warns_of_a_session_that_would_hide_its_hot_keys(spark, recwarn, partitions, factor, warns):
+    own = spark.newSession()
+    own.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    own.conf.set(SKEWED_BLOCK_FACTOR, factor)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    balanced_join(own.range(1), own.range(1), "id")
+    assert any(SKEWED_BLOCK_FACTOR in str(warning.message) for warning in recwarn) == warns
+
+
 def test_an_upsert_shuffles_no_stored_values_even_if_the_records_are_too_large_to_broadcast(spark):
     stored = materialize(spark.range(3000).selectExpr("id AS key", "'old' AS value"), "stored")
     records = spark.range(2900, 4000).selectExpr("id AS key", "sha2(string(id), 512) AS value")
