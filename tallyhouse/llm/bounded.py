@@ -19,7 +19,7 @@ Built = TypeVar("Built")
 # A narrow table of up to this many rows is broadcast, so that the texts it is joined to stay where they are.
 MAX_BROADCAST_ROWS = Setting("spark.tallyhouse.maxBroadcastRows", 500_000)
 
-_PAGE_CELLS = 1 << 16
+_MAX_PAGE_CELLS, _MIN_PAGES = 1 << 16, 128
 _TASKS_PER_GROUP = 512
 
 
@@ -94,9 +94,10 @@ def count_cells(rows: DataFrame, size: int, cells_of: Callable[[pa.RecordBatch],
     so no task meets the output of all others, and only the one finished table is collected. Counts stay whole numbers
     until that table rounds them to 32-bit floats, so they never depend on how the rows were partitioned.
     """
+    page_cells = min(-(-size // _MIN_PAGES), _MAX_PAGE_CELLS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, added = np.zeros((-(-size // _PAGE_CELLS), _PAGE_CELLS), np.uint32), 0
+        table, added = np.zeros((-(-size // page_cells), page_cells), np.uint32), 0
         for cells in (cells for batch in batches for cells in cells_of(batch)):
             np.add.at(table.reshape(-1), cells, np.uint32(1))
             added += len(cells)
@@ -106,7 +107,7 @@ def count_cells(rows: DataFrame, size: int, cells_of: Callable[[pa.RecordBatch],
         yield from (_page(number, counts) for number, counts in enumerate(table) if added)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_PAGE_CELLS, np.uint64)
+        total = np.zeros(page_cells, np.uint64)
         for _, cells, counts in (page for batch in batches for page in _read_pages(batch)):
             total[cells] += counts
         yield _page(key[0].as_py(), total)
@@ -116,7 +117,7 @@ def count_cells(rows: DataFrame, size: int, cells_of: Callable[[pa.RecordBatch],
     pages = pages.groupBy("page", "tasks").applyInArrow(add_up, schema).groupBy("page").applyInArrow(add_up, schema)
     totals = np.zeros(size, np.float32)
     for number, cells, counts in _read_pages(pages.toArrow()):
-        totals[number * _PAGE_CELLS :][cells] = counts
+        totals[number * page_cells :][cells] = counts
     return totals
 
 
