@@ -1,5 +1,8 @@
 """A logistic classifier of texts, over the presence of telling words and a few measures of shape.
 
+A rare word that the examples show only beside others gets little weight of its own. So the strongest leaning of any
+of a text's words toward either label is a feature too, through which all words share what was learned.
+
 It gives the evidence of a single document, which `site_quality` then weighs against the document's site.
 """
 
@@ -22,6 +25,7 @@ from tallyhouse.sources.scratch import in_few_files, materialize, materialize_me
 
 # Byte classes whose shares describe a text: capitals, digits, sentence marks and other symbols.
 _BYTE_CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?", b"!#$%&*+/<=>@\\^_|~[]{}")
+_SENTENCE_MARKS = r'[.,;:?!"()]'
 # A word is telling only beyond this chi-squared value, which chance gives about one word in a million.
 _MIN_CHI_SQUARED = 24.0
 _MIN_DOCUMENTS = 3
@@ -29,15 +33,18 @@ _MIN_DOCUMENTS = 3
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """`weights` has one entry per hashed word, then one per measure of shape, and last the intercept."""
+    """`words` maps each hashed word to its leaning: by how much it alone shifts the log-odds of the label.
+
+    `weights` has one entry per word, then one per measure of the whole text, and last the intercept.
+    """
 
-    words: np.ndarray
+    words: pd.Series
     weights: np.ndarray
     positive_share: float
 
     def log_odds(self, text: Column | str = "text") -> Column:
         """The log-odds that a text is positive, among texts like the examples. Null is the empty text."""
-        words, weights = pd.Index(self.words), self.weights
+        words, weights = self.words, self.weights
 
         def weigh(texts: pa.Array) -> pa.Array:
             present, shape = _features(texts, words)
@@ -62,7 +69,7 @@ def fit_classifier(
         examples = in_few_files(labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
         counts = F.struct(F.count_if("label"), F.count("*"))
         examples, (positives, count) = materialize_measuring(examples, "examples", counts, scratch)
-        words = pd.Index(_telling_words(examples, positives, count, max_words))
+        words = _telling_words(examples, positives, count, max_words)
 
         def describe(texts: pa.Array) -> pa.Array:
             present, shape = _features(texts, words)
@@ -75,11 +82,12 @@ def fit_classifier(
     width = len(words) + _features(pa.array([""]), words)[1].shape[1]
     rows = Ragged.of_bytes(described["row"].combine_chunks(), np.float16).values.reshape(-1, width)
     weights = _fit(rows.astype(np.float64), described["label"].to_numpy(), penalty)
-    return TextClassifier(words.values, weights, (positives + 1) / (count + 2))
+    return TextClassifier(words, weights, (positives + 1) / (count + 2))
 
 
 def _words(texts: pa.Array) -> Ragged:
-    return word_hashes(pc.ascii_lower(texts))
+    """Without sentence marks, so that a word counts as the same one wherever it stands."""
+    return word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), _SENTENCE_MARKS, " "))
 
 
 def _different(hashes: Ragged) -> Ragged:
@@ -87,7 +95,7 @@ def _different(hashes: Ragged) -> Ragged:
     return Ragged.of_lengths(np.concatenate(sets), list(map(len, sets)))
 
 
-def _telling_words(examples: DataFrame, positives: int, count: int, limit: int) -> np.ndarray:
+def _telling_words(examples: DataFrame, positives: int, count: int, limit: int) -> pd.Series:
     words = map_texts("text", lambda texts: _different(_words(texts)).to_lists(), "array<long>")
     share = positives / max(count, 1)
     chi_squared = F.try_divide((F.col("positive") - share * F.col("count")) ** 2, F.col("spread") * share * (1 - share))
@@ -100,22 +108,27 @@ def _telling_words(examples: DataFrame, positives: int, count: int, limit: int)
         .where((F.col("count") >= _MIN_DOCUMENTS) & (chi_squared >= _MIN_CHI_SQUARED))
         .orderBy(chi_squared.desc(), "word")
     )
-    return columns_of(ranked.limit(limit).select("word"))[0]
+    word, positive, seen = columns_of(ranked.limit(limit).select("word", "positive", "count"))
+    # One more example, split like all of them, keeps the leaning of a rare word moderate.
+    return pd.Series(np.log((positive / share + 1) / ((seen - positive) / (1 - share) + 1)), word)
 
 
-def _features(texts: pa.Array, telling: pd.Index) -> tuple[Ragged, np.ndarray]:
-    """The numbers of the `telling` words that each text has, and its measures of shape followed by a 1."""
+def _features(texts: pa.Array, telling: pd.Series) -> tuple[Ragged, np.ndarray]:
+    """The numbers of the `telling` words that each text has, and its extreme leanings, measures of shape and a 1."""
     data, words = Ragged.of_bytes(texts), _words(texts)
     different, pairs = _different(words), ngram_hashes(words, 2)
-    places = telling.get_indexer(different.values)
+    places = telling.index.get_indexer(different.values)
     present = Ragged.of_lengths(places[places >= 0], different.sums(places >= 0))
+    extremes = np.zeros((2, len(texts)))
+    for extreme, found in zip((np.minimum, np.maximum), extremes):
+        extreme.at(found, np.repeat(np.arange(len(texts)), present.lengths), telling.values[present.values])
 
     classes = (np.isin(np.arange(256), list(members)) for members in _BYTE_CLASSES)
     shares = [data.sums(is_member.take(data.values)) / np.maximum(data.lengths, 1) for is_member in classes]
     shares.append((words.lengths - different.lengths) / np.maximum(words.lengths, 1))
     shares.append((pairs.lengths - _different(pairs).lengths) / np.maximum(pairs.lengths, 1))
     sizes = np.log1p(words.lengths) / 4, np.log1p(data.lengths / np.maximum(words.lengths, 1))
-    return present, np.column_stack([*(4 * np.sqrt(shares)), *sizes, np.ones(len(texts))])
+    return present, np.column_stack([*extremes, *(4 * np.sqrt(shares)), *sizes, np.ones(len(texts))])
 
 
 def _fit(rows: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:

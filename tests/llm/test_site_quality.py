@@ -43,6 +43,27 @@ def test_the_classifier_takes_odd_texts_and_labels_and_no_more_examples_than_all
     assert all(abs(value) < 100 for value in log_odds.values())
 
 
+def test_a_word_counts_beside_any_sentence_mark_and_without_the_words_it_was_learned_with(spark):
+    def example(number: int) -> str:
+        rude = f" blorp{number // 4 % 3} rare{number // 4 % 10}" if number % 4 == 0 else " some thing"
+        return prose(Random(number), 60) + rude
+
+    labels = frame(spark, "doc_id long, label boolean", [(number, number % 4 > 0) for number in range(800)])
+    classifier = fit_classifier(documents(spark, list(map(example, range(800)))), labels)
+    endings = ["some thing", "thing RARE3!", "(rare4) blorp1,", "rare5."]
+    unseen = documents(spark, [f"{prose(Random(900), 60)} {ending}" for ending in endings])
+    log_odds = dict(rows_of(unseen.select("doc_id", classifier.log_odds().alias("log_odds"))))
+    assert log_odds[0] > 0 > max(log_odds[2], log_odds[3]) and log_odds[1] < log_odds[0] - 3
+
+
+@pytest.mark.parametrize("label", [True, False])
+def test_examples_of_one_label_alone_make_no_word_telling(spark, label):
+    docs = documents(spark, [prose(Random(seed), 30) for seed in range(20)])
+    classifier = fit_classifier(docs, frame(spark, "doc_id long, label boolean", [(one, label) for one in range(20)]))
+    assert classifier.words.empty
+    assert all((log_odds > 0) == label for (log_odds,) in docs.select(classifier.log_odds()).collect())
+
+
 def test_an_undecided_document_follows_its_site_as_far_as_that_is_known(spark):
     random, rows = Random(7), []
     for host in range(150):
