@@ -96,6 +96,8 @@ def _weigh_equal(large: DataFrame, members: DataFrame) -> DataFrame:
     """
     firsts = large.groupBy("size", "digest").agg(F.min("basket").alias("first"))
     alike = balanced_join(large, firsts, ["size", "digest"]).where("basket <> first")
+    if alike.isEmpty():
+        return large.selectExpr("basket", "size AS large_size", "1L AS weight")
     of_first = having_key(members.withColumnRenamed("basket", "first"), alike.select("first"))
     shared = balanced_join(balanced_join(members, alike, "basket"), of_first, ["first", "item"])
     copies = shared.groupBy("basket", "first", "size").count().where("count = size")
