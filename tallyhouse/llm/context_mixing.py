@@ -1,8 +1,8 @@
 """Language model scores by logistic context mixing (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
 A text is read as its words, with A-Z lower-cased and single spaces between them, and one end mark. Every bit of it
-is predicted from several hashed contexts. Their statistics are counted over all training documents; counts add up,
-so Spark gathers them in parallel. Within a document, a mixer learns online how far to trust each context, with
+is predicted from several contexts. Their statistics are counted over all training documents, and no two contexts
+share theirs (see `contexts`). Within a document, a mixer learns online how far to trust each context, with
 separate weights for each gate, and an adaptive map then corrects its confidence.
 
 Every document starts from the same state, so its score depends on neither its neighbours nor the partitioning.
@@ -11,84 +11,112 @@ Every document starts from the same state, so its score depends on neither its n
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-
-from tallyhouse.llm.arrays import GOLDEN, Ragged, eight_bytes, struct_of
-from tallyhouse.llm.bounded import count_cells, per_worker
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.arrays import Ragged, distinct, eight_bytes, struct_of
+from tallyhouse.llm.bounded import per_worker
+from tallyhouse.llm.contexts import (
+    LOGIT_STEPS,
+    ContextModel,
+    Predictions,
+    gather_contexts,
+    look_up_rare,
+    pages_by,
+    shard_of,
+    shortened,
+)
+from tallyhouse.llm.resources import prefer_small_batches, release_heaps, short_lived_shuffles
 from tallyhouse.llm.texts import TextMeasure, framed, or_empty, portions
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 # The mixer and the map are updated after this many bytes, from the errors that they made on them.
 UPDATE_BYTES = 256
 MIXER_RATE, MAP_RATE, MAX_STEP = 0.004, 0.0005, 0.1
 # The map is linear between these log-odds, and flat beyond the last.
 MAP_KNOTS = (2.0, 10.0)
-# Log-odds are stored as signed bytes, in these parts of one.
-LOGIT_STEPS = 12
-PSEUDO_COUNT = 0.4
 
 _HISTORY = 7
 _SIDE_BY_SIDE = 32
+# Texts of about this many bytes look up their contexts together, each context once.
+_BUNDLE_BYTES = 1 << 22
 
 
-@dataclass(frozen=True)
-class ContextModel:
-    """The predictions of the contexts of `orders` bytes, one row of `logits` for each.
-
-    A byte is coded in two halves. Each half has a slot, hashed from its context, with a cell for each of its sixteen
-    values. A cell packs the log-odds of the four bits of that value, each given the bits before it.
-    """
-
-    orders: Sequence[int]
-    logits: np.ndarray
-
-
-def learn_contexts(docs: DataFrame, orders: Sequence[int] = (2, 4, 6), slot_bits: int = 18) -> ContextModel:
+def learn_contexts(docs: DataFrame, orders: Sequence[int] = (2, 4, 6), broadcast_grams: int = 1 << 21) -> ContextModel:
     """Count every bit of every `text` in its contexts. Null is the empty text; repeated rows count each time.
 
-    The model takes 64 bytes for each order and slot, whatever the corpus. Without documents it knows nothing, and
-    every byte costs eight bits.
+    The model takes 16 bytes for each different context and byte after it. At most `broadcast_grams` of these are
+    collected, and the others stay a table; no score depends on that number. Without documents the model knows
+    nothing, and every byte costs eight bits.
     """
     if not orders or not all(0 < order <= _HISTORY for order in orders):
         raise ValueError(f"contexts must have 1 to {_HISTORY} bytes")
-    size = 16 << slot_bits
-
-    def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for rows in portions(batch["text"], 1 << 16):
-            data = _spelled(batch["text"][rows])
-            is_whole = np.ones(len(data.values), bool)
-            is_whole[data.offsets[1:, None] - np.arange(1, _HISTORY + 1)] = False
-            windows = eight_bytes(data.values).copy()[is_whole]
-            for number, cells in enumerate(_cells(windows, orders, slot_bits)):
-                yield cells.reshape(-1) + np.int64(number * size)
-
-    counts = count_cells(docs.select(or_empty("text").alias("text")), len(orders) * size, cells_of)
-    logits = np.concatenate([_bit_logits(part) for part in np.array_split(counts.reshape(-1, 16), 64)])
-    return ContextModel(tuple(orders), logits.view(np.uint32).reshape(len(orders), size))
+    prefer_small_batches(docs.sparkSession)
+    texts = docs.select(or_empty("text").alias("text"))
+    return gather_contexts(texts, lambda batch: _coded_grams(batch, max(orders)), orders, broadcast_grams)
 
 
 def text_scores(spark: SparkSession, model: ContextModel) -> TextMeasure:
     """A text's log10 probability `score`, and its `bits_per_byte` with the end mark as one byte.
 
-    A null, empty or blank text is the end mark alone. Working memory does not grow with a text beyond its bytes.
+    A null, empty or blank text is the end mark alone. A model that has rare contexts needs `joined_scores` instead.
     """
-    # Numpy puts an array of its own on huge pages, where scattered reads are faster than in the broadcast's buffer.
-    shared = per_worker(spark, lambda orders, logits: ContextModel(orders, logits.copy()), model.orders, model.logits)
+    if model.rare is not None:
+        raise ValueError("the model is too large to broadcast; use joined_scores")
+    shared = per_worker(spark, lambda given: given, model)
+    return TextMeasure(lambda texts: _scores(shared(), texts), "score double, bits_per_byte double", _BUNDLE_BYTES)
+
 
-    def score(texts: pa.Array) -> pa.StructArray:
-        data = _spelled(texts)
-        windows, lengths, bits = eight_bytes(data.values), data.lengths - _HISTORY, np.zeros(len(texts))
-        longest_first = np.argsort(-lengths)
-        for rows in np.split(longest_first, range(_SIDE_BY_SIDE, len(texts), _SIDE_BY_SIDE)):
-            bits[rows] = code_lengths(shared(), windows, data.starts[rows], lengths[rows])
-        return struct_of(score=-bits * math.log10(2), bits_per_byte=bits / lengths)
+def in_bundles(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` as a scratch table, each with a unique `row` and the `bundle` of texts that it is part of."""
 
-    return TextMeasure(score, "score double, bits_per_byte double", 1 << 23)
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = 0
+        for sizes in (batch.to_numpy() for batch in batches):
+            yield pa.array((before + sizes.cumsum() - sizes) // _BUNDLE_BYTES)
+            before += sizes.sum()
+
+    size = F.octet_length(or_empty("text")).cast("long") + _HISTORY + 1
+    bundle = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.arrow_udf(number, "long")(size)
+    return materialize(docs.withColumns({"row": F.monotonically_increasing_id(), "bundle": bundle}), "bundles")
+
+
+def joined_scores(bundled: DataFrame, model: ContextModel) -> DataFrame:
+    """The `text_scores` of each `row` of `in_bundles`, under a model of any size.
+
+    Each bundle asks for the contexts that the broadcast lacks, and is then scored beside the answers.
+    """
+    spark = bundled.sparkSession
+    if model.rare is None:
+        return bundled.select("row", text_scores(spark, model).of("text").alias("scores")).select("row", "scores.*")
+    shared = per_worker(spark, lambda given: given, replace(model, rare=None))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bundle in pc.unique(batch["bundle"]):
+                yield from _questions(shared(), batch["text"].filter(pc.equal(batch["bundle"], bundle)), bundle.as_py())
+
+    def score(rows: pa.Table, pages: pa.Table) -> pa.Table:
+        answers = {order: Predictions.of_pages(pages, order) for order in shared().orders}
+        scores = _scores(shared(), rows["text"].combine_chunks(), answers)
+        return pa.Table.from_struct_array(scores).add_column(0, "row", rows["row"])
+
+    texts = bundled.select("bundle", "row", or_empty("text").alias("text"))
+    questions = texts.mapInArrow(ask, "bundle long, order long, shard long, grams binary")
+    with scratch_folder(spark, "rare-contexts") as scratch, short_lived_shuffles(spark):
+        answered = materialize(look_up_rare(model, questions), "answers", scratch)
+        release_heaps(spark)
+        together = texts.groupBy("bundle").cogroup(answered.groupBy("bundle"))
+        scored = materialize(together.applyInArrow(score, "row long, score double, bits_per_byte double"), "scores")
+    release_heaps(spark)
+    return scored
 
 
 def _spelled(texts: pa.Array) -> Ragged:
@@ -97,42 +125,69 @@ def _spelled(texts: pa.Array) -> Ragged:
     return framed(pc.binary_join(words, pa.scalar(" ", texts.type)), before=" " * _HISTORY, after="\n")
 
 
-def _cells(windows: np.ndarray, orders: Sequence[int], slot_bits: int) -> Iterator[np.ndarray]:
-    """For each order, the cells of the high and the low halves of the last bytes of the `windows`."""
-    byte, history = (windows >> 56).astype(np.uint32), windows << 8
-    high, unused_bits = byte >> 4, 32 - slot_bits
-    # The high half is part of the low half's context.
-    halves = np.array([high, (high + 1) * np.uint32(GOLDEN >> 32) >> unused_bits << 4 | byte & 15])
-    for order in orders:
-        context = history >> (64 - 8 * order)
-        context *= GOLDEN
-        yield context.view("<u4")[..., 1::2] >> unused_bits << 4 ^ halves
-
-
-def _bit_logits(counts: np.ndarray) -> np.ndarray:
-    """From the counts of each slot's sixteen values, the log-odds that each bit of a value is what it is."""
-    logits = np.empty((len(counts), 16, 4), np.int8)
-    for bit in reversed(range(4)):
-        zeros, ones = counts[:, 0::2], counts[:, 1::2]
-        one = np.clip(np.rint(LOGIT_STEPS * np.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT))), -127, 127)
-        logits[:, :, bit] = np.stack([-one, one], axis=2).reshape(counts.shape).repeat(8 >> bit, axis=1)
-        counts = zeros + ones
-    return logits
-
-
-def code_lengths(model: ContextModel, windows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The bits of a few texts, longest first, read side by side. Each window is a byte after the seven before it."""
-    mixer, bits = _Mixer(len(starts), len(model.orders)), np.zeros(len(starts))
-    slot_bits = model.logits.shape[1].bit_length() - 5
+def _coded_grams(texts: pa.Array, order: int) -> Iterator[np.ndarray]:
+    """Each byte that is coded, with the `order` bytes before it, a portion of the texts at a time."""
+    for rows in portions(texts, _BUNDLE_BYTES):
+        data = _spelled(texts[rows])
+        is_whole = np.ones(len(data.values), bool)
+        is_whole[data.offsets[1:, None] - np.arange(1, _HISTORY + 1)] = False
+        yield shortened(eight_bytes(data.values).byteswap()[is_whole], order)
+
+
+def _questions(model: ContextModel, texts: pa.Array, bundle: int) -> Iterator[pa.RecordBatch]:
+    """Pages of the texts' grams whose contexts are not among the frequent ones."""
+    for grams in _coded_grams(texts, max(model.orders)):
+        for order in sorted(model.frequent, reverse=True):
+            # A shorter context has at least as many visits, so it can only be rare if the longer one is.
+            grams = distinct(shortened(grams, order))
+            grams = grams[~model.frequent[order].look_up(grams)[1]]
+            yield from pages_by("shard", shard_of(grams, model.shards), {"bundle": bundle, "order": order}, grams=grams)
+
+
+def _scores(model: ContextModel, texts: pa.Array, answers: Mapping[int, Predictions] | None = None) -> pa.StructArray:
+    data = _spelled(texts)
+    lengths = data.lengths - _HISTORY
+    bits = code_lengths(model, eight_bytes(data.values), data.starts, lengths, answers)
+    return struct_of(score=-bits * math.log10(2), bits_per_byte=bits / lengths)
+
+
+def _logits(model: ContextModel, grams: np.ndarray, answers: Mapping[int, Predictions] | None) -> np.ndarray:
+    """For each gram, the packed log-odds of each order."""
+    logits, places = {}, slice(None)
+    for order in sorted(model.frequent, reverse=True):
+        grams, merged = np.unique(shortened(grams, order), return_inverse=True)
+        found, is_frequent = model.frequent[order].look_up(grams)
+        if answers and not is_frequent.all():
+            found[np.searchsorted(grams, answers[order].grams)] = answers[order].logits
+        places = merged[places]
+        logits[order] = found[places]
+    return np.column_stack([logits[order] for order in model.orders])
+
+
+def code_lengths(
+    model: ContextModel,
+    windows: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    answers: Mapping[int, Predictions] | None = None,
+) -> np.ndarray:
+    """The bits of some texts. Each window is a byte after the seven before it; `answers` has the rare contexts."""
+    numbers, grams = pd.factorize(windows >> 8 * (_HISTORY - max(model.orders)))
+    logits = _logits(model, grams.byteswap() >> 8 * (_HISTORY - max(model.orders)), answers)
+    bits = np.zeros(len(starts))
+    for rows in np.split(np.argsort(-lengths), range(_SIDE_BY_SIDE, len(starts), _SIDE_BY_SIDE)):
+        bits[rows] = _mix(logits, numbers, starts[rows], lengths[rows])
+    return bits
+
+
+def _mix(logits: np.ndarray, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bits of a few texts, longest first, read side by side. `numbers` has each byte's row of `logits`."""
+    mixer, bits = _Mixer(len(starts), logits.shape[1]), np.zeros(len(starts))
     for done in range(0, lengths[0], UPDATE_BYTES):
         reading = np.count_nonzero(lengths > done)
         places, last = np.arange(done, done + UPDATE_BYTES), lengths[:reading, None] - 1
-        block = windows[starts[:reading, None] + np.minimum(places, last)]
-        predictions = (
-            table.take(cells, mode="clip").view(np.int8).reshape(*cells.shape, 4)
-            for table, cells in zip(model.logits, _cells(block, model.orders, slot_bits))
-        )
-        chances = mixer.predict_and_learn(predictions, reading)
+        block = logits.take(numbers[starts[:reading, None] + np.minimum(places, last)], axis=0)
+        chances = mixer.predict_and_learn(block.view(np.int8).reshape(*block.shape, 8).transpose(2, 0, 3, 1), reading)
         bits[:reading] -= (np.log2(chances.prod(axis=1)) * (places <= last)).sum(axis=1)
     return bits
 
@@ -155,11 +210,10 @@ class _Mixer:
         self._slopes = np.tile(np.float32([knot == MAP_KNOTS[-1] for knot in MAP_KNOTS]), (texts, 1, 1))
         self._ramps = np.empty((len(MAP_KNOTS), texts, 8 * UPDATE_BYTES), np.float32)
 
-    def predict_and_learn(self, predictions: Iterable[np.ndarray], texts: int) -> np.ndarray:
+    def predict_and_learn(self, predictions: np.ndarray, texts: int) -> np.ndarray:
         """The probability given to each bit of a block of the first `texts`, before learning from that block."""
         inputs, ramps, last = self._inputs[:, :texts], self._ramps[:, :texts], self._contexts - 1
-        for target, logits in zip(inputs, predictions):
-            target.reshape(texts, 2, 4, UPDATE_BYTES)[:] = logits.transpose(1, 0, 3, 2)
+        inputs[: last + 1] = predictions
         np.multiply(inputs[:last], (inputs[last] == 0).view(np.int8).astype(np.float32), out=inputs[last + 1 :])
         inputs[:last] -= inputs[last + 1 :]
 

@@ -17,6 +17,7 @@ from tallyhouse.llm.classifier import TextClassifier, fit_classifier
 from tallyhouse.llm.quality_rules import apply_rules, learn_log_ratios
 from tallyhouse.llm.token_counts import longest_prefix_within, prefix_counts, total_tokens
 from tallyhouse.llm.unigrams import score_unigrams
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.settings import DEFAULT_AS_OF
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import input_path
@@ -103,8 +104,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by word frequencies, learning from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(7), "text")
     training = docs.where("NOT held_out")
-    mixed = context_mixing.text_scores(spark, context_mixing.learn_contexts(training))
-    return score_unigrams(docs, training, along_with=mixed)
+    model = context_mixing.learn_contexts(training)
+    if model.rare is None:
+        return score_unigrams(docs, training, along_with=context_mixing.text_scores(spark, model))
+    bundled = context_mixing.in_bundles(docs)
+    mixed = context_mixing.joined_scores(bundled, model)
+    return balanced_join(score_unigrams(bundled, training), mixed, "row").drop("row", "bundle")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

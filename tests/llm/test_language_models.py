@@ -11,19 +11,20 @@ import pyarrow
 import pytest
 
 from tallyhouse.llm import context_mixing, queries
-from tallyhouse.llm.arrays import GOLDEN, eight_bytes
-from tallyhouse.llm.context_mixing import learn_contexts, text_scores
+from tallyhouse.llm.arrays import eight_bytes
+from tallyhouse.llm.context_mixing import in_bundles, joined_scores, learn_contexts, text_scores
+from tallyhouse.llm.contexts import PSEUDO_COUNT
 from tallyhouse.llm.unigrams import score_unigrams
 from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_TEXTS, documents, prose, sql_result, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_rows_equal, frame, rows_of, spark_settings
 
 TRAINING = [None, *(prose(Random(seed), 30) for seed in (1, 2, 2, 3))]
-ORDERS, SLOT_BITS = (1, 2, 4), 12
+ORDERS = (1, 2, 4)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return learn_contexts(with_clashing_columns(documents(spark, TRAINING)), ORDERS, SLOT_BITS)
+    return learn_contexts(with_clashing_columns(documents(spark, TRAINING)), ORDERS)
 
 
 def scores(spark, model, texts) -> list[float]:
@@ -31,13 +32,9 @@ def scores(spark, model, texts) -> list[float]:
     return [score for _, score in sorted(rows_of(scored))]
 
 
-def context_of(history: bytes, byte: int, place: int) -> tuple[int, int, int]:
-    """The order and slot of the bit at `place` of a byte, and the bits before it in its half, after a leading 1."""
-    hashed = int.from_bytes(history, "little") * int(GOLDEN) % 2**64 >> 32
-    if place >= 4:
-        hashed ^= ((byte >> 4) + 1) * (int(GOLDEN) >> 32) % 2**32
-    half = byte & 15 if place >= 4 else byte >> 4
-    return len(history), hashed >> (32 - SLOT_BITS), (16 + half) >> (4 - place % 4)
+def context_of(history: bytes, byte: int, place: int) -> tuple[bytes, int]:
+    """The bytes before the bit at `place` of a byte, and the bits before it in that byte, after a leading 1."""
+    return history, (256 + byte) >> (8 - place)
 
 
 def coded_bits(text: str | None) -> list[tuple[list[tuple], int]]:
@@ -55,7 +52,7 @@ def plain_score(text: str | None) -> float:
     counts = {}
     for contexts, bit in (step for sample in TRAINING for step in coded_bits(sample)):
         for context in contexts:
-            counts.setdefault(context, [context_mixing.PSEUDO_COUNT] * 2)[bit] += 1
+            counts.setdefault(context, [PSEUDO_COUNT] * 2)[bit] += 1
 
     def log_odds(context: tuple) -> float:
         zeros, ones = counts.get(context, (1, 1))
@@ -84,6 +81,27 @@ def test_scores_are_those_of_mixing_bit_by_bit(spark, model):
     assert scores(spark, model, texts) == pytest.approx(list(map(plain_score, texts)), rel=1e-4)
 
 
+@pytest.mark.parametrize("broadcast_grams", [0, 150])
+def test_contexts_stay_apart_however_few_are_broadcast(spark, broadcast_grams):
+    model = learn_contexts(documents(spark, TRAINING), ORDERS, broadcast_grams)
+    assert sum(len(known.grams) for known in model.frequent.values()) <= broadcast_grams
+    with pytest.raises(ValueError, match="joined_scores"):
+        text_scores(spark, model)
+
+    texts = [*ODD_TEXTS, *TRAINING, prose(Random(9), 120), prose(Random(9), 120, "abcdefghijklmnopqrstuvwxyz")]
+    bundled = in_bundles(with_clashing_columns(documents(spark, texts)))
+    scored = rows_of(bundled.select("row", "doc_id").join(joined_scores(bundled, model), "row"), "doc_id", "score")
+    assert [score for _, score in sorted(scored)] == pytest.approx(list(map(plain_score, texts)), rel=1e-4)
+
+
+def test_sample_documents_score_the_same_when_most_contexts_are_joined(spark, sample_dir, monkeypatch):
+    broadcast = queries.language_model_scores(spark, sample_dir).toArrow()
+    monkeypatch.setattr(context_mixing, "learn_contexts", lambda docs: learn_contexts(docs, broadcast_grams=50_000))
+    joined = queries.language_model_scores(spark, sample_dir).toArrow()
+    assert joined.column_names == broadcast.column_names
+    assert_rows_equal(rows_of(joined), rows_of(broadcast))
+
+
 def test_the_chances_of_all_next_bytes_add_up_to_one_after_learning(model):
     start = b" " * 7 + prose(Random(8), 150).encode()
     data = np.frombuffer(b"".join(start + bytes([byte]) for byte in range(256)) + start, np.uint8)
@@ -100,7 +118,7 @@ def test_a_score_covers_the_whole_text_and_ignores_its_neighbours(spark, model):
 
 
 def test_without_training_every_byte_costs_eight_bits(spark):
-    blank = learn_contexts(documents(spark, []), slot_bits=4)
+    blank = learn_contexts(documents(spark, []))
     assert scores(spark, blank, [None, "abc"]) == pytest.approx([math.log10(2**-8), math.log10(2**-32)])
 
 
