@@ -1,11 +1,12 @@
 """Benchmark decontamination: find the documents that quote a test item, also with small changes.
 
-Case is ignored, and every run of characters other than letters and digits counts as one space. Items are cut into
-overlapping passages, and a document quotes an item if it holds one of them within an edit budget.
+Case is ignored, and every run of characters other than letters and digits counts as one space. A passage starts at
+every character of an item, and a document quotes the item if it holds one of them within an edit budget.
 
 The search misses nothing. By the q-gram lemma, a passage of m characters that occurs with k edits shares at least
 m + 1 - q(k + 1) q-grams with the text, all on k + 1 neighbouring diagonals (Rasmussen et al., "Efficient q-Gram
-Filters for Finding All Epsilon-Matches over a Given Length", 2006). Only bands that reach this count are aligned.
+Filters for Finding All Epsilon-Matches over a Given Length", 2006). Hits are counted per item, then per passage
+in the bands that are left, and only bands that reach this count both times are aligned.
 The benchmark is broadcast in blocks of bounded size, and documents are searched where they lie, without any shuffle.
 """
 
@@ -42,7 +43,7 @@ class Tolerance:
     """
 
     passage_chars: int = 64
-    stride: int = 16
+    stride: int = 1
     min_chars: int = 30
     edit_percent: int = 8
     q: int = 9
@@ -124,16 +125,31 @@ class _PassageIndex:
         offsets = np.minimum(tolerance.stride * spans(np.zeros_like(passages), passages), slack[self._item])
         self._start = self._items.starts[self._item] + offsets
         self._length = np.minimum(sizes, tolerance.passage_chars)[self._item]
+        different = self._different_passages(passages)
+        self._item, self._start, self._length = self._item[different], self._start[different], self._length[different]
         self._needed = tolerance.shared_grams(self._length)
+        self._item_needed = tolerance.shared_grams(np.minimum(sizes, tolerance.passage_chars))
 
-        grams = self._length - tolerance.q + 1
+        grams = np.where(passages > 0, sizes - tolerance.q + 1, 0)
+        places = spans(self._items.starts, grams)
         self._slot_bits = min(len(self._items.values).bit_length() + 5, 24)
-        slots = self._slots(self._items.values)[spans(self._start, grams)]
+        slots = self._slots(self._items.values)[places]
         order = np.argsort(slots)
-        self._gram_passage = np.repeat(np.arange(len(grams)), grams)[order]
-        self._gram_offset = spans(np.zeros_like(grams), grams)[order]
+        self._gram_item, self._gram_place = np.repeat(np.arange(len(grams)), grams)[order], places[order]
+        # The passages that hold a q-gram follow one another.
+        self._gram_first = np.searchsorted(self._start + self._length, self._gram_place + tolerance.q)
+        self._gram_passages = np.searchsorted(self._start, self._gram_place, side="right") - self._gram_first
         self._slot_start = np.cumsum(np.bincount(slots + 1, minlength=(1 << self._slot_bits) + 1), dtype=np.int32)
         self._is_used = np.diff(self._slot_start) > 0
+        self._hits_before = np.concatenate([[0], np.cumsum(self._gram_passages)])
+
+    def _different_passages(self, passages: np.ndarray) -> np.ndarray:
+        """One of each item's equal passages, which would all give the same quotes."""
+        kept = np.zeros(len(self._start), bool)
+        for numbers in Ragged.of_lengths(np.arange(len(kept)), passages):
+            texts = (self._items.values[self._start[number] :][: self._length[number]].tobytes() for number in numbers)
+            kept[list(dict(zip(texts, numbers)).values())] = True
+        return kept
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the items that it quotes."""
@@ -190,20 +206,35 @@ class _PassageIndex:
         apart = positions + np.repeat(gaps[:-1], np.diff(np.searchsorted(positions, texts.offsets)))
         axis = len(texts.values) + gaps[-1]
 
-        cuts = np.flatnonzero(np.diff(np.cumsum(counts, dtype=np.int64) // _HITS_AT_ONCE, prepend=-1))
+        most_hits = np.cumsum(self._hits_before[firsts + counts] - self._hits_before[firsts])
+        cuts = np.flatnonzero(np.diff(most_hits // _HITS_AT_ONCE, prepend=-1))
         for low, high in pairwise([*cuts, len(positions)]):
             part = slice(low, np.searchsorted(positions, positions[high - 1] + reach))
-            grams = spans(firsts[part], counts[part])
-            diagonals = np.repeat(apart[part], counts[part]) - self._gram_offset[grams]
-            hits = np.sort(self._gram_passage[grams] * axis + diagonals)
-            # A band starts at every hit. It is full if the last hit that it needs still lies inside.
-            last = np.arange(len(hits)) + self._needed[hits // axis] - 1
-            is_full = (last < len(hits)) & (hits.take(last, mode="clip") - hits < self._band)
+            grams, at = spans(firsts[part], counts[part]), np.repeat(apart[part], counts[part])
+            promising = self._in_full_item_bands(grams, at, axis)
+            grams, at = grams[promising], at[promising]
+            passages = spans(self._gram_first[grams], self._gram_passages[grams])
+            diagonals = np.repeat(at - self._gram_place[grams], self._gram_passages[grams]) + self._start[passages]
+            hits = np.sort(passages * axis + diagonals)
+            is_full = self._starts_full_band(hits, self._needed[hits // axis])
             passage, diagonal = np.divmod(distinct(hits[is_full]), axis)
             row = np.searchsorted(texts.offsets + gaps - reach, diagonal, side="right") - 1
             within = diagonal - gaps[row] - texts.starts[row]
             yield np.column_stack([row, passage, within // self._band * self._band])
 
+    def _in_full_item_bands(self, grams: np.ndarray, at: np.ndarray, axis: int) -> np.ndarray:
+        """The hits in bands that are full for their item as a whole. No other hit can help to fill a passage's band."""
+        keys = self._gram_item[grams] * (axis + len(self._items.values)) + at - self._gram_place[grams]
+        order = np.argsort(keys)
+        hits = keys[order]
+        starts = hits[self._starts_full_band(hits, self._item_needed[self._gram_item[grams[order]]])]
+        return order[np.searchsorted(starts, hits - self._band, "right") < np.searchsorted(starts, hits, "right")]
+
+    def _starts_full_band(self, hits: np.ndarray, needed: np.ndarray) -> np.ndarray:
+        """A band starts at each of the sorted hits. It is full if the last hit that it needs still lies inside."""
+        last = np.arange(len(hits)) + needed - 1
+        return (last < len(hits)) & (hits.take(last, mode="clip") - hits < self._band)
+
     def _align(self, texts: Ragged, row: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """The least edit distance of each passage to any stretch of text around its band, and where that ends."""
         lengths, lanes = self._length[passage], np.arange(3 * self._band - 2)[:, None]

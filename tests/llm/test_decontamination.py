@@ -67,6 +67,20 @@ def test_the_filter_finds_exactly_what_aligning_everything_finds(spark, toleranc
     assert {edits for _, _, edits in expected} >= {0, 1, 2, 3, 4, 5} and len(expected) < 140
 
 
+def test_an_excerpt_is_found_wherever_in_its_item_it_starts(spark):
+    random = Random(5)
+    item = prose(random, 20)[:110].strip()
+    texts = [item[start : start + 60] for start in range(40)]
+    texts += [f"000000 {garbled(random, item[start : start + 64], 6)} 000000" for start in range(0, 40, 2)]
+    passages = [item[start : start + 64] for start in range(len(item) - 63)]
+    distances = [min(distance_within(passage, folded(text)) for passage in passages) for text in texts]
+    expected = [(doc, edits) for doc, edits in enumerate(distances) if edits <= 5]
+
+    quotes = find_quotes(documents(spark, texts), frame(spark, ITEMS, [(1, item)]))
+    assert rows_of(quotes, "doc_id", "edits") == ordered(expected)
+    assert 40 < len(expected) < len(texts)
+
+
 def test_every_row_is_judged_by_its_own_whole_text(spark):
     filler = prose(Random(4), 150_000) + " 😀 "
     shouted = ITEM.upper().replace(" ", "!!\n ")
