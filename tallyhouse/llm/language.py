@@ -3,29 +3,34 @@
 Each language has a tree of byte contexts with the bytes that followed them. A byte is coded in the longest context
 that has seen it, after one escape for each longer context (method C with exclusion; Moffat, "Implementing the PPM
 Data Compression Scheme", 1990). The counts stay frozen, and the language with the shortest code wins.
+
+All contexts of a byte, but for the root, end with the byte before it. Trees that are too large to broadcast together
+are therefore split by that byte, and the code lengths of the parts add up to those of the whole trees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, eight_bytes, spans, struct_of
-from tallyhouse.llm.bounded import most_frequent, per_worker, unused_name
+from tallyhouse.llm.bounded import per_worker, unused_name
 from tallyhouse.llm.resources import prefer_small_batches
 from tallyhouse.llm.texts import framed, map_texts, or_empty, portions
-from tallyhouse.sources.scratch import in_few_files, materialize, scratch_folder
+from tallyhouse.sources.scratch import Passes, in_few_files, materialize
 
 UNDETERMINED = "und"
 
 _MAX_ORDER = 6
+_ROOT = -1
+_FOUND = "lang_pred string, score double, bits double"
 
 
 @dataclass(frozen=True)
@@ -33,18 +38,33 @@ class LanguageModel:
     """For each language, its byte sequences of up to `order + 1` bytes and how often each occurred.
 
     A sequence is one number: a 1, and then its bytes. Without its last byte it is a node of the context tree.
+    Its `limb` is the last byte of that context. Each of the `parts` names a range of limbs for some languages.
     """
 
     order: int
-    counts: Mapping[str, tuple[np.ndarray, np.ndarray]]
+    branches: DataFrame
+    parts: Sequence[Mapping[str, range]]
+
+    @property
+    def languages(self) -> list[str]:
+        return sorted({language for part in self.parts for language in part})
+
+    def counts(self, part: Mapping[str, range]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Collect the sequences and counts of one part, with the roots of its languages."""
+        bounds = (F.lit(value) for lang, limbs in part.items() for value in (lang, [limbs[0], limbs[-1]]))
+        own, limb = F.try_element_at(F.create_map(*bounds), F.col("lang")), F.col("limb")
+        held = self.branches.where(F.isnotnull(own) & ((limb == _ROOT) | limb.between(own[0], own[1])))
+        trees = held.select("lang", "sequence", "count").toArrow().to_pandas(strings_to_categorical=True)
+        by_language = trees.groupby("lang", observed=True)
+        return {lang: (tree["sequence"].values, tree["count"].values) for lang, tree in by_language}
 
 
 def learn_languages(docs: DataFrame, order: int = 3, max_entries: int = 2_000_000) -> LanguageModel:
     """Count contexts of up to `order` bytes in every lower-cased `text` that has a `lang`.
 
-    Tasks count the longest sequences, and Spark derives the shorter ones from their sums. If the trees have more than
-    `max_entries` branches, the rarest contexts are pruned; their bytes still count in the shorter ones. Repeated rows
-    count each time, and a language without any text is not learned.
+    Tasks count the longest sequences, and Spark derives the shorter ones from their sums. Every branch is kept. A part
+    has at most `max_entries` of them, or else a single limb and its root. Repeated rows count each time, and a
+    language without any text is not learned.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {_MAX_ORDER}")
@@ -62,57 +82,119 @@ def learn_languages(docs: DataFrame, order: int = 3, max_entries: int = 2_000_00
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), or_empty("text").alias("text"))
     longest = labelled.mapInArrow(count, "lang string, bytes long, count long")
     suffixes = [F.col("bytes") % (256**length) + 256**length for length in range(1, order + 2)]
-    # A context has at most 256 branches, so the window holds no more rows.
-    context = Window.partitionBy("lang", F.shiftright("sequence", 8))
+    limb = F.when(F.col("sequence") < 512, _ROOT).otherwise(F.shiftright("sequence", 8) % 256)
     branches = (
         longest.groupBy("lang", "bytes")
         .agg(F.sum("count").alias("count"))
         .select("lang", F.explode(F.array(*suffixes)).alias("sequence"), "count")
         .groupBy("lang", "sequence")
         .agg(F.sum("count").alias("count"))
-        .withColumn("visits", F.when(F.col("sequence") < 512, 1 << 62).otherwise(F.sum("count").over(context)))
+        .withColumn("limb", limb)
     )
-    with scratch_folder(docs.sparkSession, "languages") as scratch:
-        kept = most_frequent(materialize(in_few_files(branches), "branches", scratch), "visits", max_entries)
-        trees = kept.select("lang", "sequence", "count").toArrow().to_pandas(strings_to_categorical=True)
-    by_language = trees.groupby("lang", observed=True)
-    return LanguageModel(order, {lang: (tree["sequence"].values, tree["count"].values) for lang, tree in by_language})
+    branches = materialize(in_few_files(branches), "branches")
+    sizes = {(lang, limb): size for lang, limb, size in branches.groupBy("lang", "limb").count().collect()}
+    return LanguageModel(order, branches, _split(sizes, max_entries))
 
 
 def identify(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:
     """A struct of `lang_pred`, its posterior probability `score`, and the length of its code in `bits`.
 
     A text that is null or has no letter is `UNDETERMINED` with score 0 and null bits, as is any text if no language
-    was learned. Equal code lengths go to the first language by name.
+    was learned. Equal code lengths go to the first language by name. A model in several parts needs `with_language`.
     """
-    undetermined = F.struct(
-        F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits")
-    )
-    languages, order = sorted(model.counts), model.order
-    if not languages:
-        return undetermined
-    counts = [model.counts[language] for language in languages]
-    trees = per_worker(spark, lambda given: [_ContextTree(*tree, order) for tree in given], counts)
-
-    def predict(texts: pa.Array) -> pa.StructArray:
-        sequences = _sequences(texts, order)
-        places, different = pd.factorize(sequences.values)
-        bits = np.stack([sequences.sums(tree.code_lengths(different)[places]) for tree in trees()])
-        return struct_of(
-            lang_pred=pa.array(languages).take(bits.argmin(axis=0)),
-            score=1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0),
-            bits=bits.min(axis=0),
-        )
+    if len(model.parts) > 1:
+        raise ValueError("the model is too large for one pass; use with_language")
+    if not model.parts:
+        return _undetermined()
+    languages, code_lengths = model.languages, _coder(spark, model, model.parts[0])
+    return _if_lettered(text, map_texts(text, lambda texts: _shortest(languages, code_lengths(texts)), _FOUND))
+
 
-    predicted = map_texts(text, predict, "lang_pred string, score double, bits double")
-    return F.when(F.regexp_like(text, F.lit(r"\p{L}")), predicted).otherwise(undetermined)
+def with_language(docs: DataFrame, model: LanguageModel, column: str = "found") -> DataFrame:
+    """The rows of `docs` with the struct of `identify` as `column`. Each part of the model takes one pass over them."""
+    spark, languages = docs.sparkSession, model.languages
+    if len(model.parts) <= 1:
+        return docs.withColumn(column, identify(spark, model))
+
+    def coded(part: Mapping[str, range]) -> Column:
+        code_lengths = _coder(spark, model, part)
+
+        def as_lists(texts: pa.Array) -> pa.ListArray:
+            return Ragged.of_lengths(code_lengths(texts).T.reshape(-1), [len(languages)] * len(texts)).to_lists()
+
+        return map_texts("text", as_lists, "array<double>")
+
+    def decide(bits: pa.Array) -> pa.Array:
+        return _shortest(languages, bits.flatten().to_numpy().reshape(-1, len(languages)).T)
+
+    passes = Passes("code-lengths")
+    for number, part in enumerate(model.parts):
+        added = unused_name()
+        total = F.zip_with(column, added, lambda before, more: before + more) if number else F.col(added)
+        docs = passes.write(docs.withColumn(added, coded(part)).withColumn(column, total).drop(added))
+    return docs.withColumn(column, _if_lettered("text", F.arrow_udf(decide, _FOUND).asNondeterministic()(column)))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The rows, with all columns unchanged, whose text is in one learned language with at least `min_score`."""
     found = unused_name()
     accepted = F.isnotnull(f"{found}.bits") & (F.col(f"{found}.score") >= min_score)
-    return docs.withColumn(found, identify(docs.sparkSession, model)).where(accepted).drop(found)
+    return with_language(docs, model, found).where(accepted).drop(found)
+
+
+def _split(sizes: Mapping[tuple[str, int], int], max_entries: int) -> list[dict[str, range]]:
+    """Fill parts with the limbs of one language after another. Each limb, empty or not, is in exactly one part."""
+    parts, room = [], 0
+    for language in sorted({language for language, _ in sizes}):
+        root, first = sizes[language, _ROOT], 0
+        limbs = [limb for limb in range(256) if (language, limb) in sizes] or [0]
+        room -= root
+        for limb, end in zip(limbs, [*limbs[1:], 256]):
+            size = sizes.get((language, limb), 0)
+            if size > room:
+                parts.append({})
+                room, first = max_entries - root, 0 if limb == limbs[0] else limb
+            parts[-1][language] = range(first, end)
+            room -= size
+    return parts
+
+
+def _coder(spark: SparkSession, model: LanguageModel, part: Mapping[str, range]) -> Callable[[pa.Array], np.ndarray]:
+    """A function for tasks that gives, for each language and text, the bits of the bytes that the `part` codes."""
+    languages, order = model.languages, model.order
+    trees = per_worker(
+        spark, lambda given: {lang: _ContextTree(*tree, order) for lang, tree in given.items()}, model.counts(part)
+    )
+
+    def code_lengths(texts: pa.Array) -> np.ndarray:
+        sequences, bits = _sequences(texts, order), np.zeros((len(languages), len(texts)))
+        places, different = pd.factorize(sequences.values)
+        limbs = different >> 8 & 255
+        for language, tree in trees().items():
+            is_own, lengths = (limbs >= part[language].start) & (limbs < part[language].stop), np.zeros(len(different))
+            lengths[is_own] = tree.code_lengths(different[is_own])
+            bits[languages.index(language)] = sequences.sums(lengths[places])
+        return bits
+
+    return code_lengths
+
+
+def _shortest(languages: Sequence[str], bits: np.ndarray) -> pa.StructArray:
+    return struct_of(
+        lang_pred=pa.array(languages).take(bits.argmin(axis=0)),
+        score=1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0),
+        bits=bits.min(axis=0),
+    )
+
+
+def _if_lettered(text: Column | str, predicted: Column) -> Column:
+    return F.when(F.regexp_like(text, F.lit(r"\p{L}")), predicted).otherwise(_undetermined())
+
+
+def _undetermined() -> Column:
+    return F.struct(
+        F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits")
+    )
 
 
 def _sequences(texts: pa.Array, order: int) -> Ragged:

@@ -115,8 +115,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document from its text, learning from three quarters of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(4), "text", "lang")
-    found = language.identify(spark, language.learn_languages(docs.where("NOT held_out")))
-    return docs.withColumn("found", found).select("doc_id", "held_out", "found.*")
+    model = language.learn_languages(docs.where("NOT held_out"))
+    return language.with_language(docs, model).select("doc_id", "held_out", "found.*")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

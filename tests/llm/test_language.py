@@ -10,7 +10,7 @@ from random import Random
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.language import identify, keep_identified, learn_languages
+from tallyhouse.llm.language import identify, keep_identified, learn_languages, with_language
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -58,13 +58,23 @@ def test_code_lengths_are_those_of_coding_byte_by_byte(spark, training, order):
         assert score == pytest.approx(1 / sum(2 ** (bits - length) for length in lengths.values()))
 
 
-def test_a_pruned_model_reads_whole_texts_and_rejects_those_without_letters(spark, training):
+def test_code_lengths_stay_exact_when_even_one_tree_exceeds_the_bound(spark, training):
     model = learn_languages(training, max_entries=100)
-    # Each language has ten different bytes, which its root always keeps.
-    assert 20 < sum(len(sequences) for sequences, _ in model.counts.values()) <= 100
+    assert any(len(limbs) < 256 for part in model.parts for limbs in part.values())
+    texts = ["ka", "KALO Schön", "zzz 漢字 \x00", *(prose(Random(7), 30, parts) for parts in SYLLABLES.values())]
+    for text, lang, score, bits in with_language(documents(spark, texts), model).select("text", "found.*").collect():
+        lengths = {name: code_length(text, name, 3) for name in SYLLABLES}
+        assert (lang, bits) == (min(lengths, key=lengths.get), pytest.approx(min(lengths.values())))
+        assert score == pytest.approx(1 / sum(2 ** (bits - length) for length in lengths.values()))
+
+
+def test_a_model_in_parts_reads_whole_texts_and_rejects_those_without_letters(spark, training):
+    model = learn_languages(training, max_entries=100)
+    sizes = [sum(len(sequences) for sequences, _ in model.counts(part).values()) for part in model.parts]
+    assert 20 < max(sizes) <= 100 < sum(sizes)
     mostly_bb = prose(Random(1), 50_000, SYLLABLES["aa"]) + prose(Random(1), 200_000, SYLLABLES["bb"])
     docs = with_clashing_columns(documents(spark, [None, "", "12 !? 😀", mostly_bb, "kalomi"]))
-    found = docs.select("doc_id", identify(spark, model).alias("found")).select("doc_id", "found.lang_pred")
+    found = with_language(docs, model).select("doc_id", "found.lang_pred")
     assert rows_of(found) == [(0, "und"), (1, "und"), (2, "und"), (3, "bb"), (4, "aa")]
     kept = keep_identified(docs.union(docs), model)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(3,), (3,), (4,), (4,)]
