@@ -7,13 +7,14 @@ Models via Importance Resampling", 2023). Counting covers every document; scorin
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import GOLDEN, Ragged, spans, struct_of
@@ -21,6 +22,9 @@ from tallyhouse.llm.bounded import count_cells, join_narrow
 from tallyhouse.llm.texts import is_space, map_texts, ngram_hashes, or_empty, portions, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
+BUCKETS, SMOOTHING = 1 << 16, 16.0
+# About one good text in n + 1 scores below all of n trusted ones, so fewer than this cannot set a limit.
+MIN_TRUSTED_TEXTS = 20
 
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
 
@@ -33,15 +37,70 @@ class Limits:
     max_repeat_percent: int = 50
     min_log_ratio: float = -0.05
 
+    def base_failed(self, n_words: Column | np.ndarray, n_repeat_words: Column | np.ndarray) -> Column | np.ndarray:
+        return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
+
 
 def learn_log_ratios(
-    docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 16, smoothing: float = 16.0
+    docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS, smoothing: float = SMOOTHING
 ) -> np.ndarray:
     """For each bucket, the log of its probability in the documents of `trusted_ids` over that in all of `docs`.
 
     The trusted counts are drawn toward the raw distribution by `smoothing` n-grams per bucket. Little trusted text
     therefore gives ratios near 0, and none gives exactly 0. Repeated rows count each time; repeated trusted ids once.
     """
+    raw, trusted = _count_ngrams(_marked(docs, trusted_ids), buckets)
+    return _log_ratios(raw, trusted, trusted.sum(), smoothing * buckets)
+
+
+def learn_rules(
+    docs: DataFrame,
+    trusted_ids: DataFrame,
+    limits: Limits = Limits(),
+    buckets: int = BUCKETS,
+    smoothing: float = SMOOTHING,
+) -> tuple[np.ndarray, Limits]:
+    """`learn_log_ratios`, and the `limits` with a `min_log_ratio` that follows the scale of those ratios.
+
+    Each trusted text that passes the basic rules is scored as if neither it nor its copies were trusted, and the limit
+    rises to the lowest of these scores. It never falls, so junk that is trusted by mistake cannot loosen it. With
+    fewer than `MIN_TRUSTED_TEXTS` such texts it stays as given, with a warning.
+    """
+    marked = _marked(docs, trusted_ids)
+    raw, trusted = _count_ngrams(marked, buckets)
+    total = trusted.sum()
+
+    def left_out(grams: np.ndarray, copies: int) -> float:
+        cells, counts = np.unique(grams, return_counts=True)
+        others, others_total = np.maximum(trusted[cells] - copies * counts, 0), max(total - copies * len(grams), 0)
+        return counts @ _log_ratios(raw[cells], others, others_total, smoothing * buckets) / max(len(grams), 1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in portions(batch["text"])):
+            words = word_hashes(part["text"])
+            failed = limits.base_failed(words.lengths, words.sums(_in_repeated_runs(words, 3)))
+            grams = map(np.concatenate, zip(*_bucketed(words, buckets)))
+            scores = np.fromiter(map(left_out, grams, part["count"].to_pylist()), np.float64)
+            yield pa.record_batch([scores[~failed]], ["score"])
+
+    scored = marked.where("trusted").groupBy("text").count().mapInArrow(score, "score double")
+    texts, lowest = scored.agg(F.count("*"), F.min("score")).first()
+    if texts < MIN_TRUSTED_TEXTS:
+        warnings.warn(f"{texts} trusted texts are too few to set a limit; junk may be kept", stacklevel=2)
+    else:
+        limits = replace(limits, min_log_ratio=max(limits.min_log_ratio, lowest))
+    return _log_ratios(raw, trusted, total, smoothing * buckets), limits
+
+
+def _marked(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Each `text`, with `trusted` true or null."""
+    marks = trusted_ids.select("doc_id").dropna().distinct().withColumn("trusted", F.lit(True))
+    marked = join_narrow(docs, marks, {"doc_id": F.col("doc_id")}, "left")
+    return marked.select(or_empty("text").alias("text"), "trusted")
+
+
+def _count_ngrams(marked: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each bucket, its probability in all texts and its count in the trusted ones."""
 
     def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         is_trusted = batch["trusted"].is_valid().to_numpy(zero_copy_only=False)
@@ -49,13 +108,12 @@ def learn_log_ratios(
             for grams in _bucketed(word_hashes(batch["text"][rows]), buckets):
                 yield grams.values + buckets * np.repeat(is_trusted[rows], grams.lengths)
 
-    marks = trusted_ids.select("doc_id").dropna().distinct().withColumn("trusted", F.lit(True))
-    marked = join_narrow(docs, marks, {"doc_id": F.col("doc_id")}, "left")
-    counts = count_cells(marked.select(or_empty("text").alias("text"), "trusted"), 2 * buckets, cells_of)
-    others, trusted = counts.astype(np.float64).reshape(2, buckets)
-    raw = (others + trusted + 1) / (others + trusted + 1).sum()
-    target = (trusted + smoothing * buckets * raw) / (trusted.sum() + smoothing * buckets)
-    return np.log(target / raw)
+    others, trusted = count_cells(marked, 2 * buckets, cells_of).astype(np.float64).reshape(2, buckets)
+    return (others + trusted + 1) / (others + trusted + 1).sum(), trusted
+
+
+def _log_ratios(raw: np.ndarray, trusted: np.ndarray, trusted_total: float, pseudo_total: float) -> np.ndarray:
+    return np.log((trusted + pseudo_total * raw) / (trusted_total + pseudo_total) / raw)
 
 
 def apply_rules(docs: DataFrame, log_ratios: np.ndarray, limits: Limits = Limits()) -> DataFrame:
@@ -80,11 +138,10 @@ def apply_rules(docs: DataFrame, log_ratios: np.ndarray, limits: Limits = Limits
             log_ratio=evidence / np.maximum(sum(grams.lengths for grams in features), 1),
         )
 
-    too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     return (
         docs.select("doc_id", map_texts("text", measure, _MEASURES).alias("measures"))
         .select("doc_id", "measures.*")
-        .withColumn("base_failed", (F.col("n_words") < limits.min_words) | too_repetitive)
+        .withColumn("base_failed", limits.base_failed(F.col("n_words"), F.col("n_repeat_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= limits.min_log_ratio))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import context_mixing, decontamination, jaccard, language, mixing, site_quality, token_store, warc
 from tallyhouse.llm.classifier import TextClassifier, fit_classifier
-from tallyhouse.llm.quality_rules import apply_rules, learn_log_ratios
+from tallyhouse.llm.quality_rules import apply_rules, learn_rules
 from tallyhouse.llm.token_counts import longest_prefix_within, prefix_counts, total_tokens
 from tallyhouse.llm.unigrams import score_unigrams
 from tallyhouse.operators.joins import balanced_join
@@ -47,7 +47,7 @@ def store_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that pass the basic rules and read like the ones labelled good."""
     docs = read_table(spark, data_dir, "documents")
-    verdicts = apply_rules(docs, learn_log_ratios(docs, _good_or_bad(spark, data_dir).where("label")))
+    verdicts = apply_rules(docs, *learn_rules(docs, _good_or_bad(spark, data_dir).where("label")))
     return verdicts.select(*(name for name in verdicts.columns if name != "log_ratio"), "log_ratio")
 
 

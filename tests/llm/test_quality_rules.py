@@ -58,6 +58,14 @@ def test_the_score_is_the_log_likelihood_ratio_per_ngram(spark):
     assert rows_of(verdicts, "doc_id", "kept") == [(1, True), (1, True), (2, True), (3, True), (None, False)]
 
 
+def test_junk_is_dropped_even_when_little_text_is_trusted(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    verdicts = queries.quality_verdicts(spark, folder).where("NOT base_failed")
+    found = verdicts.join(queries.read_table(spark, folder, "labels"), "doc_id", "left").toArrow().to_pandas()
+    assert found.kept[found.quality == 0].tolist() == [False] * 6
+    assert found.kept[found.quality == 1].all() and found.kept[found.quality.isna()].mean() > 0.9
+
+
 def test_junk_is_dropped_and_good_documents_that_were_not_trusted_stay(spark, data_root):
     docs, labels = (queries.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     verdicts = apply_rules(docs, learn_log_ratios(docs, labels.where("quality = 1 AND doc_id % 5 > 0")))
