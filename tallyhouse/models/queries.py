@@ -14,17 +14,20 @@ from tallyhouse.models import customers, staging
 from tallyhouse.models.project import MODELS, RunContext, derive, feeds_behind
 from tallyhouse.settings import DEFAULT_AS_OF
 from tallyhouse.sources.inputs import read_base_tables, read_input
+from tallyhouse.sources.sizing import bounded_tasks
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def publish_model(
     name: str, spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    rows = derive([name], read_base_tables(spark, data_dir, feeds_behind(name)), RunContext(as_of))[name]
-    if MODELS[name].is_view:
-        rows.createOrReplaceTempView(name)
-        return spark.table(name)
-    return Warehouse(spark, output_dir).model(name).replace(rows, {"as_of": str(as_of), "build": None})
+    tables = read_base_tables(spark, data_dir, feeds_behind(name))
+    with bounded_tasks(spark, tables.values()):
+        rows = derive([name], tables, RunContext(as_of))[name]
+        if MODELS[name].is_view:
+            rows.createOrReplaceTempView(name)
+            return spark.table(name)
+        return Warehouse(spark, output_dir).model(name).replace(rows, {"as_of": str(as_of), "build": None})
 
 
 def stg_customers(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -27,3 +27,6 @@ MIN_SLICE_ROWS = Setting("spark.tallyhouse.minSliceRows", 100_000)
 
 # How many independent Spark jobs (models, feeds) are submitted at the same time.
 CONCURRENT_JOBS = Setting("spark.tallyhouse.concurrentJobs", 8)
+
+# A task that builds a model reads about this many bytes of files or of a shuffle, at most.
+TASK_BYTES = Setting("spark.tallyhouse.taskBytes", 16 << 20)
