@@ -21,6 +21,7 @@ from tallyhouse.models.project import RunContext
 from tallyhouse.operators.joins import balanced_join, having_key, lacking_key
 from tallyhouse.schemas import BIGINT, CUSTOMERS, ORDER_ITEMS, ORDERS, Feed, schema_of
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizing import bounded_tasks
 from tallyhouse.sources.table import Draft, commit_together
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -34,10 +35,18 @@ def refresh_buyers(warehouse: Warehouse, landed: Tables, context: RunContext) ->
     out as a full rebuild would have it, provided that it matched the base tables before. Rows without a key are
     left in their landing table, as no model counts them.
     """
+    before = {feed: warehouse.base(feed).read() for feed in landed}
+    with bounded_tasks(warehouse.spark, [*before.values(), *landed.values()]):
+        mart, touched = _restate(warehouse, before, landed, context)
+    flagged = balanced_join(mart, touched.withColumn("touched", F.lit(True)), "customer_id", "left")
+    return flagged.fillna(False, ["touched"])
+
+
+def _restate(warehouse: Warehouse, before: Tables, landed: Tables, context: RunContext) -> tuple[DataFrame, DataFrame]:
+    """Commit the refresh, and return the mart and the customer ids that it touched."""
     mart = warehouse.model("customer_metrics")
     touched = warehouse.table("state/refreshed_customers", schema_of(customer_id=BIGINT))
     built_as_of = date.fromisoformat(mart.note("as_of"))
-    before = {feed: warehouse.base(feed).read() for feed in landed}
 
     def merge(feed: Feed) -> tuple[DataFrame, Draft | None]:
         return draft_landed(warehouse.base(feed), feed, landed[feed], context.batch_id, with_unkeyed=False)
@@ -50,9 +59,7 @@ def refresh_buyers(warehouse: Warehouse, landed: Tables, context: RunContext) ->
         others = advance_metrics(lacking_key(mart.read(), ids.read()), built_as_of, context.as_of)
         restated = mart.draft(others.unionByName(_metrics_of(ids.read(), after, context)))
         commit_together([restated.noting({"as_of": str(context.as_of), "build": None}), ids, *drafts.values()])
-
-    flagged = balanced_join(mart.read(), touched.read().withColumn("touched", F.lit(True)), "customer_id", "left")
-    return flagged.fillna(False, ["touched"])
+    return mart.read(), touched.read()
 
 
 def _touched_customers(stored: Tables, taken: Tables) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.models.queries import products_performance
+from tallyhouse.plans.queries import refresh_customer_metrics
 from tallyhouse.settings import TASK_BYTES
 from tests.shop_rows import customer, item, order, product
-from tests.support import AS_IF_LARGE, assert_matches_spec, spark_settings, write_inputs
+from tests.support import AS_IF_LARGE, assert_matches_spec, rows_of, spark_settings, utc, write_inputs
 
 ONE_SMALL_PARTITION = AS_IF_LARGE | {
     "spark.sql.shuffle.partitions": 1,
@@ -25,6 +26,7 @@ def shop(tmp_path_factory) -> str:
         shop_products=map(product, IDS),
         shop_orders=[order(number, customer_id=number) for number in IDS],
         shop_order_items=[item(number, order_id=number, product_id=number) for number in IDS],
+        customers_raw=[customer(number, landing_id=number, landed_at=utc("2025-07-02")) for number in IDS],
     )
 
 
@@ -38,3 +40,10 @@ def test_the_product_mart_is_spread_over_more_tasks_than_the_session_asks_for(sp
         assert_matches_spec(products_performance(spark, shop, warehouse.folder), "products_performance", shop)
         assert spark.conf.getAll == before
     assert most_rows_in_a_file(warehouse.model("products_performance")) < len(IDS) / 2
+
+
+def test_touched_buyers_are_restated_in_more_tasks_than_the_session_asks_for(spark, warehouse, shop):
+    with spark_settings(spark, ONE_SMALL_PARTITION):
+        mart = refresh_customer_metrics(spark, shop, warehouse.folder)
+    assert rows_of(mart.groupBy("touched", "total_spent").count()) == [(True, 100.0, len(IDS))]
+    assert most_rows_in_a_file(warehouse.model("customer_metrics")) < len(IDS) / 2
