@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_each
@@ -16,6 +16,7 @@ from tallyhouse.plans.build import build_models
 from tallyhouse.plans.publishing import open_model
 from tallyhouse.schemas import BIGINT, BOOLEAN, FEEDS, STRING, Feed, schema_of
 from tallyhouse.sources.frames import report_frame
+from tallyhouse.sources.sizing import bounded_tasks
 from tallyhouse.sources.table import Draft
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -30,6 +31,11 @@ def rebuild_affected(warehouse: Warehouse, landed: Mapping[Feed, DataFrame], con
     a stopped run ends with the same report, which is kept in `audit/model_changes`. Without new landed rows, the last
     report on these feeds stands.
     """
+    with bounded_tasks(warehouse.spark, [*warehouse.base_tables().values(), *landed.values()]):
+        return _rebuild(warehouse, landed, context)
+
+
+def _rebuild(warehouse: Warehouse, landed: Mapping[Feed, DataFrame], context: RunContext) -> DataFrame:
     report, names = warehouse.table("audit/model_changes", _CHANGES), sorted(feed.name for feed in landed)
     if unbuilt := [name for name in MODELS if not warehouse.model(name).exists()]:
         build_models(warehouse, warehouse.base_tables(), RunContext(context.as_of), unbuilt).raise_errors()
@@ -72,13 +78,22 @@ def row_changes(before: DataFrame, after: DataFrame) -> tuple[int, int, int, int
     """The rows of both tables, and the whole rows that were added and removed, repeats included.
 
     Doubles are compared in steps of a billionth. The steps end at an irrational offset, so that no round amount
-    lies on an edge, where the order of a sum could tip it over.
+    lies on an edge, where the order of a sum could tip it over. However wide a row is, only its digest is shuffled.
     """
+    # Adding zero turns -0.0 into 0.0.
     compared = [
-        F.rint(F.col(name) * 1e9 + 1 / math.pi).alias(name) if kind == "double" else name for name, kind in after.dtypes
+        F.rint(F.col(name) * 1e9 + 1 / math.pi) + 0.0 if kind == "double" else F.col(name)
+        for name, kind in after.dtypes
     ]
-    old, new = F.col("_old"), F.col("_new")
-    sides = before.select(*compared, F.lit(False).alias("_is_new")).union(after.select(*compared, F.lit(True)))
+    old, new, row = F.col("_old"), F.col("_new"), _digest(compared).alias("_row")
+    sides = before.select(row, F.lit(False).alias("_is_new")).union(after.select(row, F.lit(True)))
     tallies = F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new")
     totals = map(sum_or_zero, (old, new, F.greatest(new, old) - old, F.greatest(new, old) - new))
-    return tuple(sides.groupBy(after.columns).agg(*tallies).agg(*totals).first())
+    return tuple(sides.groupBy("_row").agg(*tallies).agg(*totals).first())
+
+
+def _digest(values: Sequence[Column]) -> Column:
+    """128 bits of SHA-256. Each value follows its length, -1 for null, so different rows never spell the same."""
+    texts = [value.cast("string") for value in values]
+    parts = (part for text in texts for part in (F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text))
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *parts), 256), 1, 32))

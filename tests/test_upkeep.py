@@ -21,6 +21,7 @@ from tests.support import (
     Crash,
     assert_rows_equal,
     crash_at_commit,
+    executed_plan,
     frame,
     rows_of,
     spark_settings,
@@ -92,6 +93,17 @@ def test_noise_in_the_last_digits_is_no_change_but_a_lost_copy_is(spark):
     assert row_changes(frame(spark, "share double", before), frame(spark, "share double", after)) == (4, 3, 1, 2)
 
 
+def test_rows_are_told_apart_without_shuffling_their_values(spark, monkeypatch):
+    schema = "city string, country string, share double"
+    before = frame(spark, schema, [("a,1,b", "c", 0.0), (None, "x", 0.0), ("", "y", 0.0), ("same", "z", 0.0)])
+    after = frame(spark, schema, [("a", "b,1,c", 0.0), ("x", None, 0.0), (None, "y", 0.0), ("same", "z", -5e-10)])
+    plans, first = [], type(before).first
+    monkeypatch.setattr(type(before), "first", lambda rows: plans.append(executed_plan(rows)) or first(rows))
+    assert row_changes(before, after) == (4, 4, 3, 3)
+    shuffles = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("city" in line for line in shuffles)
+
+
 def test_a_refresh_restates_the_touched_buyers_at_once_and_ages_the_others(spark, warehouse, tmp_path):
     tables = {
         "shop_customers": [customer(number, date_of_birth=date(2008, 5, 5)) for number in range(1, 7)],
