@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.sieve import maybe_having_key, surely_lacking_key
 from tallyhouse.sources.ranges import file_tag
-from tallyhouse.sources.scratch import materialize_measuring
+from tallyhouse.sources.scratch import materialize, materialize_measuring, scratch_folder
 from tallyhouse.sources.table import Draft, Table
 
+# Copying lets the key ranges of files overlap more and more, so after this many copies a large merge sorts again.
+COPIES_BETWEEN_SORTS = 15
+_COPIES = "copies since sorted"
+
 
 @dataclass(frozen=True)
 class Spared:
@@ -56,14 +61,26 @@ class Matches:
 def draft_upsert(table: Table, records: DataFrame, spared: Spared = Spared()) -> tuple[Matches, Draft | None]:
     """Merge records into a table by its key, rewriting only the files in which a row changes.
 
+    If those files are large, only the rows that may change are joined and sorted, and the others are copied.
     There is no draft if a key is ambiguous.
     """
-    near = table.near(records.select(table.key).dropna())
-    matches = find_matches(near.rows, records, table.key, spared, file_tag() if near.touched else None)
+    keys = records.select(table.key).dropna()
+    near = table.near(keys)
+    matches = find_matches(near.candidates(keys), records, table.key, spared, file_tag() if near.touched else None)
     if matches.ambiguous_keys:
         return matches, None
     rewrite = near.narrowed_to(matches.origins)
-    return matches, rewrite.draft(upsert(rewrite.rows, records, matches))
+    if not rewrite.is_large:
+        return matches, rewrite.draft(upsert(rewrite.rows, records, matches))
+    copies = rewrite.base.notes.get(_COPIES, 0)
+    if copies >= COPIES_BETWEEN_SORTS:
+        return matches, rewrite.draft(upsert(rewrite.rows, records, matches)).noting({_COPIES: 0})
+
+    changed = matches.shared.where("target_rows > 0").select(table.key)
+    with scratch_folder(table.spark, "merge") as scratch:
+        candidates = materialize(maybe_having_key(rewrite.rows, changed), "candidates", scratch)
+        draft = rewrite.draft(upsert(candidates, records, matches), copied=surely_lacking_key(rewrite.rows, changed))
+    return matches, draft.noting({_COPIES: copies + 1})
 
 
 def find_matches(

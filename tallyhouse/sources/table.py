@@ -23,9 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import having_key, lacking_key
+from tallyhouse.operators.sieve import maybe_having_key
+from tallyhouse.settings import TASK_BYTES
 from tallyhouse.sources.frames import report_frame
 from tallyhouse.sources.location import FreshFolder, Location
 from tallyhouse.sources.ranges import KeyRange, file_tag, in_ranges, key_spans, measure_files, out_of_reach, split_files
+from tallyhouse.sources.sizing import stored_bytes
 
 Notes = Mapping[str, Any]
 
@@ -265,6 +268,15 @@ class Rewrite:
     touched: Sequence[str]
     kept: Sequence[str]
 
+    @property
+    def is_large(self) -> bool:
+        """Whether `rows` are more than one task's share, so that sparing them a shuffle is worth a further job."""
+        return stored_bytes(self.rows) > TASK_BYTES.of(self.table.spark)
+
+    def candidates(self, keys: DataFrame) -> DataFrame:
+        """The `rows` that are worth joining with these values of the table's key. None that has one is missing."""
+        return maybe_having_key(self.rows, keys) if self.is_large else self.rows
+
     def holding(self, keys: DataFrame) -> Rewrite:
         """Leave out the files that hold none of `keys`. Reads only the key columns."""
         if not self.touched:
@@ -279,10 +291,11 @@ class Rewrite:
         kept = dict.fromkeys(dirname(path) if dirname(path) in whole else path for path in untouched)
         return Rewrite(self.table, self.base, self.table._scan(self.base, touched), touched, [*self.kept, *kept])
 
-    def draft(self, merged: DataFrame) -> Draft:
-        """Write `merged` in place of `rows`."""
+    def draft(self, merged: DataFrame, copied: DataFrame | None = None) -> Draft:
+        """Write `merged` by key range in place of `rows`, and beside it the `copied` rows in the order they have."""
         merged, key = merged.to(self.rows.schema), self.table.key
-        return Draft(self.table, self.base, self.kept, in_ranges(merged, key) if key else merged)
+        merged = in_ranges(merged, key) if key else merged
+        return Draft(self.table, self.base, self.kept, merged if copied is None else copied.unionByName(merged))
 
 
 class Draft:

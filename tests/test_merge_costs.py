@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MICROS_PER_HOUR
 from tallyhouse.ingest.load import load_feed
+from tallyhouse.operators import merge
+from tallyhouse.operators.sieve import SIEVE_BITS
 from tallyhouse.schemas import ORDERS
+from tallyhouse.settings import TASK_BYTES
+from tallyhouse.sources import table as tables
 from tallyhouse.sources.location import Location
+from tallyhouse.sources.ranges import in_ranges
 from tallyhouse.streaming import items, orders
 from tallyhouse.streaming.jobs import LIVE_JOBS
 from tallyhouse.streaming.newest import SETTLE_AFTER_BATCHES
 from tallyhouse.streaming.runner import KEPT_VERSIONS, Batch, appending, replacing
 from tests.shop_rows import TODAY
-from tests.support import rows_of, spark_settings, write_delivery
+from tests.support import assert_rows_equal, frame, rows_of, spark_settings, write_delivery
 
 FILES, FILE_ROWS, BATCH_KEYS = 16, 2000, 100
 FIRST_KEYS = (0, 150, 9000, 20_000, 20_050)
@@ -53,6 +58,26 @@ def test_five_small_loads_each_rewrite_one_file_and_open_no_other(spark, warehou
     assert len(table.near(spark.range(1999, 2001).toDF("order_id")).rows.inputFiles()) == 2
 
 
+def test_a_large_merge_sorts_only_the_rows_that_may_change_until_a_full_sort_is_due(spark, warehouse, monkeypatch):
+    table, sorted_rows = warehouse.table("large", key="key"), []
+    others = [(key, 0) for key in (None, -3, 7 + SIEVE_BITS, 7 - SIEVE_BITS, *range(100, 600))]
+    table.replace(frame(spark, "key long, value int", [(7, 0), (7, 0), (-9, 0), *others]))
+
+    def counting(rows, key):
+        sorted_rows.append(rows.count())
+        return in_ranges(rows, key)
+
+    monkeypatch.setattr(tables, "in_ranges", counting)
+    monkeypatch.setattr(merge, "COPIES_BETWEEN_SORTS", 1)
+    for value in (1, 2, 3):
+        records = frame(spark, "key long, value int", [(7, value), (-9, value), (8, value), (None, 0), (100, 0)])
+        with spark_settings(spark, {TASK_BYTES.key: 1}):
+            merge.draft_upsert(table, records, merge.Spared(["value"]))[1].commit()
+        changed = [(key, value) for key in (7, 7, -9, 8)]
+        assert_rows_equal(rows_of(table.read()), [*changed, *others, *[(None, 0)] * value])
+    assert sorted_rows == [7, len(others) + 6, 7]
+
+
 @pytest.mark.parametrize(("job", "state"), [("orders", orders.live_orders), ("daily_sales", orders.counted_orders)])
 def test_five_small_batches_write_only_themselves_until_they_are_settled(spark, warehouse, tmp_path, job, state):
     versions = state(warehouse)
