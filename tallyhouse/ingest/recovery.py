@@ -44,7 +44,7 @@ def recovered_records(warehouse: Warehouse, feed: Feed) -> DataFrame:
     actions = _actions_table(warehouse, feed).read()
     keys = actions.select(F.col("key_value").alias(feed.key)).dropna()
     stored = (
-        having_key(warehouse.base(feed).near(keys).rows, keys)
+        having_key(warehouse.base(feed).near(keys).candidates(keys), keys)
         .groupBy(F.col(feed.key).alias("key_value"))
         .agg(F.count("*").alias("stored_rows"), F.max("batch_id").alias("stored_batch_id"))
     )
@@ -85,7 +85,7 @@ def _with_actions(records: DataFrame, table: Table, delivery: Delivery) -> DataF
     key = delivery.feed.key
     keys, newer = records.select(key).dropna(), [done.batch_id for done in load.loads_after(table, delivery.drop_date)]
     is_newer = F.col("batch_id").isin(newer).eqNullSafe(True)
-    stored = having_key(table.near(keys).rows, keys).select(key, is_newer.alias("is_newer"))
+    stored = having_key(table.near(keys).candidates(keys), keys).select(key, is_newer.alias("is_newer"))
     # `is_newer` stays null for a key that is not stored.
     states = (
         records.select(key, "place")
