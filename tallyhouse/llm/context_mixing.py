@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -35,7 +37,7 @@ from tallyhouse.llm.contexts import (
 )
 from tallyhouse.llm.resources import prefer_small_batches, release_heaps, short_lived_shuffles
 from tallyhouse.llm.texts import TextMeasure, framed, or_empty, portions
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import materialize
 
 # The mixer and the map are updated after this many bytes, from the errors that they made on them.
 UPDATE_BYTES = 256
@@ -47,6 +49,8 @@ _HISTORY = 7
 _SIDE_BY_SIDE = 32
 # Texts of about this many bytes look up their contexts together, each context once.
 _BUNDLE_BYTES = 1 << 22
+# Questions, answers and shuffled texts take about three times the room of the texts, so the bundles take turns.
+_TURNS = 3
 
 
 def learn_contexts(docs: DataFrame, orders: Sequence[int] = (2, 4, 6), broadcast_grams: int = 1 << 21) -> ContextModel:
@@ -91,7 +95,8 @@ def in_bundles(docs: DataFrame) -> DataFrame:
 def joined_scores(bundled: DataFrame, model: ContextModel) -> DataFrame:
     """The `text_scores` of each `row` of `in_bundles`, under a model of any size.
 
-    Each bundle asks for the contexts that the broadcast lacks, and is then scored beside the answers.
+    Each bundle asks for the contexts that the broadcast lacks, and is then scored beside the answers. Only the
+    shuffle files of one turn lie on disk at a time.
     """
     spark = bundled.sparkSession
     if model.rare is None:
@@ -108,15 +113,24 @@ def joined_scores(bundled: DataFrame, model: ContextModel) -> DataFrame:
         scores = _scores(shared(), rows["text"].combine_chunks(), answers)
         return pa.Table.from_struct_array(scores).add_column(0, "row", rows["row"])
 
-    texts = bundled.select("bundle", "row", or_empty("text").alias("text"))
-    questions = texts.mapInArrow(ask, "bundle long, order long, shard long, grams binary")
-    with scratch_folder(spark, "rare-contexts") as scratch, short_lived_shuffles(spark):
-        answered = materialize(look_up_rare(model, questions), "answers", scratch)
+    scored = []
+    for texts in _in_turns(bundled.select("bundle", "row", or_empty("text").alias("text"))):
+        questions = texts.mapInArrow(ask, "bundle long, order long, shard long, grams binary")
+        together = texts.groupBy("bundle").cogroup(look_up_rare(model, questions).groupBy("bundle"))
+        scores = together.applyInArrow(score, "row long, score double, bits_per_byte double")
         release_heaps(spark)
-        together = texts.groupBy("bundle").cogroup(answered.groupBy("bundle"))
-        scored = materialize(together.applyInArrow(score, "row long, score double, bits_per_byte double"), "scores")
+        with short_lived_shuffles(spark):
+            scored.append(materialize(scores, "scores"))
     release_heaps(spark)
-    return scored
+    return reduce(DataFrame.union, scored)
+
+
+def _in_turns(bundled: DataFrame) -> list[DataFrame]:
+    """Parts with about equally many whole bundles. They are ranges, so each skips the files of the others."""
+    shares = [turn / _TURNS for turn in range(1, _TURNS)]
+    cuts = bundled.select("bundle").distinct().approxQuantile("bundle", shares, 0.001)
+    bounds = [-1, *sorted(set(map(int, cuts))), np.iinfo(np.int64).max]
+    return [bundled.where(F.col("bundle").between(low + 1, high)) for low, high in pairwise(bounds)]
 
 
 def _spelled(texts: pa.Array) -> Ragged:

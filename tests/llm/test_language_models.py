@@ -13,7 +13,7 @@ import pytest
 from tallyhouse.llm import context_mixing, queries
 from tallyhouse.llm.arrays import eight_bytes
 from tallyhouse.llm.context_mixing import in_bundles, joined_scores, learn_contexts, text_scores
-from tallyhouse.llm.contexts import PSEUDO_COUNT
+from tallyhouse.llm.contexts import PSEUDO_COUNT, look_up_rare
 from tallyhouse.llm.unigrams import score_unigrams
 from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_TEXTS, documents, prose, sql_result, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_rows_equal, frame, rows_of, spark_settings
@@ -94,6 +94,21 @@ def test_contexts_stay_apart_however_few_are_broadcast(spark, broadcast_grams):
     assert [score for _, score in sorted(scored)] == pytest.approx(list(map(plain_score, texts)), rel=1e-4)
 
 
+def test_only_a_third_of_the_bundles_wait_for_their_rare_contexts_at_a_time(spark, monkeypatch):
+    asking = []
+
+    def noting_bundles(model, questions):
+        asking.append(questions.select("bundle").distinct().count())
+        return look_up_rare(model, questions)
+
+    monkeypatch.setattr(context_mixing, "look_up_rare", noting_bundles)
+    model = learn_contexts(documents(spark, TRAINING), ORDERS, broadcast_grams=0)
+    rows = [(number << 32, number, prose(Random(number), 10)) for number in range(6)]
+    scored = joined_scores(frame(spark, "bundle long, row long, text string", rows), model)
+    assert dict(rows_of(scored, "row", "score")) == pytest.approx({n: plain_score(t) for _, n, t in rows}, rel=1e-4)
+    assert asking == [2, 2, 2]
+
+
 def test_sample_documents_score_the_same_when_most_contexts_are_joined(spark, sample_dir, monkeypatch):
     broadcast = queries.language_model_scores(spark, sample_dir).toArrow()
     monkeypatch.setattr(context_mixing, "learn_contexts", lambda docs: learn_contexts(docs, broadcast_grams=50_000))
