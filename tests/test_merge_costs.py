@@ -61,7 +61,8 @@ def test_five_small_loads_each_rewrite_one_file_and_open_no_other(spark, warehou
 def test_a_large_merge_sorts_only_the_rows_that_may_change_until_a_full_sort_is_due(spark, warehouse, monkeypatch):
     table, sorted_rows = warehouse.table("large", key="key"), []
     others = [(key, 0) for key in (None, -3, 7 + SIEVE_BITS, 7 - SIEVE_BITS, *range(100, 600))]
-    table.replace(frame(spark, "key long, value int", [(7, 0), (7, 0), (-9, 0), *others]))
+    stored = [(7, 0), (7, 0), (-9, 0), (601, 0), (602, 0), (603, 0), *others]
+    table.replace(frame(spark, "key long, value int", stored).coalesce(1))
 
     def counting(rows, key):
         sorted_rows.append(rows.count())
@@ -70,12 +71,14 @@ def test_a_large_merge_sorts_only_the_rows_that_may_change_until_a_full_sort_is_
     monkeypatch.setattr(tables, "in_ranges", counting)
     monkeypatch.setattr(merge, "COPIES_BETWEEN_SORTS", 1)
     for value in (1, 2, 3):
-        records = frame(spark, "key long, value int", [(7, value), (-9, value), (8, value), (None, 0), (100, 0)])
+        # One of these changes each time, so that every merge reaches the copied file too.
+        in_turn = [(600 + turn, int(turn <= value)) for turn in (1, 2, 3)]
+        records = frame(spark, "key long, value int", [(7, value), (-9, value), (8, value), (None, 0), *in_turn])
         with spark_settings(spark, {TASK_BYTES.key: 1}):
             merge.draft_upsert(table, records, merge.Spared(["value"]))[1].commit()
         changed = [(key, value) for key in (7, 7, -9, 8)]
-        assert_rows_equal(rows_of(table.read()), [*changed, *others, *[(None, 0)] * value])
-    assert sorted_rows == [7, len(others) + 6, 7]
+        assert_rows_equal(rows_of(table.read()), [*changed, *in_turn, *others, *[(None, 0)] * value])
+    assert sorted_rows == [8, len(others) + 9, 8]
 
 
 @pytest.mark.parametrize(("job", "state"), [("orders", orders.live_orders), ("daily_sales", orders.counted_orders)])
