@@ -1,20 +1,22 @@
 """Which products to suggest to each buyer next.
 
 Buyers fall into a few tastes, and each taste has its own ranking of the products: a mixture of multinomials, fitted
-by expectation-maximization. Every step is a join and a sum over the purchases. Products are never paired with each
-other, nor buyers with all products, so the work grows in proportion to the purchases.
+by expectation-maximization. Every step is a sum over the purchases, a block of customers at a time. Products are never
+paired with each other, nor buyers with all products, so the work grows in proportion to the purchases.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import purchases
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.learning.blocks import in_blocks
+from tallyhouse.operators.joins import balanced_join, having_key
 from tallyhouse.operators.ordered import in_order, total
-from tallyhouse.sources.scratch import Passes, materialize, materialize_measuring
+from tallyhouse.sources.scratch import materialize, materialize_measuring
 from tallyhouse.sources.warehouse import Warehouse
 
 _SHARES, _RANKINGS = "learned/taste_shares", "learned/taste_rankings"
@@ -25,6 +27,9 @@ _POPULARITY_PART = 0.1
 # A pass that makes the average purchase more likely by less than this share counts as no gain.
 TOLERANCE = 1e-3
 
+# So many leading places of each ranking are broadcast. Only buyers of about as many products need the others.
+_LEADING_PLACES = 512
+
 # The places in a ranking that one task spells out for one buyer.
 _PLACES_PER_ROW = 10_000
 
@@ -45,28 +50,23 @@ def train_tastes(warehouse: Warehouse, owned: DataFrame, tastes: int = 16, toler
     Training ends with the first pass that raises the log-likelihood per purchase by no more than `tolerance`. That
     figure is returned for the start and for every pass.
     """
-    popularity = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    blocks = in_blocks(owned)
+    popularity = materialize(blocks.products(), "popularity")
     # Each taste starts out as that of the buyers of one best-seller.
     anchors = [row.product_id for row in popularity.orderBy(F.desc("buyers"), "product_id").take(tastes)] or [0]
     tastes = len(anchors)
     seeds = F.array(*((F.col("product_id") == anchor).cast("double") for anchor in anchors))
-    shares = _as_shares(popularity.withColumn("weights", seeds), tastes)
+    shares, _ = _as_shares(popularity.withColumns({"weights": seeds, "figure": F.lit(0.0)}), tastes)
 
-    likelihoods, passes = [], Passes("leanings")
-    per_purchase = F.expr(f"nvl(sum(best + ln(all_odds / {tastes})) / sum(owns), 0)")
+    likelihoods = []
     while True:
-        leanings, likelihood = passes.write_measuring(_leanings(owned, shares, tastes), per_purchase)
+        improved, likelihood = _as_shares(blocks.round_trip(_lifts(shares, tastes), tastes, _lean), tastes)
         likelihoods.append(likelihood)
         if len(likelihoods) > 1 and likelihood - likelihoods[-2] <= tolerance:
             break
-        weights = (
-            balanced_join(owned, leanings, "customer_id")
-            .groupBy("product_id")
-            .agg(F.count("*").alias("buyers"), F.expr(_per_taste("sum(odds[{0}] / all_odds)", tastes)).alias("weights"))
-        )
-        shares = _as_shares(weights, tastes)
-
-    shares = warehouse.table(_SHARES).replace(shares, {"tastes": tastes})
+        shares = improved
+
+    shares = warehouse.table(_SHARES).replace(shares.select("product_id", "log_shares"), {"tastes": tastes})
     scored = shares.select("product_id", F.posexplode("log_shares").alias("taste", "score"))
     # Rounded, so that the order in which sums happened to be added cannot decide between products that tie.
     scored = scored.withColumn("score", F.exp(F.rint(F.col("score") * 1e6) / 1e6))
@@ -76,10 +76,19 @@ def train_tastes(warehouse: Warehouse, owned: DataFrame, tastes: int = 16, toler
 
 def recommend(warehouse: Warehouse, owned: DataFrame, count: int = 10) -> DataFrame:
     """For each customer, the first `count` products in the saved ranking of their taste that they do not own."""
-    shares = warehouse.table(_SHARES)
-    customers = _taste_scores(owned, shares.read(), shares.note("tastes"))
-    customers = customers.withColumn("taste", F.expr("int(array_position(scores, array_max(scores)) - 1)"))
-    return _first_unowned(customers, warehouse.table(_RANKINGS).read(), owned, count)
+    saved, blocks = warehouse.table(_SHARES), in_blocks(owned)
+    shares = balanced_join(blocks.products(), saved.read(), "product_id").withColumn("floor", F.array_min("log_shares"))
+    tastes, rankings = saved.note("tastes"), warehouse.table(_RANKINGS).read()
+    customers = blocks.largest_sums(_lifts(shares, tastes), tastes).withColumnRenamed("largest", "taste")
+    customers, most_owned = materialize_measuring(customers, "tastes", F.expr("nvl(max(owns), 0)"))
+
+    owns_few = F.col("owns") + count <= _LEADING_PLACES
+    suggested = _leading_unowned(customers.where(owns_few), rankings, owned, count)
+    if most_owned + count <= _LEADING_PLACES:
+        return suggested
+    others = materialize(customers.where(~owns_few), "large-buyers")
+    reached = having_key(rankings.where(F.col("place") < most_owned + count), others.select("taste"))
+    return suggested.union(_first_unowned(others, reached, having_key(owned, others.select("customer_id")), count))
 
 
 def hit_rates(recommended: DataFrame, owned: DataFrame, bought_next: DataFrame, count: int = 10) -> DataFrame:
@@ -114,33 +123,37 @@ def _per_taste(template: str, tastes: int) -> str:
     return f"array({', '.join(map(template.format, range(tastes)))})"
 
 
-def _as_shares(weights: DataFrame, tastes: int) -> DataFrame:
-    """From each product's `buyers` and `weights` per taste, the logarithm of its share of each taste's purchases."""
-    sums = F.expr(f"struct(sum(buyers) AS buyers, {_per_taste('sum(weights[{0}])', tastes)} AS weights)")
+def _as_shares(weights: DataFrame, tastes: int) -> tuple[DataFrame, float]:
+    """From each product's `buyers` and `weights` per taste, the logarithm of its share of each taste's purchases.
+
+    Popularity alone gives it the `floor`. The floors and each `figure` add up to the log-likelihood of the pass that
+    found the weights, which is returned per purchase.
+    """
+    all_weights = _per_taste("sum(weights[{0}])", tastes)
+    likelihood = f"nvl(sum(figure + buyers * ln(buyers)) / sum(buyers) + ln({_POPULARITY_PART}D / sum(buyers)), 0)"
+    sums = F.expr(f"struct(sum(buyers) AS buyers, {all_weights} AS weights, {likelihood} AS likelihood)")
     weights, totals = materialize_measuring(weights, "taste-weights", sums)
     popular = f"buyers * {_POPULARITY_PART / (totals.buyers or 1)}D"
     logs = (
         F.expr(f"ln(weights[{taste}] / {weight or 1}D * {1 - _POPULARITY_PART}D + {popular})")
         for taste, weight in enumerate(totals.weights)
     )
-    return weights.select("product_id", F.array(*logs).alias("log_shares"))
+    floor = F.expr(f"ln({popular})").alias("floor")
+    return weights.select("product_id", "blocks", F.array(*logs).alias("log_shares"), floor), totals.likelihood
 
 
-def _taste_scores(owned: DataFrame, shares: DataFrame, tastes: int) -> DataFrame:
-    """Per customer, the number of products that they own and how well each taste explains them."""
-    scores = F.expr(_per_taste("nvl(sum(log_shares[{0}]), 0)", tastes))
-    explained = balanced_join(owned, shares, "product_id", "left")
-    return explained.groupBy("customer_id").agg(F.count("*").alias("owns"), scores.alias("scores"))
+def _lifts(shares: DataFrame, tastes: int) -> DataFrame:
+    """How far the `log_shares` lie above the `floor`, as `vector`. What all tastes have in common favours none."""
+    return shares.withColumn("vector", F.expr(_per_taste("log_shares[{0}] - floor", tastes)))
 
 
-def _leanings(owned: DataFrame, shares: DataFrame, tastes: int) -> DataFrame:
-    """Per customer, the `odds` of each taste against the `best` one, and their sum."""
-    return (
-        _taste_scores(owned, shares, tastes)
-        .withColumn("best", F.array_max("scores"))
-        .selectExpr("customer_id", "owns", "best", "transform(scores, score -> exp(score - best)) AS odds")
-        .withColumn("all_odds", F.expr("aggregate(odds, 0D, (so_far, next) -> so_far + next)"))
-    )
+def _lean(scores: np.ndarray) -> float:
+    """Turn each customer's scores into the probabilities of the tastes in place, and add up their log-likelihoods."""
+    best = scores.max(axis=0)
+    scores -= best
+    all_odds = np.exp(scores, out=scores).sum(axis=0)
+    scores /= all_odds
+    return float((best + np.log(all_odds / len(scores))).sum())
 
 
 def _ranked(scored: DataFrame, *keys: str) -> DataFrame:
@@ -149,6 +162,26 @@ def _ranked(scored: DataFrame, *keys: str) -> DataFrame:
     return ordered.fold(earlier={"place": total(F.lit(1))}).rows.select(*keys, "place", "product_id", "score")
 
 
+def _leading_unowned(customers: DataFrame, rankings: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+    """`_first_unowned` for customers who are sure to find `count` products in the leading places, in one row each."""
+    leading = rankings.where(F.col("place") < _LEADING_PLACES)
+    lists = leading.groupBy("taste").agg(F.expr("sort_array(collect_list((place, product_id))).product_id AS ranking"))
+    taken = (
+        owned.join(F.broadcast(leading), "product_id", "left_semi")
+        .repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_set("product_id").alias("taken"))
+    )
+    unowned = F.expr(f"slice(array_except(slice(ranking, 1, int(owns) + {count}), nvl(taken, array())), 1, {count})")
+    return (
+        customers.join(taken, "customer_id", "left")
+        .join(F.broadcast(lists), "taste")
+        .select("customer_id", "taste", F.posexplode(unowned).alias("before", "product_id"))
+        .join(F.broadcast(leading), ["taste", "product_id"])
+        .select("customer_id", (F.col("before") + 1).alias("position"), "product_id", "score")
+    )
+
+
 def _first_unowned(customers: DataFrame, rankings: DataFrame, owned: DataFrame, count: int) -> DataFrame:
     """Whoever owns n products finds `count` others among the first n + `count` places, so only those are looked at."""
     last = F.col("owns") + (count - 1)

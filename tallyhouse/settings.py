@@ -30,3 +30,6 @@ CONCURRENT_JOBS = Setting("spark.tallyhouse.concurrentJobs", 8)
 
 # A task that builds a model reads about this many bytes of files or of a shuffle, at most.
 TASK_BYTES = Setting("spark.tallyhouse.taskBytes", 16 << 20)
+
+# A block of customers, which one task holds while tastes are learned, has about this many purchases at most.
+BLOCK_PURCHASES = Setting("spark.tallyhouse.blockPurchases", 1 << 24)
