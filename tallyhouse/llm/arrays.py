@@ -12,6 +12,8 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# So many numbers, and the few arrays that are made from them, stay within the processor's cache.
+_CACHED_NUMBERS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,38 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def numbered(values: np.ndarray, mask: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each of the 64-bit `values & mask` in a list of them, and that list.
+
+    A value takes the place of the last one with its hash if the two are equal, and else a new place. So different
+    values never share one, and most repeats do, at a fraction of the cost of finding them all.
+    """
+    bits = max(len(values).bit_length() - 1, 1)
+    places = np.empty(len(values), np.int32 if bits < 31 else np.int64)
+    latest, listed = np.zeros(1 << bits, places.dtype), np.empty(len(values), np.uint64)
+    listed[:1], size = values[:1] & np.uint64(mask), 1
+    for start in range(0, len(values), _CACHED_NUMBERS):
+        part = values[start : start + _CACHED_NUMBERS] & np.uint64(mask)
+        hashes = (part * GOLDEN >> (64 - bits)).view(np.int64)
+        found = latest.take(hashes)
+        new = np.flatnonzero(listed.take(found) != part)
+        listed[size : size + len(new)] = part.take(new)
+        latest[hashes.take(new)] = found[new] = np.arange(size, size + len(new), dtype=places.dtype)
+        places[start : start + _CACHED_NUMBERS], size = found, size + len(new)
+    return places, listed[:size]
+
+
+def roughly_ascending(values: np.ndarray) -> np.ndarray:
+    """An order that sorts 64-bit `values` by their leading bits, which is enough to make searches for them fast."""
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    keys = values << (64 - int(values.max(initial=1)).bit_length())
+    keys &= ~low
+    keys |= np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    keys &= low
+    return keys.view(np.int64)
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there as one little-endian number. Zeros follow the last byte."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -17,19 +17,20 @@ from functools import reduce
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Ragged, distinct, eight_bytes, struct_of
+from tallyhouse.llm.arrays import Ragged, distinct, eight_bytes, numbered, roughly_ascending, struct_of
 from tallyhouse.llm.bounded import per_worker
 from tallyhouse.llm.contexts import (
     LOGIT_STEPS,
     ContextModel,
     Predictions,
     gather_contexts,
+    gram_mask,
     look_up_rare,
     pages_by,
     shard_of,
@@ -166,16 +167,21 @@ def _scores(model: ContextModel, texts: pa.Array, answers: Mapping[int, Predicti
 
 
 def _logits(model: ContextModel, grams: np.ndarray, answers: Mapping[int, Predictions] | None) -> np.ndarray:
-    """For each gram, the packed log-odds of each order."""
+    """For each gram, the packed log-odds of each order. Three get a spare fourth, as such rows are fetched faster."""
     logits, places = {}, slice(None)
     for order in sorted(model.frequent, reverse=True):
-        grams, merged = np.unique(shortened(grams, order), return_inverse=True)
-        found, is_frequent = model.frequent[order].look_up(grams)
-        if answers and not is_frequent.all():
-            found[np.searchsorted(grams, answers[order].grams)] = answers[order].logits
-        places = merged[places]
+        if logits:
+            merged, grams = numbered(grams, gram_mask(order))
+            places = merged[places]
+        ascending = roughly_ascending(grams)
+        wanted, found = grams.take(ascending), np.empty_like(grams)
+        found[ascending], is_frequent = model.frequent[order].look_up(wanted)
+        if answers:
+            rare = np.flatnonzero(~is_frequent)
+            found[ascending[rare]] = answers[order].listed(wanted[rare])
         logits[order] = found[places]
-    return np.column_stack([logits[order] for order in model.orders])
+    columns = [logits[order] for order in model.orders]
+    return np.column_stack(columns + columns[:1] if len(columns) == 3 else columns)
 
 
 def code_lengths(
@@ -186,23 +192,29 @@ def code_lengths(
     answers: Mapping[int, Predictions] | None = None,
 ) -> np.ndarray:
     """The bits of some texts. Each window is a byte after the seven before it; `answers` has the rare contexts."""
-    numbers, grams = pd.factorize(windows >> 8 * (_HISTORY - max(model.orders)))
-    logits = _logits(model, grams.byteswap() >> 8 * (_HISTORY - max(model.orders)), answers)
+    unused = 8 * (_HISTORY - max(model.orders))
+    numbers, grams = numbered(windows, gram_mask(max(model.orders)) << unused)
+    logits = _logits(model, grams.byteswap(), answers)
+    blocks = sliding_window_view(np.pad(numbers, (0, UPDATE_BYTES)), UPDATE_BYTES)
     bits = np.zeros(len(starts))
     for rows in np.split(np.argsort(-lengths), range(_SIDE_BY_SIDE, len(starts), _SIDE_BY_SIDE)):
-        bits[rows] = _mix(logits, numbers, starts[rows], lengths[rows])
+        bits[rows] = _mix(logits, len(model.orders), blocks, starts[rows], lengths[rows])
     return bits
 
 
-def _mix(logits: np.ndarray, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The bits of a few texts, longest first, read side by side. `numbers` has each byte's row of `logits`."""
-    mixer, bits = _Mixer(len(starts), logits.shape[1]), np.zeros(len(starts))
+def _mix(logits: np.ndarray, contexts: int, blocks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bits of a few texts, longest first, read side by side. `blocks` has the rows of `logits` from each byte on.
+
+    A text's last block reaches beyond its end. Those bytes cost nothing, and nothing is predicted after them.
+    """
+    mixer, bits = _Mixer(len(starts), contexts), np.zeros(len(starts))
     for done in range(0, lengths[0], UPDATE_BYTES):
         reading = np.count_nonzero(lengths > done)
-        places, last = np.arange(done, done + UPDATE_BYTES), lengths[:reading, None] - 1
-        block = logits.take(numbers[starts[:reading, None] + np.minimum(places, last)], axis=0)
-        chances = mixer.predict_and_learn(block.view(np.int8).reshape(*block.shape, 8).transpose(2, 0, 3, 1), reading)
-        bits[:reading] -= (np.log2(chances.prod(axis=1)) * (places <= last)).sum(axis=1)
+        is_within = np.arange(done, done + UPDATE_BYTES) < lengths[:reading, None]
+        block = logits.take(blocks[starts[:reading] + done], axis=0)
+        predictions = block.view(np.int8).reshape(*block.shape, 8).transpose(2, 0, 3, 1)
+        chances = mixer.predict_and_learn(predictions[:contexts], reading)
+        bits[:reading] -= (np.log2(chances.prod(axis=1)) * is_within).sum(axis=1)
     return bits
 
 
@@ -214,6 +226,8 @@ class _Mixer:
 
     Weights are gated twice: by the place of the bit in its byte, and by whether the last context has an opinion on
     it. Where it has none, the other contexts' inputs move to a second set of weights.
+
+    Every block is worked on in the same arrays, so its probabilities last only until the next one.
     """
 
     def __init__(self, texts: int, contexts: int):
@@ -221,21 +235,26 @@ class _Mixer:
         shares = [1 / contexts] * contexts + [1 / max(contexts - 1, 1)] * (contexts - 1)
         self._weights = np.tile(np.float32(shares), (texts, 8, 1, 1))
         self._inputs = np.empty((len(shares), texts, 8, UPDATE_BYTES), np.float32)
+        self._gated = np.empty(self._inputs.shape, np.int8)
         self._slopes = np.tile(np.float32([knot == MAP_KNOTS[-1] for knot in MAP_KNOTS]), (texts, 1, 1))
         self._ramps = np.empty((len(MAP_KNOTS), texts, 8 * UPDATE_BYTES), np.float32)
+        self._mixed = np.empty((texts, 8, 1, UPDATE_BYTES), np.float32)
+        self._chances = np.empty((texts, 1, 8 * UPDATE_BYTES), np.float32)
 
     def predict_and_learn(self, predictions: np.ndarray, texts: int) -> np.ndarray:
         """The probability given to each bit of a block of the first `texts`, before learning from that block."""
         inputs, ramps, last = self._inputs[:, :texts], self._ramps[:, :texts], self._contexts - 1
-        inputs[: last + 1] = predictions
-        np.multiply(inputs[:last], (inputs[last] == 0).view(np.int8).astype(np.float32), out=inputs[last + 1 :])
-        inputs[:last] -= inputs[last + 1 :]
+        gated = self._gated[:, :texts]
+        gated[: last + 1] = predictions
+        np.bitwise_and(gated[:last], -(gated[last] == 0).view(np.int8), out=gated[last + 1 :])
+        gated[:last] -= gated[last + 1 :]
+        inputs[:] = gated
 
         weights, slopes = self._weights[:texts], self._slopes[:texts]
-        mixed = (weights / LOGIT_STEPS) @ inputs.transpose(1, 2, 0, 3)
+        mixed = np.matmul(weights / LOGIT_STEPS, inputs.transpose(1, 2, 0, 3), out=self._mixed[:texts])
         for ramp, knot in zip(ramps, MAP_KNOTS):
             mixed.reshape(texts, -1).clip(-knot, knot, out=ramp)
-        chances = _logistic_of_negated(-slopes @ ramps.transpose(1, 0, 2))
+        chances = _logistic_of_negated(np.matmul(-slopes, ramps.transpose(1, 0, 2), out=self._chances[:texts]))
 
         errors = np.subtract(1, chances, out=mixed.reshape(chances.shape))
         slopes += (MAP_RATE * (errors @ ramps.transpose(1, 2, 0))).clip(-MAX_STEP, MAX_STEP)

@@ -58,6 +58,13 @@ class Predictions:
         logits *= _SIGNS.take(differing, axis=0).reshape(-1)
         return logits.view(np.uint64), differing < 256
 
+    def listed(self, wanted: np.ndarray) -> np.ndarray:
+        """The packed log-odds of those grams that are here themselves, and 0 for all others."""
+        if not len(self.grams):
+            return np.zeros(len(wanted), np.uint64)
+        places = np.searchsorted(self.grams, wanted)
+        return self.logits.take(places, mode="clip") * (self.grams.take(places, mode="clip") == wanted)
+
 
 @dataclass(frozen=True)
 class ContextModel:
@@ -124,9 +131,14 @@ def look_up_rare(model: ContextModel, questions: DataFrame) -> DataFrame:
     return together.applyInArrow(answer, "bundle long, order long, grams binary, logits binary")
 
 
+def gram_mask(order: int) -> int:
+    """The bits of a byte and of the `order` bytes before it."""
+    return (256 << 8 * order) - 1
+
+
 def shortened(grams: np.ndarray, order: int) -> np.ndarray:
     """The grams with only the last `order` bytes of their contexts."""
-    return grams & np.uint64((256 << 8 * order) - 1)
+    return grams & np.uint64(gram_mask(order))
 
 
 def shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
@@ -147,7 +159,8 @@ def pages_by(name: str, keys: np.ndarray, labels: Mapping[str, int], **columns:
 
 def _packed(numbers: np.ndarray) -> bytes:
     """The first bytes of all 64-bit numbers, then the second ones and so on, which Spark compresses well."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    # Without the copy, numpy would gather the bytes one at a time, which takes ten times as long.
+    return numbers.view(np.uint8).reshape(-1, 8).T.copy().tobytes()
 
 
 def _unpacked(pages: Iterable[pa.Scalar]) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import zlib
 from random import Random
 
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow
 import pytest
 
-from tallyhouse.llm import context_mixing, queries
+from tallyhouse.llm import arrays, context_mixing, queries
 from tallyhouse.llm.arrays import eight_bytes
 from tallyhouse.llm.context_mixing import in_bundles, joined_scores, learn_contexts, text_scores
 from tallyhouse.llm.contexts import PSEUDO_COUNT, look_up_rare
@@ -132,6 +133,27 @@ def test_a_score_covers_the_whole_text_and_ignores_its_neighbours(spark, model):
     assert together[:1] == alone and together[2] < together[1] + 0.5 * alone[0]
 
 
+@pytest.mark.parametrize("hash_factor", [arrays.GOLDEN, np.uint64(0)], ids=["spread", "all_colliding"])
+def test_different_grams_never_share_a_number_and_repeats_mostly_do(monkeypatch, hash_factor):
+    monkeypatch.setattr(arrays, "GOLDEN", hash_factor)
+    values = np.random.default_rng(1).integers(0, 1 << 64, 200_000, np.uint64)
+    places, listed = arrays.numbered(values, 0xFF0F)
+    assert np.array_equal(listed[places], values & 0xFF0F)
+    assert len(listed) < len(values) / 10 or not hash_factor
+    assert sorted(arrays.roughly_ascending(values)) == list(range(len(values)))
+
+
+def test_mixing_a_block_takes_no_new_memory_for_its_probabilities():
+    mixer, predictions = context_mixing._Mixer(32, 3), np.ones((3, 32, 8, context_mixing.UPDATE_BYTES), np.int8)
+    tracemalloc.start()
+    try:
+        chances = mixer.predict_and_learn(predictions, 32)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < chances.nbytes
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     blank = learn_contexts(documents(spark, []))
     assert scores(spark, blank, [None, "abc"]) == pytest.approx([math.log10(2**-8), math.log10(2**-32)])
